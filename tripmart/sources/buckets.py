@@ -1,0 +1,60 @@
+"""Warehouse tables that are updated by key, rewriting only the buckets that hold those keys."""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.sources.warehouse import Load, Warehouse
+from tripmart.workspace import store
+
+BUCKET = "bucket"
+KEYS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 4
+
+
+class Touched(NamedTuple):
+    """Changed rows with their ``bucket`` column, and the buckets that they fall in."""
+
+    rows: DataFrame
+    buckets: list[int]
+
+
+class Buckets:
+    """A fixed number of hash buckets. Tables that are updated together share one instance."""
+
+    def __init__(self, count: int):
+        self.count = count
+
+    @classmethod
+    def sized_for(cls, keys: DataFrame) -> Buckets:
+        return cls(max(MIN_BUCKETS, math.ceil(keys.count() / KEYS_PER_BUCKET)))
+
+    @classmethod
+    def of_table(cls, warehouse: Warehouse, name: str) -> Buckets | None:
+        """The buckets of a stored table; None if it is absent or was last loaded without any."""
+        count = warehouse.table_properties(name).get("buckets")
+        return cls(count) if count else None
+
+    def assign(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int"))
+
+    def load(self, rows: DataFrame, key: str, replacing: list[int] | None = None) -> Load:
+        """The load of a whole table, or of all rows of the buckets in ``replacing``."""
+        return Load(self.assign(rows, key), BUCKET, replacing, [key], {"buckets": self.count})
+
+    def touched(self, changes: DataFrame, key: str) -> Touched:
+        rows, measures, _ = store(self.assign(changes, key), buckets=F.collect_set(BUCKET))
+        return Touched(rows, sorted(measures["buckets"]))
+
+    def delete_and_insert(
+        self, warehouse: Warehouse, name: str, key: str, touched: Touched, inserted: DataFrame
+    ) -> Load:
+        """The load that swaps all stored rows of the touched ids for ``inserted``."""
+        deleted = touched.rows.select(F.col("id").alias(key))
+        stored = warehouse.read(name, touched.buckets).drop(BUCKET)
+        rows = stored.join(deleted, key, "left_anti").unionByName(inserted.drop(BUCKET))
+        return self.load(rows.select(stored.columns), key, touched.buckets)
