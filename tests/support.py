@@ -10,8 +10,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tripmart.sources.schemas import LOOKUP_KINDS, SOURCE_SCHEMAS
 from tripmart.statements import statement
@@ -33,6 +34,13 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A local DataFrame. Built through Arrow, so that reading it starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """A source table in which every column that a row doesn't give is null."""
     schema = ADMINS if name == "admins" else to_arrow_schema(SOURCE_SCHEMAS[name])

@@ -92,7 +92,7 @@ class OrderedGroups:
         if self._cuts is None:
             return packed(rows, self._keys, self._sort_key, as_column(value))
         by_block = [*self._keys, "_block"]
-        blocks = packed(self._with_block(rows), by_block, self._sort_key, as_column(value))
+        blocks = packed(self.with_block(rows), by_block, self._sort_key, as_column(value))
         groups = packed(blocks, self._keys, F.col("_block"), F.col(name))
         return groups.withColumn(name, F.flatten(name))
 
@@ -111,9 +111,9 @@ class OrderedGroups:
         if self._cuts is None:
             return rows.withColumn(name, within(group))
         by_block = [*self._keys, "_block"]
-        blocked = self._with_block(rows)
+        blocked = self.with_block(rows)
         carries = (
-            self._with_block(rows, long_groups_only=True)
+            self.with_block(rows, long_groups_only=True)
             .groupBy(by_block)
             .agg(summary.alias("_summary"))
             .select(*by_block, carried(group).alias("_carried"))
@@ -124,7 +124,7 @@ class OrderedGroups:
             .select(*rows.columns, combine(F.col(name), F.col("_carried")).alias(name))
         )
 
-    def _with_block(self, rows: DataFrame, long_groups_only: bool = False) -> DataFrame:
+    def with_block(self, rows: DataFrame, long_groups_only: bool = False) -> DataFrame:
         """Add ``_block``, the number of the group's cuts before the row, by binary search."""
         rows = rows.join(F.broadcast(self._cuts), self._keys, "inner" if long_groups_only else "left")
         rows = rows.withColumns({"_block": F.lit(0), "_sort_key": self._sort_key})
