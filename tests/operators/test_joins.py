@@ -76,7 +76,7 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
 
 def test_commonest_value_skips_null_and_breaks_ties_downwards(spark):
     rows = frame(spark, "key int, value int", [(1, 5), (1, 4), (1, None), (1, None), (2, None)])
-    assert_same_rows(commonest(rows, ["key"], "value", F.lit(1)), [(1, 4, 1, 2, 2)])
+    assert_same_rows(commonest(rows, ["key"], "value"), [(1, 4, 0.5)])
 
 
 def test_union_aligns_by_name_and_keeps_repeats(spark):

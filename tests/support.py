@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 import duckdb
@@ -47,15 +48,17 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
-def add_file(folder: Path | str, name: str, rows: Rows | pa.Table) -> None:
+def add_file(folder: Path | str, name: str, rows: Rows, age: timedelta = timedelta()) -> None:
     """Let one more file of a table arrive."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    content = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(content, table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    file = table / f"part-{len(list(table.iterdir())):03d}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    modified = file.stat().st_mtime - age.total_seconds()
+    os.utime(file, (modified, modified))
 
 
-def write_source(folder: Path, **tables: Rows | pa.Table) -> str:
+def write_source(folder: Path, **tables: Rows) -> str:
     """A source folder with the given rows, in which all other tables are empty."""
     for name in STORED_TABLES:
         add_file(folder, name, tables.get(name, []))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import revenue, sum_or_zero
-from tripmart.plans.versions import distinct_versions, in_version_order
+from tripmart.operators.joins import used_members
+from tripmart.plans.destination_star import DESTINATION_ATTRIBUTES
+from tripmart.plans.versions import distinct_versions, first_versions, in_version_order
 from tripmart.sources import SourceLike, open_source
 
 
@@ -32,3 +34,38 @@ def daily_revenue_gain(spark: SparkSession, source: SourceLike) -> DataFrame:
             sum_or_zero(revenue("entry_price", gain)).alias("revenue"),
         )
     )
+
+
+def extract_change_report(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Per day, how many versions changed each attribute of their destination.
+
+    A version is compared with the one before it, or with the catalogue's row. Two more values of
+    ``change`` cover the rest: ``inserted`` for a new destination, and ``nothing`` for a version that
+    the extract needn't have sent.
+    """
+    tables = open_source(spark, source)
+    attributes = ("category_id", *DESTINATION_ATTRIBUTES)
+
+    def compact(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("description", F.sha2("description", 256))
+
+    extracts = compact(tables["destination_extracts"])
+    catalogued = compact(used_members(tables["destinations"], extracts, "id"))
+    versions = first_versions(catalogued, *attributes).union(distinct_versions(extracts, *attributes))
+    before = F.col("before")
+    changed = F.array_compact(
+        F.array(*(F.when(~before[name].eqNullSafe(F.col(name)), name) for name in attributes))
+    )
+    changes = (
+        F.when(before.isNull(), F.lit(["inserted"]))
+        .when(F.size(changed) == 0, F.lit(["nothing"]))
+        .otherwise(changed)
+    )
+    return (
+        in_version_order(extracts)
+        .with_previous(versions, "before", F.struct(*attributes))
+        .dropna(subset="extracted_at")
+        .select(F.col("extracted_at").cast("date").alias("extract_date"), F.explode(changes).alias("change"))
+        .groupBy("extract_date", "change")
+        .agg(F.count("*").alias("versions"))
+    )

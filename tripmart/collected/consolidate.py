@@ -5,18 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.collected import LISTING_COLUMNS
+from tripmart.operators.groups import with_summary
 from tripmart.sources import SourceLike, open_source
-from tripmart.sources.csv_files import (
-    LATIN_1,
-    CsvFiles,
-    field,
-    read_files,
-    read_written_csv,
-    write_csv,
-)
-from tripmart.workspace import output_path
+from tripmart.sources.csv_files import LATIN_1, CsvFiles, read_files, read_written_csv, write_csv
+from tripmart.storage import require_apart
+from tripmart.workspace import intermediate_tables, materialize, output_path
 
 
 def merge_csv_files(
@@ -26,9 +22,8 @@ def merge_csv_files(
 
     Columns are aligned by header name. Repeats stay, and values stay as they were written.
     """
-    files = CsvFiles(read_files(spark, paths), encoding)
-    names = files.column_names() or list(LISTING_COLUMNS)
-    return _merge(files, names, output).toDF(*names)
+    names, merged = _merge(read_files(spark, paths), encoding, output, leading=())
+    return merged.toDF(*names)
 
 
 def merge_collected_csv(
@@ -38,9 +33,9 @@ def merge_collected_csv(
 
     The output has the usual listing columns, which are returned, and then any others found.
     """
-    files = CsvFiles(open_source(spark, source)["collected_files"])
-    names = list(dict.fromkeys([*LISTING_COLUMNS, *files.column_names()]))
-    merged = _merge(files, names, output_path(spark, output, "collected-csv"))
+    files = open_source(spark, source)["collected_files"]
+    output = output_path(spark, output, "collected-csv")
+    _, merged = _merge(files, LATIN_1, output, leading=LISTING_COLUMNS)
     return merged.select(merged.columns[: len(LISTING_COLUMNS)]).toDF(*LISTING_COLUMNS)
 
 
@@ -49,9 +44,38 @@ def infer_collected_types(spark: SparkSession, source: SourceLike) -> DataFrame:
     return CsvFiles(open_source(spark, source)["collected_files"]).column_types()
 
 
-def _merge(files: CsvFiles, names: Sequence[str], output: str) -> DataFrame:
-    """Write the named columns, and read them back by number: header names may differ only in case."""
-    records = files.records().select(*(field(name).alias(name) for name in names))
-    write_csv(records, output)
-    numbered = ", ".join(f"column_{number} STRING" for number in range(len(names)))
-    return read_written_csv(records.sparkSession, output, numbered)
+def resent_collected_files(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The files that repeat an earlier one byte for byte, each with that ``original_file``.
+
+    Merging keeps repeats, so every such file doubles all its records. Empty files don't count.
+    """
+    files = (
+        open_source(spark, source)["collected_files"]
+        .withColumns({"bytes": F.length("csv_bytes"), "digest": F.sha2("csv_bytes", 256)})
+        .where(F.col("bytes") > 0)
+        .select("file_name", "modified_at", "bytes", "digest")
+    )
+    earliest = F.min(F.struct("modified_at", "file_name"))["file_name"]
+    return (
+        with_summary(materialize(files), ["digest"], original_file=earliest)
+        .where(F.col("file_name") != F.col("original_file"))
+        .select("file_name", "modified_at", "bytes", "original_file")
+    )
+
+
+@intermediate_tables()
+def _merge(
+    files: DataFrame, encoding: str, output: str, leading: Sequence[str]
+) -> tuple[list[str], DataFrame]:
+    """The column names, and the output with numbered columns, as names may differ only in case."""
+    require_apart(files, output)
+    csv_files = CsvFiles(files, encoding)
+    names = list(dict.fromkeys([*leading, *csv_files.column_names()] or LISTING_COLUMNS))
+    # Parsed in full first, so that a broken file leaves the earlier output in place.
+    write_csv(materialize(csv_files.records(names).toDF(*_numbered(names))).toDF(*names), output)
+    schema = ", ".join(f"{name} STRING" for name in _numbered(names))
+    return names, read_written_csv(files.sparkSession, output, schema)
+
+
+def _numbered(names: Sequence[str]) -> list[str]:
+    return [f"column_{number}" for number in range(len(names))]

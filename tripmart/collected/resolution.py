@@ -16,6 +16,7 @@ from tripmart.functions.text import plain_number, trimmed
 from tripmart.operators.components import linked_groups
 from tripmart.operators.groups import summarize, with_summary
 from tripmart.operators.proximity import distance_links
+from tripmart.operators.sequences import with_row_number
 from tripmart.operators.spelling import misspellings_nearby, similar_names
 from tripmart.sources import SourceLike, WarehouseLike, open_source, open_warehouse
 from tripmart.sources.csv_files import CsvFiles
@@ -57,7 +58,7 @@ def resolve_collected_places(
 
 def _observations(files: DataFrame) -> DataFrame:
     """Distinct cleaned records, each with the file that first brought it and its number of copies."""
-    records = CsvFiles(files, keep=["modified_at"]).select(*LISTING_COLUMNS)
+    records = CsvFiles(files).records(LISTING_COLUMNS, keep=["file_name", "modified_at"])
     records = records.withColumns({name: _cleaned(name) for name in LISTING_COLUMNS})
 
     north, east = (plain_number(F.translate(name, ",", ".")) for name in ("latitude", "longitude"))
@@ -75,19 +76,16 @@ def _observations(files: DataFrame) -> DataFrame:
         "latitude": repaired["latitude"],
         "longitude": repaired["longitude"],
     }
-    return (
+    distinct = materialize(
         records.withColumns(typed)
         .groupBy(*_OBSERVED)
         .agg(F.count("*").alias("records"), F.min(F.struct("modified_at", "file_name")).alias("first"))
         .select(*_OBSERVED, "records", "first.*")
-        .withColumns(
-            {
-                "id": F.md5(F.to_json(F.struct(*_OBSERVED))),
-                "name_key": F.lower("name"),
-                "region": F.coalesce(F.lower("province"), F.lit("")),
-            }
-        )
     )
+    # Numbered by arrival, so that a place keeps its id when later files come in.
+    numbered = with_row_number(distinct, "id", ["modified_at", F.md5(F.to_json(F.struct(*_OBSERVED)))])
+    region = F.coalesce(F.lower("province"), F.lit(""))
+    return numbered.withColumns({"name_key": F.lower("name"), "region": region})
 
 
 def _cleaned(name: str) -> Column:

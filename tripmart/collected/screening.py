@@ -12,7 +12,7 @@ from tripmart.operators.groups import summarize
 from tripmart.operators.proximity import nearest_match
 from tripmart.operators.spelling import misspellings_nearby
 from tripmart.sources import SourceLike, Tables, WarehouseLike, open_source, open_warehouse
-from tripmart.sources.csv_files import CsvFiles, field, fields_as_written
+from tripmart.sources.csv_files import CsvFiles
 from tripmart.workspace import intermediate_tables, materialize
 
 ACCEPTED = "accepted_listings"
@@ -37,11 +37,10 @@ def validate_collected_listings(
     with intermediate_tables():
         checked = materialize(_checked_records(tables))
         accepted = F.col("reason").isNull()
-        original = fields_as_written().alias("original_fields")
         warehouse.publish(
             {
-                ACCEPTED: checked.where(accepted).select(*typed, *(field(name).alias(name) for name in other_text)),
-                QUARANTINED: checked.where(~accepted).select(*typed, "reason", original),
+                ACCEPTED: checked.where(accepted).select(*typed, *other_text),
+                QUARANTINED: checked.where(~accepted).select(*typed, "reason", "original_fields"),
             }
         )
     passed = warehouse[ACCEPTED].select(*typed, F.lit("ok").alias("status"))
@@ -50,21 +49,27 @@ def validate_collected_listings(
 
 def _checked_records(tables: Tables) -> DataFrame:
     categories = tables["categories"].withColumn("category_key", folded("name"))
-    price_is_usable = F.coalesce(F.col("entry_price") >= 0, field("entry_price").isNull())
+    categories = summarize(categories, ["category_key"], category_id=F.min("id"))
+    parsed = {
+        "name": trimmed("name"),
+        "category_key": folded("category"),
+        "has_price": F.col("entry_price").isNotNull(),
+        **{name: plain_number(name) for name in ("entry_price", "latitude", "longitude")},
+    }
     reason = (
         F.when(F.col("name").isNull(), "no_name")
         .when(F.col("category_id").isNull(), "unknown_category")
         .when(~on_globe(), "bad_position")
-        .when(~price_is_usable, "bad_price")
+        .when(F.coalesce(F.col("entry_price") < 0, "has_price"), "bad_price")
     )
-    numbers = {name: plain_number(field(name)) for name in ("entry_price", "latitude", "longitude")}
     return (
         CsvFiles(tables["collected_files"])
-        .records()
-        .withColumns({"name": trimmed(field("name")), "category_key": folded(field("category")), **numbers})
-        .join(summarize(categories, ["category_key"], category_id=F.min("id")), "category_key", "left")
+        .records(LISTING_COLUMNS, keep=["file_name"], as_written=True)
+        .withColumns(parsed)
+        .join(categories, "category_key", "left")
         .withColumn("reason", reason)
-        .drop("category_key")
+        .withColumn("original_fields", F.when(F.col("reason").isNotNull(), F.col("as_written")))
+        .drop("category_key", "has_price", "as_written")
     )
 
 
@@ -107,7 +112,7 @@ def _collected_sites(tables: Tables) -> DataFrame:
     """Distinct names and valid positions of the collected records, with their ``records``."""
     sites = (
         CsvFiles(tables["collected_files"])
-        .select("name", "latitude", "longitude")
+        .records(["name", "latitude", "longitude"])
         .select(
             text_key("name").alias("name_key"),
             plain_number("latitude").alias("latitude"),

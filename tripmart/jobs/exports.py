@@ -53,10 +53,12 @@ def write_json_snapshot(
     output = output_path(spark, output, "snapshot")
     tables = open_source(spark, source).snapshot(STARS["routes"].sources)
     write_snapshot(spark, tables, output)
-    record = F.from_json("value", "map<string, string>")
+    record = F.col("record")
     members = F.size(record)
     return union_by_name(
-        spark.read.text(f"{output}/{name}").select(
+        spark.read.text(f"{output}/{name}")
+        .select(F.from_json("value", "map<string, string>").alias("record"))
+        .select(
             F.lit(name).alias("table_name"),
             record["id"].cast(rows.schema["id"].dataType).alias("id"),
             members.alias("members"),

@@ -146,7 +146,7 @@ def reload_routes_fact_by_month(
     with intermediate_tables():
         if warehouse.partition_column(ROUTES_FACT) != "route_month":
             warehouse.publish({ROUTES_FACT: Load(routes_fact(tables, route_month()), "route_month")})
-        month = month or max(set(warehouse.partitions(ROUTES_FACT)) - {UNKNOWN_MONTH}, default=None)
+        month = month or tables["routes"].agg(month_key(F.max("created_at"))).first()[0]
         if month:
             of_month = {name: tables[name] for name in ("destinations", "users", "route_details")}
             of_month["routes"] = tables["routes"].where(_saved_in(month))

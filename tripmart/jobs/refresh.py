@@ -14,6 +14,7 @@ from tripmart.plans import BUILDERS, STARS, as_loads
 from tripmart.quality.facts import fact_quality
 from tripmart.session import concurrently
 from tripmart.sources import SourceLike, Tables, WarehouseLike, open_source, open_warehouse
+from tripmart.sources.warehouse import PublishedTables
 from tripmart.workspace import intermediate_tables
 
 log = logging.getLogger(__name__)
@@ -61,6 +62,16 @@ def refresh_route_star(
     return refresh_warehouse(spark, source, warehouse, ["routes"])
 
 
+def with_both_stars(
+    spark: SparkSession, source: SourceLike, warehouse: WarehouseLike
+) -> PublishedTables:
+    """The warehouse, after a first refresh if it lacks any table of the stars."""
+    warehouse = open_warehouse(spark, warehouse)
+    if not set(BUILDERS) <= set(warehouse):
+        refresh_warehouse(spark, source, warehouse)
+    return warehouse
+
+
 def table_sizes(tables: Tables) -> DataFrame:
     """Each ``table_name`` with its ``row_count`` and ``null_cells``."""
     return union_by_name(

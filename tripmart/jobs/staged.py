@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +15,7 @@ from tripmart.sources import SourceLike, Tables, WarehouseLike, open_source, ope
 from tripmart.sources.json_snapshots import read_records, write_snapshot
 from tripmart.sources.schemas import conform
 from tripmart.storage import Folder
-from tripmart.workspace import intermediate_tables, output_path
+from tripmart.workspace import intermediate_tables, materialize, output_path
 
 log = logging.getLogger(__name__)
 
@@ -124,7 +124,10 @@ class StagedRouteRefresh(StagedRefresh):
 
     def transform(self) -> None:
         records = read_records(self.spark, self.extracted, self.star.sources)
-        tables = {name: conform(rows, name) for name, rows in records.items()}
+        # Each source feeds several outputs, and JSON is too slow to parse more than once.
+        tables = concurrently(
+            self.spark, lambda name: materialize(conform(records[name], name)), records
+        )
         built = {name: build(tables) for name, build in self.star.builders.items()}
         built["dim_users"] = route_star.dim_users(tables, keep_time=True)
         write_snapshot(self.spark, built, self.transformed)
@@ -135,3 +138,18 @@ class StagedRouteRefresh(StagedRefresh):
 
 
 STAGED_REFRESHES = {"destinations": StagedDestinationRefresh, "routes": StagedRouteRefresh}
+
+
+def staged_refresh(
+    spark: SparkSession,
+    star: str,
+    source: SourceLike | None = None,
+    warehouse: WarehouseLike = None,
+    handoff: str | None = None,
+    stages: Sequence[str] = STAGES,
+    retries: int = 1,
+) -> None:
+    """Run some or all stages of one scheduled refresh of a star. Only extract needs the source."""
+    job = STAGED_REFRESHES[star](spark, source, warehouse, handoff)
+    for stage in stages:
+        job.run_stage(stage, retries)

@@ -1,8 +1,8 @@
 """Destinations to recommend to each traveller.
 
-People plan again in the areas that they have planned in before. A destination's score for a user is
-the chance that their next route holds it: their share of routes in its area, times its share of that
-area's routes. The whole country counts as one more area, so that everyone gets a full list.
+People plan again in the areas that they have planned in before. A destination's score for a user
+is the chance that it is their next stop: their share of stops in its area, times its share of that
+area's stops. The whole country counts as one more area, so that everyone gets a full list.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.geo import valid_position
 from tripmart.functions.times import is_before
-from tripmart.operators.groups import summarize, top_per_group
+from tripmart.operators.groups import top_per_group, with_summary
 from tripmart.operators.sequences import OrderedGroups
 from tripmart.plans.route_star import owned_stops
 from tripmart.sources import SourceLike, Tables, open_source
@@ -20,8 +20,9 @@ from tripmart.workspace import materialize
 
 AREAS_PER_DEGREE = 10
 EVERYWHERE = -1
-# Imagined routes elsewhere, which keep one route from making a user or an area look certain.
-USER_PRIOR_ROUTES, AREA_PRIOR_ROUTES = 3, 5
+# Imagined stops elsewhere, which keep a single route from making a user or an area look certain.
+USER_PRIOR_STOPS, AREA_PRIOR_STOPS = 10, 20
+RANKS_PER_PAGE = 10_000
 
 
 def recommend_destinations(
@@ -29,59 +30,64 @@ def recommend_destinations(
 ) -> DataFrame:
     """For each user with routes before ``cutoff``, the best live destinations not yet in them.
 
-    Within an area all users rank destinations alike. Someone who has planned ``n`` of them therefore
+    Within an area all users rank destinations alike. Someone who has planned ``n`` of them thus
     finds their best among its first ``n + top``, and no others need scoring.
     """
     history = materialize(_history(open_source(spark, source), cutoff))
-    habits = materialize(
-        history.groupBy("user_id", "area").agg(
-            F.count_distinct("route_id").alias("routes"),
-            F.count_distinct("destination_id").alias("planned"),
-        )
-    )
-    all_routes = F.max("routes")
-    affinity = F.when(F.col("area") == EVERYWHERE, 1.0).otherwise(
-        F.col("routes") / (F.col("all_routes") + USER_PRIOR_ROUTES)
-    )
+    by_area = history.withColumn("area", F.explode("areas"))
+    # An agency may have planned most of the catalogue, so ranks are dealt out in pages.
+    last_rank = F.col("planned") + top
+    pages = F.sequence(F.lit(1), last_rank, F.lit(RANKS_PER_PAGE))
+    ranks = F.sequence("page", F.least(F.col("page") + (RANKS_PER_PAGE - 1), last_rank))
     scored = (
-        habits.join(summarize(habits, ["user_id"], all_routes=all_routes), "user_id")
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("planned") + top)))
-        .join(_charts(history, habits), ["area", "rank"])
-        .select("user_id", "destination_id", (affinity * F.col("share")).alias("score"))
+        _habits(by_area)
+        .withColumn("page", F.explode(pages))
+        .repartition("user_id", "page")
+        .withColumn("rank", F.explode(ranks))
+        .join(_charts(by_area), ["area", "rank"])
+        .select("user_id", "destination_id", (F.col("affinity") * F.col("share")).alias("score"))
     )
     unplanned = (
-        scored.unionByName(history.select("user_id", "destination_id"), allowMissingColumns=True)
-        .groupBy("user_id", "destination_id")
-        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("planned"))
-        .where(~F.col("planned"))
+        scored.groupBy("user_id", "destination_id")
+        .agg(F.max("score").alias("score"))
+        .join(history, ["user_id", "destination_id"], "left_anti")
     )
     best = top_per_group(unplanned, ["user_id"], [F.desc("score"), "destination_id"], top)
     return best.select("user_id", "place", "destination_id")
 
 
 def _history(tables: Tables, cutoff: str) -> DataFrame:
-    """Stops at live destinations, once under ``EVERYWHERE`` and once under their own ``area``."""
-    row, column = (F.floor((F.col(name) + 180) * AREAS_PER_DEGREE) for name in ("latitude", "longitude"))
-    areas = F.when(valid_position(), F.array(F.lit(EVERYWHERE), F.shiftleft(row, 32) + column))
+    """Each user's ``stops`` per live destination, with the ``areas`` that it lies in."""
+    row, column = (F.floor(F.col(name) * AREAS_PER_DEGREE) for name in ("latitude", "longitude"))
+    own_area = F.when(valid_position(), F.xxhash64(row, column))
+    areas = F.array_compact(F.array(F.lit(EVERYWHERE), own_area))
     destinations = (
         tables["destinations"]
         .where(F.col("deleted_at").isNull())
-        .select(F.col("id").alias("destination_id"), areas.otherwise(F.lit([EVERYWHERE])).alias("areas"))
+        .select(F.col("id").alias("destination_id"), areas.alias("areas"))
     )
     return (
         owned_stops(tables, "created_at")
         .where(is_before("created_at", cutoff))
+        .groupBy("user_id", "destination_id")
+        .agg(F.count("*").alias("stops"))
         .join(destinations, "destination_id")
-        .select("user_id", "route_id", "destination_id", F.explode("areas").alias("area"))
     )
 
 
-def _charts(history: DataFrame, habits: DataFrame) -> DataFrame:
-    """Per area, its destinations with their ``share`` of its routes and their ``rank`` by that."""
-    shares = materialize(
-        history.groupBy("area", "destination_id")
-        .agg(F.count_distinct("route_id").alias("routes"))
-        .join(summarize(habits, ["area"], area_routes=F.sum("routes")), "area")
-        .select("area", "destination_id", (F.col("routes") / (F.col("area_routes") + AREA_PRIOR_ROUTES)).alias("share"))
+def _habits(by_area: DataFrame) -> DataFrame:
+    """Per user and area, the destinations ``planned`` there and the user's ``affinity`` for it."""
+    habits = by_area.groupBy("user_id", "area").agg(
+        F.sum("stops").alias("stops"), F.count("*").alias("planned")
     )
-    return OrderedGroups(shares, ["area"], [-F.col("share"), "destination_id"]).with_position(shares, "rank")
+    affinity = F.col("stops") / (F.col("all_stops") + USER_PRIOR_STOPS)
+    habits = with_summary(materialize(habits), ["user_id"], all_stops=F.max("stops"))
+    return habits.select("user_id", "area", "planned", affinity.alias("affinity"))
+
+
+def _charts(by_area: DataFrame) -> DataFrame:
+    """Per area, its destinations with their ``share`` of its stops and their ``rank`` by that."""
+    counts = materialize(by_area.groupBy("area", "destination_id").agg(F.sum("stops").alias("stops")))
+    by_stops = OrderedGroups(counts, ["area"], [-F.col("stops"), "destination_id"])
+    ranked = by_stops.with_position(with_summary(counts, ["area"], all_stops=F.sum("stops")), "rank")
+    return ranked.withColumn("share", F.col("stops") / (F.col("all_stops") + AREA_PRIOR_STOPS))

@@ -16,6 +16,8 @@ from tripmart.workspace import store
 DAYS_PER_YEAR = 365.25
 # A day this long ago counts half as much as yesterday.
 HALF_LIFE_DAYS = 180
+# By this age a day's weight is lost in floating point, so a mistyped year adds no empty centuries.
+WEIGHTLESS_DAYS = 53 * HALF_LIFE_DAYS
 # Days of history needed before each kind of pattern is trusted.
 DAYS_FOR_WEEKDAYS, DAYS_FOR_TREND, DAYS_FOR_SEASONS = 14, 56, 550
 # A forecast stays below this multiple of the busiest day so far.
@@ -30,7 +32,8 @@ def forecast_daily_signups(
     A Poisson regression on trend, weekday and season learns from the daily counts before ``start``.
     """
     first_day = F.lit(date.fromisoformat(start))
-    day, is_past = F.col("day"), F.col("day") < 0
+    day = F.col("day")
+    is_past = day.between(-WEIGHTLESS_DAYS, -1)
     counts, history, _ = store(
         open_source(spark, source)["users"]
         .groupBy(F.datediff(F.col("created_at").cast("date"), first_day).alias("day"))

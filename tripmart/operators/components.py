@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.groups import with_summary
-from tripmart.session import block_rows
+from tripmart.session import block_rows, ship_with_tasks
 from tripmart.workspace import store
 
+ship_with_tasks(__name__)
+
 
 def linked_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``id`` with the smallest id of its group as ``group_id``, and the ``group_size``.
@@ -75,35 +78,35 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _merged_within_tasks(edges: DataFrame) -> DataFrame:
-    """Replace each block of edges by stars with the same components.
-
-    The helpers are local so that they travel with the task, and executors needn't have the library.
-    """
-    edges_per_block = block_rows(edges.sparkSession)
-
-    def as_stars(block: pa.Table) -> pa.RecordBatch:
-        ends = np.concatenate([column.to_numpy() for column in block.columns])
-        ids, numbers = np.unique(ends, return_inverse=True)
-        one, other = numbers.reshape(2, -1)
-        parent = np.arange(len(ids))
-        while len(one):
-            np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
-            while not np.array_equal(grandparent := parent[parent], parent):
-                parent = grandparent
-            apart = parent[one] != parent[other]
-            one, other = parent[one[apart]], parent[other[apart]]
-        moved = parent != np.arange(len(ids))
-        return pa.record_batch([ids[moved], ids[parent[moved]]], schema=block.schema)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
-        for batch in batches:
-            waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
-            while len(waiting) >= edges_per_block:
-                yield as_stars(waiting[:edges_per_block])
-                waiting = waiting[edges_per_block:]
-        if waiting:
-            yield as_stars(waiting)
-
     edges = edges.where(F.col("high") != F.col("low")).distinct()
+    merge = partial(_merge_blocks, edges_per_block=block_rows(edges.sparkSession))
     return edges.mapInArrow(merge, edges.schema)
+
+
+def _merge_blocks(
+    batches: Iterator[pa.RecordBatch], edges_per_block: int
+) -> Iterator[pa.RecordBatch]:
+    waiting = None
+    for batch in batches:
+        waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
+        while len(waiting) >= edges_per_block:
+            yield _as_stars(waiting[:edges_per_block])
+            waiting = waiting[edges_per_block:]
+    if waiting:
+        yield _as_stars(waiting)
+
+
+def _as_stars(edges: pa.Table) -> pa.RecordBatch:
+    """Stars with the same components as one block of edges."""
+    ends = np.concatenate([column.to_numpy() for column in edges.columns])
+    ids, numbers = np.unique(ends, return_inverse=True)
+    one, other = numbers.reshape(2, -1)
+    parent = np.arange(len(ids))
+    while len(one):
+        np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[one] != parent[other]
+        one, other = parent[one[apart]], parent[other[apart]]
+    moved = parent != np.arange(len(ids))
+    return pa.record_batch([ids[moved], ids[parent[moved]]], schema=edges.schema)

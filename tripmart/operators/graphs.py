@@ -1,8 +1,8 @@
 """PageRank and shortest paths over a table of ``source``, ``target`` and ``weight``.
 
 Both send values along the edges again and again. The edges are partitioned once and stay in place,
-and several hops run as one Spark job. Between jobs the nodes' state is written to the shared folder,
-so a lost executor costs one job at most.
+and several hops run as one Spark job. Between jobs the nodes' state is written to the shared
+folder, so a lost executor costs one job at most.
 """
 
 from __future__ import annotations
@@ -15,52 +15,49 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.groups import with_summary
+from tripmart.operators.groups import summarize
 from tripmart.session import block_rows, overridden
-from tripmart.workspace import materialize, store
+from tripmart.workspace import Stored, materialize, store
 
-HOPS_PER_JOB = 12
+HOPS_PER_JOB = 15
+# Small graphs are still shared among the cores, down to this many edges each.
+MIN_EDGES_PER_TASK = 20_000
+
+# Hubs are split beforehand and every hop has the same plan, which is made and compiled only once.
+_FIXED_PLAN = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.codegen.useIdInClassName": False,
+    "spark.sql.constraintPropagation.enabled": False,
+}
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with its ``score``, the long-run share of a random walk's steps spent there.
 
-    The walk follows an edge in proportion to its weight with probability ``damping``, and otherwise,
-    or where there is none, jumps to any node. The scores' errors sum to ``tolerance`` at most.
+    With probability ``damping`` the walk follows an edge, in proportion to its weight. Otherwise,
+    or where there is none, it jumps to any node. The scores' errors sum to ``tolerance`` at most.
     """
-    shares = with_summary(edges, ["source"], total=F.sum("weight"))
-    shares = shares.select("source", "target", (F.col("weight") / F.col("total")).alias("weight"))
-    with _partitioned(shares) as graph:
+    with _partitioned(edges, weight=F.col("weight") / F.col("weight_out")) as graph:
         if not graph.node_count:
             return graph.nodes.select("node", F.lit(0.0).alias("score"))
-
-        def stored(ranks: DataFrame):
-            return store(
-                ranks,
-                mass=F.sum("rank"),
-                stuck=F.sum(F.col("rank") * (F.col("shards") == 0).cast("int")),
-                change=F.sum(F.abs(F.col("rank") - F.col("earlier"))),
-            )
-
+        rank = F.col("rank")
+        measures = {
+            "mass": F.sum(rank),
+            "stuck": F.sum(F.when(F.col("shards") == 0, rank).otherwise(0.0)),
+            "change": F.sum(F.abs(rank - F.col("earlier"))),
+        }
         # Scores are proportional to the solution of rank = jump + damping * inflow for any jump.
         # Taking the one that fits the present ranks leaves the least to converge.
-        ranks = graph.nodes.withColumn("rank", F.lit(1 / graph.node_count))
-        jump = (1 - damping) / graph.node_count
-        previous = None
+        ranks, jumping = graph.nodes.withColumn("rank", F.lit(1 / graph.node_count)), 1 - damping
         while True:
-            for _ in range(HOPS_PER_JOB):
-                ranks = graph.hop(
-                    ranks,
-                    rank=jump + damping * F.sum(F.col("rank") * F.col("weight")),
-                    earlier=F.max(F.when(F.col("stay"), F.col("rank"))),
-                )
-            ranks, totals, folder = stored(ranks)
-            if previous:
-                previous.remove()
+            received = {
+                "rank": jumping / graph.node_count + damping * F.sum(rank * F.col("weight")),
+                "earlier": F.max(F.when(F.col("stay"), rank)),
+            }
+            ranks, totals, _ = graph.advance(ranks, received, measures)
             if 2 * totals["change"] * damping / (1 - damping) <= tolerance * totals["mass"]:
-                return ranks.select("node", (F.col("rank") / totals["mass"]).alias("score"))
-            jump = ((1 - damping) * totals["mass"] + damping * totals["stuck"]) / graph.node_count
-            previous = folder
+                return ranks.select("node", (rank / totals["mass"]).alias("score"))
+            jumping = (1 - damping) * totals["mass"] + damping * totals["stuck"]
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -70,30 +67,26 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     search goes on until none does.
     """
     origins = materialize(origins.select("node"))
-    with _partitioned(edges) as graph:
+    with _partitioned(edges, weight=F.col("weight")) as graph:
         nothing = F.lit(0).cast(edges.schema["weight"].dataType)
         start = F.struct(nothing.alias("cost"), F.lit(0).alias("hops"), F.lit(True).alias("fresh"))
         reached = graph.nodes.join(origins, "node", "left_semi").withColumn("best", start)
-        moving = ~F.col("stay")
+        moving, fresh = ~F.col("stay"), F.col("best.fresh")
         # False sorts first, so an offer that is no better than the known path isn't fresh.
         offer = F.struct(
             (F.col("best.cost") + F.col("weight")).alias("cost"),
             (F.col("best.hops") + moving.cast("int")).alias("hops"),
             moving.alias("fresh"),
         )
-        previous = None
         while True:
-            for _ in range(HOPS_PER_JOB):
-                reached = graph.hop(reached, F.col("stay") | F.col("best.fresh"), best=F.min(offer))
-            reached, totals, folder = store(reached, fresh=F.count_if("best.fresh"))
-            if previous:
-                previous.remove()
+            reached, totals, _ = graph.advance(
+                reached, {"best": F.min(offer)}, {"fresh": F.count_if(fresh)}, ~moving | fresh
+            )
             if not totals["fresh"]:
                 return reached.select("node", "best.cost", "best.hops")
-            previous = folder
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Graph:
     """Edges partitioned by their source, with a hub's edges split over several ``shards``.
 
@@ -104,59 +97,63 @@ class _Graph:
     node_count: int
     edges: DataFrame
     keys: list[str]
-
-    def hop(self, state: DataFrame, sending: Column | None = None, **received: Column) -> DataFrame:
-        """Join each node's state to its edges, and aggregate by their targets."""
-        if "shard" in self.keys:
-            last_shard = F.greatest(F.col("shards") - 1, F.lit(0))
-            state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard)))
-        sent = self.edges.join(state, self.keys)
-        if sending is not None:
-            sent = sent.where(sending)
-        targets = sent.groupBy(F.col("target").alias("node"))
-        values = (value.alias(name) for name, value in received.items())
-        return targets.agg(F.max("target_shards").alias("shards"), *values)
+    _latest: Stored | None = None
+
+    def advance(
+        self,
+        state: DataFrame,
+        received: dict[str, Column],
+        measures: dict[str, Column],
+        sending: Column | None = None,
+    ) -> Stored:
+        """Run one job of hops. Each joins the state to the edges and aggregates by target."""
+        last_shard = F.greatest(F.col("shards") - 1, F.lit(0))
+        every_shard = F.explode(F.sequence(F.lit(0), last_shard))
+        target = F.col("target").alias("node")
+        values = [value.alias(name) for name, value in received.items()]
+        values.append(F.max("target_shards").alias("shards"))
+        for _ in range(HOPS_PER_JOB):
+            if "shard" in self.keys:
+                state = state.withColumn("shard", every_shard)
+            # A partition has at most two nodes per edge, so its hash table is bounded.
+            sent = self.edges.join(state.hint("shuffle_hash"), self.keys)
+            state = (sent if sending is None else sent.where(sending)).groupBy(target).agg(*values)
+        earlier, self._latest = self._latest, store(state, **measures)
+        if earlier:
+            earlier.folder.remove()
+        return self._latest
 
 
 @contextmanager
-def _partitioned(edges: DataFrame) -> Iterator[_Graph]:
+def _partitioned(edges: DataFrame, weight: Column) -> Iterator[_Graph]:
+    """Lay a graph out for hops. ``weight`` may use ``weight_out``, the sum over a source's edges."""
     spark = edges.sparkSession
-    edges_per_task = block_rows(spark)
     edges, sizes, _ = store(edges.select("source", "target", "weight"), edges=F.count("*"))
-    ends = edges.select(F.stack(F.lit(2), "source", F.lit(1), "target", F.lit(0)).alias("node", "out"))
-    shards = F.ceil(F.sum("out") / edges_per_task).cast("int")
+    ends = F.stack(F.lit(2), "source", "weight", "target", F.lit(None)).alias("node", "out")
+    shards = F.ceil(F.count("out") / block_rows(spark)).cast("int")
     nodes, counts, _ = store(
-        ends.groupBy("node").agg(shards.alias("shards")),
+        summarize(edges.select(ends), ["node"], shards=shards, weight_out=F.sum("out")),
         nodes=F.count("*"),
         hubs=F.count_if(F.col("shards") > 1),
     )
 
-    moves = edges.join(nodes.toDF("target", "target_shards"), "target")
-    moves = moves.withColumnRenamed("source", "node").withColumn("stay", F.lit(False))
-    stays = nodes.select(
-        "node",
-        F.col("node").alias("target"),
-        F.col("shards").alias("target_shards"),
-        F.lit(0).alias("weight"),
-        F.lit(True).alias("stay"),
+    as_target = [F.col("node").alias("target"), F.col("shards").alias("target_shards")]
+    moves = (
+        edges.withColumnRenamed("source", "node")
+        .join(nodes, "node")
+        .join(nodes.select(*as_target), "target")
+        .select("node", F.pmod(F.hash("target"), "shards"), "target", "target_shards", weight)
     )
-    keys = ["node"]
-    if counts["hubs"]:
-        keys.append("shard")
-        shard = F.pmod(F.hash("target"), "shards")
-        moves = moves.join(nodes, "node").withColumn("shard", shard).drop("shards")
-        stays = stays.withColumn("shard", F.lit(0))
-    routed = materialize(moves.unionByName(stays))
-
-    # Hubs are already split, and re-planning after every hop would cost more than the hop itself.
-    fixed_plan = {
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": math.ceil((sizes["edges"] + 1) / edges_per_task) + 1,
-    }
-    with overridden(spark, fixed_plan):
-        routed = routed.repartition(*keys).sortWithinPartitions(*keys).persist()
+    stays = nodes.select("node", F.lit(0).alias("shard"), *as_target, F.lit(0).alias("weight"))
+    routed = stays.withColumn("stay", F.lit(True)).union(moves.withColumn("stay", F.lit(False)))
+    routed = materialize(routed)
+
+    keys = ["node", "shard"] if counts["hubs"] else ["node"]
+    cores = min(spark.sparkContext.defaultParallelism, sizes["edges"] // MIN_EDGES_PER_TASK)
+    partitions = max(2, cores, math.ceil(sizes["edges"] / block_rows(spark)))
+    with overridden(spark, {**_FIXED_PLAN, "spark.sql.shuffle.partitions": partitions}):
+        routed = routed.repartition(*keys).persist()
         try:
-            yield _Graph(nodes, counts["nodes"], routed, keys)
+            yield _Graph(nodes.select("node", "shards"), counts["nodes"], routed, keys)
         finally:
             routed.unpersist()

@@ -47,15 +47,8 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def commonest(rows: DataFrame, keys: Sequence[str], value: str, weight: Column) -> DataFrame:
-    """Per key, the non-null ``value`` with the most ``votes``; ties go to the smallest.
-
-    ``all_votes`` sums the weights of all values of the key, and ``variants`` counts the values.
-    """
-    tally = rows.dropna(subset=value).groupBy(*keys, value).agg(F.sum(weight).alias("votes"))
-    return tally.groupBy(*keys).agg(
-        F.min(F.struct(-F.col("votes"), value))[value].alias(value),
-        F.max("votes").alias("votes"),
-        F.sum("votes").alias("all_votes"),
-        F.count("*").alias("variants"),
-    )
+def commonest(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key, the most frequent non-null ``value`` and its ``share``; ties go to the smallest."""
+    tally = rows.dropna(subset=value).groupBy(*keys, value).count()
+    winner = F.min(F.struct(-F.col("count"), value))[value]
+    return summarize(tally, keys, **{value: winner, "share": F.max("count") / F.sum("count")})

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tripmart.functions import named
 from tripmart.functions.numbers import nan_to_null, sum_or_zero
 from tripmart.functions.times import try_parse_timestamp
+from tripmart.workspace import materialize_if_any
 
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 
@@ -44,27 +45,28 @@ def timestamp_evidence(rows: DataFrame, more_formats: Sequence[str] = ()) -> Dat
     return _count_per_column(rows, tests, "valid_count").withColumn("is_timestamp", all_valid)
 
 
-def duplicate_counts(rows: DataFrame, key: str | None = None) -> DataFrame:
-    """One row: ``row_count``, and ``duplicate_rows`` beyond the first of each identical group.
+def duplicate_counts(rows: DataFrame, key: str) -> DataFrame:
+    """One row: ``row_count``, and how many rows repeat an earlier one. NaN and nulls are equal.
 
-    With a ``key`` column, ``duplicates_without_key`` also counts the rows that were saved again
-    under a new key. Nulls equal each other, and NaN counts as null.
+    ``duplicate_rows`` counts exact copies, and ``duplicates_without_key`` also the rows that were
+    saved again under a new ``key``. Exact copies share their key, so they are only looked for among
+    repeated keys, and a sound table has its full width shuffled just once.
     """
     values = _values(rows)
-    content = [f"value_{number}" for number, name in enumerate(values) if name != key]
-    keys = [values.pop(key).alias("key")] if key else []
-    renamed = (value.alias(name) for value, name in zip(values.values(), content))
-    groups = rows.groupBy(*keys, *renamed).count()
-    row_count = sum_or_zero("count")
-    if not key:
-        return groups.agg(
-            row_count.alias("row_count"), (row_count - F.count("*")).alias("duplicate_rows")
-        )
-    groups = groups.groupBy(content).agg(F.sum("count").alias("count"), F.count("*").alias("keys"))
+    keys = rows.groupBy(values[key].alias("_key")).count()
+    repeated = materialize_if_any(keys.where(F.col("count") > 1).select("_key"))
+
+    content = [value for name, value in values.items() if name != key]
+    groups = rows.groupBy(content).agg(F.count("*").alias("_alike"))
+    groups = groups.select("_alike", F.lit(1).alias("_identical"))
+    if repeated is not None:
+        suspects = rows.join(repeated, values[key].eqNullSafe(F.col("_key")), "left_semi")
+        copies = suspects.groupBy(*values.values()).agg(F.count("*").alias("_identical"))
+        groups = groups.unionByName(copies.select("_identical"), allowMissingColumns=True)
     return groups.agg(
-        row_count.alias("row_count"),
-        (row_count - sum_or_zero("keys")).alias("duplicate_rows"),
-        (row_count - F.count("*")).alias("duplicates_without_key"),
+        sum_or_zero("_alike").alias("row_count"),
+        sum_or_zero(F.col("_identical") - 1).alias("duplicate_rows"),
+        sum_or_zero(F.col("_alike") - 1).alias("duplicates_without_key"),
     )
 
 

@@ -108,27 +108,39 @@ def nearest_match(
     targets = located(targets.groupBy(site).agg(F.min("id").alias("id")))
     level = BoxLevel(targets.withColumn("node", F.xxhash64(cell_of(side))), on)
     probes = in_reachable_cells(located(probes.select(site).distinct()), radius_km, side)
-    probes = probes.withColumn("node", F.xxhash64("cell")).drop("cell")
+    probes = probes.withColumns({"node": F.xxhash64("cell"), "reach": F.lit(radius_km)}).drop("cell")
 
-    compared = []
-    while True:
-        leaves = level.leaf_points().select(*node, "id", F.col("position").alias("target"))
-        distance = distance_km("position", "target").alias("distance_km")
-        compared.append(probes.join(leaves, node).select(*site, "id", distance))
-        if level.is_last:
-            break
+    def could_hold_best(probes: DataFrame, boxes: DataFrame) -> DataFrame:
+        worth_a_look = gap_km(box_around("spot"), "box") <= F.col("reach")
         best_seen = F.min(distance_km("position", "sample")).over(Window.partitionBy(site))
-        promising = materialize(
-            probes.join(level.boxes.where("crowded"), node)
-            .withColumn("reach", F.least(best_seen, F.lit(radius_km)))
-            .where(gap_km(box_around("spot"), "box") <= F.col("reach"))
-            .select(probes.columns)
+        return (
+            probes.join(boxes, node)
+            .where(worth_a_look)
+            .withColumn("reach", F.least("reach", best_seen + SLACK_KM))
+            .where(worth_a_look)
+            .select(*probes.columns, "crowded")
+        )
+
+    def compared(probes: DataFrame, points: DataFrame) -> DataFrame:
+        return (
+            probes.join(points.select(*node, "id", F.col("position").alias("target")), node)
+            .withColumn("distance_km", distance_km("position", "target"))
+            .where(F.col("distance_km") <= F.col("reach"))
+            .select(*site, "id", "distance_km")
         )
-        level, children = level.below(promising)
-        probes = promising.join(children, node).withColumn("node", F.col("child")).drop("child")
 
-    in_reach = union_by_name(compared).where(F.col("distance_km") <= radius_km)
-    return top_per_group(in_reach, site, ["distance_km", "id"], 1).drop("place")
+    found = []
+    if not level.is_last:
+        probes = could_hold_best(probes, level.boxes)
+    while not level.is_last:
+        probes = materialize(probes)
+        found.append(compared(probes.where(~F.col("crowded")), level.leaf_points()))
+        descending = probes.where("crowded").drop("crowded")
+        level, children = level.below(descending)
+        descending = descending.join(children, node).withColumn("node", F.col("child"))
+        probes = could_hold_best(descending.drop("child"), level.boxes)
+    found.append(compared(probes, level.points))
+    return top_per_group(union_by_name(found), site, ["distance_km", "id"], 1).drop("place")
 
 
 def distance_links(points: DataFrame, on: Sequence[str], radius_km: float) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from tripmart.functions.numbers import sum_or_zero
 from tripmart.operators.groups import union_by_name
 from tripmart.operators.profiling import duplicate_counts, null_counts, timestamp_evidence
+from tripmart.session import concurrently
 from tripmart.sources import SourceLike, open_source
 
 LARGE_TABLES = (
@@ -115,7 +116,8 @@ def _per_table(
     names: Sequence[str],
     measure: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
+    tables = open_source(spark, source)
+    reports = concurrently(spark, lambda name: measure(tables[name]), names)
     return union_by_name(
-        measure(rows).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in open_source(spark, source).snapshot(names).items()
+        report.select(F.lit(name).alias("table_name"), "*") for name, report in reports.items()
     )

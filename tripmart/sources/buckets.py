@@ -13,7 +13,7 @@ from tripmart.workspace import store
 
 BUCKET = "bucket"
 KEYS_PER_BUCKET = 1_000_000
-MIN_BUCKETS = 4
+MIN_BUCKETS = 8
 
 
 class Touched(NamedTuple):

@@ -1,58 +1,27 @@
 """CSV files that each have their own header, and CSV output that loses nothing.
 
-Spark's CSV reader aligns several files by position, and can't tell a short record, which is
-allowed, from a surplus field or an unclosed quote, which are not. Files are therefore read as
-bytes and cut into records and fields by Spark's string functions, however many layouts they have.
+Spark's CSV reader aligns several files by position, can't read files held in a table, and can't tell
+a short record, which is allowed, from a surplus field or an unclosed quote, which are not. Files are
+therefore read as bytes, and each task parses the files it holds.
 """
 
 from __future__ import annotations
 
-import codecs
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
-from tripmart.functions import ColumnOrName, as_column
 from tripmart.session import overridden
+from tripmart.sources.csv_records import MISSING_TOKENS, header_batches, record_batches
+from tripmart.storage import require_apart
 
-LATIN_1 = "ISO-8859-1"
-
-# The tokens that spreadsheets and statistics tools write for a missing value.
-MISSING_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
-
-LARGE_FILE_BYTES = 1 << 20
-RECORDS_PER_CHUNK = 2000
+LATIN_1 = "latin-1"
 # The most columns that Spark's CSV reader takes.
 MAX_COLUMNS = 20480
-
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_UNCLOSED = rf'\A"{_INSIDE_QUOTES}\z'
-_QUOTED = rf'\A"({_INSIDE_QUOTES})"'
+LARGE_FILE_BYTES = 4 << 20
 
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]{1,18} *\z"
 _NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
@@ -67,60 +36,57 @@ def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 class CsvFiles:
-    """The records of a table of files, aligned by the names in each file's header.
-
-    Records carry their ``file_name``, and any further columns of the files named in ``keep``.
-    """
+    """The records of a table of files, aligned by the exact names in each file's header."""
 
-    def __init__(self, files: DataFrame, encoding: str = LATIN_1, keep: Sequence[str] = ()):
-        # Spark knows Latin-1 by one name only.
-        charset = LATIN_1 if codecs.lookup(encoding).name == "iso8859-1" else encoding
+    def __init__(self, files: DataFrame, encoding: str = LATIN_1):
         self._files = files
-        self._kept = ["file_name", *keep]
-        self._text = F.decode("csv_bytes", charset)
+        self._encoding = encoding
 
     def column_names(self) -> list[str]:
         """Every header name, in order of first appearance when files are taken by name."""
-        headers = self._files.select("file_name", F.posexplode(self._header()).alias("at", "name"))
-        names = headers.groupBy("name").agg(F.min(F.struct("file_name", "at")).alias("first"))
-        found = names.orderBy("first").select("name").take(MAX_COLUMNS + 1)
+        first = F.min(F.struct("file_name", "position")).alias("first")
+        names = self._headers().groupBy("column_name").agg(first).orderBy("first")
+        found = names.select("column_name").take(MAX_COLUMNS + 1)
         if len(found) > MAX_COLUMNS:
             raise ValueError(f"Over {MAX_COLUMNS} different column names; do files lack a header?")
-        return [row["name"] for row in found]
+        return [row.column_name for row in found]
 
-    def records(self) -> DataFrame:
-        """One row per record, with its file's ``header`` and its ``fields`` as written.
+    def records(
+        self, names: Sequence[str], keep: Sequence[str] = (), as_written: bool = False
+    ) -> DataFrame:
+        """One row per record: the file's columns in ``keep``, then the named values as text.
 
-        Read values with ``field``. If a file is large, the task that reads it
-        only cuts it into records, and the rest of the work is spread over the cluster.
+        A value is null if the file or the record lacks it, or it is a missing-value token. With
+        ``as_written``, a map of that name holds all the record's fields, tokens included.
         """
-        lines = F.regexp_extract_all(self._text, F.lit(_RECORD), 0)
-        records = (
-            self._files.withColumn("header", self._header())
-            .select(*self._kept, "header", F.posexplode(lines).alias("number", "record"))
-            .where(F.col("number") > 0)
-        )
+        files = self._files.select(*dict.fromkeys(["file_name", *keep]), "csv_bytes")
+        values = [f"value_{number}" for number in range(len(names))]
+        schema = StructType(files.schema.fields[:-1])
+        for value in values:
+            schema.add(value, StringType())
+        if as_written:
+            schema.add("as_written", MapType(StringType(), StringType()))
+        parse = partial(record_batches, encoding=self._encoding, names=names, as_written=as_written)
+        records = files.mapInArrow(parse, schema)
         if self._may_hold_large_file():
-            records = records.repartition("file_name", F.floor(F.col("number") / RECORDS_PER_CHUNK))
-        records = records.select("*", _once(_split(F.col("record")).alias("split")))
-        return records.select(*self._kept, "header", _once(_checked(F.col("split")).alias("fields")))
-
-    def select(self, *names: str) -> DataFrame:
-        """The named columns of every record, as text."""
-        values = (field(name).alias(name) for name in names)
-        return self.records().select(*self._kept, _once(*values))
+            # Quoted line breaks make a file one unit to parse, but all later work can be shared.
+            records = records.hint("rebalance")
+        renamed = (F.col(value).alias(name) for value, name in zip(values, names))
+        return records.select(*keep, *renamed, *["as_written"] * as_written)
 
     def column_types(self) -> DataFrame:
         """Per header name, the narrowest type that holds all its values, and the counts behind."""
         value = F.col("value")
-        written = self.records().select(F.inline(F.arrays_zip("header", "fields")))
-        values = written.select(F.col("header").alias("column_name"), _value("fields").alias("value"))
-        headers = self._files.select(F.explode(self._header()).alias("column_name"))
+        values = (
+            self.records([], as_written=True)
+            .select(F.explode("as_written").alias("column_name", "value"))
+            .where(~value.isin(*MISSING_TOKENS))
+        )
         counts = (
-            values.unionByName(headers.withColumn("file", F.lit(1)), allowMissingColumns=True)
+            values.unionByName(self._headers(), allowMissingColumns=True)
             .groupBy("column_name")
             .agg(
-                F.count("file").alias("files"),
+                F.count("file_name").alias("files"),
                 F.count(value).alias("filled"),
                 F.count_if(~value.rlike(_NUMBER)).alias("non_numeric"),
                 F.bool_and(value.rlike(_WHOLE_NUMBER)).alias("all_whole"),
@@ -129,32 +95,19 @@ class CsvFiles:
         inferred = F.when(F.col("non_numeric") > 0, "string").when(F.col("all_whole"), "bigint")
         return counts.withColumn("inferred_type", inferred.otherwise("double")).drop("all_whole")
 
-    def _header(self) -> Column:
-        """Column names; null for an empty file. A repeated name gets ``.1``, ``.2`` and so on."""
-        unclosed = F.raise_error(F.concat("file_name", F.lit(": the header has an unclosed quote")))
-        names = F.transform(
-            _split(F.regexp_substr(self._text, F.lit(_RECORD))),
-            lambda name: F.when(name.rlike(_UNCLOSED), unclosed).otherwise(_unquoted(name)),
+    def _headers(self) -> DataFrame:
+        headers = self._files.select("file_name", "csv_bytes").mapInArrow(
+            partial(header_batches, encoding=self._encoding),
+            "file_name string, header array<string>",
         )
-        return F.transform(F.array(names), _numbered_repeats)[0]
+        return headers.select("file_name", F.posexplode("header").alias("position", "column_name"))
 
     def _may_hold_large_file(self) -> bool:
         if self._files.isStreaming:
-            return True
+            return False
         return self._files.where(F.length("csv_bytes") > LARGE_FILE_BYTES).count() > 0
 
 
-def field(name: str) -> Column:
-    """The value of a column in a row of ``CsvFiles.records``; null if absent or missing."""
-    return _value(F.get("fields", F.array_position("header", name).cast("int") - 1))
-
-
-def fields_as_written() -> Column:
-    """All fields of a row of ``CsvFiles.records`` by header name, missing-value tokens included."""
-    values = F.zip_with("header", "fields", lambda _, written: _unquoted(written))
-    return F.map_from_arrays("header", values)
-
-
 def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -168,68 +121,28 @@ def read_csv(
         types.update(files.column_types().select("column_name", "inferred_type").take(len(types)))
     else:
         types = {column.name: column.dataType for column in schema}
-    return files.records().select(*(field(name).cast(types[name]).alias(name) for name in types))
+    text = files.records(list(types)).toDF(*(f"_{number}" for number in range(len(types))))
+    return text.select(*(text[n].cast(types[name]).alias(name) for n, name in enumerate(types)))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with UTF-8 CSV files that keep quotes, line breaks and outer spaces."""
+    require_apart(rows, path)
     with overridden(rows.sparkSession, {"spark.sql.caseSensitive": True}):
         rows.write.options(**writer_options(len(rows.columns))).csv(path, mode="overwrite")
 
 
 def writer_options(columns: int) -> dict[str, object]:
     # A record of one empty field would otherwise be a blank line, which readers skip.
-    nothing = '""' if columns == 1 else ""
     return {
         **_DIALECT,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
-        "emptyValue": nothing,
-        "nullValue": nothing,
+        "emptyValue": "",
+        "quoteAll": columns == 1,
     }
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The output of ``write_csv``, by position. Only an empty field is null."""
     return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, mode="FAILFAST")
-
-
-def _once(*columns: Column) -> Column:
-    """Columns behind a generator, so that Spark doesn't copy their work into every later filter."""
-    return F.inline(F.array(F.struct(*columns)))
-
-
-def _split(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _checked(fields: Column) -> Column:
-    def failure(problem: str) -> Column:
-        return F.raise_error(F.format_string(f"%s: record %d has {problem}", "file_name", "number"))
-
-    return (
-        F.when(F.element_at(fields, -1).rlike(_UNCLOSED), failure("an unclosed quote"))
-        .when(F.size(fields) > F.size("header"), failure("more fields than the header"))
-        .otherwise(fields)
-    )
-
-
-def _unquoted(written: Column) -> Column:
-    inner = F.replace(F.regexp_replace(written, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(written.startswith('"'), inner).otherwise(written)
-
-
-def _value(written: ColumnOrName) -> Column:
-    written = as_column(written)
-    tokens = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
-    missing = F.array_contains(F.split(F.lit(",".join(tokens)), ","), written)
-    return F.when(~missing, _unquoted(written))
-
-
-def _numbered_repeats(names: Column) -> Column:
-    def numbered(name: Column, position: Column) -> Column:
-        earlier = position - F.size(F.array_remove(F.slice(names, 1, position), name))
-        return F.when(earlier > 0, F.concat_ws(".", name, earlier)).otherwise(name)
-
-    return F.transform(names, numbered)

@@ -13,7 +13,7 @@ from tripmart.operators.cleaning import TIMESTAMP_TYPES, normalize_missing, norm
 from tripmart.session import concurrently
 from tripmart.sources.schemas import VISIT_TIME_COLUMNS, conform
 from tripmart.sources.tables import Tables
-from tripmart.storage import Folder
+from tripmart.storage import Folder, require_apart
 
 _SCHEMA_FILE = "_schema"
 
@@ -34,6 +34,7 @@ def write_snapshot(spark: SparkSession, tables: Tables, path: str) -> None:
 
     def write(name: str) -> None:
         records = as_records(tables[name])
+        require_apart(records, folder / name)
         records.write.json(folder / name, mode="overwrite", ignoreNullFields=False)
         folder.create_text(f"{name}/{_SCHEMA_FILE}", records.schema.json())
 

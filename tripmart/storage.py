@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -22,6 +24,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._as_path(self / name))
 
+    def encloses(self, uris: Iterable[str]) -> bool:
+        """Whether any of the files lies in this folder, at any depth."""
+        own = self._files.makeQualified(self._as_path(self.path)).toUri().toString()
+        return any(_location(uri).startswith(_location(own)) for uri in uris)
+
     def names(self, inside: str = "") -> list[str]:
         """Sorted names of the entries of this folder or a subfolder; none if it doesn't exist."""
         if not self.has(inside):
@@ -60,3 +67,14 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._as_path(self.path), True)
+
+
+def require_apart(inputs: DataFrame, output: str) -> None:
+    """Refuse to replace a folder that holds the files being read, as Spark would empty it first."""
+    if Folder(inputs.sparkSession, output).encloses(inputs.inputFiles()):
+        raise ValueError(f"{output} holds input files; choose another output folder")
+
+
+def _location(uri: str) -> str:
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"

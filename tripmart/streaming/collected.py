@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.collected import LISTING_COLUMNS
 from tripmart.sources import WarehouseLike
-from tripmart.sources.csv_files import (
-    CsvFiles,
-    field,
-    fields_as_written,
-    read_written_csv,
-    writer_options,
-)
+from tripmart.sources.csv_files import CsvFiles, read_written_csv, writer_options
 from tripmart.streaming.runner import CATCH_UP, Pace, StreamJob
 
 RECORDS = "collected_records"
@@ -28,16 +22,12 @@ def stream_collected_files(
     ``other_fields``. Returns how many records, names and prices each file has contributed.
     """
     job = StreamJob(spark, RECORDS, source, warehouse, pace)
-    has_others = F.size(F.array_except("header", F.lit(list(LISTING_COLUMNS)))) > 0
-    others = F.map_filter(fields_as_written(), lambda name, _: ~name.isin(*LISTING_COLUMNS))
+    others = F.map_filter("as_written", lambda name, _: ~name.isin(*LISTING_COLUMNS))
     records = (
         CsvFiles(job.arrivals("collected_files"))
-        .records()
-        .select(
-            "file_name",
-            *(field(name).alias(name) for name in LISTING_COLUMNS),
-            F.when(has_others, F.to_json(others)).alias("other_fields"),
-        )
+        .records(LISTING_COLUMNS, keep=["file_name"], as_written=True)
+        .withColumn("other_fields", F.when(F.size(others) > 0, F.to_json(others)))
+        .drop("as_written")
     )
     output = job.warehouse.folder / RECORDS
     job.run(records.writeStream.format("csv").options(path=output, **writer_options(len(records.columns))))
