@@ -13,7 +13,9 @@ from tripmart.jobs.incremental import (
 )
 from tripmart.sources import Warehouse, open_source
 
-MERGES = {"dim_destinations": upsert_dim_destinations, "destination_fact": incremental_destination_fact}
+MERGES = {
+    "dim_destinations": upsert_dim_destinations, "destination_fact": incremental_destination_fact
+}
 
 
 @pytest.fixture
@@ -64,7 +66,9 @@ def test_a_failed_merge_leaves_the_dimension_whole(spark, frames, warehouse, mon
 @pytest.mark.parametrize("month", ["2024-03", "unknown"])
 def test_a_reload_replaces_its_month_and_no_other(spark, frames, warehouse, month):
     before = reload_routes_fact_by_month(spark, frames, warehouse).collect()
-    other_folders = [folder for folder in warehouse.folders("routes_fact") if month not in folder.split("=")]
+    other_folders = [
+        folder for folder in warehouse.folders("routes_fact") if month not in folder.split("=")
+    ]
     emptied = frames | {"route_details": frames["route_details"].where("false")}
     after = reload_routes_fact_by_month(spark, emptied, warehouse, month)
     assert month in [row.route_month for row in before]
@@ -75,7 +79,9 @@ def test_a_reload_replaces_its_month_and_no_other(spark, frames, warehouse, mont
 
 def test_the_default_reload_follows_the_sources_into_a_new_month(spark, frames, warehouse):
     earlier = F.col("created_at") < F.lit(datetime(2025, 1, 1)).cast("timestamp_ntz")
-    reload_routes_fact_by_month(spark, frames | {"routes": frames["routes"].where(earlier)}, warehouse)
+    reload_routes_fact_by_month(
+        spark, frames | {"routes": frames["routes"].where(earlier)}, warehouse
+    )
     reload_routes_fact_by_month(spark, frames, warehouse)
     assert "2025-05" in warehouse.partitions("routes_fact")
 

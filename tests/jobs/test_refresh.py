@@ -39,7 +39,9 @@ def test_a_failed_run_keeps_the_old_tables_and_the_next_replaces_them(
     spark, odd_source, sample, frames, tmp_path
 ):
     before = refresh_warehouse(spark, odd_source, tmp_path, ["routes"]).collect()
-    frames["users"] = frames["users"].withColumn("email", F.raise_error(F.lit("disk full")).cast("string"))
+    frames["users"] = frames["users"].withColumn(
+        "email", F.raise_error(F.lit("disk full")).cast("string")
+    )
     with pytest.raises(Exception, match="disk full"):
         refresh_warehouse(spark, frames, tmp_path, ["routes"])
     assert_same_rows(table_sizes(Warehouse(spark, str(tmp_path))), before)

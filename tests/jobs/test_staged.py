@@ -52,7 +52,9 @@ def test_a_stage_waits_for_the_one_before(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", ["odd_source", "empty_source"])
 @pytest.mark.parametrize("star", STAGED_REFRESHES)
-def test_stages_started_alone_build_the_star(spark, request, zone_with_summer_time, tmp_path, star, rows):
+def test_stages_started_alone_build_the_star(
+    spark, request, zone_with_summer_time, tmp_path, star, rows
+):
     source, warehouse = request.getfixturevalue(rows), Warehouse(spark, str(tmp_path / "warehouse"))
     for stage in STAGES:
         only_to_extract = source if stage == "extract" else None

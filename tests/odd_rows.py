@@ -17,7 +17,10 @@ TEXTS = [
     *(None, "", " ", "NULL", "NA", "-", "#1", " padded ", "Café", "🎒 trip", "2024-06-01"),
     *('say "hi", then', '"', '""', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "lone\rcr"),
 ]
-NAMES = ["Blue Lagoon", " blue lagoon", "BLUE LAGOON ", "Blue Lagoons", "Café Tepi", "Cafe Tepi", "Ox"]
+LATIN_1_TEXTS = [text for text in TEXTS if "🎒" not in (text or "")]
+NAMES = [
+    "Blue Lagoon", " blue lagoon", "BLUE LAGOON ", "Blue Lagoons", "Café Tepi", "Cafe Tepi", "Ox"
+]
 # Two towns, and both sides of the date line.
 TOWNS = [(-6.2, 106.8), (-6.2, 106.8), (-8.4, 115.2), (-16.8, 179.998)]
 BAD_POSITIONS = [(0.0, 0.0), (106.8, -6.2), (None, 106.8), (NAN, NAN), (-6.2, float("inf"))]
@@ -42,7 +45,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         return chance.choices([1, None, 9999, pick(ids(count))], [7, 1, 1, 12])[0]
 
     def moment() -> datetime | None:
-        pause = timedelta(minutes=pick([0, 0, 14, 30, 30, 31, 60, 90]), microseconds=pick([0, 0, 1]))
+        pause = timedelta(
+            minutes=pick([0, 0, 14, 30, 30, 31, 60, 90]), microseconds=pick([0, 0, 1])
+        )
         return pick(MOMENTS) + pause if chance.random() < 0.9 else None
 
     def audit() -> dict:
@@ -99,7 +104,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         writer = csv.writer(content, quoting=pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         writer.writerow(header)
         for _ in range(pick([0, 8, 40])):
-            values = {name: pick([text for text in TEXTS if "🎒" not in (text or "")]) for name in header}
+            values = {name: pick(LATIN_1_TEXTS) for name in header}
             values |= {
                 "name": pick([*NAMES, "Blu Lagon", "Xo", "N/A"]),
                 "category": pick(["Coast", " coast ", "Hills", "Space", ""]),
@@ -120,7 +125,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     extracts, latest = [], {row["id"]: row for row in destinations}
     for hour in range(120):
         id_ = key_of(80) or 0
-        latest[id_] = latest.get(id_, destination()) | pick([{}, {"visit_count": hour}, destination()])
+        latest[id_] = latest.get(id_, destination()) | pick(
+            [{}, {"visit_count": hour}, destination()]
+        )
         texts = [None, "", "0000-00-00", "2024-02-30", "2024-03-10 02:30:00", "2024-01-01 24:00:00"]
         version = latest[id_] | {
             "id": id_,
@@ -135,7 +142,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     lookup_names = [None, "Bali", "bali ", "Côte", "Toilet"]
     return {
         "destinations": destinations,
-        "categories": table(6, lambda: {"name": pick([None, "Coast", "COAST", "Hills"]), **audit()}),
+        "categories": table(
+            6, lambda: {"name": pick([None, "Coast", "COAST", "Hills"]), **audit()}
+        ),
         "lookups": [
             {"id": id_, "kind": kind, "name": pick(lookup_names), "url": pick(TEXTS)}
             for kind in ("facility", "province", "city", "subdistrict")

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -52,7 +53,9 @@ def test_frequent_triples_match_brute_force(rows, baskets, short_basket_rows):
     counts = Counter(
         triple for items in baskets for triple in combinations(sorted(set(items) - {None}), 3)
     )
-    found = frequent_triples(rows, "cart", "thing", min_shared=4, short_basket_rows=short_basket_rows)
+    found = frequent_triples(
+        rows, "cart", "thing", min_shared=4, short_basket_rows=short_basket_rows
+    )
     assert_same_rows(found, [(list(triple), n) for triple, n in counts.items() if n >= 4])
 
 
@@ -64,3 +67,13 @@ def test_huge_baskets_are_not_paired_out(spark):
     partners = dict(similar.groupBy("other").count().collect())
     assert partners == {0: items - 1, 1: items - 1, 2: 2}
     assert frequent_triples(rows, "cart", "id", min_shared=3).isEmpty()
+
+
+@pytest.mark.parametrize("short_basket_rows", [10, 100])
+def test_copies_of_a_basket_are_expanded_once(spark, short_basket_rows):
+    """Listing the triples of every copy would take a third of a billion rows."""
+    rows = spark.range(10_000).withColumn("thing", F.explode(F.sequence(F.lit(1), F.lit(60))))
+    found = frequent_triples(
+        rows, "id", "thing", min_shared=20, short_basket_rows=short_basket_rows
+    )
+    assert_same_rows(found.groupBy("shared").count(), [(10_000, math.comb(60, 3))])

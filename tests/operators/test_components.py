@@ -29,5 +29,7 @@ def test_chains_stars_and_loops_spread_over_many_blocks(spark, small_blocks):
 
 def test_text_ids(spark):
     ids, links = ["é", "z", "B", "a", "🎒"], [("é", "z"), ("🎒", "é"), ("a", "a")]
-    groups = linked_groups(frame(spark, "id string", zip(ids)), frame(spark, "a string, b string", links))
+    groups = linked_groups(
+        frame(spark, "id string", zip(ids)), frame(spark, "a string, b string", links)
+    )
     assert_same_rows(groups, brute_force_groups(ids, links))

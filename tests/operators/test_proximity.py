@@ -30,7 +30,9 @@ def scattered(seed: int) -> list[tuple]:
         for _ in range(count):
             east = chance.uniform(-1, 1) * (180 if latitude > 89 else spread)
             north = chance.uniform(-1, 1) * spread
-            points.append((chance.choice("aab"), latitude + north, (longitude + east + 180) % 360 - 180))
+            points.append(
+                (chance.choice("aab"), latitude + north, (longitude + east + 180) % 360 - 180)
+            )
     chance.shuffle(points)
     return [(number, *point) for number, point in enumerate(points)]
 
@@ -57,7 +59,9 @@ def test_nearest_match_matches_brute_force(spark):
         namesakes = [target for target in targets if target[1] == probe[1]]
         for distance, target in by_distance(probe, namesakes, 0.5)[:1]:
             expected.add((*probe[1:], target, distance))
-    found = nearest_match(frame(spark, POINTS, probes), frame(spark, POINTS, targets), ["name"], 0.5)
+    found = nearest_match(
+        frame(spark, POINTS, probes), frame(spark, POINTS, targets), ["name"], 0.5
+    )
     assert_same_rows(found, expected)
 
 

@@ -66,7 +66,9 @@ def test_lists(groups, rows):
 
 def test_a_hot_group_is_cut_into_blocks_of_about_the_set_size(rows, small_blocks):
     blocked = OrderedGroups(rows, ["key"], ["step", "id"]).with_block(rows)
-    sizes = [row["count"] for row in blocked.where("key = 'hot'").groupBy("_block").count().collect()]
+    sizes = [
+        row["count"] for row in blocked.where("key = 'hot'").groupBy("_block").count().collect()
+    ]
     assert len(sizes) > 15 and max(sizes) <= 50
 
 

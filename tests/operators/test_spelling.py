@@ -45,11 +45,19 @@ def test_very_long_names_are_compared_whole(spark):
     stem = "pantai " * 5000
     left = frame(spark, "one string", [(stem + "biru",)])
     right = frame(spark, "other string", [(stem + "baru",), (stem + "emas",)])
-    assert_same_rows(similar_names(left, right, "one", "other"), [(stem + "biru", stem + "baru", 1)])
+    assert_same_rows(
+        similar_names(left, right, "one", "other"), [(stem + "biru", stem + "baru", 1)]
+    )
 
 
 def test_a_misspelling_counts_only_within_the_radius(spark):
     columns = "id long, name_key string, latitude double, longitude double"
-    places = frame(spark, columns, [(1, "blue cove", -6.0, 179.999), (2, "blue cove", -6.01, 179.999)])
-    others = frame(spark, columns, [(8, "blue cave", -6.0, -179.999), (9, "blue cove", -6.0, 179.999)])
-    assert_same_rows(misspellings_nearby(places, others, 0.5), [(1, "blue cove", "blue cave", 8, 1)])
+    places = frame(
+        spark, columns, [(1, "blue cove", -6.0, 179.999), (2, "blue cove", -6.01, 179.999)]
+    )
+    others = frame(
+        spark, columns, [(8, "blue cave", -6.0, -179.999), (9, "blue cove", -6.0, 179.999)]
+    )
+    assert_same_rows(
+        misspellings_nearby(places, others, 0.5), [(1, "blue cove", "blue cave", 8, 1)]
+    )

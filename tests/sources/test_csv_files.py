@@ -88,9 +88,13 @@ def test_the_output_may_not_hold_the_input(spark, tmp_path):
 
 
 def test_types_are_inferred_over_all_files(spark, tmp_path):
-    paths = on_disk(tmp_path, "whole,real,text,blank\n 1 ,2,3,\n", "text,real,whole\nfree,1e3,NULL\n")
+    paths = on_disk(
+        tmp_path, "whole,real,text,blank\n 1 ,2,3,\n", "text,real,whole\nfree,1e3,NULL\n"
+    )
     table = read_csv(spark, paths)
-    assert dict(table.dtypes) == {"whole": "bigint", "real": "double", "text": "string", "blank": "double"}
+    assert dict(table.dtypes) == {
+        "whole": "bigint", "real": "double", "text": "string", "blank": "double"
+    }
     assert_same_rows(table, [(1, 2.0, "3", None), (None, 1000.0, "free", None)])
 
 

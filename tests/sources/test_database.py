@@ -31,10 +31,14 @@ def rows_per_connection(rows) -> list[int]:
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
-def test_an_extract_equals_its_table(spark, odd_source, zone_with_summer_time, url, tmp_path, partitions):
+def test_an_extract_equals_its_table(
+    spark, odd_source, zone_with_summer_time, url, tmp_path, partitions
+):
     users = open_source(spark, odd_source)["users"].withColumn("extra", F.lit(1))
     users.write.jdbc(url, "accounts")
-    source = JdbcSource(spark, url, key='"id"', partitions=partitions, table_names={"users": "accounts"})
+    source = JdbcSource(
+        spark, url, key='"id"', partitions=partitions, table_names={"users": "accounts"}
+    )
     extract_database_table(spark, source, "users", str(tmp_path))
     assert_same_rows(extract_database_table(spark, source, "users", str(tmp_path)), users)
 
@@ -48,7 +52,12 @@ def test_far_out_ids_do_not_unbalance_the_connections(spark, url):
 
 def test_uuid_keys_are_split_too(spark, url):
     values = ", ".join(f"('{UUID(int=n << 122)}', 'x')" for n in range(64))
-    execute(spark, url, "CREATE TABLE cities (id VARCHAR(36), name VARCHAR(9))", f"INSERT INTO cities VALUES {values}")
+    execute(
+        spark,
+        url,
+        "CREATE TABLE cities (id VARCHAR(36), name VARCHAR(9))",
+        f"INSERT INTO cities VALUES {values}",
+    )
     assert rows_per_connection(JdbcSource(spark, url, partitions=4)["cities"]) == [16] * 4
 
 
@@ -72,7 +81,12 @@ def test_a_missing_column_stops_the_extract(spark, url, tmp_path):
 
 
 def test_a_snapshot_does_not_see_later_changes(spark, url):
-    execute(spark, url, "CREATE TABLE cities (id INT, name VARCHAR(9))", "INSERT INTO cities VALUES (1, 'Ubud')")
+    execute(
+        spark,
+        url,
+        "CREATE TABLE cities (id INT, name VARCHAR(9))",
+        "INSERT INTO cities VALUES (1, 'Ubud')",
+    )
     cities = JdbcSource(spark, url).snapshot(["cities"])["cities"]
     execute(spark, url, "INSERT INTO cities VALUES (2, 'Kuta')")
     assert_same_rows(cities, [(1, "Ubud")])
@@ -82,7 +96,9 @@ def test_a_star_is_refreshed_from_one_database_into_another(spark, url):
     folder = sample_folder("sf0.001")
     for name, rows in open_source(spark, folder).snapshot(STARS["routes"].sources).items():
         rows.write.jdbc(url, name)
-    warehouse = ConnectorWarehouse(spark, "jdbc", {"url": url, "preferTimestampNTZ": "true"}, prefix="mart.")
+    warehouse = ConnectorWarehouse(
+        spark, "jdbc", {"url": url, "preferTimestampNTZ": "true"}, prefix="mart."
+    )
     report = refresh_route_star(spark, JdbcSource(spark, url, key='"id"', partitions=2), warehouse)
     assert_matches_statement(report, "refresh_route_star", folder)
     assert_matches_statement(warehouse["routes_fact"], "routes_fact", folder)

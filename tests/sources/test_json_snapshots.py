@@ -18,7 +18,9 @@ SCHEMAS = {name: SOURCE_SCHEMAS[name] for name in ("routes", "route_details")}
 
 def test_records_have_text_times_and_explicit_nulls(spark, tmp_path):
     columns = "id long, price double, at timestamp_ntz, visit_start long, note string"
-    rows = frame(spark, columns, [(2**62 + 1, float("nan"), datetime(2024, 5, 1, 8, 0, 1, 999), -3600, None)])
+    rows = frame(
+        spark, columns, [(2**62 + 1, float("nan"), datetime(2024, 5, 1, 8, 0, 1, 999), -3600, None)]
+    )
     write_snapshot(spark, {"old": rows.union(rows)}, str(tmp_path))
     write_snapshot(spark, {"old": rows}, str(tmp_path))
     lines = [line for file in tmp_path.glob("old/*.json") for line in file.read_text().splitlines()]
@@ -45,7 +47,9 @@ def test_tables_come_back_with_their_types(spark, odd_source, zone_with_summer_t
 def test_a_table_without_records_keeps_its_columns(spark, empty_source, tmp_path):
     write_snapshot(spark, open_source(spark, empty_source).snapshot(SCHEMAS), str(tmp_path))
     assert read_snapshot(spark, str(tmp_path), SCHEMAS)["routes"].schema == SCHEMAS["routes"]
-    assert read_records(spark, str(tmp_path), ["routes"])["routes"].columns == SCHEMAS["routes"].names
+    assert read_records(
+        spark, str(tmp_path), ["routes"]
+    )["routes"].columns == SCHEMAS["routes"].names
 
 
 # Records that were corrupted on purpose for this test.

@@ -27,7 +27,7 @@ def test_a_failed_load_changes_no_table_and_leaves_no_files(spark, warehouse):
         warehouse.publish({"a": spark.range(5), "b": failing}, {"mark": 2})
     reopened = Warehouse(spark, warehouse.folder.path)
     assert {name: rows.count() for name, rows in reopened.items()} == {"a": 1, "b": 2}
-    assert reopened.properties == {"mark": 1} and reopened.superseded_loads() == []
+    assert reopened.properties == {"mark": 1} and reopened.unused_folders("a") == []
     assert warehouse.publish({"b": spark.range(7)}) == {"b": 7}
 
 
@@ -36,7 +36,7 @@ def test_a_reader_keeps_its_table_while_it_is_replaced(spark, warehouse):
     earlier, folders = warehouse["a"], warehouse.folders("a")
     warehouse.publish({"a": sales(spark, ("2024-05", 1))})
     assert earlier.count() == 3 and warehouse["a"].columns == ["month", "amount"]
-    assert warehouse.superseded_loads() == folders
+    assert warehouse.unused_folders("a") == folders
 
 
 def test_jobs_that_publish_at_once_keep_each_others_tables(spark, warehouse):
@@ -52,6 +52,7 @@ def test_partitions_are_replaced_emptied_and_read_alone(spark, warehouse):
     warehouse.publish({"s": Load(sales(spark, ("02", 20)), "month", replacing=["02", "03"])})
     assert_same_rows(warehouse["s"], [("01", 1), ("02", 20)])
     assert_same_rows(warehouse.read("s", ["02", "04"]), [("02", 20)])
+    assert [folder[-2:] for folder in warehouse.unused_folders("s")] == ["02", "03"]
     assert warehouse.read("s", ["03"]).schema == warehouse["s"].schema
 
 

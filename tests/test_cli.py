@@ -17,7 +17,19 @@ def test_every_job_explains_itself(capsys):
 
 def test_a_report_is_saved_with_its_options_applied(spark, sample, tmp_path):
     saved = str(tmp_path / "nearby")
-    main(["nearby_destinations", "--source", sample, "--top", "1", "--radius-km", "0.3", "--save", saved])
+    main(
+        [
+            "nearby_destinations",
+            "--source",
+            sample,
+            "--top",
+            "1",
+            "--radius-km",
+            "0.3",
+            "--save",
+            saved,
+        ]
+    )
     rows = spark.read.parquet(saved).collect()
     assert rows and all(row.place == 1 and row.distance_km <= 0.3 for row in rows)
 

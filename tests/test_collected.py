@@ -28,11 +28,14 @@ def source_of(folder, *files: list[str], **tables) -> str:
 
 
 def test_quarantined_records_keep_their_fields_as_written(spark, tmp_path):
-    lines = ["name,category,latitude,longitude,postal_code,wifi", "A,coast,1,2,007", "N/A,coast,1,x,,yes"]
+    lines = [
+        "name,category,latitude,longitude,postal_code,wifi", "A,coast,1,2,007", "N/A,coast,1,x,,yes"
+    ]
     source = source_of(tmp_path, lines, categories=[{"id": 3, "name": "Coast"}])
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     screening.validate_collected_listings(spark, source, warehouse)
-    (accepted,), (rejected,) = warehouse[screening.ACCEPTED].collect(), warehouse[screening.QUARANTINED].collect()
+    (accepted,) = warehouse[screening.ACCEPTED].collect()
+    (rejected,) = warehouse[screening.QUARANTINED].collect()
     assert (accepted.category_id, accepted.latitude, accepted.postal_code) == (3, 1.0, "007")
     assert (rejected.file_name, rejected.reason) == ("0.csv", "no_name")
     assert rejected.original_fields == dict(zip(lines[0].split(","), lines[2].split(",")))
@@ -40,7 +43,9 @@ def test_quarantined_records_keep_their_fields_as_written(spark, tmp_path):
 
 def test_only_unmatched_listings_are_handed_over(spark, tmp_path):
     known = [{"id": 7, "name": "Blue Cove", "latitude": -6.0, "longitude": 106.0}]
-    source = source_of(tmp_path, [HEADER, "BLUE COVE,-6.001,106", "Blue Cove,-7,106"], destinations=known)
+    source = source_of(
+        tmp_path, [HEADER, "BLUE COVE,-6.001,106", "Blue Cove,-7,106"], destinations=known
+    )
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     screening.match_collected_listings(spark, source, warehouse)
     assert_same_rows(warehouse[screening.NEW], [("blue cove", -7.0, 106.0, 1)])
@@ -59,7 +64,9 @@ def test_records_of_a_place_are_fused_by_majority(spark, tmp_path):
         "Pier Number 2,-5,105",
         ",-5,105",
     ]
-    places = resolution.resolve_collected_places(spark, source_of(tmp_path, resent, resent, resent, others))
+    places = resolution.resolve_collected_places(
+        spark, source_of(tmp_path, resent, resent, resent, others)
+    )
     expected = [
         ("Blue Lagoon", 5000.0, -6.002, "Bali", ["Guide", "Parking", "Toilet"], 6, 3),
         ("Blue Lagoon", 0.0, -8.0, "Lombok", [], 1, 1),
@@ -69,7 +76,9 @@ def test_records_of_a_place_are_fused_by_majority(spark, tmp_path):
         ("Pier Number 2", None, -5.0, None, [], 1, 1),
         (None, None, -5.0, None, [], 1, 0),
     ]
-    shown = ["name", "entry_price", "latitude", "province", "facilities", "records", "name_variants"]
+    shown = [
+        "name", "entry_price", "latitude", "province", "facilities", "records", "name_variants"
+    ]
     assert_same_rows(places.select(shown), expected)
 
 
@@ -77,19 +86,29 @@ def test_known_places_are_recovered_from_noisy_records(spark, tmp_path):
     chance, truth, lines = random.Random(9), set(), [HEADER]
     for _ in range(150):
         name = "".join(chance.choices("abdegiklmnoprstu", k=9)).title() + " Beach"
-        north, east, price = chance.uniform(-6.05, -6), chance.uniform(106, 106.05), chance.randrange(9) * 500
+        north, east, price = (
+            chance.uniform(-6.05, -6), chance.uniform(106, 106.05), chance.randrange(9) * 500
+        )
         truth.add((name, float(price)))
         slip = chance.randrange(len(name))
-        for typed, quoted in [(name, price), (name.upper(), price), (name[:slip] + name[slip + 1 :], 7)]:
+        for typed, quoted in [
+            (name, price), (name.upper(), price), (name[:slip] + name[slip + 1 :], 7)
+        ]:
             lines.append(f"{typed},{north + chance.gauss(0, 5e-4):.5f},{east:.5f},{quoted},Banten")
         lines.append(f"{name},,,,Banten")
     places = resolution.resolve_collected_places(spark, source_of(tmp_path, lines))
-    assert_same_rows(places.select("name", "entry_price", "records"), [(*place, 4) for place in truth])
+    assert_same_rows(
+        places.select("name", "entry_price", "records"), [(*place, 4) for place in truth]
+    )
 
 
 @pytest.mark.parametrize("rows", ["sample", "odd_source", "empty_source"])
 def test_every_record_reaches_exactly_one_place(spark, request, tmp_path, rows):
     source, warehouse = request.getfixturevalue(rows), Warehouse(spark, str(tmp_path))
-    places = resolution.resolve_collected_places(spark, source, warehouse).select("place_id", "records")
-    assert sum(row.records for row in places.collect()) == len(sql_rows(source, statement("collected_records")))
+    places = resolution.resolve_collected_places(
+        spark, source, warehouse
+    ).select("place_id", "records")
+    assert sum(row.records for row in places.collect()) == len(
+        sql_rows(source, statement("collected_records"))
+    )
     assert_same_rows(places, warehouse[resolution.PLACE_RECORDS].groupBy("place_id").sum("records"))

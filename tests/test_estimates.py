@@ -22,10 +22,17 @@ def crowd(tmp_path_factory):
         destinations=[{"id": 0}, {"id": 1}],
         users=[{"id": n} for n in range(50_000)],
         routes=[
-            {"id": n, "user_id": n % 50_000, "price": n * 7919 % 10007, "created_at": start + timedelta(minutes=n)}
+            {
+                "id": n,
+                "user_id": n % 50_000,
+                "price": n * 7919 % 10007,
+                "created_at": start + timedelta(minutes=n),
+            }
             for n in range(count)
         ],
-        route_details=[{"id": n, "route_id": n, "destination_id": n % 9 // 8} for n in range(count)],
+        route_details=[
+            {"id": n, "route_id": n, "destination_id": n % 9 // 8} for n in range(count)
+        ],
     )
 
 
@@ -63,16 +70,24 @@ def test_planners_per_month_and_to_date(spark, source):
 def test_any_period_is_answered_from_the_stored_sketches(spark, crowd, tmp_path):
     estimates.approx_monthly_planners(spark, crowd, tmp_path)
     sketches = Warehouse(spark, str(tmp_path))[estimates.PLANNER_SKETCHES]
-    ((exact,),) = sql_rows(crowd, "SELECT count(DISTINCT user_id) FROM routes WHERE month(created_at) > 1")
+    ((exact,),) = sql_rows(
+        crowd, "SELECT count(DISTINCT user_id) FROM routes WHERE month(created_at) > 1"
+    )
     found = estimates.planners_between(sketches, "2024-02-01", "2024-03-01").first().planners
     assert found == pytest.approx(exact, rel=0.02)
 
 
 def test_price_quantiles_are_prices_of_about_the_right_rank(spark, source):
     priced = "created_at IS NOT NULL AND NOT isnan(price)"
-    prices = dict(sql_rows(source, f"SELECT {MONTH}, list_sort(list(price)) FROM routes WHERE {priced} GROUP BY 1"))
+    prices = dict(
+        sql_rows(
+            source, f"SELECT {MONTH}, list_sort(list(price)) FROM routes WHERE {priced} GROUP BY 1"
+        )
+    )
     found = estimates.approx_route_price_quantiles(spark, source).collect()
-    assert {row.month_start: row.routes for row in found} == {key: len(prices[key]) for key in prices}
+    assert {row.month_start: row.routes for row in found} == {
+        key: len(prices[key]) for key in prices
+    }
     for row in found:
         month = prices[row.month_start]
         for name, share in estimates.PRICE_QUANTILES.items():

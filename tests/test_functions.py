@@ -27,7 +27,9 @@ def check(request, spark, zone_with_summer_time):
 
 
 def test_month_labels_are_indonesian(check):
-    cases = {datetime(2024, month, 1): label for month, label in [(5, "Mei"), (8, "Agu"), (12, "Des")]}
+    cases = {
+        datetime(2024, month, 1): label for month, label in [(5, "Mei"), (8, "Agu"), (12, "Des")]
+    }
     check(times.month_label, "timestamp_ntz", cases | {None: None})
 
 
@@ -39,9 +41,13 @@ def test_times_ignore_the_session_zone(check):
 
 
 def test_only_exact_timestamp_text_parses(check):
-    valid = {"2024-02-29": datetime(2024, 2, 29), "1582-10-10 23:59:59": datetime(1582, 10, 10, 23, 59, 59)}
+    valid = {
+        "2024-02-29": datetime(2024, 2, 29),
+        "1582-10-10 23:59:59": datetime(1582, 10, 10, 23, 59, 59),
+    }
     invalid = ["", "08:00", "40115", "2024", "2023-02-29", "0000-01-01", " 2024-06-01", "2024-6-1"]
-    invalid += ["2024-06-01T10:00:00", "2024-06-01 24:00:00", "2024-06-01 10:00:00.5", "２０２４-06-01"]
+    invalid += ["2024-06-01T10:00:00", "2024-06-01 24:00:00", "2024-06-01 10:00:00.5"]
+    invalid += ["２０２４-06-01"]
     check(times.try_parse_timestamp, "string", valid | dict.fromkeys([None, *invalid]))
 
 
@@ -65,14 +71,22 @@ def test_duration_text_is_that_of_pandas_and_reads_back(check):
     check(times.duration_to_seconds, "string", {written: value for value, written in texts.items()})
 
 
+def test_durations_in_hours(check):
+    check(times.duration_to_seconds, "string", {"838:59:59": 3020399, "-00:30:01": -1801})
+
+
 def test_clock_text(check):
     unreadable = dict.fromkeys([None, "8:00", "8.00", "24:01", "12:60", "all day", "08:00 "])
-    check(times.clock_to_seconds, "string", {"08:30": 30600, "24:00": 0, "23:59": 86340} | unreadable)
+    check(
+        times.clock_to_seconds, "string", {"08:30": 30600, "24:00": 0, "23:59": 86340} | unreadable
+    )
 
 
 def test_floor_division_is_exact_at_the_ends_of_the_range(check):
     values = [-(2**63), -8, -7, -1, 0, 6, 7, 2**63 - 1]
-    check(lambda given: numbers.floor_div(given, 7), "long", {value: value // 7 for value in values})
+    check(
+        lambda given: numbers.floor_div(given, 7), "long", {value: value // 7 for value in values}
+    )
 
 
 def test_flag_needs_the_exact_text(check):

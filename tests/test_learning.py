@@ -39,23 +39,31 @@ def mean_error(pairs) -> float:
 @pytest.mark.parametrize("rows", ["sample", "odd_source"])
 def test_zones_are_tight_and_each_place_is_in_its_nearest(spark, request, rows):
     source = request.getfixturevalue(rows)
-    placed = sql_rows(source, f"SELECT id, longitude, latitude FROM ({statement('placed_destinations')})")
+    placed = sql_rows(
+        source, f"SELECT id, longitude, latitude FROM ({statement('placed_destinations')})"
+    )
     zones = sorted(cluster_tourist_zones(spark, source).collect())
     assert [row[0] for row in zones] == sorted(row[0] for row in placed)
     assert len({row[1:] for row in zones}) == len({row.zone for row in zones}) <= 20
-    points, centres = np.array([row[1:] for row in sorted(placed)]), np.array([row[2:] for row in zones])
+    points, centres = (
+        np.array([row[1:] for row in sorted(placed)]), np.array([row[2:] for row in zones])
+    )
     own = ((points - centres) ** 2).sum(axis=1)
     assert own == pytest.approx(((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1))
     assert own.sum() < 0.05 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
 def test_one_position_makes_one_zone(spark, tmp_path):
-    source = write_source(tmp_path, destinations=[{"id": n, "latitude": 1, "longitude": 2} for n in (1, 2)])
+    source = write_source(
+        tmp_path, destinations=[{"id": n, "latitude": 1, "longitude": 2} for n in (1, 2)]
+    )
     assert_same_rows(cluster_tourist_zones(spark, source), [(1, 0, 2.0, 1.0), (2, 0, 2.0, 1.0)])
 
 
 def test_suggested_categories_beat_the_commonest(spark, sample):
-    commonest = scalar(sample, "SELECT mode(category_id) FROM destinations WHERE year(created_at) < 2025")
+    commonest = scalar(
+        sample, "SELECT mode(category_id) FROM destinations WHERE year(created_at) < 2025"
+    )
     known = suggest_destination_category(spark, sample).dropna().collect()
     accuracy = np.mean([row.category_id == row.suggested_category_id for row in known])
     assert accuracy > np.mean([row.category_id == commonest for row in known]) + 0.2
@@ -75,7 +83,9 @@ def test_suggestions_ignore_case_and_the_rows_own_categories(spark, frames):
 @pytest.mark.parametrize(("created_at", "expected"), [(LONG_AGO, 2**62 + 1), (None, None)])
 def test_a_suggestion_needs_only_one_wordless_example(spark, tmp_path, created_at, expected):
     example = {"id": 1, "category_id": 2**62 + 1, "created_at": created_at}
-    source = write_source(tmp_path, categories=[{"id": 2**62 + 1}], destinations=[example, {"id": 2}])
+    source = write_source(
+        tmp_path, categories=[{"id": 2**62 + 1}], destinations=[example, {"id": 2}]
+    )
     suggestions = suggest_destination_category(spark, source).where("destination_id = 2")
     assert_same_rows(suggestions, [(2, None, expected)])
 
@@ -90,7 +100,9 @@ def test_predicted_prices_beat_the_median(spark, sample):
 def test_predictions_ignore_the_prices_they_are_made_for(spark, frames):
     before = predict_route_price(spark, frames)
     hidden = F.when(is_before("created_at", "2025-01-01"), F.col("price")).otherwise(1.0)
-    after = predict_route_price(spark, frames | {"routes": frames["routes"].withColumn("price", hidden)})
+    after = predict_route_price(
+        spark, frames | {"routes": frames["routes"].withColumn("price", hidden)}
+    )
     assert_same_rows(after.drop("price"), before.drop("price"))
 
 
@@ -107,14 +119,22 @@ def test_one_huge_route_does_not_spoil_the_price_model(spark, frames):
 def test_odd_routes_get_usable_prices(spark, odd_source):
     predictions = [row.predicted_price for row in predict_route_price(spark, odd_source).collect()]
     trains = "year(created_at) < 2025 AND isfinite(price)"
-    assert len(predictions) == scalar(odd_source, f"SELECT count(*) FROM routes WHERE ({trains}) IS NOT TRUE")
+    assert len(predictions) == scalar(
+        odd_source, f"SELECT count(*) FROM routes WHERE ({trains}) IS NOT TRUE"
+    )
     assert all(0 <= price < math.inf for price in predictions)
 
 
-@pytest.mark.parametrize(("price", "expected"), [(700.0, 700.0), (0.0, 0.0), (-5.0, 0.0), (None, None)])
+@pytest.mark.parametrize(
+    ("price", "expected"), [(700.0, 700.0), (0.0, 0.0), (-5.0, 0.0), (None, None)]
+)
 def test_a_price_needs_only_one_example(spark, tmp_path, price, expected):
-    source = write_source(tmp_path, routes=[{"id": 1, "price": price, "created_at": LONG_AGO}, {"id": 2}])
-    assert_same_rows(predict_route_price(spark, source).where("route_id = 2"), [(2, None, expected)])
+    source = write_source(
+        tmp_path, routes=[{"id": 1, "price": price, "created_at": LONG_AGO}, {"id": 2}]
+    )
+    assert_same_rows(
+        predict_route_price(spark, source).where("route_id = 2"), [(2, None, expected)]
+    )
 
 
 def planned(source: str, when: str) -> dict[int, set[int]]:
@@ -161,7 +181,7 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_its_month(spark):
     recent = "created_at >= '2025-05-04' AND created_at < '2025-06-01'"
     naive = scalar(source, f"SELECT count(*) / 28 FROM users WHERE {recent}")
     days = sorted(forecast_daily_signups(spark, source).collect())
-    in_june = "SELECT created_at::DATE, count(*) FROM users WHERE created_at >= '2025-06-01' GROUP BY 1"
+    in_june = "SELECT created_at::DATE AS d, count(*) FROM users WHERE d >= '2025-06-01' GROUP BY d"
     assert [row[:2] for row in days] == sorted(sql_rows(source, in_june))
     assert mean_error(row[1:] for row in days) < 0.7 * mean_error((row[1], naive) for row in days)
 
@@ -170,16 +190,26 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_its_month(spark):
     assert_same_rows(blind, [(row.signup_date, 0, row.forecast_users) for row in days])
 
 
-@pytest.mark.parametrize("days_ago", [[], [1], [20], [900], [900, 1, 1, 1], [60, 3, 2, 1], [700_000, 1]])
+@pytest.mark.parametrize(
+    "days_ago", [[], [1], [20], [900], [900, 1, 1, 1], [60, 3, 2, 1], [700_000, 1]]
+)
 def test_a_sparse_history_still_gives_a_modest_forecast(spark, tmp_path, days_ago):
-    users = [{"id": n, "created_at": datetime(2025, 6, 1) - timedelta(ago)} for n, ago in enumerate(days_ago)]
+    users = [
+        {"id": n, "created_at": datetime(2025, 6, 1) - timedelta(ago)}
+        for n, ago in enumerate(days_ago)
+    ]
     days = forecast_daily_signups(spark, write_source(tmp_path, users=users)).collect()
     assert len(days) == 30 and all(0 <= row.forecast_users <= 10 * len(users) for row in days)
 
 
 @pytest.mark.parametrize(
     "model",
-    [cluster_tourist_zones, suggest_destination_category, predict_route_price, recommend_destinations],
+    [
+        cluster_tourist_zones,
+        suggest_destination_category,
+        predict_route_price,
+        recommend_destinations,
+    ],
 )
 def test_no_rows_give_no_rows(spark, empty_source, model):
     assert model(spark, empty_source).collect() == []

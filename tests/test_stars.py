@@ -40,7 +40,13 @@ def tables(spark, tmp_path_factory):
         ),
         destination_media=rows(
             "id destination_id type",
-            *[(11, 1, "video"), (12, 1, "image"), (13, 2, None), (14, 4, "video"), (15, 5, "Video")],
+            *[
+                (11, 1, "video"),
+                (12, 1, "image"),
+                (13, 2, None),
+                (14, 4, "video"),
+                (15, 5, "Video"),
+            ],
         ),
         destination_facilities=rows(
             "id destination_id facility_id", (21, 1, 1), (22, 1, 2), (23, 1, 2), (24, 5, 9)
@@ -61,7 +67,12 @@ def tables(spark, tmp_path_factory):
         ),
         routes=rows(
             "id user_id name price",
-            *[(41, 1, "Loop", 30000.0), (42, 2, "Short", 0.0), (43, 99, "Ownerless"), (44, 3, "Empty")],
+            *[
+                (41, 1, "Loop", 30000.0),
+                (42, 2, "Short", 0.0),
+                (43, 99, "Ownerless"),
+                (44, 3, "Empty"),
+            ],
         ),
         route_details=rows(
             "id route_id destination_id",
@@ -128,8 +139,12 @@ def test_text_keys_give_the_same_stars(spark, tables, star):
 
 def test_decimal_prices_and_interval_times_are_understood(spark, tables):
     frames = {name: tables[name] for name in STORED_TABLES}
-    frames["destinations"] = frames["destinations"].withColumn("entry_price", F.lit(Decimal("0.10")))
-    frames["route_details"] = frames["route_details"].withColumn("visit_end", F.lit(timedelta(hours=25)))
+    frames["destinations"] = frames["destinations"].withColumn(
+        "entry_price", F.lit(Decimal("0.10"))
+    )
+    frames["route_details"] = frames["route_details"].withColumn(
+        "visit_end", F.lit(timedelta(hours=25))
+    )
     source = open_source(spark, frames)
     fact = BUILDERS["destination_fact"](source).where("destinations_id = 5")
     assert fact.first().total_pendapatan == Decimal("0.30")

@@ -36,7 +36,9 @@ class StopsAfterPublishing(Warehouse):
 def test_shuffled_arrivals_and_a_crash(spark, tmp_path, job):
     tables, name = odd_tables(seed=1), STREAMED_TABLES[job]
     first, second, third = (tables[name][start::3] for start in range(3))
-    source, warehouse = write_source(tmp_path / "source", **tables | {name: first}), tmp_path / "out"
+    source, warehouse = (
+        write_source(tmp_path / "source", **tables | {name: first}), tmp_path / "out"
+    )
     assert_matches_statement(job(spark, source, warehouse), job.__name__, source)
 
     add_file(source, name, second)
@@ -51,14 +53,20 @@ def test_shuffled_arrivals_and_a_crash(spark, tmp_path, job):
 
 def test_collected_files_are_taken_once_with_their_unusual_columns(spark, tmp_path):
     files = odd_tables(seed=1)["collected_files"]
-    source, warehouse = write_source(tmp_path / "source", collected_files=files[:7]), tmp_path / "out"
+    source, warehouse = (
+        write_source(tmp_path / "source", collected_files=files[:7]), tmp_path / "out"
+    )
     collected.stream_collected_files(spark, source, warehouse)
-    unusual = {"file_name": "x.csv", "modified_at": datetime(2001, 1, 1), "csv_bytes": b"name,wifi\nA,\xe9"}
+    unusual = {
+        "file_name": "x.csv", "modified_at": datetime(2001, 1, 1), "csv_bytes": b"name,wifi\nA,\xe9"
+    }
     add_file(source, "collected_files", [*files[7:], unusual], age=timedelta(days=4000))
     for _ in range(2):
         counts = collected.stream_collected_files(spark, source, warehouse)
         assert_matches_statement(counts, "stream_collected_files", source)
-    output = spark.read.csv(str(warehouse / "collected_records"), header=True, escape='"', multiLine=True)
+    output = spark.read.csv(
+        str(warehouse / "collected_records"), header=True, escape='"', multiLine=True
+    )
     assert json.loads(output.where("file_name = 'x.csv'").first().other_fields) == {"wifi": "é"}
 
 
@@ -68,7 +76,9 @@ def test_a_late_route_unites_sessions_across_a_month_end(spark, tmp_path):
     def saved(*times):
         return [{"id": int(time.timestamp()), "user_id": 1, "created_at": time} for time in times]
 
-    source = write_source(tmp_path / "source", routes=saved(midnight - half_hour, midnight + half_hour))
+    source = write_source(
+        tmp_path / "source", routes=saved(midnight - half_hour, midnight + half_hour)
+    )
     assert routes.stream_planning_sessions(spark, source, tmp_path / "out").count() == 2
     add_file(source, "routes", saved(midnight))
     sessions = routes.stream_planning_sessions(spark, source, tmp_path / "out")

@@ -15,6 +15,9 @@ from tripmart.operators.sequences import with_row_number
 from tripmart.plans.destination_star import VIDEO, main_addresses
 from tripmart.sources import SourceLike, open_source
 
+# What each level of the roll-up groups by, in the order of their grouping ids.
+ROLLUP_LEVELS = ("province_category", "province", "category", "total")
+
 
 def revenue_rollup(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Visits and revenue by province and category, with subtotals of each and a grand total.
@@ -35,7 +38,7 @@ def revenue_rollup(spark: SparkSession, source: SourceLike) -> DataFrame:
         )
     )
     sums = [sum_or_zero(name).alias(name) for name in ("destinations", "visits", "revenue")]
-    level = F.lit(["province_category", "province", "category", "total"])[F.grouping_id().cast("int")]
+    level = F.lit(list(ROLLUP_LEVELS))[F.grouping_id().cast("int")]
     levels = cells.cube("province_id", "category_id").agg(level.alias("level"), *sums)
     # A cube of nothing has no rows, but the total is always reported.
     total = spark.sql("SELECT 'total' AS level")
@@ -98,7 +101,8 @@ def live_destination_catalogue(spark: SparkSession, source: SourceLike) -> DataF
     # A set of known facilities can't outgrow the lookup, however often links are repeated.
     by_id = F.sort_array(F.collect_set(F.struct("facility_id", "facility")))
     facilities = (
-        flatten_lookups(links, {"facility_id": (tables["facilities"].dropna(subset="name"), "facility")})
+        flatten_lookups(links, {"facility_id": (tables["facilities"], "facility")})
+        .dropna(subset="facility")
         .groupBy("destination_id")
         .agg(by_id["facility"].alias("facilities"))
     )

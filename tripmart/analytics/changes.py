@@ -19,7 +19,9 @@ def daily_revenue_gain(spark: SparkSession, source: SourceLike) -> DataFrame:
     and gains nothing. Visits are valued at the price of the later version.
     """
     extracts = open_source(spark, source)["destination_extracts"]
-    versions = distinct_versions(extracts.dropna(subset="visit_count"), "visit_count", "entry_price")
+    versions = distinct_versions(
+        extracts.dropna(subset="visit_count"), "visit_count", "entry_price"
+    )
     difference = F.col("visit_count") - F.col("count_before")
     gain = F.greatest(difference, F.lit(0))
     return (
@@ -40,8 +42,8 @@ def extract_change_report(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Per day, how many versions changed each attribute of their destination.
 
     A version is compared with the one before it, or with the catalogue's row. Two more values of
-    ``change`` cover the rest: ``inserted`` for a new destination, and ``nothing`` for a version that
-    the extract needn't have sent.
+    ``change`` cover the rest: ``inserted`` for a new destination, and ``nothing`` for a version
+    that the extract needn't have sent.
     """
     tables = open_source(spark, source)
     attributes = ("category_id", *DESTINATION_ATTRIBUTES)
@@ -51,7 +53,9 @@ def extract_change_report(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     extracts = compact(tables["destination_extracts"])
     catalogued = compact(used_members(tables["destinations"], extracts, "id"))
-    versions = first_versions(catalogued, *attributes).union(distinct_versions(extracts, *attributes))
+    versions = first_versions(catalogued, *attributes).union(
+        distinct_versions(extracts, *attributes)
+    )
     before = F.col("before")
     changed = F.array_compact(
         F.array(*(F.when(~before[name].eqNullSafe(F.col(name)), name) for name in attributes))
@@ -65,7 +69,10 @@ def extract_change_report(spark: SparkSession, source: SourceLike) -> DataFrame:
         in_version_order(extracts)
         .with_previous(versions, "before", F.struct(*attributes))
         .dropna(subset="extracted_at")
-        .select(F.col("extracted_at").cast("date").alias("extract_date"), F.explode(changes).alias("change"))
+        .select(
+            F.col("extracted_at").cast("date").alias("extract_date"),
+            F.explode(changes).alias("change"),
+        )
         .groupBy("extract_date", "change")
         .agg(F.count("*").alias("versions"))
     )

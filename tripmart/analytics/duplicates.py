@@ -30,9 +30,8 @@ def duplicate_user_groups(spark: SparkSession, source: SourceLike) -> DataFrame:
     contact that very many accounts share costs one link each.
     """
     users = open_source(spark, source)["users"]
-    contacts = users.select(
-        "id", F.posexplode(F.array(text_key("email"), phone_key("phone_number"))).alias("kind", "contact")
-    ).dropna()
+    keys = F.array(text_key("email"), phone_key("phone_number"))
+    contacts = users.select("id", F.posexplode(keys).alias("kind", "contact")).dropna()
     shared = summarize(contacts, ["kind", "contact"], first=F.min("id"), accounts=F.count("*"))
     links = contacts.join(shared.where(F.col("accounts") > 1), ["kind", "contact"]).select(
         F.col("id").alias("a"), F.col("first").alias("b")

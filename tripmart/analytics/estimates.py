@@ -32,7 +32,9 @@ def approx_destination_travellers(spark: SparkSession, source: SourceLike) -> Da
         F.count("*").alias("stops"),
         F.theta_sketch_estimate(sketch).alias("travellers"),
     )
-    return counts.join(tables["destinations"].select(F.col("id").alias("destination_id")), "destination_id")
+    return counts.join(
+        tables["destinations"].select(F.col("id").alias("destination_id")), "destination_id"
+    )
 
 
 def approx_monthly_planners(

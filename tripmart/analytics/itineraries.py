@@ -55,13 +55,17 @@ def route_distances(spark: SparkSession, source: SourceLike) -> DataFrame:
             F.count("leg").alias("legs"),
             F.sum("leg").alias("total"),
             F.max("leg").alias("longest"),
-            *(F.max(F.when(is_first, F.col(name))).alias(name) for name in ("latitude", "longitude")),
+            F.max(F.when(is_first, F.col("latitude"))).alias("latitude"),
+            F.max(F.when(is_first, F.col("longitude"))).alias("longitude"),
         )
     )
     start = ("start_latitude", "start_longitude")
     return (
         tables["routes"]
-        .select(F.col("id").alias("route_id"), F.when(valid_position(*start), position(*start)).alias("start"))
+        .select(
+            F.col("id").alias("route_id"),
+            F.when(valid_position(*start), position(*start)).alias("start"),
+        )
         .join(between_stops, "route_id", "left")
         .withColumn("first_leg", F.when(valid_position(), distance_km("start", position())))
         .fillna(0, ["legs", "total"])
@@ -115,6 +119,7 @@ def destination_busy_hours(spark: SparkSession, source: SourceLike) -> DataFrame
         earlier_days = floor_div(moment, SECONDS_PER_DAY) * SECONDS_PER_HOUR
         return earlier_days + F.least(today, F.lit(SECONDS_PER_HOUR))
 
+    covered = seconds_of_hour_before(end) - seconds_of_hour_before(start)
     first = floor_div(start, SECONDS_PER_HOUR)
     last = F.least(floor_div(end - 1, SECONDS_PER_HOUR), first + 23)
     return (
@@ -123,10 +128,7 @@ def destination_busy_hours(spark: SparkSession, source: SourceLike) -> DataFrame
         .withColumn("hour", F.explode(F.sequence(first, last)))
         .withColumn("hour_of_day", F.pmod("hour", F.lit(24)).cast("int"))
         .groupBy("destination_id", "hour_of_day")
-        .agg(
-            F.count("*").alias("visits"),
-            F.sum(seconds_of_hour_before(end) - seconds_of_hour_before(start)).alias("visit_seconds"),
-        )
+        .agg(F.count("*").alias("visits"), F.sum(covered).alias("visit_seconds"))
     )
 
 

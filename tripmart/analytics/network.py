@@ -36,8 +36,9 @@ def destination_transitions(spark: SparkSession, source: SourceLike) -> DataFram
 def destination_flow_rank(
     spark: SparkSession, source: SourceLike, damping: float = 0.85
 ) -> DataFrame:
-    """Score destinations by how central they are in the flow of travellers (PageRank over moves)."""
-    edges = _moves(_stops(spark, source)).groupBy("source", "target").agg(F.count("*").alias("weight"))
+    """Score destinations by how central they are in the flow of travellers, by PageRank."""
+    moves = _moves(_stops(spark, source))
+    edges = moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
     return page_rank(edges, damping).withColumnRenamed("node", "destination_id")
 
 
@@ -75,9 +76,10 @@ def frequent_destination_triples(
     spark: SparkSession, source: SourceLike, min_routes: int = 20
 ) -> DataFrame:
     """Sets of three destinations that many routes share, as candidates for packaged tours."""
-    triples = frequent_triples(_stops(spark, source), "route_id", "destination_id", min_shared=min_routes)
-    ids = (F.col("items")[at].alias(name) for at, name in enumerate(("first_id", "second_id", "third_id")))
-    return triples.select(*ids, F.col("shared").alias("routes"))
+    stops = _stops(spark, source)
+    triples = frequent_triples(stops, "route_id", "destination_id", min_shared=min_routes)
+    ids = (F.col("items")[at] for at in range(3))
+    return triples.select(*ids, "shared").toDF("first_id", "second_id", "third_id", "routes")
 
 
 def _stops(spark: SparkSession, source: SourceLike) -> DataFrame:

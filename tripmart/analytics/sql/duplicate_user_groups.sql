@@ -1,6 +1,7 @@
 WITH RECURSIVE contacts AS (
     SELECT
-        id, lower(trim(email, ' ')) AS email, regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone
+        id, lower(trim(email, ' ')) AS email,
+        regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone
     FROM users
 ),
 links (a, b) AS (

@@ -13,7 +13,8 @@ pairs AS (
 )
 SELECT
     destination_id,
-    row_number() OVER (PARTITION BY destination_id ORDER BY distance_km, other_id)::INTEGER AS place,
+    row_number() OVER (PARTITION BY destination_id ORDER BY distance_km, other_id)::INTEGER
+        AS place,
     other_id, distance_km
 FROM pairs
 WHERE distance_km <= 2

@@ -1,7 +1,8 @@
 WITH points AS (
     SELECT
         *,
-        row_number() OVER (PARTITION BY route_id ORDER BY is_stop, stop_order NULLS LAST, id) AS place
+        row_number() OVER (PARTITION BY route_id ORDER BY is_stop, stop_order NULLS LAST, id)
+            AS place
     FROM (
         SELECT route_id, true AS is_stop, stop_order, id, latitude, longitude FROM route_details
         UNION ALL

@@ -77,7 +77,9 @@ def signup_cohort_activity(spark: SparkSession, source: SourceLike) -> DataFrame
     )
 
 
-def top_destinations_by_province(spark: SparkSession, source: SourceLike, top: int = 5) -> DataFrame:
+def top_destinations_by_province(
+    spark: SparkSession, source: SourceLike, top: int = 5
+) -> DataFrame:
     """The destinations of each province that appear in the most routes.
 
     A destination competes in every province that one of its addresses names.
@@ -86,9 +88,8 @@ def top_destinations_by_province(spark: SparkSession, source: SourceLike, top: i
     popularity = _traffic(owned_stops(tables), ["destination_id"])
     named = flatten_lookups(popularity, {"destination_id": (tables["destinations"], "destination")})
     provinces = tables["destination_addresses"].select("destination_id", "province_id").distinct()
-    best = top_per_group(
-        named.join(provinces, "destination_id"), ["province_id"], [F.desc("routes"), "destination_id"], top
-    )
+    competing = named.join(provinces, "destination_id")
+    best = top_per_group(competing, ["province_id"], [F.desc("routes"), "destination_id"], top)
     return flatten_lookups(best, {"province_id": (tables["provinces"], "province")}).select(
         "province_id", "province", "place", "destination_id", "destination", "routes", "travellers"
     )
@@ -102,7 +103,9 @@ def province_travel_flows(spark: SparkSession, source: SourceLike) -> DataFrame:
     """
     tables = open_source(spark, source)
     provinces = tables["provinces"]
-    by_name = summarize(provinces.withColumn("home", folded("name")), ["home"], home_province_id=F.min("id"))
+    by_name = summarize(
+        provinces.withColumn("home", folded("name")), ["home"], home_province_id=F.min("id")
+    )
     users = tables["users"].select(F.col("id").alias("user_id"), folded("province").alias("home"))
     routes = (
         tables["routes"]
@@ -113,7 +116,11 @@ def province_travel_flows(spark: SparkSession, source: SourceLike) -> DataFrame:
     destinations = (
         tables["destinations"]
         .select(F.col("id").alias("destination_id"))
-        .join(addresses.withColumnRenamed("province_id", "visited_province_id"), "destination_id", "left")
+        .join(
+            addresses.withColumnRenamed("province_id", "visited_province_id"),
+            "destination_id",
+            "left",
+        )
     )
     stops = tables["route_details"].join(destinations, "destination_id").join(routes, "route_id")
     return _traffic(stops, ["home_province_id", "visited_province_id"])

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from tripmart.catalog import JOBS
 from tripmart.session import build_session
-from tripmart.sources import JdbcSource
+from tripmart.sources import ConnectorWarehouse, JdbcSource
 from tripmart.streaming.runner import Pace
 from tripmart.workspace import intermediate_tables
 
@@ -24,23 +26,20 @@ _HELP = {
     "month": "yyyy-MM or unknown; by default the latest month",
     "star": "destinations or routes",
 }
+_SETTINGS_FILES = {
+    "source": ("--connection", "JSON with the further arguments of JdbcSource"),
+    "warehouse": ("--connector", "JSON with the arguments of a ConnectorWarehouse to use instead"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job, save, connection = options.pop("job"), options.pop("save"), options.pop("connection", None)
+    job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tripmart").setLevel(logging.INFO)
-
     spark = build_session()
-    if str(options.get("source")).startswith("jdbc:"):
-        settings = json.loads(connection.read_text()) if connection else {}
-        options["source"] = JdbcSource(spark, options["source"], **settings)
-    if "every" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
-
     with intermediate_tables():
-        result = job(spark, **options)
+        result = job(spark, **_as_arguments(spark, options))
         if result is None:
             return
         if save:
@@ -49,6 +48,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(truncate=40)
 
 
+def _as_arguments(spark: SparkSession, options: dict[str, Any]) -> dict[str, Any]:
+    """Swap the options that describe a source, warehouse or pace for those objects.
+
+    Connection settings come from files, so that no password shows in a list of processes.
+    """
+    connection, connector = options.pop("connection", None), options.pop("connector", None)
+    if str(options.get("source")).startswith("jdbc:"):
+        options["source"] = JdbcSource(spark, options["source"], **(connection or {}))
+    if connector:
+        options["warehouse"] = ConnectorWarehouse(spark, **connector)
+    if "every" in options:
+        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
+    return options
+
+
+def _json_file(path: str) -> dict[str, Any]:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description="Run a warehouse job or report.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -58,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_options(command, parameter)
-        command.add_argument("--save", help="a new folder for the result; else it is only previewed")
+        command.add_argument("--save", help="a new folder for the result, instead of a preview")
     return parser
 
 
@@ -80,5 +98,6 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif "Sequence" in parameter.annotation:
         settings["nargs"] = "+"
     command.add_argument("--" + parameter.name.replace("_", "-"), **settings)
-    if parameter.name == "source":
-        command.add_argument("--connection", type=Path, help="a JSON file of JdbcSource's settings")
+    if parameter.name in _SETTINGS_FILES:
+        option, explanation = _SETTINGS_FILES[parameter.name]
+        command.add_argument(option, type=_json_file, metavar="FILE", help=explanation)

@@ -1,8 +1,8 @@
 """One best listing per place, from everything that collectors wrote about it.
 
 Records with the same or a slightly misspelt name close together are one place. A record without a
-position joins the place of that name in its province, if there is exactly one. Each place then takes
-the values that most of its records agree on; copies of a record count once.
+position joins the place of that name in its province, if there is exactly one. Each place then
+takes the values that most of its records agree on; copies of a record count once.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.collected import LISTING_COLUMNS
-from tripmart.functions.geo import SAME_PLACE_KM, position, valid_position
+from tripmart.functions.geo import position, valid_position
 from tripmart.functions.text import plain_number, trimmed
 from tripmart.operators.components import linked_groups
 from tripmart.operators.groups import summarize, with_summary
@@ -25,7 +25,9 @@ from tripmart.workspace import intermediate_tables, materialize
 PLACES = "resolved_places"
 PLACE_RECORDS = "resolved_place_records"
 
-MAX_EDITS = 2
+# Collectors drop their pins anywhere along a beach or in a park.
+PIN_SPREAD_KM = 2.0
+MAX_EDITS = 3
 # Short names need fewer edits to become another real name.
 CHARACTERS_PER_EDIT = 5
 FREE_ENTRY = ("free", "gratis")
@@ -40,7 +42,7 @@ def resolve_collected_places(
     spark: SparkSession,
     source: SourceLike,
     warehouse: WarehouseLike = None,
-    radius_km: float = SAME_PLACE_KM,
+    radius_km: float = PIN_SPREAD_KM,
 ) -> DataFrame:
     """Publish and return one listing per place, and publish which records went into each.
 
@@ -57,7 +59,7 @@ def resolve_collected_places(
 
 
 def _observations(files: DataFrame) -> DataFrame:
-    """Distinct cleaned records, each with the file that first brought it and its number of copies."""
+    """Distinct cleaned records, each with the first file that had it and its number of copies."""
     records = CsvFiles(files).records(LISTING_COLUMNS, keep=["file_name", "modified_at"])
     records = records.withColumns({name: _cleaned(name) for name in LISTING_COLUMNS})
 
@@ -67,7 +69,9 @@ def _observations(files: DataFrame) -> DataFrame:
     repaired = F.when(valid_position("north", "east"), position("north", "east")).when(
         valid_position("east", "north"), position("east", "north")
     )
-    stated = F.when(F.lower("entry_price").isin(*FREE_ENTRY), 0.0).otherwise(plain_number("entry_price"))
+    stated = F.when(F.lower("entry_price").isin(*FREE_ENTRY), 0.0).otherwise(
+        plain_number("entry_price")
+    )
     figure = F.regexp_extract("entry_price", r"\A[^\d-]*(\d{1,3}(?:[.,]\d{3})+|\d+)\D*\z", 1)
     price = F.coalesce(stated, plain_number(F.translate(figure, ".,", "")))
     typed = {
@@ -79,11 +83,16 @@ def _observations(files: DataFrame) -> DataFrame:
     distinct = materialize(
         records.withColumns(typed)
         .groupBy(*_OBSERVED)
-        .agg(F.count("*").alias("records"), F.min(F.struct("modified_at", "file_name")).alias("first"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min(F.struct("modified_at", "file_name")).alias("first"),
+        )
         .select(*_OBSERVED, "records", "first.*")
     )
     # Numbered by arrival, so that a place keeps its id when later files come in.
-    numbered = with_row_number(distinct, "id", ["modified_at", F.md5(F.to_json(F.struct(*_OBSERVED)))])
+    numbered = with_row_number(
+        distinct, "id", ["modified_at", F.md5(F.to_json(F.struct(*_OBSERVED)))]
+    )
     region = F.coalesce(F.lower("province"), F.lit(""))
     return numbered.withColumns({"name_key": F.lower("name"), "region": region})
 
@@ -95,15 +104,21 @@ def _cleaned(name: str) -> Column:
 def _with_place(observations: DataFrame, radius_km: float) -> DataFrame:
     """Add ``place_id``. A record without a name can't be matched, and stays a place of its own."""
     named = observations.dropna(subset="name_key")
-    placed = named.dropna(subset="latitude").select("id", "name_key", "region", "latitude", "longitude")
+    placed = named.dropna(subset="latitude").select(
+        "id", "name_key", "region", "latitude", "longitude"
+    )
     misspelt = _plausible(misspellings_nearby(placed, placed, radius_km, MAX_EDITS))
     links = distance_links(placed, ["name_key"], radius_km).union(misspelt.select("id", "other_id"))
-    groups = linked_groups(placed.select("id"), links).select("id", F.col("group_id").alias("place_id"))
+    groups = linked_groups(placed.select("id"), links).select(
+        "id", F.col("group_id").alias("place_id")
+    )
     placed = materialize(placed.join(groups, "id"))
 
     unplaced = named.where(F.col("latitude").isNull()).select("id", "name_key", "region")
     assigned = placed.select("id", "place_id").union(_by_name_alone(unplaced, placed))
-    return observations.join(assigned, "id", "left").withColumn("place_id", F.coalesce("place_id", "id"))
+    return observations.join(assigned, "id", "left").withColumn(
+        "place_id", F.coalesce("place_id", "id")
+    )
 
 
 def _by_name_alone(unplaced: DataFrame, placed: DataFrame) -> DataFrame:
@@ -120,7 +135,9 @@ def _by_name_alone(unplaced: DataFrame, placed: DataFrame) -> DataFrame:
         last=F.max("place_id"),
     )
     exact = unplaced.select(*key, F.col("name_key").alias("other_name"), F.lit(0).alias("edits"))
-    close = _plausible(similar_names(unplaced, known, "name_key", "other_name", ["region"], MAX_EDITS))
+    close = _plausible(
+        similar_names(unplaced, known, "name_key", "other_name", ["region"], MAX_EDITS)
+    )
     best = summarize(
         exact.distinct().unionByName(close).join(known, ["region", "other_name"]),
         key,
@@ -138,7 +155,7 @@ def _plausible(pairs: DataFrame) -> DataFrame:
     """The pairs that look like slips of the hand, unlike "Pier 1" and "Pier 2"."""
     names = ("name_key", "other_name")
     one_number, other_number = (F.regexp_replace(name, r"\D", "") for name in names)
-    long_enough = F.least(*map(F.length, names)) >= F.col("edits") * CHARACTERS_PER_EDIT
+    long_enough = F.greatest(*map(F.length, names)) >= F.col("edits") * CHARACTERS_PER_EDIT
     return pairs.where(long_enough & (one_number == other_number))
 
 

@@ -23,6 +23,7 @@ MONTH_LABELS = ("Jan", "Feb", "Mar", "Apr", "Mei", "Jun", "Jul", "Agu", "Sep", "
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _TIMESTAMP_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _DURATION_TEXT = r"\A-?\d+ days \+?\d\d:\d\d:\d\d\z"
+_HOURS_TEXT = r"\A-?\d+:\d\d:\d\d\z"
 _CLOCK_TEXT = r"\A(([01]\d|2[0-3]):[0-5]\d|24:00)\z"
 
 
@@ -91,22 +92,27 @@ def duration_to_text(seconds: ColumnOrName) -> Column:
     clock = F.pmod(seconds, F.lit(SECONDS_PER_DAY))
     # Looking the fields up is twice as fast as formatting them.
     padded = F.split(F.lit(" ".join(f"{number:02d}" for number in range(60))), " ")
-    hour, minute, second = (F.get(padded, (clock / unit).cast("int") % 60) for unit in (3600, 60, 1))
+    hour, minute, second = (
+        F.get(padded, (clock / unit).cast("int") % 60) for unit in (3600, 60, 1)
+    )
     days = floor_div(seconds, SECONDS_PER_DAY).cast("string")
     separator = F.when(seconds < 0, " days +").otherwise(" days ")
     return F.concat(days, separator, hour, F.lit(":"), minute, F.lit(":"), second)
 
 
 def duration_to_seconds(text: ColumnOrName) -> Column:
-    """The inverse of ``duration_to_text``. Other text fails the job; null stays null."""
+    """The inverse of ``duration_to_text``. Also reads a database's ``25:00:00`` or ``-01:00:00``.
+
+    Other text fails the job; null stays null.
+    """
     text = as_column(text)
-    seconds = (
-        F.substring_index(text, " ", 1).try_cast("long") * SECONDS_PER_DAY
-        + _two_digits(text, -8) * SECONDS_PER_HOUR
-        + _two_digits(text, -5) * 60
-        + _two_digits(text, -2)
-    )
-    return _or_fail(F.when(text.rlike(_DURATION_TEXT), seconds), text, "duration")
+    past_the_hour = _two_digits(text, -5) * 60 + _two_digits(text, -2)
+    days, hours = (F.substring_index(text, end, 1).try_cast("long") for end in " :")
+    with_days = days * SECONDS_PER_DAY + _two_digits(text, -8) * SECONDS_PER_HOUR + past_the_hour
+    sign = F.when(text.startswith("-"), -1).otherwise(1)
+    in_hours = sign * (F.abs(hours) * SECONDS_PER_HOUR + past_the_hour)
+    seconds = F.when(text.rlike(_DURATION_TEXT), with_days).when(text.rlike(_HOURS_TEXT), in_hours)
+    return _or_fail(seconds, text, "duration")
 
 
 def clock_to_seconds(text: ColumnOrName) -> Column:

@@ -85,7 +85,9 @@ def stops_from_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     )
 
 
-def route_stops_wide(spark: SparkSession, source: SourceLike, all_columns: bool = False) -> DataFrame:
+def route_stops_wide(
+    spark: SparkSession, source: SourceLike, all_columns: bool = False
+) -> DataFrame:
     """Each stop beside its route, user and destination, for tools that can't join.
 
     Clashing names get a suffix at each step, so ``id_routes_users`` is the user's id and

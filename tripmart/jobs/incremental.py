@@ -7,6 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.times import month_key
 from tripmart.operators.joins import with_existing
 from tripmart.plans.destination_star import DESTINATION_ATTRIBUTES, destination_fact
 from tripmart.plans.route_star import UNKNOWN_MONTH, route_month, routes_fact
@@ -84,7 +85,8 @@ def _attributes_digest() -> Column:
     numbers = ("entry_price", "longitude", "latitude")
     # Adding zero makes -0.0 and 0.0 the same text.
     values = (
-        (F.col(name) + 0).alias(name) if name in numbers else name for name in DESTINATION_ATTRIBUTES
+        (F.col(name) + 0).alias(name) if name in numbers else F.col(name)
+        for name in DESTINATION_ATTRIBUTES
     )
     return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
@@ -145,17 +147,19 @@ def reload_routes_fact_by_month(
     tables, warehouse = open_source(spark, source), open_warehouse(spark, warehouse)
     with intermediate_tables():
         if warehouse.partition_column(ROUTES_FACT) != "route_month":
-            warehouse.publish({ROUTES_FACT: Load(routes_fact(tables, route_month()), "route_month")})
+            warehouse.publish(
+                {ROUTES_FACT: Load(routes_fact(tables, route_month()), "route_month")}
+            )
         month = month or tables["routes"].agg(month_key(F.max("created_at"))).first()[0]
         if month:
             of_month = {name: tables[name] for name in ("destinations", "users", "route_details")}
-            of_month["routes"] = tables["routes"].where(_saved_in(month))
+            of_month["routes"] = tables["routes"].where(saved_in(month))
             reloaded = Load(routes_fact(of_month, route_month()), "route_month", replacing=[month])
             warehouse.publish({ROUTES_FACT: reloaded})
     return _describe_months(warehouse[ROUTES_FACT])
 
 
-def _saved_in(month: str) -> Column:
+def saved_in(month: str) -> Column:
     """A range of ``created_at``, which unlike its month's name can be pushed down to the source."""
     saved = F.col("created_at")
     if month == UNKNOWN_MONTH:
@@ -174,7 +178,9 @@ def _describe_months(fact: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         F.max("stops").alias("longest_route"),
     )
-    places = fact.groupBy("route_month").agg(F.count_distinct("destinations_id").alias("destinations"))
+    places = fact.groupBy("route_month").agg(
+        F.count_distinct("destinations_id").alias("destinations")
+    )
     return months.join(places, "route_month").select(
         "route_month", "fact_rows", "routes", "users", "destinations", "longest_route"
     )
@@ -197,7 +203,9 @@ def destination_history(
 def _periods(extracts: DataFrame) -> DataFrame:
     ordered = in_version_order(extracts)
     state, now = F.struct(*HISTORY_ATTRIBUTES), F.col("extracted_at")
-    versions = ordered.with_previous(distinct_versions(extracts, *HISTORY_ATTRIBUTES), "before", state)
+    versions = ordered.with_previous(
+        distinct_versions(extracts, *HISTORY_ATTRIBUTES), "before", state
+    )
     versions = versions.withColumn("opens", F.when(~state.eqNullSafe(F.col("before")), now))
     versions = ordered.with_previous(versions.drop("before"), "open_since", F.col("opens"))
 
@@ -206,9 +214,10 @@ def _periods(extracts: DataFrame) -> DataFrame:
     counts = F.struct(F.coalesce("opens", "open_since").alias("valid_from"), never.alias("ends"))
     closes = F.struct(F.col("open_since").alias("valid_from"), F.col("opens").alias("ends"))
     follows = F.col("opens").isNotNull() & F.col("open_since").isNotNull()
+    effects = F.when(follows, F.array(counts, closes)).otherwise(F.array(counts))
     own = F.col("ends").isNull()
     return (
-        versions.select("*", F.inline(F.when(follows, F.array(counts, closes)).otherwise(F.array(counts))))
+        versions.select("*", F.inline(effects))
         .groupBy("id", "valid_from")
         .agg(
             F.max("ends").alias("valid_to"),

@@ -75,5 +75,6 @@ def with_both_stars(
 def table_sizes(tables: Tables) -> DataFrame:
     """Each ``table_name`` with its ``row_count`` and ``null_cells``."""
     return union_by_name(
-        table_size(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+        table_size(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
     )

@@ -111,7 +111,9 @@ class StagedDestinationRefresh(StagedRefresh):
         concurrently(self.spark, write, tables)
 
     def _read(self, names: Iterable[str], path: str) -> Tables:
-        return concurrently(self.spark, lambda name: self.spark.read.parquet(f"{path}/{name}"), names)
+        return concurrently(
+            self.spark, lambda name: self.spark.read.parquet(f"{path}/{name}"), names
+        )
 
 
 class StagedRouteRefresh(StagedRefresh):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.plans import BUILDERS, Builder, as_loads, destination_star
 from tripmart.sources import SourceLike, WarehouseLike, open_source, open_warehouse
+from tripmart.workspace import intermediate_tables
 
 
 def refresh_table(
@@ -22,9 +23,9 @@ def refresh_table(
     build: Builder | None = None,
 ) -> DataFrame:
     """Replace the warehouse table ``name`` and read it back."""
-    rows = (build or BUILDERS[name])(open_source(spark, source))
-    warehouse = open_warehouse(spark, warehouse)
-    warehouse.publish(as_loads({name: rows}))
+    build, warehouse = build or BUILDERS[name], open_warehouse(spark, warehouse)
+    with intermediate_tables():
+        warehouse.publish(as_loads({name: build(open_source(spark, source))}))
     return warehouse[name]
 
 

@@ -50,4 +50,5 @@ def suggest_destination_category(
 
 def _words(column: str) -> Column:
     """Lower-case words. Those of the name are then put in upper case, to be weighed apart."""
-    return F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    text = F.lower(F.upper(F.coalesce(column, F.lit(""))))
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)

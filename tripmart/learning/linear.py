@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 @contextmanager
 def training_set(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
     """Rows with the given columns as a ``features`` vector, cached while a model is fitted."""
-    assembled = VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows).persist()
+    assembled = (
+        VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows).persist()
+    )
     try:
         yield assembled
     finally:

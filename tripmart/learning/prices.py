@@ -64,9 +64,13 @@ def _least_absolute_fit(routes: DataFrame, typical_price: float) -> Column:
     """
     noise = F.lit(max(NOISE_SHARE * abs(typical_price), 1.0))
     fitted = F.lit(typical_price)
-    regression = LinearRegression(labelCol="price", weightCol="weight", solver="normal", regParam=1e-6)
+    regression = LinearRegression(
+        labelCol="price", weightCol="weight", solver="normal", regParam=1e-6
+    )
     with training_set(routes.select("price", *FEATURES), FEATURES) as training:
         for _ in range(REWEIGHTING_PASSES):
-            weight = noise / F.greatest(F.abs(F.col("price") - fitted), noise) / (F.col("stops") + 1)
+            weight = (
+                noise / F.greatest(F.abs(F.col("price") - fitted), noise) / (F.col("stops") + 1)
+            )
             fitted = linear_term(regression.fit(training.withColumn("weight", weight)), FEATURES)
     return fitted

@@ -87,7 +87,11 @@ def _habits(by_area: DataFrame) -> DataFrame:
 
 def _charts(by_area: DataFrame) -> DataFrame:
     """Per area, its destinations with their ``share`` of its stops and their ``rank`` by that."""
-    counts = materialize(by_area.groupBy("area", "destination_id").agg(F.sum("stops").alias("stops")))
+    counts = materialize(
+        by_area.groupBy("area", "destination_id").agg(F.sum("stops").alias("stops"))
+    )
     by_stops = OrderedGroups(counts, ["area"], [-F.col("stops"), "destination_id"])
-    ranked = by_stops.with_position(with_summary(counts, ["area"], all_stops=F.sum("stops")), "rank")
+    ranked = by_stops.with_position(
+        with_summary(counts, ["area"], all_stops=F.sum("stops")), "rank"
+    )
     return ranked.withColumn("share", F.col("stops") / (F.col("all_stops") + AREA_PRIOR_STOPS))

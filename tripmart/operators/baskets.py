@@ -1,17 +1,18 @@
 """Exact co-occurrence of items in baskets, without pairing everything in a huge basket.
 
-A short basket lists its own pairs, a bounded number per row. A long basket only proposes the pairs
-that can still matter, and then adds its support to every candidate by lookup:
+Baskets with the same items are first folded into one, with their number of ``copies``. A short
+basket then lists its own pairs, a bounded number per row. A long basket only proposes the pairs
+that can still matter, and adds its support to every candidate by lookup:
 
-* An item's long baskets are ranked from the longest down. Two items that share ``n`` of them also
-  share one that ranks ``n`` or lower for both, so higher ranks propose nothing.
+* Take an item's long baskets from the longest down. Two items that share ``n`` of them also share
+  one that comes ``n``-th or later for both, so the first ``n - 1`` propose nothing.
 * Items of a basket that have the same longer baskets gain the same support from them. Where only
-  the best few partners are wanted, the rarest few such items stand for all.
+  the best few partners are wanted, the rarest few such items stand in for all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.groups import top_per_group, with_summary
@@ -33,7 +34,8 @@ def similar_items(
 ) -> DataFrame:
     """Each item's best ``partners`` by Jaccard similarity, of those sharing enough baskets.
 
-    Columns: ``item``, ``place``, ``other``, ``shared``, ``similarity``. Ties go to the smaller item.
+    The columns are ``item``, ``place``, ``other``, ``shared`` and ``similarity``. Ties go to the
+    smaller item.
     """
     baskets = _Baskets(rows, basket, item, min_shared, short_basket_rows)
     either = F.col("rarer.support") + F.col("commoner.support") - F.col("shared")
@@ -60,22 +62,24 @@ def frequent_triples(
 
     A basket only counts towards a triple whose rarest item forms a frequent pair with both others.
     """
-    baskets = _Baskets(rows, basket, item, min_shared, short_basket_rows)
-    held = materialize(baskets.holding(baskets.frequent_pairs()))
-    second = held.select("basket", "rarer", F.col("commoner").alias("second"))
+    held = _Baskets(rows, basket, item, min_shared, short_basket_rows).holders_of_frequent_pairs()
+    second = held.withColumnRenamed("commoner", "second")
     third = held.select("basket", "rarer", F.col("commoner").alias("third"))
     return (
         second.join(third, ["basket", "rarer"])
         .where(F.col("second") < F.col("third"))
         .groupBy("rarer", "second", "third")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("copies").alias("shared"))
         .where(F.col("shared") >= min_shared)
         .select(F.sort_array(F.array("rarer", "second", "third")).alias("items"), "shared")
     )
 
 
 class _Baskets:
-    """Distinct baskets and members. A member is a struct of an item's support and the item."""
+    """Short baskets as lists of ``members``, and long ones as one row per ``member``.
+
+    A member is a struct of an item's support and the item, so that members sort rarest first.
+    """
 
     def __init__(self, rows: DataFrame, basket: str, item: str, min_shared: int, short_rows: int):
         self._min_shared = min_shared
@@ -88,76 +92,91 @@ class _Baskets:
         )
         lengths = rows.groupBy("basket").agg(F.count("*").alias("length"))
         long_baskets = lengths.where(F.col("length") > short_rows)
-        self._short, self._long = members, None
+        self._long = None
         if long_baskets.count():
             members = materialize(members.join(materialize(long_baskets), "basket", "left"))
-            self._short = members.where(F.col("length").isNull())
-            self._long = members.where(F.col("length").isNotNull())
+            self._long = materialize(_without_copies(members.dropna(subset="length")))
+            members = members.where(F.col("length").isNull())
+        self._short = (
+            members.groupBy("basket")
+            .agg(F.sort_array(F.collect_list("member")).alias("members"))
+            .where(F.size("members") > 1)
+            .groupBy("members")
+            .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+        )
 
     def frequent_pairs(self, stand_ins: int | None = None) -> DataFrame:
         """Pairs with their exact number of ``shared`` baskets, where that is enough.
 
-        With ``stand_ins``, pairs that can't be among an item's best ``stand_ins - 1`` may be absent.
+        With ``stand_ins``, a pair may be absent if it can't be among the best ``stand_ins - 1`` of
+        either item.
         """
-        pairs = self._short_pairs().groupBy(_PAIR).agg(F.count("*").alias("shared"))
+        pairs = _summed(self._short_pairs())
         if self._long is not None:
-            proposed = self._proposed_pairs(stand_ins).withColumn("shared", F.lit(0))
-            candidates = materialize(_summed(pairs.unionByName(proposed)))
-            support = self._long_baskets_holding(candidates).select(*_PAIR, F.lit(1).alias("shared"))
-            pairs = _summed(candidates.unionByName(support))
-        return pairs.where(F.col("shared") >= self._min_shared)
-
-    def holding(self, pairs: DataFrame) -> DataFrame:
-        """One row per given pair, as plain items, and basket that holds it."""
-        held = self._short_pairs()
-        pairs = materialize(pairs)
-        held = held.join(pairs, _PAIR, "left_semi")
+            proposed = self._proposed_pairs(stand_ins).withColumn("copies", F.lit(0))
+            candidates = materialize(_summed(self._short_pairs(), proposed))
+            pairs = _summed(candidates, self._long_baskets_holding(candidates))
+        return pairs.where(F.col("copies") >= self._min_shared).toDF(*_PAIR, "shared")
+
+    def holders_of_frequent_pairs(self) -> DataFrame:
+        """One row per frequent pair, as plain items, and basket that holds it."""
+        self._short = materialize(self._short)
+        pairs = materialize(self.frequent_pairs())
+        held = self._short_pairs().join(pairs, _PAIR, "left_semi")
         if self._long is not None:
             held = held.unionByName(self._long_baskets_holding(pairs))
-        return held.select("basket", *(F.col(f"{side}.item").alias(side) for side in _PAIR))
+        return materialize(held.withColumns({side: F.col(side)["item"] for side in _PAIR}))
 
     def _short_pairs(self) -> DataFrame:
-        members = F.sort_array(F.collect_list("member"))
+        firsts = self._short.select("*", F.posexplode("members").alias("at", "rarer"))
         later = F.slice("members", F.col("at") + 2, F.size("members"))
-        return (
-            self._short.groupBy("basket")
-            .agg(members.alias("members"))
-            .select("basket", "members", F.posexplode("members").alias("at", "rarer"))
-            .select("basket", "rarer", F.explode(later).alias("commoner"))
-        )
+        return firsts.select("basket", "copies", "rarer", F.explode(later).alias("commoner"))
 
     def _proposed_pairs(self, stand_ins: int | None) -> DataFrame:
         # An item is in each long basket once, so its window is a small share of their rows.
-        longest_first = Window.partitionBy("member").orderBy(F.desc("length"), "basket")
-        so_far = longest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        fingerprint = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")).over(so_far) for seed in (1, 2))
-        ranked = self._long.withColumns(
-            {"rank": F.row_number().over(longest_first), "longer_baskets": F.array(*fingerprint)}
-        )
+        so_far = Window.partitionBy("member").orderBy(F.desc("length"), "basket")
+        history = F.array(*(half.over(so_far) for half in _fingerprint("basket")))
+        ranked = self._long.withColumns({"rank": F.sum("copies").over(so_far), "history": history})
         proposers = partners = materialize(ranked.where(F.col("rank") >= self._min_shared))
         if stand_ins:
-            partners = top_per_group(partners, ["basket", "longer_baskets"], ["member"], stand_ins)
+            partners = top_per_group(partners, ["basket", "history"], ["member"], stand_ins)
 
         slices = F.ceil(F.sqrt(F.col("length") / self._short_rows)).cast("int")
-        proposers = proposers.select("basket", "member", F.pmod(F.hash("member"), slices).alias("slice"))
-        partners = partners.select(
-            "basket",
-            F.col("member").alias("partner"),
-            F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-        )
+        own_slice = F.pmod(F.hash("member"), slices).alias("slice")
+        every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+        partners = partners.select("basket", F.col("member").alias("partner"), every_slice)
         return (
-            proposers.join(partners, ["basket", "slice"])
+            proposers.select("basket", "member", own_slice)
+            .join(partners, ["basket", "slice"])
             .where(F.col("member") != F.col("partner"))
-            .select(
-                F.least("member", "partner").alias("rarer"),
-                F.greatest("member", "partner").alias("commoner"),
-            )
+            .select(F.least("member", "partner"), F.greatest("member", "partner"))
+            .toDF(*_PAIR)
         )
 
     def _long_baskets_holding(self, pairs: DataFrame) -> DataFrame:
-        rarer, commoner = (self._long.select("basket", F.col("member").alias(side)) for side in _PAIR)
-        return pairs.select(_PAIR).join(rarer, "rarer").join(commoner, ["basket", "commoner"], "semi")
+        rarer = self._long.select("basket", "copies", F.col("member").alias("rarer"))
+        commoner = self._long.select("basket", F.col("member").alias("commoner"))
+        with_rarer = pairs.select(_PAIR).join(rarer, "rarer")
+        return with_rarer.join(commoner, ["basket", "commoner"], "left_semi")
+
+
+def _without_copies(members: DataFrame) -> DataFrame:
+    """The rows of one basket per set of members, with its number of ``copies``."""
+    kept = (
+        members.groupBy("basket")
+        .agg(F.array(*_fingerprint("member")).alias("content"))
+        .groupBy("content")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+    )
+    return members.join(kept, "basket")
+
+
+def _fingerprint(column: str) -> list[Column]:
+    """Two aggregates whose 128 bits identify a set of values without collecting it."""
+    return [F.bit_xor(F.xxhash64(F.lit(seed), column)) for seed in (1, 2)]
 
 
-def _summed(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
+def _summed(pairs: DataFrame, more: DataFrame | None = None) -> DataFrame:
+    if more is not None:
+        pairs = pairs.unionByName(more, allowMissingColumns=True)
+    return pairs.groupBy(_PAIR).agg(F.sum("copies").alias("copies"))

@@ -53,7 +53,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest neighbour, if that is below it."""
     smallest = with_summary(_both_ways(edges), ["node"], smallest=F.min("neighbour"))
     larger = smallest.where(F.col("neighbour") > F.col("node"))
-    rewired = larger.select(F.col("neighbour").alias("high"), F.least("smallest", "node").alias("low"))
+    rewired = larger.select(
+        F.col("neighbour").alias("high"), F.least("smallest", "node").alias("low")
+    )
     return rewired.distinct()
 
 

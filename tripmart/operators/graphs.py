@@ -126,11 +126,12 @@ class _Graph:
 
 @contextmanager
 def _partitioned(edges: DataFrame, weight: Column) -> Iterator[_Graph]:
-    """Lay a graph out for hops. ``weight`` may use ``weight_out``, the sum over a source's edges."""
+    """Lay a graph out for hops. ``weight`` may use ``weight_out``, its source's total."""
     spark = edges.sparkSession
     edges, sizes, _ = store(edges.select("source", "target", "weight"), edges=F.count("*"))
     ends = F.stack(F.lit(2), "source", "weight", "target", F.lit(None)).alias("node", "out")
-    shards = F.ceil(F.count("out") / block_rows(spark)).cast("int")
+    edges_per_task = block_rows(spark, sizes["edges"])
+    shards = F.ceil(F.count("out") / edges_per_task).cast("int")
     nodes, counts, _ = store(
         summarize(edges.select(ends), ["node"], shards=shards, weight_out=F.sum("out")),
         nodes=F.count("*"),
@@ -150,7 +151,7 @@ def _partitioned(edges: DataFrame, weight: Column) -> Iterator[_Graph]:
 
     keys = ["node", "shard"] if counts["hubs"] else ["node"]
     cores = min(spark.sparkContext.defaultParallelism, sizes["edges"] // MIN_EDGES_PER_TASK)
-    partitions = max(2, cores, math.ceil(sizes["edges"] / block_rows(spark)))
+    partitions = max(2, cores, math.ceil(sizes["edges"] / edges_per_task))
     with overridden(spark, {**_FIXED_PLAN, "spark.sql.shuffle.partitions": partitions}):
         routed = routed.repartition(*keys).persist()
         try:

@@ -32,7 +32,9 @@ def cell_of(side_km: Column | float) -> Column:
     return F.struct(*(F.floor(F.col("spot")[axis] / side_km).alias(axis) for axis in AXES))
 
 
-def in_reachable_cells(rows: DataFrame, reach_km: Column | float, side_km: Column | float) -> DataFrame:
+def in_reachable_cells(
+    rows: DataFrame, reach_km: Column | float, side_km: Column | float
+) -> DataFrame:
     """Repeat each row for every ``cell`` within reach of its ``spot``.
 
     Where a side is at least twice the reach, that is about four cells, and seldom over eight.
@@ -99,10 +101,8 @@ class BoxLevel:
 
         A leaf has a single child that holds all its points.
         """
-        parts = (
-            F.floor((F.col("spot")[axis] - F.col("box.low")[axis]) / F.col("extent") * SPLITS_PER_AXIS)
-            for axis in AXES
-        )
+        offsets = (F.col("spot")[axis] - F.col("box.low")[axis] for axis in AXES)
+        parts = (F.floor(offset / F.col("extent") * SPLITS_PER_AXIS) for offset in offsets)
         child = F.when(F.col("crowded"), F.xxhash64("node", *parts)).otherwise(F.col("node"))
         boxes = self.boxes.join(nodes.select(self._node).distinct(), self._node, "left_semi")
         points = materialize(
@@ -111,4 +111,5 @@ class BoxLevel:
             )
         )
         children = materialize(points.select(*self._node, "child").distinct())
-        return BoxLevel(points.withColumn("node", F.col("child")).drop("child"), self._keys), children
+        deeper = points.withColumn("node", F.col("child")).drop("child")
+        return BoxLevel(deeper, self._keys), children

@@ -82,7 +82,9 @@ def fan_out(parents: DataFrame, key: str, children: Sequence[tuple[DataFrame, st
         for number, axis in enumerate(axes):
             count = F.coalesce(F.col("_slices")[number], F.lit(1))
             every_slice = F.explode(F.sequence(F.lit(0), count - 1))
-            rows = rows.withColumn(axis, F.pmod(row_hash, count) if axis == own_axis else every_slice)
+            rows = rows.withColumn(
+                axis, F.pmod(row_hash, count) if axis == own_axis else every_slice
+            )
         return rows
 
     rows = on_tiles(parents, None)

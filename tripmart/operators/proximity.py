@@ -83,7 +83,9 @@ def _with_reach(sites: DataFrame, count: int, radius_km: float) -> DataFrame:
     stretch = Window.partitionBy("_stretch").orderBy(*curve)
     offsets = [offset for offset in range(-count, count + 1) if offset]
     beside = F.array(*(F.lag("position", offset).over(stretch) for offset in offsets))
-    distances = F.transform(F.array_compact("_beside"), lambda other: distance_km("position", other))
+    distances = F.transform(
+        F.array_compact("_beside"), lambda other: distance_km("position", other)
+    )
     reach = F.least(F.get(F.sort_array(distances), count - 1), F.lit(radius_km))
     return (
         sites.withColumns(dict(zip(curve, z_order())))
@@ -108,7 +110,8 @@ def nearest_match(
     targets = located(targets.groupBy(site).agg(F.min("id").alias("id")))
     level = BoxLevel(targets.withColumn("node", F.xxhash64(cell_of(side))), on)
     probes = in_reachable_cells(located(probes.select(site).distinct()), radius_km, side)
-    probes = probes.withColumns({"node": F.xxhash64("cell"), "reach": F.lit(radius_km)}).drop("cell")
+    start = {"node": F.xxhash64("cell"), "reach": F.lit(radius_km)}
+    probes = probes.withColumns(start).drop("cell")
 
     def could_hold_best(probes: DataFrame, boxes: DataFrame) -> DataFrame:
         worth_a_look = gap_km(box_around("spot"), "box") <= F.col("reach")
@@ -144,11 +147,11 @@ def nearest_match(
 
 
 def distance_links(points: DataFrame, on: Sequence[str], radius_km: float) -> DataFrame:
-    """Pairs of ids, ``a`` and ``b``, that connect points with equal ``on`` values within the radius.
+    """Pairs of ids ``a`` and ``b`` that link points with equal ``on`` values within the radius.
 
-    The pairs form the same groups as all such pairs would, but are linear in number. A cell is small
-    enough for its points to be in reach of each other, so they all link to its smallest id; two
-    cells link if any of their points are in reach.
+    The pairs form the same groups as all such pairs would, but are linear in number. A cell is
+    small enough for its points to be in reach of each other, so they all link to its smallest id;
+    two cells link if any of their points are in reach.
     """
     side = radius_km / math.sqrt(3) * 0.999
     celled = located(points.select("id", *on, *_COORDINATES)).withColumn("cell", cell_of(side))
@@ -179,7 +182,9 @@ def _cells_in_reach(pairs: DataFrame, sites: DataFrame, radius_km: float) -> Dat
     def attach(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
         for end in "ab":
             values = (F.col(name).alias(f"{name}_{end}") for name in ("node", *columns))
-            pairs = pairs.join(table.select(F.col("anchor").alias(end), *values), [end, f"node_{end}"])
+            pairs = pairs.join(
+                table.select(F.col("anchor").alias(end), *values), [end, f"node_{end}"]
+            )
         return pairs
 
     def close(column: str) -> Column:

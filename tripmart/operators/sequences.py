@@ -11,18 +11,17 @@ from tripmart.functions import ColumnOrName, as_column
 from tripmart.session import block_rows
 from tripmart.workspace import materialize_if_any
 
-MAX_BLOCKS = 20_000
 SAMPLES_PER_BLOCK = 20
 
 
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered, ascending and without ties, by ``order``.
 
-    A window takes each group through one task. Here a sample of ``like`` finds the long groups
-    and the points that cut them into blocks. Windows run per block, and a table with one row per
-    block carries what a block must know of the others. Blocks grow with the input so that there
-    are about ``MAX_BLOCKS`` at most, which bounds everything that is broadcast. Without long
-    groups, each method is a plain window.
+    A window takes each group through one task. Here a sample of ``like`` finds the long groups and
+    the points that cut them into blocks. Windows run per block, and a table with one row per block
+    carries what a block must know of the others. Blocks grow with the input so that there are about
+    ``session.MAX_BLOCKS`` at most, which bounds everything that is broadcast. Without long groups,
+    each method is a plain window.
 
     The cuts only affect how work is spread, so ``like`` can be any table that is cheap to scan
     and distributed like the rows to come, such as the source before its joins.
@@ -126,7 +125,8 @@ class OrderedGroups:
 
     def with_block(self, rows: DataFrame, long_groups_only: bool = False) -> DataFrame:
         """Add ``_block``, the number of the group's cuts before the row, by binary search."""
-        rows = rows.join(F.broadcast(self._cuts), self._keys, "inner" if long_groups_only else "left")
+        how = "inner" if long_groups_only else "left"
+        rows = rows.join(F.broadcast(self._cuts), self._keys, how)
         rows = rows.withColumns({"_block": F.lit(0), "_sort_key": self._sort_key})
         block = F.col("_block")
         for bit in reversed(range(self._most_cuts.bit_length())):
@@ -136,7 +136,7 @@ class OrderedGroups:
 
     def _find_cuts(self, like: DataFrame) -> DataFrame | None:
         total = like.count()
-        rows_per_block = max(block_rows(like.sparkSession), total // MAX_BLOCKS)
+        rows_per_block = block_rows(like.sparkSession, total)
         self._most_cuts = 2 * total // rows_per_block
         if total <= rows_per_block:
             return None

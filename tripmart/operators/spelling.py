@@ -1,8 +1,9 @@
 """An exact join on edit distance that doesn't compare all names with each other.
 
 A name is cut into two more pieces than there may be edits, so two pieces survive any allowed
-misspelling, moved by a character or two at most. Names are joined on hashes of such pairs of pieces,
-and only names that share one are compared. The number of hashes doesn't grow with a name's length.
+misspelling, moved by a character or two at most. Names are joined on hashes of such pairs of
+pieces, and only names that share one are compared. The number of hashes doesn't grow with a name's
+length.
 """
 
 from __future__ import annotations
@@ -49,7 +50,12 @@ def similar_names(
     return (
         probes.join(index, [*on, "signature"])
         .where(F.col(left_name) != F.col(right_name))
-        .select(*on, left_name, right_name, F.levenshtein(left_name, right_name, max_edits).alias("edits"))
+        .select(
+            *on,
+            left_name,
+            right_name,
+            F.levenshtein(left_name, right_name, max_edits).alias("edits"),
+        )
         .where(F.col("edits") > 0)
         .distinct()
     )
@@ -60,9 +66,9 @@ def misspellings_nearby(
 ) -> DataFrame:
     """For each place, the slightly different names that some of ``others`` bear within the radius.
 
-    Both tables have ``id``, ``name_key``, ``latitude`` and ``longitude``. Returns the place's ``id``
-    and ``name_key``, the ``other_name``, its nearest bearer as ``other_id``, and the ``edits``.
-    Distinct names are matched per grid cell first, and only then are positions compared.
+    Both tables have ``id``, ``name_key``, ``latitude`` and ``longitude``. Returns the place's
+    ``id`` and ``name_key``, the ``other_name``, its nearest bearer as ``other_id``, and the
+    ``edits``. Distinct names are matched per grid cell first, and only then are positions compared.
     """
     side = 8 * radius_km
     places = located(places).withColumn("cell", cell_of(side))
@@ -71,7 +77,9 @@ def misspellings_nearby(
     names = similar_names(places, seen_from, "name_key", "other_name", ["cell"], max_edits)
 
     site = ["other_name", "latitude", "longitude"]
-    suspects = materialize(places.join(names, ["cell", "name_key"]).select("id", "name_key", "edits", *site))
+    suspects = materialize(
+        places.join(names, ["cell", "name_key"]).select("id", "name_key", "edits", *site)
+    )
     bearers = nearest_match(suspects, others, ["other_name"], radius_km)
     return suspects.join(bearers.withColumnRenamed("id", "other_id"), site).select(
         "id", "name_key", "other_name", "other_id", "edits"

@@ -90,7 +90,8 @@ def destination_fact_with_copies(tables: Tables) -> DataFrame:
     Only repeated facility links can cause copies. Folding them before the fan-out saves
     deduplicating the much larger fact.
     """
-    destinations = with_existing(tables["destinations"], "category_id", tables["categories"]).select(
+    categorized = with_existing(tables["destinations"], "category_id", tables["categories"])
+    destinations = categorized.select(
         F.col("id").alias("destination_id"),
         F.col("category_id").alias("categories_id"),
         revenue().alias("total_pendapatan"),

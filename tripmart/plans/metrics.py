@@ -52,7 +52,9 @@ def user_routes(warehouse: Tables) -> DataFrame:
 
 def described_routes(routes: DataFrame, dim_routes: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Add names and prices to rows of ``route_id``, ``user_id`` and ``total_destination``."""
-    names = dim_routes.select(F.col("id").alias("route_id"), F.col("name").alias("route_name"), "price")
+    names = dim_routes.select(
+        F.col("id").alias("route_id"), F.col("name").alias("route_name"), "price"
+    )
     users = dim_users.select(F.col("id").alias("user_id"), "username")
     return (
         routes.join(names, "route_id")
@@ -79,4 +81,6 @@ def monthly_new_users(users: DataFrame, signed_up: Column) -> DataFrame:
 
 def with_total_users(months: DataFrame) -> DataFrame:
     """Add the running total. The window has no partitions, as it sees one row per month."""
-    return months.withColumn("total_users", F.sum("new_users").over(Window.orderBy("tahun", "month")))
+    return months.withColumn(
+        "total_users", F.sum("new_users").over(Window.orderBy("tahun", "month"))
+    )

@@ -31,7 +31,7 @@ def latest_versions(extracts: DataFrame, *columns: str) -> DataFrame:
 
 
 def newer_than(versions: DataFrame, stored: DataFrame, *stored_columns: str) -> DataFrame:
-    """The versions that supersede the stored row of their id, with the given columns of that row."""
+    """The versions that supersede the stored row of their id, with some columns of that row."""
     known = stored.select("id", F.col("extracted_at").alias("_stored_at"), *stored_columns)
     newer = F.coalesce(F.col("extracted_at") > F.col("_stored_at"), F.lit(True))
     return versions.join(known, "id", "left").where(newer).drop("_stored_at")

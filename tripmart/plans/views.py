@@ -52,6 +52,8 @@ def labelled_routes_fact(warehouse: Tables) -> DataFrame:
     )
 
 
-def _label(fact: DataFrame, key: str, dimension: DataFrame, *kept: str, **renamed: str) -> DataFrame:
+def _label(
+    fact: DataFrame, key: str, dimension: DataFrame, *kept: str, **renamed: str
+) -> DataFrame:
     labels = (F.col(column).alias(label) for label, column in renamed.items())
     return fact.join(dimension.select(F.col("id").alias(key), *kept, *labels), key, "left")

@@ -63,14 +63,16 @@ def destination_fact_audit(spark: SparkSession, source: SourceLike) -> DataFrame
     The numbers come from counting its media, facilities and addresses; the fact isn't built.
     """
     tables = open_source(spark, source)
+    links = tables["destination_facilities"].select("destination_id", "facility_id")
     children = {
         "media": tables["destination_media"],
-        "facilities": tables["destination_facilities"].select("destination_id", "facility_id").distinct(),
+        "facilities": links.distinct(),
         "addresses": tables["destination_addresses"],
     }
     counts = (
         union_by_name(
-            rows.select("destination_id", F.lit(True).alias(kind)) for kind, rows in children.items()
+            rows.select("destination_id", F.lit(True).alias(kind))
+            for kind, rows in children.items()
         )
         .groupBy("destination_id")
         .agg(*(F.count(kind).alias(kind) for kind in children))
@@ -83,7 +85,9 @@ def destination_fact_audit(spark: SparkSession, source: SourceLike) -> DataFrame
     fan_out = F.col("media") * _at_least_one("facilities") * _at_least_one("addresses")
     destinations = tables["destinations"].select(F.col("id").alias("destination_id"), "category_id")
     return (
-        destinations.join(_ids(tables["categories"], "category_id", "has_category"), "category_id", "left")
+        destinations.join(
+            _ids(tables["categories"], "category_id", "has_category"), "category_id", "left"
+        )
         .join(counts, "destination_id", "left")
         .fillna(0, list(children))
         .select("destination_id", *children, status.alias("status"))
@@ -94,7 +98,7 @@ def destination_fact_audit(spark: SparkSession, source: SourceLike) -> DataFrame
 def rejected_route_stops(
     spark: SparkSession, source: SourceLike, warehouse: WarehouseLike = None
 ) -> DataFrame:
-    """Quarantine the stops that the route fact drops, each with the first ``reason`` that applies."""
+    """Quarantine the stops that the route fact drops, with the first ``reason`` that applies."""
     tables, warehouse = open_source(spark, source), open_warehouse(spark, warehouse)
     routes = (
         tables["routes"]
@@ -137,7 +141,9 @@ def star_integrity_report(spark: SparkSession, source: SourceLike) -> DataFrame:
         every_key = F.inline(F.array(*(keyed(fact, key, key) for key in keys)))
         uses.append(BUILDERS[fact](tables).select(every_key, F.lit(1).alias("rows")))
         for key, dimension in keys.items():
-            members.append(BUILDERS[dimension](tables).select(F.inline(F.array(keyed(fact, key, "id")))))
+            members.append(
+                BUILDERS[dimension](tables).select(F.inline(F.array(keyed(fact, key, "id"))))
+            )
     return (
         union_by_name([*uses, union_by_name(members).withColumn("is_member", F.lit(True))])
         .groupBy("fact", "key", "id")

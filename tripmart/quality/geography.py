@@ -47,7 +47,8 @@ def misplaced_route_stops(
     """Stops that aren't where their destination is, with the destination's position as the fix.
 
     The ``problem`` is ``swapped`` if exchanging the coordinates puts the stop right, ``missing`` if
-    it has no valid position, and otherwise ``elsewhere``. Such stops distort route lengths and maps.
+    it has no valid position, and otherwise ``elsewhere``. Such stops distort route lengths and
+    maps.
     """
     tables = open_source(spark, source)
     destinations = tables["destinations"].where(valid_position())

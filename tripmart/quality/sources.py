@@ -90,7 +90,9 @@ def orphan_key_report(spark: SparkSession, source: SourceLike) -> DataFrame:
     used = union_by_name(map(keys_of, FOREIGN_KEYS)).groupBy("link", "target", "key").count()
     ids = union_by_name(tables[target].select(*key_in(target, "id")) for target in targets)
     checked = used.join(ids.withColumn("found", F.lit(True)), ["target", "key"], "left")
-    every_link = spark.range(len(links), numPartitions=1).select(F.col("id").cast("int").alias("link"))
+    every_link = spark.range(len(links), numPartitions=1).select(
+        F.col("id").cast("int").alias("link")
+    )
 
     rows, is_null = F.col("count"), F.col("key").isNull()
     is_orphan = ~is_null & F.col("found").isNull()

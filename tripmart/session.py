@@ -17,6 +17,7 @@ Result = TypeVar("Result")
 
 BLOCK_ROWS_SETTING = "spark.tripmart.blockRows"
 DEFAULT_BLOCK_ROWS = 250_000
+MAX_BLOCKS = 20_000
 CONCURRENT_JOBS = 8
 
 _FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -48,9 +49,13 @@ def split_skewed_joins(spark: SparkSession) -> None:
         spark.conf.set(_FORCE_SKEW_SPLIT, "true")
 
 
-def block_rows(spark: SparkSession) -> int:
-    """The number of rows of a single key that one task takes before the key is split."""
-    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+def block_rows(spark: SparkSession, total: int = 0) -> int:
+    """The number of rows of a single key that one task takes before the key is split.
+
+    Blocks grow beyond the setting where ``total`` rows would make more than ``MAX_BLOCKS``.
+    """
+    setting = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    return max(setting, total // MAX_BLOCKS)
 
 
 def ship_with_tasks(module_name: str) -> None:

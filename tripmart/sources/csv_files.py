@@ -1,8 +1,8 @@
 """CSV files that each have their own header, and CSV output that loses nothing.
 
-Spark's CSV reader aligns several files by position, can't read files held in a table, and can't tell
-a short record, which is allowed, from a surplus field or an unclosed quote, which are not. Files are
-therefore read as bytes, and each task parses the files it holds.
+Spark's CSV reader aligns several files by position, can't read files held in a table, and can't
+tell a short record, which is allowed, from a surplus field or an unclosed quote, which are not.
+Files are therefore read as bytes, and each task parses the files it holds.
 """
 
 from __future__ import annotations

@@ -127,15 +127,18 @@ class Warehouse(PublishedTables):
     def partitions(self, name: str) -> list[str]:
         return sorted(set(map(_partition_of, self.folders(name))))
 
-    def superseded_loads(self) -> list[str]:
-        """Folders of loads that no table uses now, for a retention job to expire by their age."""
-        tables = self._release()["tables"]
-        return [
-            self.folder / f"{name}/{load}"
-            for name, table in tables.items()
-            for load in self.folder.names(name)
-            if not any(folder.startswith(f"{name}/{load}") for folder in table["folders"])
-        ]
+    def unused_folders(self, name: str) -> list[str]:
+        """A table's folders that it doesn't use now, for a retention job to expire by age.
+
+        The library never deletes them: a slow reader may still need one, and a young one may belong
+        to a load in progress.
+        """
+        stored = []
+        for load in self.folder.names(name):
+            path = f"{name}/{load}"
+            partitions = [f"{path}/{part}" for part in self.folder.names(path) if "=" in part]
+            stored += [self.folder / folder for folder in partitions or [path]]
+        return sorted(set(stored) - set(self.folders(name)))
 
     def appending(self, name: str, rows: DataFrame) -> Load:
         """The load that adds rows to a partitioned table, and compacts fragmented partitions."""

@@ -1,7 +1,8 @@
 """The plain SQL that states what each job returns, kept in ``sql`` folders beside the code.
 
-The statements are written for DuckDB over the source tables, with no regard for scale. They document
-the results, and the tests hold the Spark jobs to them. ``{{name}}`` stands for another statement.
+The statements are written for DuckDB over the source tables, with no regard for scale. They
+document the results, and the tests hold the Spark jobs to them. ``{{name}}`` stands for another
+statement.
 """
 
 from __future__ import annotations

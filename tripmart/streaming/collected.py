@@ -30,7 +30,8 @@ def stream_collected_files(
         .drop("as_written")
     )
     output = job.warehouse.folder / RECORDS
-    job.run(records.writeStream.format("csv").options(path=output, **writer_options(len(records.columns))))
+    options = writer_options(len(records.columns))
+    job.run(records.writeStream.format("csv").options(path=output, **options))
     return (
         read_written_csv(spark, output, records.schema)
         .groupBy(F.coalesce("file_name", F.lit("")).alias("file_name"))

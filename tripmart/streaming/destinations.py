@@ -36,7 +36,9 @@ def stream_distinct_extracts(
 
     def versions_of(extracts: DataFrame) -> DataFrame:
         versions = normalize_missing(extracts).distinct()
-        return versions.withColumn("extract_date", F.col("extracted_at").cast("date").cast("string"))
+        return versions.withColumn(
+            "extract_date", F.col("extracted_at").cast("date").cast("string")
+        )
 
     def start(nothing: DataFrame) -> Loads:
         return {VERSIONS: Load(versions_of(nothing), "extract_date")}

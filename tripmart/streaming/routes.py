@@ -1,6 +1,6 @@
 """Streams of routes and their stops.
 
-The large tables are stored by month. Most rows are recent, so a batch reads and rewrites few months.
+Large tables are stored by month. Most rows are recent, so a batch reads and rewrites few months.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ SESSION_GAP = timedelta(minutes=30)
 def stream_routes_fact(
     spark: SparkSession, source: str, warehouse: WarehouseLike = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Upsert arriving stops into the route fact, correcting the stop count of their routes."""
+    """Upsert arriving stops into the route fact, correcting the stop count of their routes.
+
+    A stop counts if its route, user and destination are in the source by the time it arrives.
+    """
     job = StreamJob(spark, ROUTES_FACT, source, warehouse, pace)
 
     def keys_of(stops: DataFrame) -> DataFrame:

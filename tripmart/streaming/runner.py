@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripmart.session import overridden
 from tripmart.sources import ParquetSource, Tables, WarehouseLike, open_warehouse
 from tripmart.sources.schemas import empty_table
 from tripmart.sources.warehouse import Loads
@@ -17,7 +18,7 @@ from tripmart.workspace import intermediate_tables
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is read. With ``every``, such as ``"5 minutes"``, it runs until it is stopped."""
+    """How a stream is read. With ``every``, such as ``"5 minutes"``, it runs until stopped."""
 
     files_per_batch: int | None = None
     every: str | None = None
@@ -36,11 +37,13 @@ class StreamJob:
         source: str | PathLike,
         warehouse: WarehouseLike,
         pace: Pace,
+        settings: Mapping[str, object] | None = None,
     ):
         self.spark = spark
         self.warehouse = open_warehouse(spark, warehouse)
         self._source = str(source)
         self._pace = pace
+        self._settings = settings or {}
         self._checkpoint = self.warehouse.folder / f"_streams/{name}"
         self._last_batch = f"{name}.last_batch"
 
@@ -67,15 +70,18 @@ class StreamJob:
             self._publish(start, empty_table(self.spark, stream.schema), -1)
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            # A complete result can be applied twice, and has to be computed for its state to move on.
+            # A complete result is safe to apply twice, and must be computed to advance the state.
             if output_mode == "complete" or number > self.warehouse.properties[self._last_batch]:
                 self._publish(update, batch, number)
 
         self.run(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
 
     def run(self, writer: DataStreamWriter) -> None:
-        trigger = {"processingTime": self._pace.every} if self._pace.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
+        every = self._pace.every
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        # A query keeps the settings that it starts with.
+        with overridden(self.spark, self._settings):
+            query = writer.trigger(**trigger).start(checkpointLocation=self._checkpoint)
         try:
             query.awaitTermination()
         finally:

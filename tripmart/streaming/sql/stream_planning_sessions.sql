@@ -7,7 +7,8 @@ WITH paused AS (
     WHERE user_id IS NOT NULL AND created_at IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY created_at) AS number
+    SELECT
+        *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY created_at) AS number
     FROM paused
 )
 SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS routes

@@ -6,26 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.plans.metrics import monthly_new_users, with_total_users
-from tripmart.session import overridden
 from tripmart.sources import WarehouseLike
 from tripmart.sources.warehouse import Loads
 from tripmart.streaming.runner import CATCH_UP, Pace, StreamJob
 
 GROWTH = "monthly_user_growth"
 # The state is one count per month, and each of its partitions writes a file in every batch.
-STATE_PARTITIONS = 2
+_SMALL_STATE = {"spark.sql.shuffle.partitions": 2}
 
 
 def stream_monthly_user_growth(
     spark: SparkSession, source: str, warehouse: WarehouseLike = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each month's new and total users current. A late sign-up raises every later total."""
-    job = StreamJob(spark, GROWTH, source, warehouse, pace)
+    job = StreamJob(spark, GROWTH, source, warehouse, pace, _SMALL_STATE)
 
     def publish(months: DataFrame) -> Loads:
         return {GROWTH: with_total_users(months)}
 
     months = monthly_new_users(job.arrivals("users"), F.col("created_at"))
-    with overridden(spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
-        job.maintain(months, publish, publish, output_mode="complete")
+    job.maintain(months, publish, publish, output_mode="complete")
     return job.warehouse[GROWTH]
