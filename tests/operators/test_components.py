@@ -3,19 +3,10 @@ from __future__ import annotations
 import random
 from itertools import pairwise
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, brute_force_groups, frame
 from tripmart.operators.components import linked_groups
 
 
-def brute_force_groups(ids, links) -> list[tuple]:
-    groups = {id_: {id_} for id_ in ids}
-    for one, other in links:
-        if groups[one] is not groups[other]:
-            united = groups[one] | groups[other]
-            groups.update(dict.fromkeys(united, united))
-    return sorted((id_, min(group), len(group)) for id_, group in groups.items())
-
-
 def test_chains_stars_and_loops_spread_over_many_blocks(spark, small_blocks):
     chance = random.Random(8)
     ids = chance.sample(range(-5000, 5000), 900)

@@ -3,19 +3,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, frame
+from tests.support import EAGER_SKEW_SPLITS, assert_same_rows, final_plan, frame
 from tripmart.operators.groups import commonest, top_per_group, union_by_name, with_summary
 from tripmart.operators.joins import fan_out, flatten_lookups, join_with_suffixes, used_members
 from tripmart.session import overridden
 
-# Any partition well above the median counts as skewed, and nothing is broadcast.
-EAGER_SKEW_SPLITS = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100,
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
-}
-
 
 def test_suffixes_are_added_to_shared_names_only(spark):
     left = frame(spark, "id long, name string, owner long", [(1, "a", 7), (2, "b", None)])

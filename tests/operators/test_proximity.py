@@ -6,8 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.operators.test_components import brute_force_groups
-from tests.support import assert_same_rows, frame, great_circle_km
+from tests.support import assert_same_rows, brute_force_groups, frame, great_circle_km
 from tripmart.operators.proximity import distance_links, nearest_match, nearest_neighbours
 
 POINTS = "id long, name string, latitude double, longitude double"

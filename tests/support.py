@@ -28,6 +28,14 @@ ADMINS = pa.schema(
     ]
 )
 
+# Any partition well above the median counts as skewed, and nothing is broadcast.
+EAGER_SKEW_SPLITS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+}
+
 Rows = Sequence[Mapping[str, object]]
 
 
@@ -107,6 +115,16 @@ def great_circle_km(one: Sequence[float], other: Sequence[float]) -> float:
     return 2 * 6371 * math.asin(min(1.0, math.sqrt(north**2 + narrowing * east**2)))
 
 
+def brute_force_groups(ids, links) -> list[tuple]:
+    """Each id with the smallest id and the size of the group that its links lead to."""
+    groups = {id_: {id_} for id_ in ids}
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            united = groups[one] | groups[other]
+            groups.update(dict.fromkeys(united, united))
+    return sorted((id_, min(group), len(group)) for id_, group in groups.items())
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after running the query."""
     rows.collect()

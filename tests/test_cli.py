@@ -3,8 +3,8 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_matches_statement
-from tripmart.catalog import JOBS
 from tripmart.cli import main
+from tripmart.commands import JOBS
 from tripmart.sources import Warehouse
 
 

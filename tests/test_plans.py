@@ -6,8 +6,7 @@ import re
 
 import pytest
 
-from tests.operators.test_joins import EAGER_SKEW_SPLITS
-from tests.support import final_plan, write_source
+from tests.support import EAGER_SKEW_SPLITS, final_plan, write_source
 from tripmart.analytics import catalogue, dashboard, itineraries, network, travellers
 from tripmart.jobs.incremental import saved_in
 from tripmart.plans import BUILDERS

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators.cleaning import normalize_missing
 from tripmart.operators.joins import used_members
 from tripmart.plans import BUILDERS, metrics
 from tripmart.plans.destination_star import dim_categories
-from tripmart.plans.route_star import dim_routes, dim_users, known_stops
+from tripmart.plans.route_star import dim_users, known_stops
 from tripmart.sources import SourceLike, open_source
 
 
@@ -36,9 +37,8 @@ def user_routes(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each known user's routes, with their price and number of stops at known destinations."""
     tables = open_source(spark, source)
     counts = known_stops(tables).groupBy("route_id").agg(F.count("*").alias("total_destination"))
-    owners = tables["routes"].select(F.col("id").alias("route_id"), "user_id")
-    routes = counts.join(owners, "route_id")
-    return metrics.described_routes(routes, dim_routes(tables), dim_users(tables))
+    routes = normalize_missing(tables["routes"]).withColumnRenamed("id", "route_id")
+    return metrics.routes_with_users(counts.join(routes, "route_id"), dim_users(tables))
 
 
 def monthly_user_growth(spark: SparkSession, source: SourceLike) -> DataFrame:

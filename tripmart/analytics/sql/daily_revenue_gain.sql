@@ -1,7 +1,7 @@
 WITH steps AS (
     SELECT
         extracted_at::DATE AS extract_date,
-        if(isnan(entry_price), NULL, entry_price) AS price,
+        if(entry_price::TEXT LIKE '%nan', NULL, entry_price) AS price,
         visit_count - lag(visit_count) OVER (PARTITION BY id ORDER BY extracted_at) AS difference
     FROM (SELECT DISTINCT * FROM destination_extracts WHERE visit_count IS NOT NULL)
 )

@@ -7,8 +7,8 @@ WITH visited AS (
 SELECT
     u.id AS user_id,
     (SELECT count(*) FROM routes r WHERE r.user_id = u.id) AS routes,
-    (SELECT coalesce(sum(price), 0) FROM routes r WHERE r.user_id = u.id AND NOT isnan(price))
-        AS total_price,
+    (SELECT coalesce(sum(price), 0) FROM routes r WHERE r.user_id = u.id
+        AND price::TEXT NOT LIKE '%nan') AS total_price,
     (SELECT max(r.created_at) FROM routes r WHERE r.user_id = u.id) AS last_route_at,
     (SELECT count(*) FROM visited v WHERE v.user_id = u.id) AS stops,
     (SELECT count(DISTINCT v.id) FROM visited v WHERE v.user_id = u.id) AS destinations,

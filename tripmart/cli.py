@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tripmart.catalog import JOBS
+from tripmart.commands import JOBS
 from tripmart.session import build_session
 from tripmart.sources import ConnectorWarehouse, JdbcSource
 from tripmart.streaming.runner import Pace

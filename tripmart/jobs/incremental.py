@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import ChainMap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from tripmart.sources import (
     open_warehouse,
 )
 from tripmart.sources.buckets import BUCKET, Buckets
-from tripmart.workspace import intermediate_tables
+from tripmart.workspace import intermediate_tables, materialize
 
 DIMENSION = "dim_destinations"
 FACT = "destination_fact"
@@ -122,9 +123,7 @@ def apply_to_fact(warehouse: Warehouse, tables: Tables, extracts: DataFrame) ->
     affected = {
         name: with_existing(tables[name], "destination_id", changes.rows) for name in _FACT_CHILDREN
     }
-    rows = destination_fact(
-        {**affected, "destinations": changes.rows, "categories": tables["categories"]}
-    )
+    rows = destination_fact(ChainMap({**affected, "destinations": changes.rows}, tables))
     versions = changes.rows.select("id", "extracted_at")
     loads = {
         FACT: buckets.delete_and_insert(warehouse, FACT, "destinations_id", changes, rows),
@@ -147,18 +146,23 @@ def reload_routes_fact_by_month(
     tables, warehouse = open_source(spark, source), open_warehouse(spark, warehouse)
     with intermediate_tables():
         if warehouse.partition_column(ROUTES_FACT) != "route_month":
-            warehouse.publish(
-                {ROUTES_FACT: Load(routes_fact(tables, route_month()), "route_month")}
-            )
+            whole = Load(routes_fact(tables, route_month()), "route_month")
+            warehouse.publish({ROUTES_FACT: whole})
         month = month or tables["routes"].agg(month_key(F.max("created_at"))).first()[0]
         if month:
-            of_month = {name: tables[name] for name in ("destinations", "users", "route_details")}
-            of_month["routes"] = tables["routes"].where(saved_in(month))
-            reloaded = Load(routes_fact(of_month, route_month()), "route_month", replacing=[month])
+            reloaded = Load(_fact_of_month(tables, month), "route_month", replacing=[month])
             warehouse.publish({ROUTES_FACT: reloaded})
     return _describe_months(warehouse[ROUTES_FACT])
 
 
+def _fact_of_month(tables: Tables, month: str) -> DataFrame:
+    """Picks the month's stops first, so that only they go through the fact's other joins."""
+    routes = tables["routes"].where(saved_in(month))
+    stops = tables["route_details"].select("id", "route_id", "destination_id")
+    stops = materialize(with_existing(stops, "route_id", routes))
+    return routes_fact(ChainMap({"routes": routes, "route_details": stops}, tables), route_month())
+
+
 def saved_in(month: str) -> Column:
     """A range of ``created_at``, which unlike its month's name can be pushed down to the source."""
     saved = F.col("created_at")

@@ -1,7 +1,7 @@
 WITH versions AS (
     SELECT DISTINCT
         id, extracted_at, name, category_id,
-        if(isnan(entry_price), NULL, entry_price) AS entry_price
+        if(entry_price::TEXT LIKE '%nan', NULL, entry_price) AS entry_price
     FROM destination_extracts
 ),
 runs AS (

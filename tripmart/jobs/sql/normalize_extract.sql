@@ -11,9 +11,9 @@ SELECT e.* REPLACE (
     if('created_at' IN times, (created_at || ' 00:00:00')[:19], created_at) AS created_at,
     if('updated_at' IN times, (updated_at || ' 00:00:00')[:19], updated_at) AS updated_at,
     if('deleted_at' IN times, (deleted_at || ' 00:00:00')[:19], deleted_at) AS deleted_at,
-    if(isnan(entry_price), NULL, entry_price) AS entry_price,
-    if(isnan(longitude), NULL, longitude) AS longitude,
-    if(isnan(latitude), NULL, latitude) AS latitude,
+    if(entry_price::TEXT LIKE '%nan', NULL, entry_price) AS entry_price,
+    if(longitude::TEXT LIKE '%nan', NULL, longitude) AS longitude,
+    if(latitude::TEXT LIKE '%nan', NULL, latitude) AS latitude,
     strftime(extracted_at, '%Y-%m-%d %H:%M:%S') AS extracted_at
 )
 FROM destination_extracts e, detected

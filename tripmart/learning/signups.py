@@ -43,8 +43,9 @@ def forecast_daily_signups(
         busiest=F.max(F.when(is_past, F.col("users"))),
     )
     known_days = -(history["since"] or 0)
+    # From here on there is one row per day.
     calendar = spark.range(-known_days, days, numPartitions=1).toDF("day")
-    daily = calendar.join(counts, "day", "left").fillna(0)
+    daily = calendar.join(counts, "day", "left").fillna(0).coalesce(1)
 
     forecast = F.lit(history["total"] / known_days if known_days else 0.0)
     if features := _features(day, known_days):

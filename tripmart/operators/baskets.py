@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.groups import top_per_group, with_summary
-from tripmart.workspace import materialize
+from tripmart.workspace import materialize, materialize_if_any
 
 SHORT_BASKET_ROWS = 200
 
@@ -91,10 +91,10 @@ class _Baskets:
             .select("basket", F.struct("support", "item").alias("member"))
         )
         lengths = rows.groupBy("basket").agg(F.count("*").alias("length"))
-        long_baskets = lengths.where(F.col("length") > short_rows)
+        long_baskets = materialize_if_any(lengths.where(F.col("length") > short_rows))
         self._long = None
-        if long_baskets.count():
-            members = materialize(members.join(materialize(long_baskets), "basket", "left"))
+        if long_baskets is not None:
+            members = materialize(members.join(long_baskets, "basket", "left"))
             self._long = materialize(_without_copies(members.dropna(subset="length")))
             members = members.where(F.col("length").isNull())
         self._short = (

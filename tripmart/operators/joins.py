@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.groups import union_by_name
 from tripmart.session import block_rows
-from tripmart.workspace import materialize
+from tripmart.workspace import materialize_if_any
 
 MAX_TILED_KEYS = 100_000
 
@@ -115,13 +115,12 @@ def _slices_of_heavy_keys(key: str, children: Sequence[DataFrame]) -> DataFrame
         .withColumn("output", reduce(operator.mul, (F.col("sizes")[n] for n in numbers)))
         .where(F.col("output") > tile_rows)
     )
-    if not heavy.count():
-        return None
     # The smaller children stay whole, and the larger ones share the rest of the tile equally.
     ascending, room, edges = F.sort_array("sizes"), F.lit(tile_rows), [F.lit(1.0)]
     for number in numbers:
         edges.append(F.pow(room, 1 / (len(children) - number)))
         room = room / ascending[number]
     slices = F.transform("sizes", lambda size: F.ceil(size / F.greatest(*edges)).cast("int"))
+    # The limit bounds the broadcast. A key beyond it is joined as one tile, with the same result.
     heaviest = heavy.orderBy(F.desc("output")).limit(MAX_TILED_KEYS)
-    return materialize(heaviest.select(key, slices.alias("_slices")))
+    return materialize_if_any(heaviest.select(key, slices.alias("_slices")))

@@ -19,6 +19,9 @@ from tripmart.operators.grids import cell_of, in_reachable_cells, located
 from tripmart.operators.proximity import nearest_match
 from tripmart.workspace import materialize
 
+# What Spark answers for an edit distance beyond the threshold.
+_TOO_MANY_EDITS = -1
+
 
 class _Alignment(NamedTuple):
     """Two intact pieces, how far edits have moved each, and how much longer the name has become."""
@@ -47,17 +50,14 @@ def similar_names(
     unmoved = {_Alignment(alignment.first, alignment.second) for alignment in alignments}
     probes = _with_signatures(left, on, left_name, alignments, max_edits)
     index = _with_signatures(right, on, right_name, unmoved, max_edits)
+    # Grouped first, so that two names are compared once however many signatures they share.
+    edits = F.levenshtein(left_name, right_name, max_edits)
     return (
         probes.join(index, [*on, "signature"])
         .where(F.col(left_name) != F.col(right_name))
-        .select(
-            *on,
-            left_name,
-            right_name,
-            F.levenshtein(left_name, right_name, max_edits).alias("edits"),
-        )
-        .where(F.col("edits") > 0)
+        .select(*on, left_name, right_name)
         .distinct()
+        .withColumn("edits", F.explode(F.array_remove(F.array(edits), _TOO_MANY_EDITS)))
     )
 
 

@@ -47,17 +47,15 @@ def category_sizes(dim_categories: DataFrame, members: DataFrame) -> DataFrame:
 def user_routes(warehouse: Tables) -> DataFrame:
     """Each route in the fact, with its user, price and number of stops."""
     routes = warehouse["routes_fact"].select("route_id", "user_id", "total_destination").distinct()
-    return described_routes(routes, warehouse["dim_routes"], warehouse["dim_users"])
+    described = routes.join(warehouse["dim_routes"].withColumnRenamed("id", "route_id"), "route_id")
+    return routes_with_users(described, warehouse["dim_users"])
 
 
-def described_routes(routes: DataFrame, dim_routes: DataFrame, dim_users: DataFrame) -> DataFrame:
-    """Add names and prices to rows of ``route_id``, ``user_id`` and ``total_destination``."""
-    names = dim_routes.select(
-        F.col("id").alias("route_id"), F.col("name").alias("route_name"), "price"
-    )
+def routes_with_users(routes: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """The dashboard's columns for routes that have their ``total_destination`` and a known user."""
     users = dim_users.select(F.col("id").alias("user_id"), "username")
     return (
-        routes.join(names, "route_id")
+        routes.withColumnRenamed("name", "route_name")
         .join(users, "user_id")
         .select("user_id", "username", "route_id", "route_name", "price", "total_destination")
     )

@@ -1,7 +1,7 @@
 SELECT
     id, name, description, open_time, close_time,
-    if(isnan(entry_price), NULL, entry_price) AS entry_price,
-    if(isnan(longitude), NULL, longitude) AS longitude,
-    if(isnan(latitude), NULL, latitude) AS latitude,
+    if(entry_price::TEXT LIKE '%nan', NULL, entry_price) AS entry_price,
+    if(longitude::TEXT LIKE '%nan', NULL, longitude) AS longitude,
+    if(latitude::TEXT LIKE '%nan', NULL, latitude) AS latitude,
     visit_count
 FROM destinations

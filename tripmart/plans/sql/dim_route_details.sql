@@ -1,7 +1,7 @@
 SELECT
     id,
-    if(isnan(longitude), NULL, longitude) AS longitude,
-    if(isnan(latitude), NULL, latitude) AS latitude,
+    if(longitude::TEXT LIKE '%nan', NULL, longitude) AS longitude,
+    if(latitude::TEXT LIKE '%nan', NULL, latitude) AS latitude,
     duration,
     stop_order AS "order",
     printf('%d days %s', floor(visit_start / 86400)::BIGINT, if(visit_start < 0, '+', ''))

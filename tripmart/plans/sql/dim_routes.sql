@@ -1,6 +1,6 @@
 SELECT
     id, name,
-    if(isnan(start_longitude), NULL, start_longitude) AS start_longitude,
-    if(isnan(start_latitude), NULL, start_latitude) AS start_latitude,
-    if(isnan(price), NULL, price) AS price
+    if(start_longitude::TEXT LIKE '%nan', NULL, start_longitude) AS start_longitude,
+    if(start_latitude::TEXT LIKE '%nan', NULL, start_latitude) AS start_latitude,
+    if(price::TEXT LIKE '%nan', NULL, price) AS price
 FROM routes

@@ -5,7 +5,7 @@ SELECT
     f.facility_id AS facilities_id,
     a.id AS address_id,
     if(m.type = 'video', 1, 0) AS total_content_video,
-    if(isnan(d.entry_price), NULL, d.entry_price * d.visit_count) AS total_pendapatan
+    if(d.entry_price::TEXT LIKE '%nan', NULL, d.entry_price * d.visit_count) AS total_pendapatan
 FROM destinations d
 JOIN categories c ON c.id = d.category_id
 JOIN destination_media m ON m.destination_id = d.id

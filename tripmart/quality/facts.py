@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import sum_or_zero
+from tripmart.operators.foreign_keys import foreign_key_counts, tables_of
 from tripmart.operators.groups import union_by_name
 from tripmart.plans import BUILDERS
 from tripmart.plans.destination_star import destination_fact_with_copies
+from tripmart.session import concurrently
 from tripmart.sources import SourceLike, WarehouseLike, open_source, open_warehouse
 
 QUARANTINED_STOPS = "rejected_route_stops"
@@ -126,36 +128,12 @@ def rejected_route_stops(
 def star_integrity_report(spark: SparkSession, source: SourceLike) -> DataFrame:
     """For each key of the two facts, what a dashboard loses by joining it to its dimension.
 
-    ``unmatched_rows`` are fact rows whose key is null or has no dimension row, and
-    ``unused_members`` are dimension rows that no fact row names.
+    Fact rows with ``null_keys``, and ``orphan_rows`` whose key the dimension lacks, vanish from an
+    inner join. So do ``unused_targets``, the dimension rows that no fact row names.
     """
     tables = open_source(spark, source)
-    rows, is_member = F.col("rows"), F.col("is_member")
-
-    def keyed(fact: str, key: str, column: str) -> Column:
-        names = (F.lit(fact).alias("fact"), F.lit(key).alias("key"))
-        return F.struct(*names, F.col(column).cast("string").alias("id"))
-
-    uses, members = [], []
-    for fact, keys in FACT_KEYS.items():
-        every_key = F.inline(F.array(*(keyed(fact, key, key) for key in keys)))
-        uses.append(BUILDERS[fact](tables).select(every_key, F.lit(1).alias("rows")))
-        for key, dimension in keys.items():
-            members.append(
-                BUILDERS[dimension](tables).select(F.inline(F.array(keyed(fact, key, "id"))))
-            )
-    return (
-        union_by_name([*uses, union_by_name(members).withColumn("is_member", F.lit(True))])
-        .groupBy("fact", "key", "id")
-        .agg(F.count(rows).alias("rows"), (F.count(is_member) > 0).alias("is_member"))
-        .groupBy("fact", "key")
-        .agg(
-            F.sum(rows).alias("fact_rows"),
-            sum_or_zero(F.when(~is_member, rows)).alias("unmatched_rows"),
-            F.count_if(is_member).alias("members"),
-            F.count_if(rows == 0).alias("unused_members"),
-        )
-    )
+    stars = concurrently(spark, lambda name: BUILDERS[name](tables), tables_of(FACT_KEYS))
+    return foreign_key_counts(stars, FACT_KEYS)
 
 
 def _ids(table: DataFrame, key: str, marker: str) -> DataFrame:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from tripmart.functions.numbers import sum_or_zero
+from tripmart.operators.foreign_keys import foreign_key_counts, tables_of
 from tripmart.operators.groups import union_by_name
 from tripmart.operators.profiling import duplicate_counts, null_counts, timestamp_evidence
 from tripmart.session import concurrently
@@ -65,51 +64,9 @@ def detect_timestamp_columns(
 
 
 def orphan_key_report(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """For each foreign key of the stars, count the rows whose key is null or points at nothing.
-
-    Rows are counted per key value before the values are looked up, so a hot key is one row. All
-    foreign keys share that one aggregation and one join.
-    """
-    links = [(table, *key) for table, keys in FOREIGN_KEYS.items() for key in keys.items()]
-    targets = sorted({target for _, _, target in links})
-    tables = open_source(spark, source).snapshot([*FOREIGN_KEYS, *targets])
-    has_text_ids = any(tables[name].schema["id"].dataType == StringType() for name in targets)
-
-    def key_in(target: str, column: str) -> list[Column]:
-        key = F.col(column).cast("string" if has_text_ids else "long")
-        return [F.lit(targets.index(target)).alias("target"), key.alias("key")]
-
-    def keys_of(table: str) -> DataFrame:
-        keys = (
-            F.struct(F.lit(number).alias("link"), *key_in(target, column))
-            for number, (owner, column, target) in enumerate(links)
-            if owner == table
-        )
-        return tables[table].select(F.inline(F.array(*keys)))
-
-    used = union_by_name(map(keys_of, FOREIGN_KEYS)).groupBy("link", "target", "key").count()
-    ids = union_by_name(tables[target].select(*key_in(target, "id")) for target in targets)
-    checked = used.join(ids.withColumn("found", F.lit(True)), ["target", "key"], "left")
-    every_link = spark.range(len(links), numPartitions=1).select(
-        F.col("id").cast("int").alias("link")
-    )
-
-    rows, is_null = F.col("count"), F.col("key").isNull()
-    is_orphan = ~is_null & F.col("found").isNull()
-    table_names, column_names, _ = zip(*links)
-    return (
-        union_by_name([checked, every_link])
-        .groupBy("link")
-        .agg(
-            F.lit(list(table_names))[F.col("link")].alias("table_name"),
-            F.lit(list(column_names))[F.col("link")].alias("column_name"),
-            sum_or_zero(rows).alias("row_count"),
-            sum_or_zero(F.when(is_null, rows)).alias("null_keys"),
-            sum_or_zero(F.when(is_orphan, rows)).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_keys"),
-        )
-        .drop("link")
-    )
+    """For each foreign key of the stars, count the rows whose key is null or points at nothing."""
+    tables = open_source(spark, source).snapshot(tables_of(FOREIGN_KEYS))
+    return foreign_key_counts(tables, FOREIGN_KEYS).drop("unused_targets")
 
 
 def _per_table(

@@ -1,5 +1,5 @@
 SELECT * REPLACE (
-    if(isnan(longitude), NULL, longitude) AS longitude,
-    if(isnan(latitude), NULL, latitude) AS latitude
+    if(longitude::TEXT LIKE '%nan', NULL, longitude) AS longitude,
+    if(latitude::TEXT LIKE '%nan', NULL, latitude) AS latitude
 )
 FROM route_details

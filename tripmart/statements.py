@@ -2,7 +2,8 @@
 
 The statements are written for DuckDB over the source tables, with no regard for scale. They
 document the results, and the tests hold the Spark jobs to them. ``{{name}}`` stands for another
-statement.
+statement. NaN is found by its text: DuckDB answers ``isnan`` from Parquet statistics, which omit
+it.
 """
 
 from __future__ import annotations

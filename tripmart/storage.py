@@ -44,7 +44,11 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Make a file that appears whole or not at all. False if the name is already taken."""
+        """Make a file that appears whole or not at all. False if the name is already taken.
+
+        Two processes racing for one name are only told apart where renames are exclusive, as on
+        HDFS.
+        """
         target = self._as_path(self / name)
         draft = self._as_path(target.getParent(), f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
