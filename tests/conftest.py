@@ -3,8 +3,8 @@ from __future__ import annotations
 import pytest
 
 from tests.odd_rows import odd_tables
-from tests.support import sample_folder, write_source
-from tripmart.session import BLOCK_ROWS_SETTING, build_session, overridden
+from tests.support import SMALL_BLOCKS, ZONE_WITH_SUMMER_TIME, sample_folder, write_source
+from tripmart.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
@@ -27,14 +27,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def small_blocks(spark):
-    """Makes a key of a few dozen rows count as hot, so that small inputs take the split paths."""
-    with overridden(spark, {BLOCK_ROWS_SETTING: 25}):
+    with overridden(spark, SMALL_BLOCKS):
         yield
 
 
 @pytest.fixture
 def zone_with_summer_time(spark):
-    with overridden(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with overridden(spark, ZONE_WITH_SUMMER_TIME):
         yield
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripmart.session import BLOCK_ROWS_SETTING
 from tripmart.sources.schemas import LOOKUP_KINDS, SOURCE_SCHEMAS
 from tripmart.statements import statement
 
@@ -28,6 +29,9 @@ ADMINS = pa.schema(
     ]
 )
 
+# Makes a key of a few dozen rows count as hot, so that small inputs take the split paths.
+SMALL_BLOCKS = {BLOCK_ROWS_SETTING: 25}
+ZONE_WITH_SUMMER_TIME = {"spark.sql.session.timeZone": "America/New_York"}
 # Any partition well above the median counts as skewed, and nothing is broadcast.
 EAGER_SKEW_SPLITS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
