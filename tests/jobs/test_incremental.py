@@ -11,7 +11,7 @@ from tripmart.jobs.incremental import (
     reload_routes_fact_by_month,
     upsert_dim_destinations,
 )
-from tripmart.sources import Warehouse, open_source
+from tripmart.sources import ConnectorWarehouse, Warehouse, open_source
 
 MERGES = {
     "dim_destinations": upsert_dim_destinations, "destination_fact": incremental_destination_fact
@@ -89,3 +89,8 @@ def test_the_default_reload_follows_the_sources_into_a_new_month(spark, frames,
 def test_a_month_must_be_well_formed(spark, empty_source, warehouse):
     with pytest.raises(ValueError, match="yyyy-MM"):
         reload_routes_fact_by_month(spark, empty_source, warehouse, "2024-13")
+
+
+def test_a_connector_warehouse_is_refused(spark, empty_source):
+    with pytest.raises(TypeError, match="warehouse folder"):
+        upsert_dim_destinations(spark, empty_source, ConnectorWarehouse(spark, "jdbc", {}))

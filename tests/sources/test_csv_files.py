@@ -56,6 +56,13 @@ def test_files_are_aligned_by_name_and_written_as_utf8(spark, tmp_path):
     assert_same_rows([[v or None for v in row] for file in files for row in file[1:]], expected)
 
 
+def test_unnamed_and_oddly_named_columns_are_kept(spark, tmp_path):
+    paths = on_disk(tmp_path, ',"a,`b",name \n0,1,2\n')
+    merged = merge_csv_files(spark, paths, str(tmp_path / "merged"))
+    assert merged.columns == ["", "a,`b", "name "]
+    assert written_files(tmp_path / "merged") == [[merged.columns, ["0", "1", "2"]]]
+
+
 def test_a_second_merge_replaces_the_first(spark, tmp_path):
     first, second = on_disk(tmp_path, "a,b\n1,2\n", 'c\nNA\n""\n3\n')
     merge_csv_files(spark, first, str(tmp_path / "merged"))

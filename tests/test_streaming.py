@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.odd_rows import odd_tables
 from tests.support import add_file, assert_matches_statement, assert_same_rows, write_source
+from tripmart.collected.consolidate import merge_collected_csv
 from tripmart.sources import Warehouse
 from tripmart.streaming import collected, destinations, routes, users
 from tripmart.streaming.runner import Pace
@@ -91,3 +92,13 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     add_file(tmp_path, "users", [{"id": 1, "created_at": datetime(2024, 5, 1)}])
     growth = users.stream_monthly_user_growth(spark, str(tmp_path), tmp_path / "out")
     assert_same_rows(growth, [(2024, 5, 1, 1)])
+
+
+def test_csv_files_can_arrive_as_themselves(spark, tmp_path):
+    inbox = tmp_path / "collected"
+    inbox.mkdir()
+    for number, text in enumerate([b"name\nA\nB\n", b"entry_price,name\n5,\n"]):
+        (inbox / f"{number}.csv").write_bytes(text)
+        counts = collected.stream_collected_files(spark, str(tmp_path), tmp_path / "out")
+    assert [row[1:] for row in sorted(counts.collect())] == [(2, 2, 0), (1, 0, 1)]
+    assert merge_collected_csv(spark, tmp_path).count() == 3

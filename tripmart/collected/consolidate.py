@@ -11,6 +11,7 @@ from tripmart.collected import LISTING_COLUMNS
 from tripmart.operators.groups import with_summary
 from tripmart.sources import SourceLike, open_source
 from tripmart.sources.csv_files import LATIN_1, CsvFiles, read_files, read_written_csv, write_csv
+from tripmart.sources.csv_records import numbered
 from tripmart.storage import require_apart
 from tripmart.workspace import intermediate_tables, materialize, output_path
 
@@ -22,8 +23,7 @@ def merge_csv_files(
 
     Columns are aligned by header name. Repeats stay, and values stay as they were written.
     """
-    names, merged = _merge(read_files(spark, paths), encoding, output, leading=())
-    return merged.toDF(*names)
+    return _merge(read_files(spark, paths), encoding, output, leading=())
 
 
 def merge_collected_csv(
@@ -35,8 +35,9 @@ def merge_collected_csv(
     """
     files = open_source(spark, source)["collected_files"]
     output = output_path(spark, output, "collected-csv")
-    _, merged = _merge(files, LATIN_1, output, leading=LISTING_COLUMNS)
-    return merged.select(merged.columns[: len(LISTING_COLUMNS)]).toDF(*LISTING_COLUMNS)
+    merged = _merge(files, LATIN_1, output, leading=LISTING_COLUMNS)
+    usual = merged.toDF(*numbered(merged.columns)).select(numbered(LISTING_COLUMNS))
+    return usual.toDF(*LISTING_COLUMNS)
 
 
 def infer_collected_types(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -64,18 +65,11 @@ def resent_collected_files(spark: SparkSession, source: SourceLike) -> DataFrame
 
 
 @intermediate_tables()
-def _merge(
-    files: DataFrame, encoding: str, output: str, leading: Sequence[str]
-) -> tuple[list[str], DataFrame]:
-    """The column names, and the output with numbered columns, as names may differ only in case."""
+def _merge(files: DataFrame, encoding: str, output: str, leading: Sequence[str]) -> DataFrame:
     require_apart(files, output)
     csv_files = CsvFiles(files, encoding)
     names = list(dict.fromkeys([*leading, *csv_files.column_names()] or LISTING_COLUMNS))
     # Parsed in full first, so that a broken file leaves the earlier output in place.
-    write_csv(materialize(csv_files.records(names).toDF(*_numbered(names))).toDF(*names), output)
-    schema = ", ".join(f"{name} STRING" for name in _numbered(names))
-    return names, read_written_csv(files.sparkSession, output, schema)
-
-
-def _numbered(names: Sequence[str]) -> list[str]:
-    return [f"column_{number}" for number in range(len(names))]
+    records = materialize(csv_files.records(names).toDF(*numbered(names))).toDF(*names)
+    write_csv(records, output)
+    return read_written_csv(files.sparkSession, output, records.schema)

@@ -26,7 +26,7 @@ from tripmart.sources import (
     Warehouse,
     WarehouseLike,
     open_source,
-    open_warehouse,
+    open_updatable,
 )
 from tripmart.sources.buckets import BUCKET, Buckets
 from tripmart.workspace import intermediate_tables, materialize
@@ -52,7 +52,7 @@ def upsert_dim_destinations(
     Returns the dimension with each row's ``outcome`` since the first load: inserted, updated or
     unchanged. An extract that comes again, or after a newer one, changes nothing.
     """
-    tables, warehouse = open_source(spark, source), open_warehouse(spark, warehouse)
+    tables, warehouse = open_source(spark, source), open_updatable(spark, warehouse)
     if not Buckets.of_table(warehouse, DIMENSION):
         buckets = Buckets.sized_for(tables["destinations"])
         rows = first_versions(tables["destinations"], *DESTINATION_ATTRIBUTES).withColumns(
@@ -99,7 +99,7 @@ def incremental_destination_fact(
 
     The result equals a full rebuild from each destination's newest version.
     """
-    tables, warehouse = open_source(spark, source), open_warehouse(spark, warehouse)
+    tables, warehouse = open_source(spark, source), open_updatable(spark, warehouse)
     if not Buckets.of_table(warehouse, FACT):
         buckets = Buckets.sized_for(tables["destinations"])
         with intermediate_tables():
@@ -143,7 +143,7 @@ def reload_routes_fact_by_month(
     ``month`` is ``yyyy-MM``, or ``unknown`` for routes without a date. A fact that isn't stored by
     month yet is loaded whole first. The files of other months are left untouched.
     """
-    tables, warehouse = open_source(spark, source), open_warehouse(spark, warehouse)
+    tables, warehouse = open_source(spark, source), open_updatable(spark, warehouse)
     with intermediate_tables():
         if warehouse.partition_column(ROUTES_FACT) != "route_month":
             whole = Load(routes_fact(tables, route_month()), "route_month")
@@ -198,7 +198,7 @@ def destination_history(
     A period runs from its first extract to the next period's, or has no end if it is the current
     one. Returning to earlier values starts a new period.
     """
-    warehouse = open_warehouse(spark, warehouse)
+    warehouse = open_updatable(spark, warehouse)
     with intermediate_tables():
         warehouse.publish({HISTORY: _periods(open_source(spark, source)["destination_extracts"])})
     return warehouse[HISTORY]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
@@ -84,11 +84,13 @@ def concurrently(
 ) -> dict[Item, Result]:
     """Run one Spark action per item side by side, so that small tables don't idle the cluster.
 
-    All actions have ended by the time this returns or raises the first failure.
+    After a failure no more are started, and it is raised once the running ones have ended.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = {
             item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items
         }
+        wait(running.values(), return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
     return {item: future.result() for item, future in running.items()}

@@ -8,6 +8,7 @@ from tripmart.sources.warehouse import (
     Load,
     Warehouse,
     WarehouseLike,
+    open_updatable,
     open_warehouse,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "Warehouse",
     "WarehouseLike",
     "open_source",
+    "open_updatable",
     "open_warehouse",
 ]

@@ -12,10 +12,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from tripmart.session import overridden
-from tripmart.sources.csv_records import MISSING_TOKENS, header_batches, record_batches
+from tripmart.sources.csv_records import MISSING_TOKENS, header_batches, numbered, record_batches
 from tripmart.storage import require_apart
 
 LATIN_1 = "latin-1"
@@ -30,9 +31,22 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Files, folders or patterns as rows of ``file_name`` and ``csv_bytes``."""
-    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
-    return files.select(F.col("path").alias("file_name"), F.col("content").alias("csv_bytes"))
+    """Files, folders or patterns as rows of ``file_name``, ``modified_at`` and ``csv_bytes``."""
+    paths = paths if isinstance(paths, str) else list(paths)
+    return _as_collected(spark.read.format("binaryFile").load(paths))
+
+
+def stream_files(reader: DataStreamReader, folder: str) -> DataFrame:
+    """Like ``read_files``, for the files that a folder has and will get."""
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    return _as_collected(reader.format("binaryFile").schema(columns).load(folder))
+
+
+def _as_collected(files: DataFrame) -> DataFrame:
+    modified_at = F.col("modificationTime").cast("timestamp_ntz")
+    return files.select("path", modified_at, "content").toDF(
+        "file_name", "modified_at", "csv_bytes"
+    )
 
 
 class CsvFiles:
@@ -60,7 +74,7 @@ class CsvFiles:
         ``as_written``, a map of that name holds all the record's fields, tokens included.
         """
         files = self._files.select(*dict.fromkeys(["file_name", *keep]), "csv_bytes")
-        values = [f"value_{number}" for number in range(len(names))]
+        values = numbered(names)
         schema = StructType(files.schema.fields[:-1])
         for value in values:
             schema.add(value, StringType())
@@ -72,7 +86,7 @@ class CsvFiles:
             # Quoted line breaks make a file one unit to parse, but all later work can be shared.
             records = records.hint("rebalance")
         renamed = (F.col(value).alias(name) for value, name in zip(values, names))
-        return records.select(*keep, *renamed, *["as_written"] * as_written)
+        return records.select(*keep, *renamed, *(["as_written"] if as_written else []))
 
     def column_types(self) -> DataFrame:
         """Per header name, the narrowest type that holds all its values, and the counts behind."""
@@ -121,28 +135,37 @@ def read_csv(
         types.update(files.column_types().select("column_name", "inferred_type").take(len(types)))
     else:
         types = {column.name: column.dataType for column in schema}
-    text = files.records(list(types)).toDF(*(f"_{number}" for number in range(len(types))))
+    text = files.records(list(types)).toDF(*numbered(types))
     return text.select(*(text[n].cast(types[name]).alias(name) for n, name in enumerate(types)))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with UTF-8 CSV files that keep quotes, line breaks and outer spaces."""
     require_apart(rows, path)
-    with overridden(rows.sparkSession, {"spark.sql.caseSensitive": True}):
+    settings = {"spark.sql.caseSensitive": True} if _differ_only_in_case(rows.columns) else {}
+    with overridden(rows.sparkSession, settings):
         rows.write.options(**writer_options(len(rows.columns))).csv(path, mode="overwrite")
 
 
 def writer_options(columns: int) -> dict[str, object]:
-    # A record of one empty field would otherwise be a blank line, which readers skip.
+    """The options of ``write_csv`` for a table of that many columns, for use with streams too."""
     return {
         **_DIALECT,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "emptyValue": "",
+        # A record of one empty field would otherwise be a blank line, which readers skip.
         "quoteAll": columns == 1,
     }
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The output of ``write_csv``, by position. Only an empty field is null."""
-    return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, mode="FAILFAST")
+    names = numbered(schema) if _differ_only_in_case(schema.names) else schema.names
+    readable = StructType([StructField(name, field.dataType) for name, field in zip(names, schema)])
+    rows = spark.read.options(**_DIALECT).csv(path, readable, multiLine=True, mode="FAILFAST")
+    return rows.toDF(*schema.names)
+
+
+def _differ_only_in_case(names: Sequence[str]) -> bool:
+    return len({name.lower() for name in names}) < len(names)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Sized
 from itertools import islice
 
 import pyarrow as pa
@@ -42,6 +42,11 @@ Batches = Iterator[pa.RecordBatch]
 ship_with_tasks(__name__)
 
 
+def numbered(columns: Sized) -> list[str]:
+    """Stand-ins for header names, which may be empty, hold dots, or differ only in case."""
+    return [f"value_{number}" for number in range(len(columns))]
+
+
 def header_batches(batches: Batches, encoding: str) -> Batches:
     """Each ``file_name`` with its ``header``, which is empty for an empty file."""
     for files in batches:
@@ -64,9 +69,9 @@ def record_batches(
         while chunk := list(islice(records, RECORDS_PER_BATCH)):
             file_numbers, fields = zip(*chunk)
             batch = files.drop_columns("csv_bytes").take(pa.array(file_numbers))
-            for number, values in enumerate(pa.array(fields, named).flatten()):
+            for column, values in zip(numbered(names), pa.array(fields, named).flatten()):
                 missing = pc.is_in(values, pa.array(MISSING_TOKENS))
-                batch = batch.append_column(f"value_{number}", pc.if_else(missing, None, values))
+                batch = batch.append_column(column, pc.if_else(missing, None, values))
             if as_written:
                 written = pa.array(fields, pa.map_(pa.string(), pa.string()))
                 batch = batch.append_column("as_written", written)

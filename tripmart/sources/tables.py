@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.session import concurrently, split_skewed_joins
+from tripmart.sources.csv_files import read_files, stream_files
 from tripmart.sources.schemas import LOOKUP_KINDS, SOURCE_SCHEMAS, conform
 from tripmart.storage import Folder
 
@@ -19,6 +20,7 @@ Tables = Mapping[str, DataFrame]
 # Spark otherwise ignores files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+_LOOSE_FILES = "collected"
 
 
 class Source(Tables):
@@ -50,35 +52,46 @@ class Source(Tables):
 
 
 class ParquetSource(Source):
-    """A folder with one Parquet file or folder per table, named ``NAME.parquet`` or ``NAME``."""
+    """A folder with one Parquet file or folder per table, named ``NAME.parquet`` or ``NAME``.
+
+    In place of the table ``collected_files``, the CSV files themselves may lie in ``collected``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark)
         self.folder = Folder(spark, path)
 
-    def _entry(self, name: str) -> str | None:
-        return next(filter(self.folder.has, (f"{name}.parquet", name)), None)
-
-    def _read(self, name: str) -> DataFrame:
-        if entry := self._entry(name):
-            return self.spark.read.parquet(self.folder / entry)
-        if name in LOOKUP_KINDS:
-            return _lookups_of_kind(self["lookups"], name)
-        raise FileNotFoundError(f"{self.folder.path} holds no table {name}")
-
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files it has and will get, however old they are."""
+        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self._is_loose_files(name):
+            return stream_files(reader, self.folder / _LOOSE_FILES)
         try:
             schema = self._read(name).schema
         except AnalysisException as error:
             if error.getCondition() != _NO_FILES_YET:
                 raise
             schema = SOURCE_SCHEMAS[name]
-        reader = self.spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may be a single file as well as a folder.
-        return conform(reader.parquet(self.folder / f"{{{self._entry(name)}}}"), name)
+        pattern = self.folder / f"{{{self._entry(name)}}}"
+        return conform(reader.schema(schema).parquet(pattern), name)
+
+    def _read(self, name: str) -> DataFrame:
+        if entry := self._entry(name):
+            return self.spark.read.parquet(self.folder / entry)
+        if name in LOOKUP_KINDS:
+            return _lookups_of_kind(self["lookups"], name)
+        if self._is_loose_files(name):
+            return read_files(self.spark, self.folder / _LOOSE_FILES)
+        raise FileNotFoundError(f"{self.folder.path} holds no table {name}")
+
+    def _entry(self, name: str) -> str | None:
+        return next(filter(self.folder.has, (f"{name}.parquet", name)), None)
+
+    def _is_loose_files(self, name: str) -> bool:
+        return name == "collected_files" and not self._entry(name) and self.folder.has(_LOOSE_FILES)
 
 
 class FrameSource(Source):

@@ -248,13 +248,21 @@ class ConnectorWarehouse(PublishedTables):
 WarehouseLike = str | PathLike | PublishedTables | None
 
 
-def open_warehouse(spark: SparkSession, warehouse: WarehouseLike) -> Warehouse | ConnectorWarehouse:
+def open_warehouse(spark: SparkSession, warehouse: WarehouseLike) -> PublishedTables:
     """The given warehouse, the one at a path, or without either a new one in the shared folder."""
     if isinstance(warehouse, PublishedTables):
         return warehouse
     return Warehouse(spark, output_path(spark, warehouse, "warehouse"))
 
 
+def open_updatable(spark: SparkSession, warehouse: WarehouseLike) -> Warehouse:
+    """Like ``open_warehouse``, for jobs that replace parts of tables."""
+    opened = open_warehouse(spark, warehouse)
+    if not isinstance(opened, Warehouse):
+        raise TypeError("Incremental loads and streams need a warehouse folder")
+    return opened
+
+
 def _release_file(number: int) -> str:
     return f"_releases/{number:012d}.json"
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.session import overridden
-from tripmart.sources import ParquetSource, Tables, WarehouseLike, open_warehouse
+from tripmart.sources import ParquetSource, Tables, WarehouseLike, open_updatable
 from tripmart.sources.schemas import empty_table
 from tripmart.sources.warehouse import Loads
 from tripmart.workspace import intermediate_tables
@@ -40,7 +40,7 @@ class StreamJob:
         settings: Mapping[str, object] | None = None,
     ):
         self.spark = spark
-        self.warehouse = open_warehouse(spark, warehouse)
+        self.warehouse = open_updatable(spark, warehouse)
         self._source = str(source)
         self._pace = pace
         self._settings = settings or {}
