@@ -4,6 +4,7 @@ import random
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from tripmart.operators.spelling import misspellings_nearby, similar_names
@@ -17,8 +18,10 @@ def edits(one: str, other: str) -> int:
     return min(replaced, edits(one[1:], other) + 1, edits(one, other[1:]) + 1)
 
 
+@pytest.mark.parametrize("names_per_bucket", [0, 2, 200])
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_similar_names_match_brute_force(spark, max_edits):
+def test_similar_names_match_brute_force(spark, monkeypatch, max_edits, names_per_bucket):
+    monkeypatch.setattr("tripmart.operators.spelling.NAMES_PER_BUCKET", names_per_bucket)
     chance = random.Random(7)
     letters = "abé🎒 "
 
@@ -41,6 +44,15 @@ def test_similar_names_match_brute_force(spark, max_edits):
     assert_same_rows(found, [pair for pair in pairs if 1 <= pair[2] <= max_edits])
 
 
+def test_names_that_share_most_of_their_text_are_not_paired_out(spark):
+    """These names have 400 million pairs that share their first half."""
+    branch = F.concat(F.lit("warung sederhana "), F.md5(F.col("id").cast("string")).substr(1, 14))
+    known = spark.range(20_000).select(branch.alias("known"))
+    typed = known.select(F.concat("known", F.lit("x")).alias("typed"))
+    found = similar_names(typed, known, "typed", "known")
+    assert_same_rows(found.groupBy("edits").count(), [(1, 20_000)])
+
+
 def test_very_long_names_are_compared_whole(spark):
     stem = "pantai " * 5000
     left = frame(spark, "one string", [(stem + "biru",)])

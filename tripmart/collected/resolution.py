@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.collected import LISTING_COLUMNS
-from tripmart.functions.geo import position, valid_position
-from tripmart.functions.text import plain_number, trimmed
+from tripmart.functions.geo import valid_position
+from tripmart.functions.text import plain_number
 from tripmart.operators.components import linked_groups
 from tripmart.operators.groups import summarize, with_summary
 from tripmart.operators.proximity import distance_links
@@ -34,6 +34,7 @@ FREE_ENTRY = ("free", "gratis")
 # A price given as "about ..." counts this much in a vote, against 1 for a stated one.
 ESTIMATE_WEIGHT = 0.4
 
+_FIGURE_IN_TEXT = r"\A[^\d-]*(\d{1,3}(?:[.,]\d{3})+|\d+)\D*\z"
 _VOTED = ("name", "category", "entry_price", "province", "postal_code", "video_url")
 _OBSERVED = (*_VOTED, "price_is_estimate", "description", "facilities", "latitude", "longitude")
 
@@ -60,65 +61,73 @@ def resolve_collected_places(
 
 def _observations(files: DataFrame) -> DataFrame:
     """Distinct cleaned records, each with the first file that had it and its number of copies."""
-    records = CsvFiles(files).records(LISTING_COLUMNS, keep=["file_name", "modified_at"])
-    records = records.withColumns({name: _cleaned(name) for name in LISTING_COLUMNS})
-
-    north, east = (plain_number(F.translate(name, ",", ".")) for name in ("latitude", "longitude"))
-    records = records.withColumns({"north": north, "east": east})
-    # Coordinates that only make sense the other way about were entered swapped.
-    repaired = F.when(valid_position("north", "east"), position("north", "east")).when(
-        valid_position("east", "north"), position("east", "north")
-    )
-    stated = F.when(F.lower("entry_price").isin(*FREE_ENTRY), 0.0).otherwise(
-        plain_number("entry_price")
-    )
-    figure = F.regexp_extract("entry_price", r"\A[^\d-]*(\d{1,3}(?:[.,]\d{3})+|\d+)\D*\z", 1)
-    price = F.coalesce(stated, plain_number(F.translate(figure, ".,", "")))
-    typed = {
-        "entry_price": F.when(price >= 0, price),
-        "price_is_estimate": stated.isNull() & price.isNotNull(),
-        "latitude": repaired["latitude"],
-        "longitude": repaired["longitude"],
-    }
+    first_file = F.min(F.struct("modified_at", "file_name"))
     distinct = materialize(
-        records.withColumns(typed)
+        CsvFiles(files)
+        .records(LISTING_COLUMNS, keep=["file_name", "modified_at"])
+        .withColumns({name: _cleaned(name) for name in LISTING_COLUMNS})
+        .transform(_with_repaired_position)
+        .transform(_with_read_price)
         .groupBy(*_OBSERVED)
-        .agg(
-            F.count("*").alias("records"),
-            F.min(F.struct("modified_at", "file_name")).alias("first"),
-        )
+        .agg(F.count("*").alias("records"), first_file.alias("first"))
         .select(*_OBSERVED, "records", "first.*")
     )
     # Numbered by arrival, so that a place keeps its id when later files come in.
-    numbered = with_row_number(
-        distinct, "id", ["modified_at", F.md5(F.to_json(F.struct(*_OBSERVED)))]
-    )
-    region = F.coalesce(F.lower("province"), F.lit(""))
-    return numbered.withColumns({"name_key": F.lower("name"), "region": region})
+    arrival = ["modified_at", F.md5(F.to_json(F.struct(*_OBSERVED)))]
+    keys = {"name_key": F.lower("name"), "region": F.coalesce(F.lower("province"), F.lit(""))}
+    return with_row_number(distinct, "id", arrival).withColumns(keys)
 
 
 def _cleaned(name: str) -> Column:
-    return F.nullif(trimmed(F.regexp_replace(name, " {2,}", " ")), F.lit("-"))
+    """Text with single spaces; null if it is blank or a dash."""
+    has_content = ~F.trim(name).isin("", "-")
+    return F.when(has_content, F.regexp_replace(F.trim(name), "  +", " "))
+
+
+def _with_repaired_position(records: DataFrame) -> DataFrame:
+    """Read decimal commas, and swap coordinates that only make sense the other way about."""
+    as_given, swapped = ("latitude", "longitude"), ("longitude", "latitude")
+    numbers = {name: plain_number(F.translate(name, ",", ".")) for name in as_given}
+    repaired = {
+        name: F.when(valid_position(*as_given), F.col(name)).when(
+            valid_position(*swapped), F.col(other)
+        )
+        for name, other in (as_given, swapped)
+    }
+    return records.withColumns(numbers).withColumns(repaired)
+
+
+def _with_read_price(records: DataFrame) -> DataFrame:
+    """Read "free" as 0, and the figure in text such as "about 62,000" as an estimate."""
+    is_free = F.lower("entry_price").isin(*FREE_ENTRY)
+    figure = F.regexp_extract("entry_price", _FIGURE_IN_TEXT, 1)
+    readings = {
+        "stated": F.when(is_free, 0.0).otherwise(plain_number("entry_price")),
+        "estimated": F.translate(figure, ".,", "").try_cast("double"),
+    }
+    price = F.coalesce("stated", "estimated")
+    return records.withColumns(readings).withColumns(
+        {
+            "entry_price": F.when(price >= 0, price),
+            "price_is_estimate": F.col("stated").isNull() & price.isNotNull(),
+        }
+    )
 
 
 def _with_place(observations: DataFrame, radius_km: float) -> DataFrame:
     """Add ``place_id``. A record without a name can't be matched, and stays a place of its own."""
-    named = observations.dropna(subset="name_key")
-    placed = named.dropna(subset="latitude").select(
-        "id", "name_key", "region", "latitude", "longitude"
-    )
+    named = observations.select("id", "name_key", "region", "latitude", "longitude")
+    named = named.dropna(subset="name_key")
+    placed, unplaced = named.dropna(), named.where(F.col("latitude").isNull())
+
     misspelt = _plausible(misspellings_nearby(placed, placed, radius_km, MAX_EDITS))
     links = distance_links(placed, ["name_key"], radius_km).union(misspelt.select("id", "other_id"))
-    groups = linked_groups(placed.select("id"), links).select(
-        "id", F.col("group_id").alias("place_id")
-    )
-    placed = materialize(placed.join(groups, "id"))
+    groups = linked_groups(placed, links).withColumnRenamed("group_id", "place_id")
+    placed = materialize(groups.select("id", "name_key", "region", "place_id"))
 
-    unplaced = named.where(F.col("latitude").isNull()).select("id", "name_key", "region")
     assigned = placed.select("id", "place_id").union(_by_name_alone(unplaced, placed))
-    return observations.join(assigned, "id", "left").withColumn(
-        "place_id", F.coalesce("place_id", "id")
-    )
+    members = observations.join(assigned, "id", "left")
+    return members.withColumn("place_id", F.coalesce("place_id", "id"))
 
 
 def _by_name_alone(unplaced: DataFrame, placed: DataFrame) -> DataFrame:

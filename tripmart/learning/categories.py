@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import is_before
 from tripmart.sources import SourceLike, open_source
 
-WORD_SLOTS = 2**16
-# Most slots stay empty, so the usual smoothing of 1 per slot would drown a small category's words.
-SMOOTHING = 0.01
+# A word that only one destination uses, such as its proper name, says nothing about others.
+MIN_USES = 2
 
 
 def suggest_destination_category(
@@ -31,16 +30,19 @@ def suggest_destination_category(
         .join(known, F.col("category_id") == F.col("known_id"), "left")
         .select("id", "known_id", "created_at", words.alias("words"))
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS)
-    examples = hashing.transform(examples)
     trains = is_before("created_at", cutoff) & F.col("known_id").isNotNull()
     training, others = examples.where(trains), examples.where(~trains)
 
-    suggestion = F.lit(None)
     indexer = StringIndexer(inputCol="known_id", outputCol="label").fit(training)
-    if categories := indexer.labels:
-        others = NaiveBayes(smoothing=SMOOTHING).fit(indexer.transform(training)).transform(others)
-        suggestion = F.lit(list(categories))[F.col("prediction").cast("int")]
+    counter = CountVectorizer(inputCol="words", outputCol="features", minDF=MIN_USES).fit(training)
+    if counter.vocabulary:
+        model = NaiveBayes().fit(counter.transform(indexer.transform(training)))
+        others = model.transform(counter.transform(others))
+    else:
+        # With no words to go by, the first label is the commonest category.
+        others = others.withColumn("prediction", F.lit(0))
+    categories = F.lit(list(indexer.labels)).cast("array<string>")
+    suggestion = F.get(categories, F.col("prediction").cast("int"))
     return others.select(
         F.col("id").alias("destination_id"),
         F.col("known_id").alias("category_id"),

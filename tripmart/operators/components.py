@@ -17,8 +17,8 @@ from tripmart.workspace import store
 ship_with_tasks(__name__)
 
 
-def linked_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``id`` with the smallest id of its group as ``group_id``, and the ``group_size``.
+def linked_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the smallest ``id`` of each row's group as ``group_id``, and the ``group_size``.
 
     ``links`` holds pairs of ids in columns ``a`` and ``b``. An id without links is a group of one.
     """
@@ -26,11 +26,9 @@ def linked_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
     centres = stars.select(F.col("low").alias("high"), "low").distinct()
     members = stars.unionByName(centres).toDF("id", "group_id")
     groups = with_summary(members, ["group_id"], group_size=F.count("*"))
-    return ids.join(groups, "id", "left").select(
-        "id",
-        F.coalesce("group_id", "id").alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )
+    alone = {"group_id": F.col("id"), "group_size": F.lit(1)}
+    filled = {name: F.coalesce(name, value) for name, value in alone.items()}
+    return rows.join(groups, "id", "left").withColumns(filled)
 
 
 def _stars(links: DataFrame) -> DataFrame:

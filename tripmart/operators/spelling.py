@@ -1,23 +1,29 @@
 """An exact join on edit distance that doesn't compare all names with each other.
 
-A name is cut into two more pieces than there may be edits, so two pieces survive any allowed
-misspelling, moved by a character or two at most. Names are joined on hashes of such pairs of
-pieces, and only names that share one are compared. The number of hashes doesn't grow with a name's
-length.
+Names are only compared within small buckets. In a crowded bucket each name is cut into two more
+pieces than there may be edits, so that two pieces survive any allowed misspelling, moved by a few
+characters at most. The hash of such a pair of pieces, its signature, names a finer bucket. If that
+is crowded too, as with the branches of a chain, what is left of the names is cut the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement, pairwise, product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.grids import cell_of, in_reachable_cells, located
+from tripmart.operators.groups import union_by_name
 from tripmart.operators.proximity import nearest_match
-from tripmart.workspace import materialize
+from tripmart.workspace import materialize, materialize_if_any
+
+# Up to here, comparing a name with all others costs less than its signatures would.
+NAMES_PER_BUCKET = 200
+# Longer names cost too much to compare once for every signature that they share.
+LONG_NAME = 200
 
 # What Spark answers for an edit distance beyond the threshold.
 _TOO_MANY_EDITS = -1
@@ -48,15 +54,32 @@ def similar_names(
     """
     alignments = _alignments(max_edits)
     unmoved = {_Alignment(alignment.first, alignment.second) for alignment in alignments}
-    probes = _with_signatures(left, on, left_name, alignments, max_edits)
-    index = _with_signatures(right, on, right_name, unmoved, max_edits)
-    # Grouped first, so that two names are compared once however many signatures they share.
+    bucket, pieces = [*on, "signature"], max_edits + 2
+    probes, index = (
+        rows.select(*on, name, F.col(name).alias("rest"), F.lit(0).alias("signature")).distinct()
+        for rows, name in ((left, left_name), (right, right_name))
+    )
+    worth_cutting = (F.count("*") > NAMES_PER_BUCKET) & (F.max(F.length("rest")) >= pieces)
+    candidates = []
+    while True:
+        sizes = index.groupBy(bucket).agg(worth_cutting.alias("crowded"))
+        crowded = materialize_if_any(sizes.where("crowded"))
+        if crowded is None:
+            candidates.append(probes.join(index, bucket))
+            break
+        candidates.append(probes.join(index.join(crowded, bucket, "left_anti"), bucket))
+        probes, index = (
+            _cut(materialize(rows.join(crowded, bucket, "left_semi").distinct()), options, pieces)
+            for rows, options in ((probes, alignments), (index, unmoved))
+        )
+
     edits = F.levenshtein(left_name, right_name, max_edits)
     return (
-        probes.join(index, [*on, "signature"])
+        union_by_name(pairs.select(*on, left_name, right_name) for pairs in candidates)
         .where(F.col(left_name) != F.col(right_name))
-        .select(*on, left_name, right_name)
+        .where((F.length(left_name) > LONG_NAME) | (edits != _TOO_MANY_EDITS))
         .distinct()
+        # A generator, because Spark would move a plain filter back before the distinct.
         .withColumn("edits", F.explode(F.array_remove(F.array(edits), _TOO_MANY_EDITS)))
     )
 
@@ -70,7 +93,7 @@ def misspellings_nearby(
     ``id`` and ``name_key``, the ``other_name``, its nearest bearer as ``other_id``, and the
     ``edits``. Distinct names are matched per grid cell first, and only then are positions compared.
     """
-    side = 8 * radius_km
+    side = 4 * radius_km
     places = located(places).withColumn("cell", cell_of(side))
     others = others.select("id", F.col("name_key").alias("other_name"), "latitude", "longitude")
     seen_from = in_reachable_cells(located(others), radius_km, side)
@@ -100,23 +123,25 @@ def _alignments(max_edits: int) -> set[_Alignment]:
     return found
 
 
-def _with_signatures(
-    rows: DataFrame, on: Sequence[str], name: str, alignments: Iterable[_Alignment], max_edits: int
-) -> DataFrame:
-    original_length = F.length(name) - F.col("growth")
-
-    def piece(which: str) -> Column:
-        start, end = (
-            F.floor(original_length * (F.col(which) + step) / (max_edits + 2)).cast("int")
-            for step in (0, 1)
-        )
-        return F.substring(name, start + F.col(f"{which}_shift") + 1, end - start)
-
-    options = F.expr(f"array({', '.join(str(tuple(option)) for option in sorted(alignments))})")
-    signature = F.xxhash64(original_length, "first", "second", piece("first"), piece("second"))
-    return (
-        rows.select(*on, name)
-        .distinct()
-        .select("*", F.inline(options).alias(*_Alignment._fields))
-        .select(*on, name, signature.alias("signature"))
+def _cut(rows: DataFrame, alignments: Iterable[_Alignment], pieces: int) -> DataFrame:
+    """Repeat each row per alignment, moving its two pieces from ``rest`` into ``signature``."""
+    text = F.col("rest")
+    original_length = F.length(text) - F.col("growth")
+    bounds = [
+        F.floor(
+            original_length * (F.col(piece) + end) / pieces
+        ).cast("int") + F.col(f"{piece}_shift")
+        for piece in ("first", "second")
+        for end in (0, 1)
+    ]
+    before, first, between, second, after = (
+        F.substring(text, start + 1, end - start)
+        for start, end in pairwise([F.lit(0), *bounds, F.length(text)])
     )
+    moved = {
+        "signature": F.xxhash64("signature", original_length, "first", "second", first, second),
+        "rest": F.concat(before, between, after),
+    }
+    options = F.expr(f"array({', '.join(str(tuple(option)) for option in sorted(alignments))})")
+    aligned = rows.select("*", F.inline(options).alias(*_Alignment._fields))
+    return aligned.withColumns(moved).select(rows.columns)
