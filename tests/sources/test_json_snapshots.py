@@ -47,9 +47,8 @@ def test_tables_come_back_with_their_types(spark, odd_source, zone_with_summer_t
 def test_a_table_without_records_keeps_its_columns(spark, empty_source, tmp_path):
     write_snapshot(spark, open_source(spark, empty_source).snapshot(SCHEMAS), str(tmp_path))
     assert read_snapshot(spark, str(tmp_path), SCHEMAS)["routes"].schema == SCHEMAS["routes"]
-    assert read_records(
-        spark, str(tmp_path), ["routes"]
-    )["routes"].columns == SCHEMAS["routes"].names
+    records = read_records(spark, str(tmp_path), ["routes"])
+    assert records["routes"].columns == SCHEMAS["routes"].names
 
 
 # Records that were corrupted on purpose for this test.

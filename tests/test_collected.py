@@ -105,9 +105,8 @@ def test_known_places_are_recovered_from_noisy_records(spark, tmp_path):
 @pytest.mark.parametrize("rows", ["sample", "odd_source", "empty_source"])
 def test_every_record_reaches_exactly_one_place(spark, request, tmp_path, rows):
     source, warehouse = request.getfixturevalue(rows), Warehouse(spark, str(tmp_path))
-    places = resolution.resolve_collected_places(
-        spark, source, warehouse
-    ).select("place_id", "records")
+    places = resolution.resolve_collected_places(spark, source, warehouse)
+    places = places.select("place_id", "records")
     assert sum(row.records for row in places.collect()) == len(
         sql_rows(source, statement("collected_records"))
     )

@@ -76,6 +76,13 @@ def test_fastest_travel_follows_a_long_circle_of_free_moves_once(spark, tmp_path
     assert_same_rows(fastest_travel_from_hub(spark, source), [(n, 0, n) for n in range(40)])
 
 
+def test_fastest_travel_crosses_thousands_of_legs_there_and_back(spark, tmp_path):
+    there = [0, -1, 0, -2, *range(3000)]
+    source = one_route(tmp_path, [*there, *reversed(there)])
+    expected = [(-1, 10, 1), (-2, 10, 1), *((n, 10 * n, n) for n in range(3000))]
+    assert_same_rows(fastest_travel_from_hub(spark, source), expected)
+
+
 @pytest.mark.parametrize("report", [destination_flow_rank, fastest_travel_from_hub])
 def test_no_moves_give_no_rows(spark, tmp_path, report):
     assert report(spark, one_route(tmp_path, [5, 5])).collect() == []

@@ -68,9 +68,8 @@ def test_every_join_of_the_route_fact_splits_its_hot_key(spark, tmp_path):
         destinations=[{"id": n} for n in ids],
         routes=[{"id": n, "user_id": 0 if n % 5 else n} for n in ids],
         route_details=[
-            {
-                "id": n, "route_id": 0 if n % 5 else n, "destination_id": 0 if n % 7 else n
-            } for n in ids
+            {"id": n, "route_id": 0 if n % 5 else n, "destination_id": 0 if n % 7 else n}
+            for n in ids
         ],
     )
     tables = open_source(spark, source)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import datetime, timedelta
 
 import pytest
@@ -86,6 +87,18 @@ def test_a_late_route_unites_sessions_across_a_month_end(spark, tmp_path):
     assert_same_rows(sessions, [(1, midnight - half_hour, midnight + half_hour, 3)])
 
 
+def test_a_warehouse_restored_without_its_checkpoint_is_rebuilt(spark, tmp_path):
+    saved = odd_tables()["routes"]
+    source = write_source(tmp_path / "source", routes=saved[:40])
+    routes.stream_hourly_routes(spark, source, tmp_path / "out")
+    shutil.copytree(
+        tmp_path / "out", tmp_path / "restored", ignore=shutil.ignore_patterns("_streams")
+    )
+    add_file(source, "routes", saved[40:])
+    hours = routes.stream_hourly_routes(spark, source, tmp_path / "restored")
+    assert_matches_statement(hours, "stream_hourly_routes", source)
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "users.parquet").mkdir()
     assert users.stream_monthly_user_growth(spark, str(tmp_path), tmp_path / "out").isEmpty()

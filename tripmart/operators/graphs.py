@@ -7,19 +7,22 @@ folder, so a lost executor costs one job at most.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.groups import summarize
+from tripmart.operators.groups import summarize, top_per_group, union_by_name
 from tripmart.session import block_rows, overridden
-from tripmart.workspace import Stored, materialize, store
+from tripmart.workspace import Stored, materialize, materialize_if_any, store
 
 HOPS_PER_JOB = 15
+JOBS_BEFORE_SHORTCUTS = 2
+LONGEST_SHORTCUT = 2**16
 # Small graphs are still shared among the cores, down to this many edges each.
 MIN_EDGES_PER_TASK = 20_000
 
@@ -64,26 +67,67 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that the origins reach, with the least total ``cost`` and its fewest ``hops``.
 
     Weights must not be negative. Only nodes whose cost fell in the last hop pass it on, and the
-    search goes on until none does.
+    search goes on until none does. If it drags on, the edges ahead of it get shortcuts.
     """
-    origins = materialize(origins.select("node"))
-    with _partitioned(edges, weight=F.col("weight")) as graph:
-        nothing = F.lit(0).cast(edges.schema["weight"].dataType)
-        start = F.struct(nothing.alias("cost"), F.lit(0).alias("hops"), F.lit(True).alias("fresh"))
-        reached = graph.nodes.join(origins, "node", "left_semi").withColumn("best", start)
-        moving, fresh = ~F.col("stay"), F.col("best.fresh")
-        # False sorts first, so an offer that is no better than the known path isn't fresh.
-        offer = F.struct(
-            (F.col("best.cost") + F.col("weight")).alias("cost"),
-            (F.col("best.hops") + moving.cast("int")).alias("hops"),
-            moving.alias("fresh"),
+    edges = edges.select("source", "target", "weight", F.lit(1).alias("hops"))
+    nothing = F.lit(0).cast(edges.schema["weight"].dataType)
+    start = F.struct(nothing.alias("cost"), F.lit(0).alias("hops"), F.lit(True).alias("fresh"))
+    reached = materialize(origins.select("node", start.alias("best")))
+    reached, totals, _ = _search(edges, reached, range(JOBS_BEFORE_SHORTCUTS))
+    if totals["fresh"]:
+        passed = reached.where(~F.col("best.fresh")).select(F.col("node").alias("source"))
+        shortcuts = _shortcuts(edges.join(passed, "source", "left_anti"))
+        reached, _, _ = _search(union_by_name([edges, *shortcuts]), reached, itertools.count())
+    return reached.select("node", "best.cost", "best.hops")
+
+
+def _search(edges: DataFrame, reached: DataFrame, jobs: Iterable[int]) -> Stored:
+    """Improve each node's ``best`` path until none is ``fresh`` or the jobs are used up."""
+    moving, fresh = ~F.col("stay"), F.col("best.fresh")
+    # False sorts first, so an offer that is no better than the known path isn't fresh.
+    offer = F.struct(
+        (F.col("best.cost") + F.col("weight")).alias("cost"),
+        (F.col("best.hops") + F.col("hops")).alias("hops"),
+        moving.alias("fresh"),
+    )
+    received, measures = {"best": F.min(offer)}, {"fresh": F.count_if(fresh)}
+    with _partitioned(edges, weight=F.col("weight"), hops=F.col("hops")) as graph:
+        state = graph.nodes.join(reached.select("node", "best"), "node")
+        for _ in jobs:
+            stored = graph.advance(state, received, measures, sending=~moving | fresh)
+            state = stored.rows
+            if not stored.measures["fresh"]:
+                break
+    return stored
+
+
+def _shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """Edges that stand for walks of 2, 4, 8... hops, which cross a long chain in few steps.
+
+    A walk always takes the cheapest edge that doesn't lead straight back. Every shortcut is a real
+    path with its true cost and hops, so none can change the result.
+    """
+    edges, sizes, _ = store(edges, edges=F.count("*"))
+    cheapest = top_per_group(edges, ["source"], ["weight", "target"], 2)
+    ranked = F.sort_array(F.collect_list(F.struct("place", "target")))["target"]
+    exits = summarize(cheapest, ["source"], exits=ranked).toDF("target", "exits")
+    onward = F.get(F.array_remove("exits", F.col("source")), 0)
+    # A walk leaves its source for ``via``, ends at its target, and would go on to ``onward``.
+    columns = ["source", "via", "target", "onward", "weight", "hops"]
+    walks = edges.join(exits, "target", "left")
+    walks = materialize(
+        walks.withColumns({"via": F.col("target"), "onward": onward}).select(columns)
+    )
+    for _ in range(min(sizes["edges"], LONGEST_SHORTCUT).bit_length() - 1):
+        sequels = walks.toDF("target", "onward", "end", "after", "more_weight", "more_hops")
+        sums = (F.col(name) + F.col(f"more_{name}") for name in ("weight", "hops"))
+        doubled = walks.join(sequels, ["target", "onward"])
+        walks = materialize_if_any(
+            doubled.select("source", "via", "end", "after", *sums).toDF(*columns)
         )
-        while True:
-            reached, totals, _ = graph.advance(
-                reached, {"best": F.min(offer)}, {"fresh": F.count_if(fresh)}, ~moving | fresh
-            )
-            if not totals["fresh"]:
-                return reached.select("node", "best.cost", "best.hops")
+        if walks is None:
+            return
+        yield walks.select(edges.columns)
 
 
 @dataclass
@@ -125,10 +169,10 @@ class _Graph:
 
 
 @contextmanager
-def _partitioned(edges: DataFrame, weight: Column) -> Iterator[_Graph]:
-    """Lay a graph out for hops. ``weight`` may use ``weight_out``, its source's total."""
+def _partitioned(edges: DataFrame, **values: Column) -> Iterator[_Graph]:
+    """Lay a graph out with ``values`` per edge. They may use ``weight_out``, its source's total."""
     spark = edges.sparkSession
-    edges, sizes, _ = store(edges.select("source", "target", "weight"), edges=F.count("*"))
+    edges, sizes, _ = store(edges, edges=F.count("*"))
     ends = F.stack(F.lit(2), "source", "weight", "target", F.lit(None)).alias("node", "out")
     edges_per_task = block_rows(spark, sizes["edges"])
     shards = F.ceil(F.count("out") / edges_per_task).cast("int")
@@ -139,13 +183,15 @@ def _partitioned(edges: DataFrame, weight: Column) -> Iterator[_Graph]:
     )
 
     as_target = [F.col("node").alias("target"), F.col("shards").alias("target_shards")]
+    shard = F.pmod(F.hash("target"), "shards")
     moves = (
         edges.withColumnRenamed("source", "node")
         .join(nodes, "node")
         .join(nodes.select(*as_target), "target")
-        .select("node", F.pmod(F.hash("target"), "shards"), "target", "target_shards", weight)
+        .select("node", shard, "target", "target_shards", *values.values())
     )
-    stays = nodes.select("node", F.lit(0).alias("shard"), *as_target, F.lit(0).alias("weight"))
+    zeros = (F.lit(0).alias(name) for name in values)
+    stays = nodes.select("node", F.lit(0).alias("shard"), *as_target, *zeros)
     routed = stays.withColumn("stay", F.lit(True)).union(moves.withColumn("stay", F.lit(False)))
     routed = materialize(routed)
 

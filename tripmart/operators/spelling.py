@@ -128,9 +128,7 @@ def _cut(rows: DataFrame, alignments: Iterable[_Alignment], pieces: int) -> Data
     text = F.col("rest")
     original_length = F.length(text) - F.col("growth")
     bounds = [
-        F.floor(
-            original_length * (F.col(piece) + end) / pieces
-        ).cast("int") + F.col(f"{piece}_shift")
+        (original_length * (F.col(piece) + end) / pieces).cast("int") + F.col(f"{piece}_shift")
         for piece in ("first", "second")
         for end in (0, 1)
     ]

@@ -56,10 +56,12 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        created = not self._files.exists(target) and self._files.rename(draft, target)
-        if not created:
-            self._files.delete(draft, False)
-        return created
+        if not self._files.exists(target) and self._files.rename(draft, target):
+            return True
+        self._files.delete(draft, False)
+        if not self._files.exists(target):
+            raise OSError(f"Could not create {self / name}")
+        return False
 
 
 class OwnFolder(Folder):

@@ -13,6 +13,7 @@ from tripmart.session import overridden
 from tripmart.sources import ParquetSource, Tables, WarehouseLike, open_updatable
 from tripmart.sources.schemas import empty_table
 from tripmart.sources.warehouse import Loads
+from tripmart.storage import Folder
 from tripmart.workspace import intermediate_tables
 
 
@@ -44,7 +45,7 @@ class StreamJob:
         self._source = str(source)
         self._pace = pace
         self._settings = settings or {}
-        self._checkpoint = self.warehouse.folder / f"_streams/{name}"
+        self._checkpoint = Folder(spark, self.warehouse.folder / f"_streams/{name}")
         self._last_batch = f"{name}.last_batch"
 
     def arrivals(self, table: str) -> DataFrame:
@@ -64,9 +65,10 @@ class StreamJob:
         """Publish ``start(no rows)`` before the first batch ever, and ``update(batch)`` for each.
 
         A batch's number is published together with its tables. If the job stops before Spark has
-        noted the batch as done, the repeat is recognised by that number and skipped.
+        noted the batch as done, the repeat is recognised by that number and skipped. If the
+        checkpoint is lost, the tables are built anew from all files.
         """
-        if self._last_batch not in self.warehouse.properties:
+        if not self._checkpoint.names():
             self._publish(start, empty_table(self.spark, stream.schema), -1)
 
         def on_batch(batch: DataFrame, number: int) -> None:
@@ -81,7 +83,7 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # A query keeps the settings that it starts with.
         with overridden(self.spark, self._settings):
-            query = writer.trigger(**trigger).start(checkpointLocation=self._checkpoint)
+            query = writer.trigger(**trigger).start(checkpointLocation=self._checkpoint.path)
         try:
             query.awaitTermination()
         finally:
