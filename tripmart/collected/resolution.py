@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.collected import LISTING_COLUMNS
 from tripmart.functions.geo import valid_position
-from tripmart.functions.text import plain_number
+from tripmart.functions.text import folded, plain_number
 from tripmart.operators.components import linked_groups
 from tripmart.operators.groups import summarize, with_summary
 from tripmart.operators.proximity import distance_links
@@ -35,6 +35,7 @@ FREE_ENTRY = ("free", "gratis")
 ESTIMATE_WEIGHT = 0.4
 
 _FIGURE_IN_TEXT = r"\A[^\d-]*(\d{1,3}(?:[.,]\d{3})+|\d+)\D*\z"
+_TEXTS = ("name", "category", "description", "province", "postal_code", "facilities", "video_url")
 _VOTED = ("name", "category", "entry_price", "province", "postal_code", "video_url")
 _OBSERVED = (*_VOTED, "price_is_estimate", "description", "facilities", "latitude", "longitude")
 
@@ -65,7 +66,7 @@ def _observations(files: DataFrame) -> DataFrame:
     distinct = materialize(
         CsvFiles(files)
         .records(LISTING_COLUMNS, keep=["file_name", "modified_at"])
-        .withColumns({name: _cleaned(name) for name in LISTING_COLUMNS})
+        .withColumns({name: _cleaned(name) for name in _TEXTS})
         .transform(_with_repaired_position)
         .transform(_with_read_price)
         .groupBy(*_OBSERVED)
@@ -99,7 +100,7 @@ def _with_repaired_position(records: DataFrame) -> DataFrame:
 
 def _with_read_price(records: DataFrame) -> DataFrame:
     """Read "free" as 0, and the figure in text such as "about 62,000" as an estimate."""
-    is_free = F.lower("entry_price").isin(*FREE_ENTRY)
+    is_free = folded("entry_price").isin(*FREE_ENTRY)
     figure = F.regexp_extract("entry_price", _FIGURE_IN_TEXT, 1)
     readings = {
         "stated": F.when(is_free, 0.0).otherwise(plain_number("entry_price")),

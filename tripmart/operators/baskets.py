@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.groups import top_per_group, with_summary
+from tripmart.operators.groups import summarize, top_per_group, union_by_name
 from tripmart.workspace import materialize, materialize_if_any
 
 SHORT_BASKET_ROWS = 200
@@ -76,7 +76,7 @@ def frequent_triples(
 
 
 class _Baskets:
-    """Short baskets as lists of ``members``, and long ones as one row per ``member``.
+    """Short baskets as sorted lists of ``items``, and long ones as one row per ``member``.
 
     A member is a struct of an item's support and the item, so that members sort rarest first.
     """
@@ -85,52 +85,58 @@ class _Baskets:
         self._min_shared = min_shared
         self._short_rows = short_rows
         rows = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
-        members = (
-            with_summary(rows.distinct(), ["item"], support=F.count("*"))
-            .where(F.col("support") >= min_shared)
-            .select("basket", F.struct("support", "item").alias("member"))
-        )
         lengths = rows.groupBy("basket").agg(F.count("*").alias("length"))
         long_baskets = materialize_if_any(lengths.where(F.col("length") > short_rows))
-        self._long = None
+        long = None
         if long_baskets is not None:
-            members = materialize(members.join(long_baskets, "basket", "left"))
-            self._long = materialize(_without_copies(members.dropna(subset="length")))
-            members = members.where(F.col("length").isNull())
-        self._short = (
-            members.groupBy("basket")
-            .agg(F.sort_array(F.collect_list("member")).alias("members"))
-            .where(F.size("members") > 1)
-            .groupBy("members")
-            .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+            long = _without_copies(materialize(rows.join(long_baskets, "basket").distinct()))
+            rows = rows.join(long_baskets, "basket", "left_anti")
+        items = F.sort_array(F.collect_set("item")).alias("items")
+        self._short = materialize(_folded(rows.groupBy("basket").agg(items), "items"))
+
+        held = self._short.withColumn("item", F.explode("items"))
+        held = held if long is None else union_by_name([held, long])
+        self._members = materialize(
+            summarize(held, ["item"], support=F.sum("copies"))
+            .where(F.col("support") >= min_shared)
+            .select("item", F.struct("support", "item").alias("member"))
         )
+        self._long = None if long is None else materialize(long.join(self._members, "item"))
 
     def frequent_pairs(self, stand_ins: int | None = None) -> DataFrame:
-        """Pairs with their exact number of ``shared`` baskets, where that is enough.
+        """Pairs of members with their exact number of ``shared`` baskets, where that is enough.
 
         With ``stand_ins``, a pair may be absent if it can't be among the best ``stand_ins - 1`` of
         either item.
         """
-        pairs = _summed(self._short_pairs())
+        pairs = (
+            self._short_pairs()
+            .groupBy("low", "high")
+            .agg(F.sum("copies").alias("copies"))
+            .join(self._members.toDF("low", "member"), "low")
+            .join(self._members.toDF("high", "partner"), "high")
+            .select(*_by_rarity("member", "partner"), "copies")
+        )
         if self._long is not None:
             proposed = self._proposed_pairs(stand_ins).withColumn("copies", F.lit(0))
-            candidates = materialize(_summed(self._short_pairs(), proposed))
+            candidates = materialize(_summed(pairs, proposed))
             pairs = _summed(candidates, self._long_baskets_holding(candidates))
         return pairs.where(F.col("copies") >= self._min_shared).toDF(*_PAIR, "shared")
 
     def holders_of_frequent_pairs(self) -> DataFrame:
         """One row per frequent pair, as plain items, and basket that holds it."""
-        self._short = materialize(self._short)
         pairs = materialize(self.frequent_pairs())
-        held = self._short_pairs().join(pairs, _PAIR, "left_semi")
+        items = [F.col(side)["item"].alias(side) for side in _PAIR]
+        by_item = pairs.withColumns({"low": F.least(*items), "high": F.greatest(*items)})
+        held = [self._short_pairs().join(by_item, ["low", "high"])]
         if self._long is not None:
-            held = held.unionByName(self._long_baskets_holding(pairs))
-        return materialize(held.withColumns({side: F.col(side)["item"] for side in _PAIR}))
+            held.append(self._long_baskets_holding(pairs))
+        return materialize(union_by_name(held).select("basket", "copies", *items))
 
     def _short_pairs(self) -> DataFrame:
-        firsts = self._short.select("*", F.posexplode("members").alias("at", "rarer"))
-        later = F.slice("members", F.col("at") + 2, F.size("members"))
-        return firsts.select("basket", "copies", "rarer", F.explode(later).alias("commoner"))
+        firsts = self._short.select("*", F.posexplode("items").alias("at", "low"))
+        later = F.slice("items", F.col("at") + 2, F.size("items"))
+        return firsts.select("basket", "copies", "low", F.explode(later).alias("high"))
 
     def _proposed_pairs(self, stand_ins: int | None) -> DataFrame:
         # An item is in each long basket once, so its window is a small share of their rows.
@@ -149,8 +155,7 @@ class _Baskets:
             proposers.select("basket", "member", own_slice)
             .join(partners, ["basket", "slice"])
             .where(F.col("member") != F.col("partner"))
-            .select(F.least("member", "partner"), F.greatest("member", "partner"))
-            .toDF(*_PAIR)
+            .select(_by_rarity("member", "partner"))
         )
 
     def _long_baskets_holding(self, pairs: DataFrame) -> DataFrame:
@@ -160,15 +165,19 @@ class _Baskets:
         return with_rarer.join(commoner, ["basket", "commoner"], "left_semi")
 
 
-def _without_copies(members: DataFrame) -> DataFrame:
-    """The rows of one basket per set of members, with its number of ``copies``."""
-    kept = (
-        members.groupBy("basket")
-        .agg(F.array(*_fingerprint("member")).alias("content"))
-        .groupBy("content")
-        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
-    )
-    return members.join(kept, "basket")
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """The rows of one long basket per set of items, with its number of ``copies``."""
+    contents = rows.groupBy("basket").agg(F.array(*_fingerprint("item")).alias("content"))
+    return rows.join(materialize(_folded(contents, "content").drop("content")), "basket")
+
+
+def _folded(baskets: DataFrame, content: str) -> DataFrame:
+    first = F.min("basket").alias("basket")
+    return baskets.groupBy(content).agg(first, F.count("*").alias("copies"))
+
+
+def _by_rarity(member: str, partner: str) -> list[Column]:
+    return [F.least(member, partner).alias("rarer"), F.greatest(member, partner).alias("commoner")]
 
 
 def _fingerprint(column: str) -> list[Column]:
@@ -176,7 +185,5 @@ def _fingerprint(column: str) -> list[Column]:
     return [F.bit_xor(F.xxhash64(F.lit(seed), column)) for seed in (1, 2)]
 
 
-def _summed(pairs: DataFrame, more: DataFrame | None = None) -> DataFrame:
-    if more is not None:
-        pairs = pairs.unionByName(more, allowMissingColumns=True)
-    return pairs.groupBy(_PAIR).agg(F.sum("copies").alias("copies"))
+def _summed(*pairs: DataFrame) -> DataFrame:
+    return union_by_name(pairs).groupBy(_PAIR).agg(F.sum("copies").alias("copies"))
