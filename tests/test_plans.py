@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.support import EAGER_SKEW_SPLITS, final_plan, write_source
+from tests.support import EAGER_SKEW_SPLITS, STORED_TABLES, final_plan, write_source
 from tripmart.analytics import catalogue, dashboard, itineraries, network, travellers
 from tripmart.jobs.incremental import saved_in
 from tripmart.plans import BUILDERS
@@ -60,26 +60,41 @@ def test_a_reloaded_month_is_pushed_down_to_the_scan(spark, sample):
     assert "LessThan(created_at,2025-01-01" in plan
 
 
-def test_every_join_of_the_route_fact_splits_its_hot_key(spark, tmp_path):
+@pytest.fixture(scope="module")
+def lopsided(spark, tmp_path_factory):
+    """Most stops share one route and one destination, and most routes one user."""
     ids = range(30_000)
     source = write_source(
-        tmp_path,
+        tmp_path_factory.mktemp("lopsided"),
+        lookups=[{"id": 1, "kind": "province", "name": "Bali"}],
         users=[{"id": n} for n in ids],
         destinations=[{"id": n} for n in ids],
+        destination_addresses=[{"id": n, "destination_id": n, "province_id": 1} for n in ids],
         routes=[{"id": n, "user_id": 0 if n % 5 else n} for n in ids],
         route_details=[
             {"id": n, "route_id": 0 if n % 5 else n, "destination_id": 0 if n % 7 else n}
             for n in ids
         ],
     )
+    # Spark splits a partition by the tasks that wrote it, so each table needs several files.
     tables = open_source(spark, source)
-    in_several_files = {
-        name: materialize(tables[name].repartition(8)) for name in (
-            "users", "destinations", "routes", "route_details"
-        )
-    }
+    return {name: materialize(tables[name].repartition(8)) for name in STORED_TABLES}
+
+
+def split_keys(rows) -> set[str]:
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)", final_plan(rows)))
+
+
+def test_every_join_of_the_route_fact_splits_its_hot_key(spark, lopsided):
     with overridden(spark, EAGER_SKEW_SPLITS):
-        assert final_plan(BUILDERS["routes_fact"](in_several_files)).count("skew=true") == 3
+        fact = BUILDERS["routes_fact"](lopsided)
+        assert split_keys(fact) == {"route_id", "user_id", "destination_id"}
+
+
+def test_travel_flows_split_their_hot_keys(spark, lopsided):
+    with overridden(spark, EAGER_SKEW_SPLITS | {"spark.sql.shuffle.partitions": 32}):
+        flows = travellers.province_travel_flows(spark, lopsided)
+        assert split_keys(flows) >= {"route_id", "user_id", "destination_id"}
 
 
 def test_micro_batches_are_planned_adaptively(spark, sample):

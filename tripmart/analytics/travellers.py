@@ -15,7 +15,7 @@ from tripmart.functions.numbers import nan_to_null
 from tripmart.functions.text import folded
 from tripmart.functions.times import start_of_month
 from tripmart.operators.groups import summarize, top_per_group
-from tripmart.operators.joins import flatten_lookups, with_existing
+from tripmart.operators.joins import flatten_lookups
 from tripmart.plans.destination_star import main_addresses
 from tripmart.plans.route_star import owned_stops
 from tripmart.sources import SourceLike, open_source
@@ -112,15 +112,13 @@ def province_travel_flows(spark: SparkSession, source: SourceLike) -> DataFrame:
         .select(F.col("id").alias("route_id"), "user_id")
         .join(users.join(by_name, "home", "left"), "user_id")
     )
-    addresses = with_existing(main_addresses(tables, "province_id"), "province_id", provinces)
+    visited = provinces.select(F.col("id").alias("visited_province_id"))
+    # Ending on another key than the stops' lets Spark split a hot destination; see ``summarize``.
     destinations = (
         tables["destinations"]
         .select(F.col("id").alias("destination_id"))
-        .join(
-            addresses.withColumnRenamed("province_id", "visited_province_id"),
-            "destination_id",
-            "left",
-        )
+        .join(main_addresses(tables, "province_id"), "destination_id", "left")
+        .join(visited, F.col("province_id") == F.col("visited_province_id"), "left")
     )
     stops = tables["route_details"].join(destinations, "destination_id").join(routes, "route_id")
     return _traffic(stops, ["home_province_id", "visited_province_id"])

@@ -87,7 +87,7 @@ def match_collected_listings(
     with intermediate_tables():
         listings = _collected_sites(tables)
         matches = nearest_match(listings, _catalogued_sites(tables), ["name_key"], radius_km)
-        matches = materialize(matches.select(*_SITE, F.col("id").alias("destination_id")))
+        matches = matches.select(*_SITE, F.col("id").alias("destination_id"))
         warehouse.publish(
             {NEW: listings.join(matches, _SITE, "left_anti"), KNOWN: listings.join(matches, _SITE)}
         )

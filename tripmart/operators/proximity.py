@@ -137,13 +137,14 @@ def nearest_match(
         probes = could_hold_best(probes, level.boxes)
     while not level.is_last:
         probes = materialize(probes)
-        found.append(compared(probes.where(~F.col("crowded")), level.leaf_points()))
+        found.append(compared(probes.where(~F.col("crowded")), level.points))
         descending = probes.where("crowded").drop("crowded")
         level, children = level.below(descending)
         descending = descending.join(children, node).withColumn("node", F.col("child"))
         probes = could_hold_best(descending.drop("child"), level.boxes)
     found.append(compared(probes, level.points))
-    return top_per_group(union_by_name(found), site, ["distance_km", "id"], 1).drop("place")
+    nearest = top_per_group(union_by_name(found), site, ["distance_km", "id"], 1)
+    return materialize(nearest.drop("place"))
 
 
 def distance_links(points: DataFrame, on: Sequence[str], radius_km: float) -> DataFrame:

@@ -67,7 +67,8 @@ def similar_names(
         if crowded is None:
             candidates.append(probes.join(index, bucket))
             break
-        candidates.append(probes.join(index.join(crowded, bucket, "left_anti"), bucket))
+        sparse = materialize(index.join(crowded, bucket, "left_anti").drop("rest"))
+        candidates.append(probes.join(sparse, bucket))
         probes, index = (
             _cut(materialize(rows.join(crowded, bucket, "left_semi").distinct()), options, pieces)
             for rows, options in ((probes, alignments), (index, unmoved))
