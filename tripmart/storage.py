@@ -21,13 +21,18 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, for readers that don't know the session's file system."""
+        return self._files.makeQualified(self._as_path(self.path)).toUri().toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._as_path(self / name))
 
     def encloses(self, uris: Iterable[str]) -> bool:
         """Whether any of the files lies in this folder, at any depth."""
-        own = self._files.makeQualified(self._as_path(self.path)).toUri().toString()
-        return any(_location(uri).startswith(_location(own)) for uri in uris)
+        own = _location(self.uri)
+        return any(_location(uri).startswith(own) for uri in uris)
 
     def names(self, inside: str = "") -> list[str]:
         """Sorted names of the entries of this folder or a subfolder; none if it doesn't exist."""
