@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import count
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.session import split_skewed_joins
 from tripmart.workspace import store
 
+Model = TypeVar("Model")
+
 BROADCAST_ROWS_SETTING = "spark.tripmart.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
@@ -70,6 +74,12 @@ def arrow_function(function: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(function, returns).asNondeterministic()
 
 
+def shared(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Broadcast a model of fixed size, along with its classes so that executors need no install."""
+    content = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: cloudpickle.loads(content.value)
+
+
 def summed_counts(
     column: DataFrame, counts_of: Callable[[pa.Array], np.ndarray], cells: int
 ) -> np.ndarray:
