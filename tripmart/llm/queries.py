@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.decontamination import find_contamination
+from tripmart.llm.inputs import default_tokenizer, pseudonym_key, read_table
+from tripmart.llm.page_archives import archive_pages, read_archived_pages
+from tripmart.llm.pseudonyms import pseudonymize
+from tripmart.llm.quality_classifier import fit_quality_model, score_quality
 from tripmart.llm.quality_rules import judge_by_host, measure_texts
 from tripmart.llm.simhash import near_duplicate_groups
 from tripmart.llm.substring_dedup import remove_repeated_runs
 from tripmart.llm.suffix_dedup import remove_earlier_strings
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+from tripmart.llm.tokens import encode
+from tripmart.llm.toxicity import fit_toxicity_model, score_toxicity
+from tripmart.workspace import output_path
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +37,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with pseudonyms for personal data, and how many values were replaced."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    replaced = _total(F.map_values("pii")).alias("n_replaced")
+    return pseudonymize(docs, pseudonym_key(spark)).select("doc_id", "text", replaced)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, from a model that hasn't seen the held-out labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_quality_model(docs, _training_labels(spark, folder))
+    return _predictions(score_quality(docs, model), threshold=0.3)
+
+
 def earlier_string_removals(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -53,6 +70,21 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def token_sequences(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = encode(docs, model or default_tokenizer(), verify=True)
+    size = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", size, "round_trip")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, from a model that hasn't seen the held-out labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_toxicity_model(docs, _training_labels(spark, folder))
+    return _predictions(score_toxicity(docs, model), threshold=0.5)
+
+
 def repeated_run_removals(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the runs of 35 words that the corpus has twice."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -78,6 +110,30 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write all pages to web archives in a new folder, and list the records as read back."""
+    archives = output_path(spark, output, "archives")
+    archive_pages(read_table(spark, folder, "pages"), archives, min_revisit_bytes=0)
+    return read_archived_pages(spark, archives).drop("payload")
+
+
+def _held_out() -> Column:
+    """A fifth of the ids, whose labels are left for measuring the models."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~_held_out())
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+
+
 def _total_length(spans: str) -> Column:
-    nothing = F.lit(0).cast("long")
-    return F.aggregate(spans, nothing, lambda total, span: total + span["end"] - span["start"])
+    return _total(F.transform(spans, lambda span: span["end"] - span["start"]))
