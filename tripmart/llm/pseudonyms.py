@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -72,15 +72,11 @@ def pseudonymize_text(text: str, permutation: Permutation) -> tuple[str, Counter
     found: Counter[str] = Counter()
 
     def replaced(line: str) -> str:
-        parts, done, searched = [], 0, 0
-        while match := _ANY_FORMAT.search(line, searched):
-            pseudonym = FORMATS[match.lastgroup].pseudonym(match[0], permutation)
-            if pseudonym is None:
-                searched = match.start() + 1
-                continue
+        parts, done = [], 0
+        for match, pseudonym in _valid_values(line, permutation):
             parts += [line[done : match.start()], pseudonym]
             found[match.lastgroup] += 1
-            done = searched = match.end()
+            done = match.end()
         return "".join([*parts, line[done:]])
 
     lines = (replaced(line) if re.search(_HINT, line) else line for line in text.split("\n"))
@@ -99,6 +95,20 @@ def iban_digits(country: str, account: str) -> str:
     return f"{98 - number % 97:02d}"
 
 
+def _valid_values(line: str, permutation: Permutation) -> Iterator[tuple[re.Match, str]]:
+    """Each valid value with its pseudonym. A match may have run on into the next number."""
+    searched = 0
+    while match := _ANY_FORMAT.search(line, searched):
+        searched = match.start() + 1
+        while match:
+            if pseudonym := FORMATS[match.lastgroup].pseudonym(match[0], permutation):
+                yield match, pseudonym
+                searched = match.end()
+                break
+            shorter = max(line.rfind(" ", *match.span()), match.start())
+            match = _ANY_FORMAT.match(line, match.start(), shorter)
+
+
 def _card(value: str, permutation: Permutation) -> str | None:
     number = _digits(value)
     if luhn_digit(number[:-1]) != number[-1]:
