@@ -91,7 +91,14 @@ class Codec:
         words = binaries(data, word_bounds).dictionary_encode()
         by_word = [self._encode_words(some) for some in in_portions(words.dictionary, _INDEX_BYTES)]
         tokens = pa.concat_arrays(by_word).take(words.indices)
-        return lists(tokens.values, tokens.offsets.to_numpy()[np.searchsorted(word_bounds, bounds)])
+        ids = tokens.values.to_numpy()
+        bounds = tokens.offsets.to_numpy()[np.searchsorted(word_bounds, bounds)]
+        if self._vocabulary.byte_ids is None:
+            # A run of unknown letters is one token.
+            unknown = np.flatnonzero(ids == self._vocabulary.unknown)
+            surplus = np.setdiff1d(np.intersect1d(unknown, unknown + 1), bounds)
+            ids, bounds = np.delete(ids, surplus), bounds - np.searchsorted(surplus, bounds)
+        return lists(ids, bounds)
 
     def decode(self, token_lists: pa.Array) -> pa.Array:
         vocabulary = self._vocabulary
