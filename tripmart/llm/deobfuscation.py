@@ -182,8 +182,8 @@ def lattice(text: str) -> Iterator[dict[str, float]]:
 def _suspicious_spans(codes: np.ndarray) -> np.ndarray:
     """Start and end of words with a lookalike or a tripled letter, and of letters spaced apart.
 
-    Signs that also serve as punctuation count only singly and before a letter, and no sign counts
-    in a run of three.
+    Signs that also serve as punctuation count only singly and within a word, and no sign counts in
+    a run of three.
     """
     roles = _ROLE_OF.take(codes, mode="clip")
     letter, separator = roles & _LETTER > 0, roles & _SEPARATOR > 0
@@ -193,7 +193,7 @@ def _suspicious_spans(codes: np.ndarray) -> np.ndarray:
     digit = (codes >= ord(digits[0])) & (codes <= ord(digits[-1]))
     lookalike = (roles & _LOOKALIKE > 0) & (digit | ~tripled)
     solid = letter | lookalike & (roles & _INNER_ONLY == 0)
-    lookalike &= solid | ~same & np.roll(solid, -1)
+    lookalike &= solid | np.roll(solid, 1) & np.roll(solid, -1)
     word = letter | lookalike | digit
 
     single = word & ~np.roll(word, 1) & ~np.roll(word, -1)
