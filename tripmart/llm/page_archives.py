@@ -38,11 +38,11 @@ def read_archived_pages(spark: SparkSession, path: str) -> DataFrame:
     they come from its headers, and ``refers_to`` is the id of the page that has it.
     """
     columns = ["record_type", "target_uri", "payload_digest", "headers", "http_head", "payload"]
-    records = read_warc(spark, path, columns).withColumn("sha1", F.sha1("payload"))
+    records = read_warc(spark, path, columns, F.col("record_type").isin("response", "revisit"))
     stored = F.col("record_type") == "response"
     stated_bytes = F.regexp_extract("http_head", r"(?im)^content-length: *(\d+)", 1).try_cast("long")
     stated_digest = F.substring_index("payload_digest", ":", -1)
-    return records.where(F.col("record_type").isin("response", "revisit")).select(
+    return records.withColumn("sha1", F.sha1("payload")).select(
         F.col("headers")[PAGE_HEADER.lower()].try_cast("long").alias("page_id"),
         F.when(stored, F.length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
         F.when(stored, _base32(F.col("sha1"))).otherwise(stated_digest).alias("payload_digest"),

@@ -18,7 +18,8 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, MapType, StringType, StructField, StructType
 
@@ -67,20 +68,24 @@ _NULL_AWARE = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(SCHEMA.names), **options: int
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(SCHEMA.names),
+    where: Column | str = "true",
+    **options: int,
 ) -> DataFrame:
     """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
     ``headers`` holds those without a column, under lower-case names. An absent header is null, and
-    a damaged file is an error.
-
-    Spark keeps one set of pushed filters per loaded Python source. So where one query needs the
-    records under two different filters, call this function once for each.
+    a damaged file is an error. What ``where`` says about header columns is pushed into the scan.
     """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     reader = spark.read.format("warc").schema(StructType([SCHEMA[name] for name in columns]))
-    return reader.options(**options).load(Folder(spark, path).uri)
+    records = reader.options(**options).load(Folder(spark, path).uri).where(where)
+    # Spark 4.1 remembers one set of pushed filters per loaded Python source, and would apply them to
+    # every other use of it too. No later filter is pushed past one that isn't deterministic.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: int) -> None:
