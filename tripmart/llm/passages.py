@@ -49,9 +49,6 @@ NO_ID = np.iinfo(np.int64).max
 # A passage has at most this many windows, so that one bit for each fits a 32-bit mask.
 _MOST_WINDOWS = 31
 _ALL_WINDOWS = (1 << _MOST_WINDOWS) - 1
-# One passage in so many, chosen by content, marks its anchor as crowded. An anchor with twenty
-# times as many different passages thus goes unnoticed with a chance of 2 in a billion.
-_CROWD = 256
 _REPEATED, _CROWDED = 1, 2
 # These sizes keep the working arrays in the processor's cache.
 _STRETCH_SYMBOLS, _INDEX_BYTES = 1 << 14, 60_000
@@ -83,12 +80,12 @@ class Symbols:
 
 
 class Runs(NamedTuple):
-    """Passages in order of position: the first window, how many there are, and their anchor."""
+    """Passages in order of position: first window, number of windows, anchor and content hash."""
 
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
-    crowded: np.ndarray
+    content: np.ndarray
 
     def where(self, chosen: np.ndarray) -> Runs:
         return self._make(column[chosen] for column in self)
@@ -97,6 +94,12 @@ class Runs(NamedTuple):
 class RepeatFinder(ABC):
     """What an operator contributes: its symbols, and its index over the passages of a shard."""
 
+    # One passage in so many, chosen by content, marks its anchor as crowded. An anchor with twenty
+    # times as many different passages thus reaches an index with a chance of 2 in a billion.
+    crowd: int
+    # Whether a text can lose a window just for having it twice.
+    within_texts: bool
+
     def __init__(self, window: int):
         if window < 2:
             raise ValueError("A repeat must be at least two symbols long")
@@ -147,7 +150,9 @@ def remove_repeats(docs: DataFrame, finder: RepeatFinder) -> tuple[DataFrame, st
         "block int, shard int, text array<binary>, windows array<byte>, route array<int>, "
         "first array<long>, copies array<byte>",
     )
-    masks = passages.groupBy("shard").applyInArrow(lambda sent: exchange.judge_passages(sent), reply)
+    masks = passages.groupBy("shard").applyInArrow(
+        lambda parcels: exchange.judge_passages(parcels), reply
+    )
     cut = blocks().cogroup(flags.union(masks).groupBy("block")).applyInArrow(
         lambda block, replies: exchange.cut(block, replies),
         StructType([*rows.select(*others).schema, *StructType.fromDDL(_RESULT)]),
@@ -161,7 +166,7 @@ def anchored_runs(symbols: Symbols, window: int) -> Runs:
     sizes = np.diff(symbols.bounds)
     inside = np.maximum(sizes - window + 1, 0)
     fits = np.repeat(np.tile([True, False], len(sizes)), np.c_[inside, sizes - inside].ravel())
-    stretches = [Runs(*(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, bool)))]
+    stretches = [Runs(*(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64)))]
     for start in range(0, len(fits) - window + 1, _STRETCH_SYMBOLS):
         end = start + _STRETCH_SYMBOLS
         seen = slice(max(start - 1, 0), end + _MOST_WINDOWS + window)
@@ -182,7 +187,7 @@ def _runs_of_stretch(codes: np.ndarray, fits: np.ndarray, window: int) -> Runs:
     bounds = np.flatnonzero(opens)
     starts, sums = bounds[:-1], np.cumsum(grams)
     contents = mixed(sums[bounds[1:] + choices - 2] - sums[starts] + grams[starts])
-    return Runs(starts, np.diff(bounds), mixed(least[starts]), contents % _CROWD == 0)
+    return Runs(starts, np.diff(bounds), mixed(least[starts]), contents)
 
 
 def _shard_count(docs: DataFrame) -> int:
@@ -215,19 +220,21 @@ class _Folded:
 class _Questions:
     """The passages that a block asks about, in an order that depends on nothing but its rows."""
 
-    def __init__(self, symbols: Symbols, ids: np.ndarray, runs: Runs, window: int):
+    def __init__(
+        self, symbols: Symbols, ids: np.ndarray, runs: Runs, crowded: np.ndarray, window: int
+    ):
         texts = symbols.spell(runs.start, runs.windows + window - 1)
         self._whole = whole = _Folded(texts, ids[symbols.text_at(runs.start)])
-        counts = np.where(runs.crowded, runs.windows, 1)[whole.example]
+        counts = np.where(crowded, runs.windows, 1)[whole.example]
         self._part_of = part_of = np.repeat(np.arange(len(counts)), counts)
         self._shift = ranges(0, counts)
-        parts = runs.where(whole.example[part_of])
-        windows = np.where(parts.crowded, 1, parts.windows)
+        parts, crowded = runs.where(whole.example[part_of]), crowded[whole.example[part_of]]
+        windows = np.where(crowded, 1, parts.windows)
         texts = symbols.spell(parts.start + self._shift, windows + window - 1)
         self._asked = asked = _Folded(texts, whole.first[part_of], whole.copies[part_of])
         self._windows = windows[asked.example].astype(np.int8)
         routes = parts.anchor[asked.example]
-        single = np.flatnonzero(parts.crowded[asked.example])
+        single = np.flatnonzero(crowded[asked.example])
         routes[single] = np.fromiter((xxh64_intdigest(asked.texts[n]) for n in single), np.uint64)
         self._order = np.argsort(routes, kind="stable")
         self.routes = routes[self._order]
@@ -260,11 +267,15 @@ class _Exchange:
     shards: int
 
     def send_anchors(self, block: pa.Table) -> pa.Table:
-        runs = anchored_runs(self._symbols(block), self.finder.window)
-        anchors, counts = np.unique(runs.anchor, return_counts=True)
+        symbols = self._symbols(block)
+        runs = anchored_runs(symbols, self.finder.window)
+        anchors, numbers = np.unique(runs.anchor, return_inverse=True)
+        places = runs.start if self.finder.within_texts else symbols.text_at(runs.start)
+        some_place = np.zeros(len(anchors), np.int64)
+        some_place[numbers] = places
         tags = anchors.astype(np.int32) << 2
-        tags[counts > 1] |= _REPEATED
-        tags[np.searchsorted(anchors, runs.anchor[runs.crowded])] |= _CROWDED
+        tags[numbers[places != some_place[numbers]]] |= _REPEATED
+        tags[numbers[runs.content % self.finder.crowd == 0]] |= _CROWDED
         return self._parcels(block, anchors, {"tags": tags})
 
     def send_passages(self, block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -309,19 +320,21 @@ class _Exchange:
         runs = anchored_runs(symbols, self.finder.window)
         _, numbers = np.unique(runs.anchor, return_inverse=True)
         flags = _entries(replies.sort_by("shard"), "flags")[numbers]
-        runs = runs._replace(crowded=flags & _CROWDED > 0).where(flags & _REPEATED > 0)
+        runs, flags = runs.where(flags & _REPEATED > 0), flags[flags & _REPEATED > 0]
         known = self.finder.known_repeats(symbols, runs)
         changes = run_bounds(known)
         alike_to = changes[np.searchsorted(changes, runs.start, "right")]
-        runs = runs.where(~known[runs.start] | (alike_to < runs.start + runs.windows))
+        unsettled = ~known[runs.start] | (alike_to < runs.start + runs.windows)
+        runs, crowded = runs.where(unsettled), flags[unsettled] & _CROWDED > 0
         ids = block["id"].fill_null(NO_ID).to_numpy()
-        return symbols, known, runs, _Questions(symbols, ids, runs, self.finder.window)
+        return symbols, known, runs, _Questions(symbols, ids, runs, crowded, self.finder.window)
 
     def _parcels(self, block: pa.Table, routes: np.ndarray, fields: dict) -> pa.Table:
         """One row of lists for each shard that the ascending ``routes`` lead to."""
         shards = ((routes >> 32) * self.shards >> 32).astype(np.int32)
         bounds = run_bounds(shards)
-        address = {"block": pa.repeat(block["block"][0], len(bounds) - 1), "shard": shards[bounds[:-1]]}
+        shards = shards[bounds[:-1]]
+        address = {"block": pa.repeat(block["block"][0], len(shards)), "shard": shards}
         return pa.table(address | {name: lists(values, bounds) for name, values in fields.items()})
 
 

@@ -48,7 +48,7 @@ class SuffixAutomaton(NamedTuple):
         moves, link, longest, ends = [{}], [-1], [0], [0]
 
         def exact_target(state: int, word: bytes) -> int:
-            """The state whose longest run is that of ``state`` plus ``word``, split off if need be."""
+            """The state whose longest run is that of ``state`` plus ``word``; it may be a clone."""
             target = moves[state][word]
             if longest[target] == longest[state] + 1:
                 return target
@@ -130,6 +130,9 @@ def remove_repeated_runs(
 
 
 class _RepeatedRuns(RepeatFinder):
+    crowd = 256
+    within_texts = True
+
     def __init__(self, window: int, reference: Broadcast | None = None):
         super().__init__(window)
         self._reference = reference

@@ -74,6 +74,9 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
 
 
 class _EarlierStrings(RepeatFinder):
+    crowd = 4096
+    within_texts = False
+
     def symbols(self, texts: pa.Array) -> Symbols:
         data, bounds = utf8(texts)
         return Symbols(data, bounds, data)
