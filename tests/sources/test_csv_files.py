@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows, frame
-from tripmart.collected.consolidate import merge_csv_files
+from tripmart.collected.consolidate import merge_collected_csv, merge_csv_files
 from tripmart.jobs.exports import export_destinations_csv
 from tripmart.session import overridden
 from tripmart.sources.csv_files import CsvFiles, read_csv, read_written_csv, write_csv
@@ -77,6 +77,7 @@ def test_a_second_merge_replaces_the_first(spark, tmp_path):
         ('a,b\n1,"2\n3,4\n', "an unclosed quote"),
         ('a,b\n1,"2""', "an unclosed quote"),
         ('a,"b\n1,2\n', "an unclosed quote"),
+        ('name,description\nA,"never closed\nB,plain\nC,"fine"\nD,last\n', "an unclosed quote"),
     ],
 )
 def test_a_broken_file_is_named_and_the_earlier_output_stays(spark, tmp_path, text, problem):
@@ -87,6 +88,25 @@ def test_a_broken_file_is_named_and_the_earlier_output_stays(spark, tmp_path, te
     assert written_files(tmp_path / "merged") == [[["a", "b"], ["1", "2"]]]
 
 
+def test_a_merge_passes_over_each_file_once(spark, tmp_path):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    columns = "file_name string, modified_at timestamp_ntz, csv_bytes binary"
+    files = frame(spark, columns, [("a", None, b"name,wifi\nA,yes"), ("b", None, b"name\nB")])
+    merged = merge_collected_csv(spark, {"collected_files": files.mapInArrow(counted, columns)})
+    assert merged.count() == passes.value == 2
+
+
+def test_only_empty_files_give_the_usual_columns(spark, tmp_path):
+    merged = merge_csv_files(spark, on_disk(tmp_path, "", "\n"), str(tmp_path / "merged"))
+    assert "name" in merged.columns and merged.collect() == []
+
+
 def test_the_output_may_not_hold_the_input(spark, tmp_path):
     paths = on_disk(tmp_path, "a,b\n1,2\n")
     with pytest.raises(ValueError, match="input"):

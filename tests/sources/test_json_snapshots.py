@@ -44,6 +44,13 @@ def test_tables_come_back_with_their_types(spark, odd_source, zone_with_summer_t
     assert all(stop.route_name == names.get(stop.route_id) for stop in stops.collect())
 
 
+def test_extreme_doubles_lose_nothing(spark, tmp_path):
+    prices = [float("inf"), float("-inf"), 5e-324, 1.7976931348623157e308, 0.1 + 0.2, -0.0, None]
+    write_snapshot(spark, {"prices": frame(spark, "price double", zip(prices))}, str(tmp_path))
+    read = read_records(spark, str(tmp_path), ["prices"])["prices"].collect()
+    assert sorted(repr(row.price) for row in read) == sorted(map(repr, prices))
+
+
 def test_a_table_without_records_keeps_its_columns(spark, empty_source, tmp_path):
     write_snapshot(spark, open_source(spark, empty_source).snapshot(SCHEMAS), str(tmp_path))
     assert read_snapshot(spark, str(tmp_path), SCHEMAS)["routes"].schema == SCHEMAS["routes"]
@@ -52,7 +59,22 @@ def test_a_table_without_records_keeps_its_columns(spark, empty_source, tmp_path
 
 
 # Records that were corrupted on purpose for this test.
-@pytest.mark.parametrize("record", ['{"id": 2, "name": "cut', "{'id': 2}", '{"id": "two"}', "two"])
+@pytest.mark.parametrize(
+    "record",
+    [
+        '{"id": 2, "name": "cut',
+        "{'id': 2}",
+        '{"id": "two"}',
+        "two",
+        '{"id":1}{"id":2}',
+        '{"id":1},{"id":2}',
+        '{"id":1} garbage',
+        '{"id":1}] garbage',
+        '{"id":1,"price":NaN}',
+        '[{"id":1}]',
+        "null",
+    ],
+)
 def test_a_bad_record_fails_the_read(spark, tmp_path, record):
     (tmp_path / "routes").mkdir()
     (tmp_path / "routes" / "part.json").write_text('{"id": 1}\n' + record)

@@ -67,9 +67,9 @@ def resent_collected_files(spark: SparkSession, source: SourceLike) -> DataFrame
 @intermediate_tables()
 def _merge(files: DataFrame, encoding: str, output: str, leading: Sequence[str]) -> DataFrame:
     require_apart(files, output)
-    csv_files = CsvFiles(files, encoding)
-    names = list(dict.fromkeys([*leading, *csv_files.column_names()] or LISTING_COLUMNS))
     # Parsed in full first, so that a broken file leaves the earlier output in place.
-    records = materialize(csv_files.records(names).toDF(*numbered(names))).toDF(*names)
+    records = CsvFiles(files, encoding).stored_table(leading)
+    if not records.columns:
+        records = records.withColumns(dict.fromkeys(LISTING_COLUMNS, F.lit("")))
     write_csv(records, output)
     return read_written_csv(files.sparkSession, output, records.schema)

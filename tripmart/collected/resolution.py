@@ -65,7 +65,7 @@ def _observations(files: DataFrame) -> DataFrame:
     first_file = F.min(F.struct("modified_at", "file_name"))
     distinct = materialize(
         CsvFiles(files)
-        .records(LISTING_COLUMNS, keep=["file_name", "modified_at"])
+        .records(LISTING_COLUMNS, keep=["file_name", "modified_at"], spread=False)
         .withColumns({name: _cleaned(name) for name in _TEXTS})
         .transform(_with_repaired_position)
         .transform(_with_read_price)

@@ -16,13 +16,13 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from tripmart.session import overridden
-from tripmart.sources.csv_records import MISSING_TOKENS, header_batches, numbered, record_batches
+from tripmart.sources.csv_records import MISSING_TOKENS, numbered, record_batches
 from tripmart.storage import require_apart
+from tripmart.workspace import materialize
 
 LATIN_1 = "latin-1"
 # The most columns that Spark's CSV reader takes.
 MAX_COLUMNS = 20480
-LARGE_FILE_BYTES = 4 << 20
 
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]{1,18} *\z"
 _NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
@@ -58,49 +58,50 @@ class CsvFiles:
 
     def column_names(self) -> list[str]:
         """Every header name, in order of first appearance when files are taken by name."""
-        first = F.min(F.struct("file_name", "position")).alias("first")
-        names = self._headers().groupBy("column_name").agg(first).orderBy("first")
-        found = names.select("column_name").take(MAX_COLUMNS + 1)
-        if len(found) > MAX_COLUMNS:
-            raise ValueError(f"Over {MAX_COLUMNS} different column names; do files lack a header?")
-        return [row.column_name for row in found]
+        return _names_in_headers(self._parsed([], unwritten=[]))
 
     def records(
-        self, names: Sequence[str], keep: Sequence[str] = (), as_written: bool = False
+        self,
+        names: Sequence[str],
+        keep: Sequence[str] = (),
+        as_written: bool = False,
+        spread: bool = True,
     ) -> DataFrame:
-        """One row per record: the file's columns in ``keep``, then the named values as text.
+        """Per record, ``record_no`` or columns of its file to ``keep``, then the named values.
 
         A value is null if the file or the record lacks it, or it is a missing-value token. With
         ``as_written``, a map of that name holds all the record's fields, tokens included.
+
+        Quoted line breaks make a file one unit to parse, so its records are then ``spread`` over
+        tasks. That is needless if the next step shuffles or stores them.
         """
-        files = self._files.select(*dict.fromkeys(["file_name", *keep]), "csv_bytes")
-        values = numbered(names)
-        schema = StructType(files.schema.fields[:-1])
-        for value in values:
-            schema.add(value, StringType())
-        if as_written:
-            schema.add("as_written", MapType(StringType(), StringType()))
-        parse = partial(record_batches, encoding=self._encoding, names=names, as_written=as_written)
-        records = files.mapInArrow(parse, schema)
-        if self._may_hold_large_file():
-            # Quoted line breaks make a file one unit to parse, but all later work can be shared.
-            records = records.hint("rebalance")
-        renamed = (F.col(value).alias(name) for value, name in zip(values, names))
+        records = self._parsed(names, keep, [] if as_written else None).where("record_no > 0")
+        renamed = (F.col(value).alias(name) for value, name in zip(numbered(names), names))
+        records = records.hint("rebalance") if spread else records
         return records.select(*keep, *renamed, *(["as_written"] if as_written else []))
 
+    def stored_table(self, leading: Sequence[str]) -> DataFrame:
+        """All records, with the ``leading`` columns and then all others, from one pass.
+
+        The other names are known only after that pass, so its result is stored.
+        """
+        parsed = materialize(self._parsed(leading, unwritten=leading))
+        others = _names_in_headers(parsed)
+        values = (F.col("as_written")[name] for name in others)
+        filled = (F.when(~value.isin(*MISSING_TOKENS), value) for value in values)
+        records = parsed.where("record_no > 0").select(*numbered(leading), *filled)
+        return records.toDF(*leading, *others)
+
     def column_types(self) -> DataFrame:
         """Per header name, the narrowest type that holds all its values, and the counts behind."""
-        value = F.col("value")
-        values = (
-            self.records([], as_written=True)
-            .select(F.explode("as_written").alias("column_name", "value"))
-            .where(~value.isin(*MISSING_TOKENS))
-        )
+        in_header, field = F.col("record_no") == 0, F.col("field")
+        value = F.when(~in_header & ~field.isin(*MISSING_TOKENS), field)
         counts = (
-            values.unionByName(self._headers(), allowMissingColumns=True)
+            self._parsed([], unwritten=[])
+            .select("record_no", F.explode("as_written").alias("column_name", "field"))
             .groupBy("column_name")
             .agg(
-                F.count("file_name").alias("files"),
+                F.count_if(in_header).alias("files"),
                 F.count(value).alias("filled"),
                 F.count_if(~value.rlike(_NUMBER)).alias("non_numeric"),
                 F.bool_and(value.rlike(_WHOLE_NUMBER)).alias("all_whole"),
@@ -109,17 +110,28 @@ class CsvFiles:
         inferred = F.when(F.col("non_numeric") > 0, "string").when(F.col("all_whole"), "bigint")
         return counts.withColumn("inferred_type", inferred.otherwise("double")).drop("all_whole")
 
-    def _headers(self) -> DataFrame:
-        headers = self._files.select("file_name", "csv_bytes").mapInArrow(
-            partial(header_batches, encoding=self._encoding),
-            "file_name string, header array<string>",
-        )
-        return headers.select("file_name", F.posexplode("header").alias("position", "column_name"))
-
-    def _may_hold_large_file(self) -> bool:
-        if self._files.isStreaming:
-            return False
-        return self._files.where(F.length("csv_bytes") > LARGE_FILE_BYTES).count() > 0
+    def _parsed(
+        self, names: Sequence[str], keep: Sequence[str] = (), unwritten: Sequence[str] | None = None
+    ) -> DataFrame:
+        carried = [name for name in dict.fromkeys(["file_name", *keep]) if name != "record_no"]
+        files = self._files.select(*carried, "csv_bytes")
+        schema = StructType(files.schema.fields[:-1]).add("record_no", "long")
+        for value in numbered(names):
+            schema.add(value, StringType())
+        if unwritten is not None:
+            schema.add("as_written", MapType(StringType(), StringType()))
+        parse = partial(record_batches, encoding=self._encoding, names=names, unwritten=unwritten)
+        return files.mapInArrow(parse, schema)
+
+
+def _names_in_headers(parsed: DataFrame) -> list[str]:
+    names = F.posexplode(F.map_keys("as_written")).alias("position", "column_name")
+    first = F.min(F.struct("file_name", "position")).alias("first")
+    headers = parsed.where("record_no = 0").select("file_name", names)
+    found = headers.groupBy("column_name").agg(first).orderBy("first").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"Over {MAX_COLUMNS} different column names; do files lack a header?")
+    return [row.column_name for row in found]
 
 
 def read_csv(

@@ -5,9 +5,10 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter
-from collections.abc import Iterator, Sequence, Sized
-from itertools import islice
+from collections.abc import Collection, Iterator, Sequence, Sized
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -37,6 +38,8 @@ MISSING_TOKENS = (
 )
 RECORDS_PER_BATCH = 10_000
 
+_FIELDS = pa.list_(pa.string())
+
 Batches = Iterator[pa.RecordBatch]
 
 ship_with_tasks(__name__)
@@ -47,57 +50,71 @@ def numbered(columns: Sized) -> list[str]:
     return [f"value_{number}" for number in range(len(columns))]
 
 
-def header_batches(batches: Batches, encoding: str) -> Batches:
-    """Each ``file_name`` with its ``header``, which is empty for an empty file."""
-    for files in batches:
-        headers = [_header(lines) for _, lines in _opened(files, encoding)]
-        columns = [files["file_name"], pa.array(headers, pa.list_(pa.string()))]
-        yield pa.record_batch(columns, ["file_name", "header"])
-
-
 def record_batches(
-    batches: Batches, encoding: str, names: Sequence[str], as_written: bool
+    batches: Batches, encoding: str, names: Sequence[str], unwritten: Collection[str] | None
 ) -> Batches:
-    """Per record: the other columns of its file, the named values, and if wanted all its fields."""
-    named = pa.struct([(name, pa.string()) for name in names])
+    """Per record: the other columns of its file, its ``record_no`` and the named values.
+
+    A file's header comes first, as record 0. Unless ``unwritten`` is None, the map ``as_written``
+    follows with the record's fields, leaving out the names that ``unwritten`` lists.
+    """
     for files in batches:
-        records = (
-            (number, record)
-            for number, (file_name, lines) in enumerate(_opened(files, encoding))
-            for record in _records(file_name, lines)
-        )
+        headers: list[list[str]] = []
+        records = _records(files, encoding, headers)
         while chunk := list(islice(records, RECORDS_PER_BATCH)):
-            file_numbers, fields = zip(*chunk)
+            file_numbers, record_numbers, fields = zip(*chunk)
             batch = files.drop_columns("csv_bytes").take(pa.array(file_numbers))
-            for column, values in zip(numbered(names), pa.array(fields, named).flatten()):
-                missing = pc.is_in(values, pa.array(MISSING_TOKENS))
-                batch = batch.append_column(column, pc.if_else(missing, None, values))
-            if as_written:
-                written = pa.array(fields, pa.map_(pa.string(), pa.string()))
-                batch = batch.append_column("as_written", written)
+            batch = batch.append_column("record_no", pa.array(record_numbers, pa.int64()))
+            own_headers = pa.array(headers[file_numbers[0] :], _FIELDS)
+            labels = own_headers.take(np.subtract(file_numbers, file_numbers[0]))
+            for name, column in _columns(pa.array(fields, _FIELDS), labels, names, unwritten):
+                batch = batch.append_column(name, column)
             yield batch
 
 
-def _opened(files: pa.RecordBatch, encoding: str) -> Iterator[tuple[str, Iterator[list[str]]]]:
-    for file_name, content in zip(files["file_name"].to_pylist(), files["csv_bytes"]):
-        yield file_name, _lines(file_name, content.as_py(), encoding)
+def _columns(
+    fields: pa.Array, headers: pa.Array, names: Sequence[str], unwritten: Collection[str] | None
+) -> Iterator[tuple[str, pa.Array]]:
+    """Sort the fields of some records, each with its own header, into columns."""
+    bounds, values = fields.offsets.to_numpy(), fields.values
+    rows = np.repeat(np.arange(len(fields)), np.diff(bounds))
+    labels = headers.values.take(np.arange(len(rows)) + (headers.offsets.to_numpy() - bounds)[rows])
+    wanted = pc.index_in(labels, pa.array(names, pa.string()))
+    wanted = pc.if_else(pc.is_in(values, pa.array(MISSING_TOKENS)), None, wanted).fill_null(-1)
+    for number, column in enumerate(numbered(names)):
+        found, places = np.flatnonzero(wanted.to_numpy() == number), np.full(len(fields), -1)
+        places[rows[found]] = found
+        yield column, values.take(pa.array(places, mask=places < 0))
+    if unwritten is not None:
+        shown = pc.invert(pc.is_in(labels, pa.array(unwritten, pa.string())))
+        offsets = np.append(0, np.cumsum(shown.to_numpy(zero_copy_only=False)))[bounds]
+        entries = labels.filter(shown), values.filter(shown)
+        yield "as_written", pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), *entries)
+
+
+def _records(
+    files: pa.RecordBatch, encoding: str, headers: list[list[str]]
+) -> Iterator[tuple[int, int, list[str]]]:
+    """File number, record number and fields. Each file's header is appended to ``headers``."""
+    for file_number, file_name in enumerate(files["file_name"].to_pylist()):
+        lines = _lines(file_name, files["csv_bytes"][file_number].as_py(), encoding)
+        headers.append(header := _header(lines))
+        for number, fields in enumerate(chain([header], lines)):
+            if len(fields) > len(header):
+                raise ValueError(f"{file_name} has more fields than columns in record {number}")
+            yield file_number, number, fields
 
 
 def _lines(file_name: str, content: bytes, encoding: str) -> Iterator[list[str]]:
     """The fields of each line that isn't blank."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    text = io.TextIOWrapper(io.BytesIO(content), encoding, newline="")
-
-    def until_closed() -> Iterator[str]:
-        with text:
-            yield from text
-
-    for fields in csv.reader(until_closed()):
-        # The reader only asks for more than the file has when it is waiting for a closing quote.
-        if text.closed:
-            raise ValueError(f"{file_name} has an unclosed quote")
-        if fields:
-            yield fields
+    # A lenient reader would let the next quoted field close an open quote, and lose records.
+    reader = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding, newline=""), strict=True)
+    try:
+        yield from filter(None, reader)
+    except csv.Error as error:
+        problem = f"an unclosed quote, or text after a closing one, by line {reader.line_num}"
+        raise ValueError(f"{file_name} has {problem}") from error
 
 
 def _header(lines: Iterator[list[str]]) -> list[str]:
@@ -111,11 +128,3 @@ def _header(lines: Iterator[list[str]]) -> list[str]:
             unique = f"{name}.{repeats[name]}"
         header[unique] = name
     return list(header)
-
-
-def _records(file_name: str, lines: Iterator[list[str]]) -> Iterator[dict[str, str]]:
-    header = _header(lines)
-    for number, fields in enumerate(lines, 1):
-        if len(fields) > len(header):
-            raise ValueError(f"{file_name} has more fields than columns in record {number}")
-        yield dict(zip(header, fields))

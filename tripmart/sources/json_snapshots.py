@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.times import duration_to_text
 from tripmart.operators.cleaning import TIMESTAMP_TYPES, normalize_missing, normalize_timestamps
+from tripmart.operators.profiling import FLOAT_TYPES
 from tripmart.session import concurrently
 from tripmart.sources.schemas import VISIT_TIME_COLUMNS, conform
 from tripmart.sources.tables import Tables
 from tripmart.storage import Folder, require_apart
 
 _SCHEMA_FILE = "_schema"
+_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def as_records(rows: DataFrame) -> DataFrame:
@@ -62,7 +66,26 @@ def read_snapshot(
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.json(path, schema, mode="FAILFAST", allowSingleQuotes=False)
+    """Lines that each hold exactly one JSON object; any other that isn't blank is an error.
+
+    Spark's parser ignores what follows the first value of a line. So a line is parsed as the first
+    of two elements of an array, and the second, which no file can know, must come right after it.
+    Floats are parsed as text, which lets "Infinity" through but not a bare NaN.
+    """
+    end = f"end_{uuid4().hex}"
+    members = T.StructType().add(end, T.BooleanType())
+    for field in schema:
+        is_float = isinstance(field.dataType, FLOAT_TYPES)
+        members.add(field.name, T.StringType() if is_float else field.dataType)
+    framed = F.concat(F.lit("["), "value", F.lit(f',{{"{end}":true}}]'))
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    # As a generator, the parser runs once for a line, whichever columns are used.
+    parsed = F.explode(F.array(F.from_json(framed, T.ArrayType(members), _STRICT)))
+    pair = F.col("pair")
+    sound = F.get(pair, 0).isNotNull() & F.get(pair, 1)[end]
+    problem = f"[MALFORMED_RECORD] A line in {path} is not one JSON object"
+    checked = lines.select(parsed.alias("pair")).where(F.assert_true(sound, problem).isNull())
+    return checked.select(*(pair[0][f.name].cast(f.dataType).alias(f.name) for f in schema))
 
 
 def _record_schema(declared: T.StructType) -> T.StructType:
