@@ -17,6 +17,7 @@ from tripmart.learning.prices import predict_route_price
 from tripmart.learning.recommendations import recommend_destinations
 from tripmart.learning.signups import forecast_daily_signups
 from tripmart.learning.zones import cluster_tourist_zones
+from tripmart.operators.groups import union_by_name
 from tripmart.sources import open_source
 from tripmart.statements import statement
 
@@ -90,6 +91,21 @@ def test_a_suggestion_needs_only_one_wordless_example(spark, tmp_path, created_a
     assert_same_rows(suggestions, [(2, None, expected)])
 
 
+def test_no_deciding_word_is_dropped_however_many_there_are(spark, empty_source):
+    words, empty = 300_000, open_source(spark, empty_source)
+    number = F.col("id") % words
+    destinations = spark.range(2 * words).select(
+        "id",
+        (number % 3).alias("category_id"),
+        F.concat(F.lit("w"), number).alias("description"),
+        F.when(F.col("id") < words, LONG_AGO).cast("timestamp_ntz").alias("created_at"),
+    )
+    tables = {"destinations": destinations, "categories": spark.range(3)}
+    source = {name: union_by_name([empty[name], rows]) for name, rows in tables.items()}
+    suggestions = suggest_destination_category(spark, source)
+    assert suggestions.where("category_id = suggested_category_id").count() == words
+
+
 def test_predicted_prices_beat_the_median(spark, sample):
     median = scalar(sample, "SELECT median(price) FROM routes WHERE year(created_at) < 2025")
     priced = predict_route_price(spark, sample).dropna().collect()
@@ -202,6 +218,22 @@ def test_a_sparse_history_still_gives_a_modest_forecast(spark, tmp_path, days_ag
     assert len(days) == 30 and all(0 <= row.forecast_users <= 10 * len(users) for row in days)
 
 
+def test_the_forecast_has_no_edge_at_any_age_or_length_of_history(spark, tmp_path):
+    def forecast(days: int, *also: int) -> list[float]:
+        ages = [*range(1, days + 1)] * 10 + list(also)
+        users = [
+            {"id": n, "created_at": datetime(2025, 6, 1) - timedelta(a)} for n, a in enumerate(ages)
+        ]
+        source = write_source(tmp_path / f"{days}-{sum(also)}", users=users)
+        return [
+            row.forecast_users for row in sorted(forecast_daily_signups(spark, source).collect())
+        ]
+
+    assert forecast(10) == pytest.approx([10] * 30, rel=0.01)
+    assert forecast(10, 9540) == pytest.approx(forecast(10, 9541), rel=1e-6)
+    assert forecast(10, 55) == pytest.approx(forecast(10, 56), rel=0.05)
+
+
 @pytest.mark.parametrize(
     "model",
     [

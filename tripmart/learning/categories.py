@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.numbers import sum_or_zero
 from tripmart.functions.times import is_before
 from tripmart.sources import SourceLike, open_source
+from tripmart.workspace import store
 
-# A word that only one destination uses, such as its proper name, says nothing about others.
-MIN_USES = 2
+SMOOTHING = 1.0
+# Scores are summed as whole numbers of this unit, so that the order of the sum can't break a tie.
+_NATS_PER_UNIT = 1e-6
+_RESULT = ("destination_id", "category_id", "suggested_category_id")
 
 
 def suggest_destination_category(
@@ -19,7 +23,8 @@ def suggest_destination_category(
 ) -> DataFrame:
     """Suggest a category for every destination that is newer than ``cutoff`` or has none.
 
-    A naive Bayes model learns from all words of the names and descriptions of the others.
+    A naive Bayes model learns from all words of the names and descriptions of the others. Its
+    counts stay a table and are joined to the words, so the vocabulary has no limit.
     """
     tables = open_source(spark, source)
     known = tables["categories"].select(F.col("id").alias("known_id"))
@@ -33,20 +38,35 @@ def suggest_destination_category(
     trains = is_before("created_at", cutoff) & F.col("known_id").isNotNull()
     training, others = examples.where(trains), examples.where(~trains)
 
-    indexer = StringIndexer(inputCol="known_id", outputCol="label").fit(training)
-    counter = CountVectorizer(inputCol="words", outputCol="features", minDF=MIN_USES).fit(training)
-    if counter.vocabulary:
-        model = NaiveBayes().fit(counter.transform(indexer.transform(training)))
-        others = model.transform(counter.transform(others))
-    else:
-        # With no words to go by, the first label is the commonest category.
-        others = others.withColumn("prediction", F.lit(0))
-    categories = F.lit(list(indexer.labels)).cast("array<string>")
-    suggestion = F.get(categories, F.col("prediction").cast("int"))
-    return others.select(
-        F.col("id").alias("destination_id"),
-        F.col("known_id").alias("category_id"),
-        suggestion.cast(key_type).alias("suggested_category_id"),
+    sizes = sorted(training.groupBy("known_id").count().collect())
+    if not sizes:
+        return others.select("id", "known_id", F.lit(None).cast(key_type)).toDF(*_RESULT)
+
+    # One row per word, with its uses in each category.
+    uses = {f"uses_{number}": category for number, (category, _) in enumerate(sizes)}
+    counts, totals, _ = store(
+        training.select("known_id", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(*(F.count_if(F.col("known_id") == uses[name]).alias(name) for name in uses)),
+        vocabulary=F.count("*"),
+        **{name: sum_or_zero(name) for name in uses},
+    )
+
+    def cost(name: str, size: int) -> Column:
+        all_uses = totals[name] + SMOOTHING * (totals["vocabulary"] or 1)
+        chance = (F.col(name) + SMOOTHING) / all_uses
+        evidence = sum_or_zero((F.log(chance) / _NATS_PER_UNIT).cast("long"))
+        prior = round(math.log(size) / _NATS_PER_UNIT)
+        category = F.lit(uses[name]).cast(key_type)
+        return F.struct((-evidence - prior).alias("cost"), category.alias("id"))
+
+    likeliest = F.array_min(F.array(*(cost(name, size) for name, (_, size) in zip(uses, sizes))))
+    return (
+        others.select("id", "known_id", F.explode_outer("words").alias("word"))
+        .join(counts, "word", "left")
+        .groupBy("id", "known_id")
+        .agg(likeliest["id"])
+        .toDF(*_RESULT)
     )
 
 

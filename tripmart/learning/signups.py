@@ -16,12 +16,12 @@ from tripmart.workspace import store
 DAYS_PER_YEAR = 365.25
 # A day this long ago counts half as much as yesterday.
 HALF_LIFE_DAYS = 180
-# By this age a day's weight is lost in floating point, so a mistyped year adds no empty centuries.
-WEIGHTLESS_DAYS = 53 * HALF_LIFE_DAYS
-# Days of history needed before each kind of pattern is trusted.
-DAYS_FOR_WEEKDAYS, DAYS_FOR_TREND, DAYS_FOR_SEASONS = 14, 56, 550
-# A forecast stays below this multiple of the busiest day so far.
-MAX_SURGE = 10
+# How far each pattern is expected to move the logarithm of the rate, before any data is seen.
+WEEKDAY_SPREAD, TREND_SPREAD, SEASON_SPREAD = 0.3, 1.0, 0.1
+# How far that logarithm varies from day to day for no reason, however many users there are.
+DAILY_NOISE = 0.1
+
+_DAYS_PER_TASK = 50_000
 
 
 def forecast_daily_signups(
@@ -29,49 +29,52 @@ def forecast_daily_signups(
 ) -> DataFrame:
     """Forecast sign-ups for each of ``days`` days from ``start``, beside the actual numbers.
 
-    A Poisson regression on trend, weekday and season learns from the daily counts before ``start``.
+    One Poisson regression on trend, weekday and season learns from all days before ``start``. Its
+    penalty holds back each pattern until the history bears it out, so a short history gives a
+    nearly flat forecast. Without any sign-up the forecast is 0.
     """
     first_day = F.lit(date.fromisoformat(start))
     day = F.col("day")
-    is_past = day.between(-WEIGHTLESS_DAYS, -1)
+    weight = F.when(day < 0, F.pow(2.0, day / HALF_LIFE_DAYS))
     counts, history, _ = store(
         open_source(spark, source)["users"]
         .groupBy(F.datediff(F.col("created_at").cast("date"), first_day).alias("day"))
         .agg(F.count("*").alias("users")),
-        since=F.min(F.when(is_past, day)),
-        total=F.sum(F.when(is_past, F.col("users"))),
-        busiest=F.max(F.when(is_past, F.col("users"))),
+        since=F.min(F.when(day < 0, day)),
+        users=F.sum(weight * F.col("users")),
     )
-    known_days = -(history["since"] or 0)
     # From here on there is one row per day.
-    calendar = spark.range(-known_days, days, numPartitions=1).toDF("day")
-    daily = calendar.join(counts, "day", "left").fillna(0).coalesce(1)
+    since, features = history["since"] or 0, _features(day)
+    tasks = 1 + (days - since) // _DAYS_PER_TASK
+    calendar = spark.range(since, days, numPartitions=tasks).toDF("day")
+    daily = calendar.join(counts, "day", "left").fillna(0).coalesce(tasks).withColumns(features)
 
-    forecast = F.lit(history["total"] / known_days if known_days else 0.0)
-    if features := _features(day, known_days):
-        daily = daily.withColumns(features)
-        past = daily.where(is_past).withColumn("weight", F.pow(2.0, day / HALF_LIFE_DAYS))
+    forecast = F.lit(0.0)
+    if since:
+        weighted_days = (1 - 2 ** (since / HALF_LIFE_DAYS)) * HALF_LIFE_DAYS / math.log(2)
+        # Spark's penalty is relative to the mean loss, so it is the variance of the mean log rate.
+        penalty = 1 / (history["users"] + 1) + DAILY_NOISE**2 / weighted_days
         regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="users", weightCol="weight", regParam=1e-4, tol=1e-3
+            family="poisson", labelCol="users", weightCol="weight", regParam=penalty, tol=1e-3
         )
+        past = daily.where(day < 0).withColumn("weight", weight)
         with training_set(past, list(features)) as training:
-            rate = F.exp(linear_term(regression.fit(training), list(features)))
-        forecast = F.least(rate, F.lit(float(MAX_SURGE * history["busiest"])))
-    return daily.where(~is_past).select(
+            forecast = F.exp(linear_term(regression.fit(training), list(features)))
+    return daily.where(day >= 0).select(
         F.date_add(first_day, day.cast("int")).alias("signup_date"),
         F.col("users").alias("actual_users"),
         forecast.alias("forecast_users"),
     )
 
 
-def _features(day: Column, known_days: int) -> dict[str, Column]:
-    features = {}
-    if known_days >= DAYS_FOR_WEEKDAYS:
-        features |= {f"weekday_{n}": (F.pmod(day, F.lit(7)) == n).cast("double") for n in range(6)}
-    if known_days >= DAYS_FOR_TREND:
-        features["trend"] = day / DAYS_PER_YEAR
-    if known_days >= DAYS_FOR_SEASONS:
-        for cycles in (1, 2):
-            angle = 2 * math.pi * cycles * day / DAYS_PER_YEAR
-            features |= {f"sin_{cycles}": F.sin(angle), f"cos_{cycles}": F.cos(angle)}
+def _features(day: Column) -> dict[str, Column]:
+    """Each is scaled by its expected effect. The trend levels off, so no distant day rules it."""
+    features = {"trend": TREND_SPREAD * 2 * F.tanh(day / (2 * DAYS_PER_YEAR))}
+    for weekday in range(7):
+        is_weekday = (F.pmod(day, F.lit(7)) == weekday).cast("int")
+        features[f"weekday_{weekday}"] = WEEKDAY_SPREAD * is_weekday
+    for cycles in (1, 2):
+        angle = 2 * math.pi * cycles * day / DAYS_PER_YEAR
+        features[f"sin_{cycles}"] = SEASON_SPREAD * F.sin(angle)
+        features[f"cos_{cycles}"] = SEASON_SPREAD * F.cos(angle)
     return features
