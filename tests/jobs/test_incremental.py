@@ -5,12 +5,19 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import STORED_TABLES, assert_matches_statement, assert_same_rows
+from tests.support import (
+    STORED_TABLES,
+    assert_matches_statement,
+    assert_same_rows,
+    sample_folder,
+    sql_rows,
+)
 from tripmart.jobs.incremental import (
     incremental_destination_fact,
     reload_routes_fact_by_month,
     upsert_dim_destinations,
 )
+from tripmart.plans.destination_star import dim_destinations
 from tripmart.sources import ConnectorWarehouse, Warehouse, open_source
 
 MERGES = {
@@ -38,17 +45,30 @@ def test_late_and_repeated_extracts_change_nothing(spark, odd_source, frames, wa
     merge(spark, with_extracts(frames, is_recent), warehouse)
     merged = merge(spark, with_extracts(frames, ~is_recent), warehouse)
     assert_matches_statement(merged, merge.__name__, odd_source)
-    folders = warehouse.folders(table)
+    loads = warehouse.load_no
     merge(spark, frames, warehouse)
-    assert warehouse.folders(table) == folders
+    assert warehouse.load_no == loads
 
 
 @pytest.mark.parametrize("table", MERGES)
-def test_one_changed_destination_rewrites_one_bucket(spark, frames, warehouse, table):
-    MERGES[table](spark, with_extracts(frames, "false"), warehouse)
-    before = set(warehouse.folders(table))
-    MERGES[table](spark, with_extracts(frames, "id = 1"), warehouse)
-    assert len(before) > 1 and len(before - set(warehouse.folders(table))) == 1
+def test_an_hourly_extract_writes_under_a_twentieth_of_the_table(spark, warehouse, table):
+    source = sample_folder("sf0.1")
+    frames = open_source(spark, source).snapshot(STORED_TABLES)
+    by_size = "SELECT extracted_at FROM destination_extracts GROUP BY 1 ORDER BY count(*), 1"
+    hours = sql_rows(source, by_size)
+    (busy_hour,) = hours[len(hours) * 9 // 10]
+    merged = MERGES[table](spark, with_extracts(frames, f"extracted_at = '{busy_hour}'"), warehouse)
+    assert warehouse.load_no == 2
+    assert 0 < warehouse.measured[table]["row_count"] < merged.count() / 20
+
+
+def test_readers_of_a_merged_dimension_see_its_nine_columns(spark, frames, warehouse):
+    merged = upsert_dim_destinations(spark, frames, warehouse).drop("outcome").collect()
+    for _ in ("with a delta", "compacted"):
+        assert warehouse["dim_destinations"].columns == dim_destinations(frames).columns
+        assert_same_rows(warehouse["dim_destinations"], merged)
+        warehouse.compact()
+    assert spark.read.parquet(*warehouse.folders("dim_destinations")).count() == len(merged)
 
 
 def test_a_failed_merge_leaves_the_dimension_whole(spark, frames, warehouse, monkeypatch):
@@ -60,7 +80,7 @@ def test_a_failed_merge_leaves_the_dimension_whole(spark, frames, warehouse, mon
     monkeypatch.setattr(warehouse.folder, "create_text", refuse)
     with pytest.raises(OSError, match="disk full"):
         upsert_dim_destinations(spark, frames, warehouse)
-    assert_same_rows(warehouse["dim_destinations"].select(*before[0].asDict()), before)
+    assert_same_rows(warehouse.read("dim_destinations").select(*before[0].asDict()), before)
 
 
 @pytest.mark.parametrize("month", ["2024-03", "unknown"])

@@ -11,6 +11,7 @@ from tests.support import STORED_TABLES, assert_matches_statement, assert_same_r
 from tripmart.jobs.refresh import refresh_warehouse, table_sizes
 from tripmart.jobs.tables import refresh_destination_fact
 from tripmart.plans import BUILDERS
+from tripmart.quality.facts import fact_duplicates
 from tripmart.sources import SchemaError, Warehouse, open_source
 
 
@@ -57,3 +58,9 @@ def test_fact_files_ascend_by_destination(spark, odd_source, small_blocks, tmp_p
     for file in files:
         ids = file["destinations_id"].to_pylist()
         assert ids == sorted(ids)
+
+
+def test_repeated_source_ids_show_as_duplicates_of_the_fact(spark, frames):
+    frames["destination_media"] = frames["destination_media"].union(frames["destination_media"])
+    fact = BUILDERS["destination_fact"](frames)
+    assert fact_duplicates(fact, frames) == fact.count() / 2 > 0

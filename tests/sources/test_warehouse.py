@@ -1,14 +1,27 @@
 from __future__ import annotations
 
+import random
+import shutil
+from collections import deque
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from tripmart.session import concurrently
-from tripmart.sources import Load, Warehouse
-from tripmart.workspace import intermediate_tables, materialize, shared_folder
+from tripmart.sources import ConnectorWarehouse, Load, Warehouse
+from tripmart.workspace import (
+    free_leftover_tables,
+    intermediate_tables,
+    materialize,
+    shared_folder,
+    store,
+)
+
+NO_GRACE = timedelta()
 
 
 @pytest.fixture
@@ -20,6 +33,10 @@ def sales(spark, *rows):
     return frame(spark, "month string, amount int", rows)
 
 
+def names(folders) -> list[str]:
+    return [Path(folder).name for folder in folders]
+
+
 def test_a_failed_load_changes_no_table_and_leaves_no_files(spark, warehouse):
     warehouse.publish({"a": spark.range(1), "b": spark.range(2)}, {"mark": 1})
     failing = spark.range(9).where(F.assert_true(F.col("id") < 8).isNull())
@@ -27,7 +44,7 @@ def test_a_failed_load_changes_no_table_and_leaves_no_files(spark, warehouse):
         warehouse.publish({"a": spark.range(5), "b": failing}, {"mark": 2})
     reopened = Warehouse(spark, warehouse.folder.path)
     assert {name: rows.count() for name, rows in reopened.items()} == {"a": 1, "b": 2}
-    assert reopened.properties == {"mark": 1} and reopened.unused_folders("a") == []
+    assert reopened.properties == {"mark": 1} and reopened.expired(NO_GRACE) == []
     assert warehouse.publish({"b": spark.range(7)}) == {"b": 7}
 
 
@@ -36,7 +53,8 @@ def test_a_reader_keeps_its_table_while_it_is_replaced(spark, warehouse):
     earlier, folders = warehouse["a"], warehouse.folders("a")
     warehouse.publish({"a": sales(spark, ("2024-05", 1))})
     assert earlier.count() == 3 and warehouse["a"].columns == ["month", "amount"]
-    assert warehouse.unused_folders("a") == folders
+    assert names(warehouse.expired(NO_GRACE)) == names(folders)
+    assert warehouse.expired(timedelta(hours=1)) == []
 
 
 def test_jobs_that_publish_at_once_keep_each_others_tables(spark, warehouse):
@@ -52,7 +70,7 @@ def test_partitions_are_replaced_emptied_and_read_alone(spark, warehouse):
     warehouse.publish({"s": Load(sales(spark, ("02", 20)), "month", replacing=["02", "03"])})
     assert_same_rows(warehouse["s"], [("01", 1), ("02", 20)])
     assert_same_rows(warehouse.read("s", ["02", "04"]), [("02", 20)])
-    assert [folder[-2:] for folder in warehouse.unused_folders("s")] == ["02", "03"]
+    assert [folder[-2:] for folder in warehouse.expired(NO_GRACE)] == ["02", "03"]
     assert warehouse.read("s", ["03"]).schema == warehouse["s"].schema
 
 
@@ -80,3 +98,95 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_block(sp
         concurrently(spark, lambda rows: materialize(spark.range(rows)), [1, 2])
         assert len(set(shared.iterdir()) - before) == 2
     assert set(shared.iterdir()) == before and kept.count() == 3
+
+
+def test_intermediate_tables_outside_any_block_expire_by_age(spark, monkeypatch):
+    monkeypatch.setattr("tripmart.workspace._leftovers", deque())
+    folder = Path(store(spark.range(3)).folder.path)
+    free_leftover_tables(timedelta(hours=1))
+    assert folder.exists()
+    free_leftover_tables(NO_GRACE)
+    assert not folder.exists()
+
+
+def test_changes_by_key_are_applied_merged_and_at_last_compacted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tripmart.sources.deltas.MAX_DELTAS", 3)
+    columns, chance, written = "id long, month string, note int", random.Random(4), []
+    expected = [(id_, f"0{id_ % 2}", 0) for id_ in range(140)]
+    warehouse.publish({"t": Load(frame(spark, columns, expected), "month", hidden=["note"])})
+    for step in range(1, 10):
+        keys = chance.sample(range(130, 150), 3)
+        rows = [(id_, chance.choice(["00", "02"]), step) for id_ in (keys[0], keys[0], keys[1])]
+        expected = [row for row in expected if row[0] not in keys] + rows
+        load = warehouse.changing(
+            "t", frame(spark, "id long", zip(keys)), frame(spark, columns, rows)
+        )
+        written.append(warehouse.publish({"t": load})["t"])
+        assert_same_rows(warehouse["t"], [row[:2] for row in expected])
+        if step == 3:
+            assert_same_rows(warehouse.read("t", ["02"]), [r for r in expected if r[1] == "02"])
+            with pytest.raises(ValueError, match="compact it first"):
+                warehouse.folders("t")
+    assert written[:3] == [6, 6, 6] and 6 < written[3] < 30
+    assert len([size for size in written if size > 100]) == 1
+
+
+def test_changes_are_refused_if_their_table_was_replaced_meanwhile(spark, warehouse):
+    warehouse.publish({"a": spark.range(50)})
+    load = warehouse.changing("a", spark.range(1), spark.range(0))
+    warehouse.publish({"a": spark.range(60)})
+    with pytest.raises(RuntimeError, match="replaced while"):
+        warehouse.publish({"a": load})
+    assert len(warehouse.free_own_loads(NO_GRACE)) == 2 and warehouse["a"].count() == 60
+
+
+def test_a_plain_read_cannot_mix_loads(spark, warehouse):
+    for _ in range(2):
+        warehouse.publish({"a": spark.range(3)})
+    for path in (warehouse.folder / "a", warehouse.folder.path):
+        with pytest.raises(AnalysisException):
+            spark.read.parquet(path)
+
+
+def test_only_own_replaced_loads_are_freed_and_old_releases_are_not_needed(
+    spark, warehouse, tmp_path
+):
+    for size in (1, 2, 3):
+        warehouse.publish({"a": spark.range(size), f"only{size}": spark.range(0)})
+    loads = Path(warehouse.folders("a")[0]).parent
+    (loads / "notes").mkdir()
+    shutil.copytree(loads.parent, tmp_path / "copy", ignore=shutil.ignore_patterns("*[12].json"))
+    inherited = Warehouse(spark, str(tmp_path / "copy"))
+    assert len(inherited.expired(NO_GRACE)) == 2 and inherited.free_own_loads(NO_GRACE) == []
+    assert inherited["a"].count() == 3
+
+    assert len(warehouse.free_own_loads(NO_GRACE)) == 2 and warehouse.expired(NO_GRACE) == []
+    assert len(list(loads.iterdir())) == 5
+    gone = [version for version, kept in warehouse.versions().items() if not kept]
+    assert gone == [("a", 2), ("a", 1)]
+    assert [rows.count() for rows in warehouse.values()] == [3, 0, 0, 0]
+
+
+def test_a_load_in_progress_does_not_expire(spark, warehouse, monkeypatch):
+    create_text, seen = warehouse.folder.create_text, []
+
+    def after_a_look(*arguments):
+        seen.append(warehouse.free_own_loads(NO_GRACE))
+        return create_text(*arguments)
+
+    monkeypatch.setattr(warehouse.folder, "create_text", after_a_look)
+    warehouse.publish({"a": spark.range(3)})
+    assert seen == [[]] and warehouse["a"].count() == 3
+
+
+def test_a_connectors_tables_survive_a_failed_run_and_are_found_again(spark, tmp_path):
+    def connect():
+        return ConnectorWarehouse(spark, "parquet", {}, table_option="path", prefix=f"{tmp_path}/")
+
+    connect().publish({"a": spark.range(1), "b": spark.range(2)})
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8).isNull())
+    with pytest.raises(Exception, match="is not true"):
+        connect().publish({"a": spark.range(5), "b": failing})
+    reopened = connect()
+    assert [name in reopened for name in "abc"] == [True, True, False]
+    assert {name: rows.count() for name, rows in reopened.items()} == {"a": 1, "b": 2}

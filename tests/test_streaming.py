@@ -6,12 +6,21 @@ import json
 import shutil
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_rows import odd_tables
-from tests.support import add_file, assert_matches_statement, assert_same_rows, write_source
+from tests.support import (
+    STORED_TABLES,
+    add_file,
+    assert_matches_statement,
+    assert_same_rows,
+    write_source,
+)
 from tripmart.collected.consolidate import merge_collected_csv
+from tripmart.jobs.incremental import reload_routes_fact_by_month
+from tripmart.jobs.tables import refresh_routes_fact
 from tripmart.sources import Warehouse
 from tripmart.streaming import collected, destinations, routes, users
 from tripmart.streaming.runner import Pace
@@ -115,3 +124,49 @@ def test_csv_files_can_arrive_as_themselves(spark, tmp_path):
         counts = collected.stream_collected_files(spark, str(tmp_path), tmp_path / "out")
     assert [row[1:] for row in sorted(counts.collect())] == [(2, 2, 0), (1, 0, 1)]
     assert merge_collected_csv(spark, tmp_path).count() == 3
+
+
+def test_collected_files_are_not_skipped_after_a_lost_checkpoint(spark, tmp_path):
+    source = write_source(tmp_path / "source", collected_files=odd_tables()["collected_files"])
+    collected.stream_collected_files(spark, source, tmp_path / "out")
+    shutil.copytree(
+        tmp_path / "out", tmp_path / "restored", ignore=shutil.ignore_patterns("_streams")
+    )
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="checkpoint of .* is lost"):
+            collected.stream_collected_files(spark, source, tmp_path / "restored")
+
+
+def test_the_fact_stream_takes_turns_with_refreshes(spark, tmp_path):
+    tables, warehouse = odd_tables(seed=1), Warehouse(spark, str(tmp_path / "out"))
+    first, *later = (tables["route_details"][start::3] for start in range(3))
+    source = write_source(tmp_path / "source", **tables | {"route_details": first})
+    for refresh, stops in zip([refresh_routes_fact, reload_routes_fact_by_month], later):
+        refresh(spark, source, warehouse)
+        add_file(source, "route_details", stops)
+        routes.stream_routes_fact(spark, source, warehouse)
+        assert_matches_statement(warehouse["routes_fact"], "routes_fact", source)
+    reload_routes_fact_by_month(spark, source, warehouse)
+    loads = (warehouse.snapshot(load_no=number + 1) for number in range(warehouse.load_no))
+    sizes = [load["routes_fact"].count() for load in loads]
+    assert sizes == sorted(sizes) and sizes[0] > 0 and sizes[-1] == sizes[-3]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (routes.stream_routes_fact, routes.ROUTES_FACT),
+        (routes.stream_planning_sessions, routes.SESSIONS),
+        (destinations.stream_category_totals, destinations.CURRENT),
+    ],
+)
+def test_late_rows_from_all_months_write_under_a_twentieth(spark, sample, tmp_path, job, table):
+    tables = {name: pq.read_table(f"{sample}/{name}.parquet").to_pylist() for name in STORED_TABLES}
+    streamed = tables[STREAMED_TABLES[job]]
+    late = streamed[::400]
+    del streamed[::400]
+    source, warehouse = write_source(tmp_path / "in", **tables), Warehouse(spark, f"{tmp_path}/out")
+    job(spark, source, warehouse)
+    add_file(source, STREAMED_TABLES[job], late)
+    assert_matches_statement(job(spark, source, warehouse), job.__name__, source)
+    assert 0 < warehouse.measured[table]["row_count"] < warehouse[table].count() / 20

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import month_key
 from tripmart.operators.joins import with_existing
+from tripmart.plans import FILE_ORDER
 from tripmart.plans.destination_star import DESTINATION_ATTRIBUTES, destination_fact
 from tripmart.plans.route_star import UNKNOWN_MONTH, route_month, routes_fact
 from tripmart.plans.versions import (
+    VERSION_KEY,
     distinct_versions,
     first_versions,
     in_version_order,
@@ -28,8 +30,7 @@ from tripmart.sources import (
     open_source,
     open_updatable,
 )
-from tripmart.sources.buckets import BUCKET, Buckets
-from tripmart.workspace import intermediate_tables, materialize
+from tripmart.workspace import intermediate_tables, materialize, materialize_if_any
 
 DIMENSION = "dim_destinations"
 FACT = "destination_fact"
@@ -40,6 +41,9 @@ ROUTES_FACT = "routes_fact"
 
 HISTORY_ATTRIBUTES = ("name", "category_id", "entry_price")
 
+# Marks a table whose first load came from here. A full refresh drops the mark.
+_MERGED = {"merges_extracts": True}
+_BOOKKEEPING = ("extracted_at", "first_digest", "outcome")
 _FACT_ATTRIBUTES = ("category_id", "entry_price", "visit_count")
 _FACT_CHILDREN = ("destination_media", "destination_facilities", "destination_addresses")
 
@@ -53,32 +57,28 @@ def upsert_dim_destinations(
     unchanged. An extract that comes again, or after a newer one, changes nothing.
     """
     tables, warehouse = open_source(spark, source), open_updatable(spark, warehouse)
-    if not Buckets.of_table(warehouse, DIMENSION):
-        buckets = Buckets.sized_for(tables["destinations"])
+    if warehouse.table_properties(DIMENSION) != _MERGED:
         rows = first_versions(tables["destinations"], *DESTINATION_ATTRIBUTES).withColumns(
             {"first_digest": _attributes_digest(), "outcome": F.lit("unchanged")}
         )
-        warehouse.publish({DIMENSION: buckets.load(rows, "id")})
+        warehouse.publish({DIMENSION: Load(rows, properties=_MERGED, hidden=_BOOKKEEPING)})
     merge_into_dimension(warehouse, tables["destination_extracts"])
-    return warehouse[DIMENSION].select("id", *DESTINATION_ATTRIBUTES, "outcome")
+    return warehouse.read(DIMENSION).select("id", *DESTINATION_ATTRIBUTES, "outcome")
 
 
 @intermediate_tables()
 def merge_into_dimension(warehouse: Warehouse, extracts: DataFrame) -> None:
     """Insert or overwrite the dimension rows for which ``extracts`` hold a newer version."""
-    buckets = Buckets.of_table(warehouse, DIMENSION)
-    offered = buckets.touched(latest_versions(extracts, *DESTINATION_ATTRIBUTES), "id")
-    stored = warehouse.read(DIMENSION, offered.buckets)
+    offered = latest_versions(extracts, *DESTINATION_ATTRIBUTES)
+    stored = warehouse.read(DIMENSION).join(extracts, "id", "left_semi")
     outcome = (
         F.when(F.col("first_digest").isNull(), "inserted")
         .when(F.col("first_digest") == _attributes_digest(), "unchanged")
         .otherwise("updated")
     )
-    newer = newer_than(offered.rows, stored, "first_digest").withColumn("outcome", outcome)
-    changes = buckets.touched(newer, "id")
-    if changes.buckets:
-        load = buckets.delete_and_insert(warehouse, DIMENSION, "id", changes, changes.rows)
-        warehouse.publish({DIMENSION: load})
+    newer = newer_than(offered, stored, "first_digest").withColumn("outcome", outcome)
+    if (changes := materialize_if_any(newer)) is not None:
+        warehouse.publish({DIMENSION: warehouse.changing(DIMENSION, changes.select("id"), changes)})
 
 
 def _attributes_digest() -> Column:
@@ -100,34 +100,29 @@ def incremental_destination_fact(
     The result equals a full rebuild from each destination's newest version.
     """
     tables, warehouse = open_source(spark, source), open_updatable(spark, warehouse)
-    if not Buckets.of_table(warehouse, FACT):
-        buckets = Buckets.sized_for(tables["destinations"])
+    if warehouse.table_properties(FACT) != _MERGED:
         with intermediate_tables():
-            loads = {
-                FACT: buckets.load(destination_fact(tables), "destinations_id"),
-                FACT_VERSIONS: buckets.load(first_versions(tables["destinations"]), "id"),
-            }
-            warehouse.publish(loads)
+            fact = Load(destination_fact(tables), sort_by=FILE_ORDER[FACT], properties=_MERGED)
+            warehouse.publish({FACT: fact, FACT_VERSIONS: first_versions(tables["destinations"])})
     apply_to_fact(warehouse, tables, tables["destination_extracts"])
-    return warehouse[FACT].drop(BUCKET)
+    return warehouse[FACT]
 
 
 @intermediate_tables()
 def apply_to_fact(warehouse: Warehouse, tables: Tables, extracts: DataFrame) -> None:
     """Rebuild the fact rows of the destinations for which ``extracts`` hold a newer version."""
-    buckets = Buckets.of_table(warehouse, FACT)
-    newer = newer_than(latest_versions(extracts, *_FACT_ATTRIBUTES), warehouse[FACT_VERSIONS])
-    changes = buckets.touched(newer, "id")
-    if not changes.buckets:
+    stored = warehouse[FACT_VERSIONS].join(extracts, "id", "left_semi")
+    changes = materialize_if_any(newer_than(latest_versions(extracts, *_FACT_ATTRIBUTES), stored))
+    if changes is None:
         return
     affected = {
-        name: with_existing(tables[name], "destination_id", changes.rows) for name in _FACT_CHILDREN
+        name: with_existing(tables[name], "destination_id", changes) for name in _FACT_CHILDREN
     }
-    rows = destination_fact(ChainMap({**affected, "destinations": changes.rows}, tables))
-    versions = changes.rows.select("id", "extracted_at")
+    rows = destination_fact(ChainMap({**affected, "destinations": changes}, tables))
+    ids = changes.select("id")
     loads = {
-        FACT: buckets.delete_and_insert(warehouse, FACT, "destinations_id", changes, rows),
-        FACT_VERSIONS: buckets.delete_and_insert(warehouse, FACT_VERSIONS, "id", changes, versions),
+        FACT: warehouse.changing(FACT, ids.toDF("destinations_id"), rows),
+        FACT_VERSIONS: warehouse.changing(FACT_VERSIONS, ids, changes.select(*VERSION_KEY)),
     }
     warehouse.publish(loads)
 
@@ -141,18 +136,22 @@ def reload_routes_fact_by_month(
     """Reload one month of the route fact, by default the latest, and describe every stored month.
 
     ``month`` is ``yyyy-MM``, or ``unknown`` for routes without a date. A fact that isn't stored by
-    month yet is loaded whole first. The files of other months are left untouched.
+    month yet is loaded whole first, and one that a stream has changed is compacted. Otherwise the
+    files of other months are left untouched.
     """
     tables, warehouse = open_source(spark, source), open_updatable(spark, warehouse)
     with intermediate_tables():
         if warehouse.partition_column(ROUTES_FACT) != "route_month":
-            whole = Load(routes_fact(tables, route_month()), "route_month")
-            warehouse.publish({ROUTES_FACT: whole})
+            warehouse.publish({ROUTES_FACT: _by_month(routes_fact(tables, route_month()))})
+        warehouse.compact(ROUTES_FACT)
         month = month or tables["routes"].agg(month_key(F.max("created_at"))).first()[0]
         if month:
-            reloaded = Load(_fact_of_month(tables, month), "route_month", replacing=[month])
-            warehouse.publish({ROUTES_FACT: reloaded})
-    return _describe_months(warehouse[ROUTES_FACT])
+            warehouse.publish({ROUTES_FACT: _by_month(_fact_of_month(tables, month), [month])})
+    return _describe_months(warehouse.read(ROUTES_FACT))
+
+
+def _by_month(fact: DataFrame, replacing: list[str] | None = None) -> Load:
+    return Load(fact, "route_month", replacing, hidden=["route_month"])
 
 
 def _fact_of_month(tables: Tables, month: str) -> DataFrame:

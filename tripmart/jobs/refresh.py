@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.groups import union_by_name
-from tripmart.operators.profiling import table_size
+from tripmart.operators.profiling import missing_counts, table_size
 from tripmart.plans import BUILDERS, STARS, as_loads
-from tripmart.quality.facts import fact_quality
+from tripmart.quality.facts import fact_duplicates
 from tripmart.session import concurrently
 from tripmart.sources import SourceLike, Tables, WarehouseLike, open_source, open_warehouse
-from tripmart.sources.warehouse import PublishedTables
+from tripmart.sources.loads import PublishedTables
 from tripmart.workspace import intermediate_tables
 
 log = logging.getLogger(__name__)
 
+_FACT = "destination_fact"
+
 
 def refresh_warehouse(
     spark: SparkSession,
@@ -30,7 +33,7 @@ def refresh_warehouse(
 
     Every source is checked before anything is written, and read in one state for both stars. The
     tables can then be queried by name. If the run fails, readers keep the earlier tables and the
-    next run needs no clean-up.
+    next run needs no clean-up. The figures are taken while the tables are written.
     """
     if unknown := [star for star in stars if star not in STARS]:
         raise ValueError(f"Unknown stars {unknown}; choose from {list(STARS)}")
@@ -39,13 +42,21 @@ def refresh_warehouse(
     warehouse = open_warehouse(spark, warehouse)
     with intermediate_tables():
         tables = open_source(spark, source).snapshot(sources)
-        warehouse.publish(as_loads(concurrently(spark, lambda name: BUILDERS[name](tables), names)))
+        loads = as_loads(concurrently(spark, lambda name: BUILDERS[name](tables), names))
+        for name, load in loads.items():
+            loads[name] = replace(load, measures=missing_counts(load.rows))
+        warehouse.publish(loads)
+        published = warehouse.register_views(names)
+        if _FACT in published:
+            duplicates = {"duplicates_left": fact_duplicates(published[_FACT], tables)}
+            log.info("Quality of %s: %s", _FACT, warehouse.measured[_FACT] | duplicates)
+
+    def size(name: str) -> Column:
+        rows, *missing = warehouse.measured[name].values()
+        return F.struct(F.lit(name), F.lit(rows).cast("long"), F.lit(sum(missing)).cast("long"))
 
-    published = warehouse.register_views(names)
-    if "destination_fact" in published:
-        measures = dict(fact_quality(published["destination_fact"]).collect())
-        log.info("Quality of destination_fact: %s", measures)
-    return table_sizes(published)
+    sizes = spark.range(1, numPartitions=1).select(F.inline(F.array(*map(size, names))))
+    return sizes.toDF("table_name", "row_count", "null_cells")
 
 
 def refresh_destination_star(
@@ -67,7 +78,7 @@ def with_both_stars(
 ) -> PublishedTables:
     """The warehouse, after a first refresh if it lacks any table of the stars."""
     warehouse = open_warehouse(spark, warehouse)
-    if not set(BUILDERS) <= set(warehouse):
+    if not all(name in warehouse for name in BUILDERS):
         refresh_warehouse(spark, source, warehouse)
     return warehouse
 

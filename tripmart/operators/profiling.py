@@ -26,9 +26,14 @@ def null_counts(rows: DataFrame) -> DataFrame:
     return _count_per_column(rows, tests, "missing")
 
 
+def missing_counts(rows: DataFrame) -> dict[str, Column]:
+    """An aggregate ``missing_NAME`` for each column, which counts NaN too."""
+    return {f"missing_{name}": F.count_if(value.isNull()) for name, value in _values(rows).items()}
+
+
 def table_size(rows: DataFrame) -> DataFrame:
     """One row: the table's ``row_count``, and its ``null_cells`` over all columns."""
-    missing = (F.count_if(value.isNull()) for value in _values(rows).values())
+    missing = missing_counts(rows).values()
     return rows.agg(F.count("*").alias("row_count"), sum(missing, F.lit(0)).alias("null_cells"))
 
 

@@ -11,7 +11,7 @@ from tripmart.operators.groups import union_by_name
 from tripmart.plans import BUILDERS
 from tripmart.plans.destination_star import destination_fact_with_copies
 from tripmart.session import concurrently
-from tripmart.sources import SourceLike, WarehouseLike, open_source, open_warehouse
+from tripmart.sources import SourceLike, Tables, WarehouseLike, open_source, open_warehouse
 
 QUARANTINED_STOPS = "rejected_route_stops"
 
@@ -54,6 +54,21 @@ def fact_quality(fact: DataFrame, copies: str | None = None) -> DataFrame:
     return totals.unpivot([], list(measures), "measure", "amount")
 
 
+def fact_duplicates(fact: DataFrame, tables: Tables) -> int:
+    """The duplicate rows of a destination fact that was built from ``tables``.
+
+    Only a repeated id in its sources can cause any. So the sources' ids are checked first, and the
+    much larger fact is shuffled only if one repeats.
+    """
+    ids = union_by_name(
+        tables[name].select(F.xxhash64(F.lit(name), "id").alias("id"))
+        for name in ("destinations", "categories", "destination_media", "destination_addresses")
+    )
+    if ids.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        return 0
+    return dict(fact_quality(fact).collect())["duplicates_left"]
+
+
 def fact_quality_report(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The check before loading: missing values and duplicate rows of the destination fact."""
     return fact_quality(destination_fact_with_copies(open_source(spark, source)), "copies")

@@ -1,22 +1,19 @@
 """Where tables come from and go to: Parquet folders, databases, CSV, JSON and the warehouse."""
 
+from tripmart.sources.connectors import ConnectorWarehouse
 from tripmart.sources.database import JdbcSource
+from tripmart.sources.loads import Load, Loads, PublishedTables
 from tripmart.sources.schemas import SchemaError
 from tripmart.sources.tables import ParquetSource, Source, SourceLike, Tables, open_source
-from tripmart.sources.warehouse import (
-    ConnectorWarehouse,
-    Load,
-    Warehouse,
-    WarehouseLike,
-    open_updatable,
-    open_warehouse,
-)
+from tripmart.sources.warehouse import Warehouse, WarehouseLike, open_updatable, open_warehouse
 
 __all__ = [
     "ConnectorWarehouse",
     "JdbcSource",
     "Load",
+    "Loads",
     "ParquetSource",
+    "PublishedTables",
     "SchemaError",
     "Source",
     "SourceLike",

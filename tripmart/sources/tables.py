@@ -10,9 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators.groups import union_by_name
 from tripmart.session import concurrently, split_skewed_joins
 from tripmart.sources.csv_files import read_files, stream_files
 from tripmart.sources.schemas import LOOKUP_KINDS, SOURCE_SCHEMAS, conform
+from tripmart.sources.warehouse import Warehouse, is_warehouse
 from tripmart.storage import Folder
 
 Tables = Mapping[str, DataFrame]
@@ -31,15 +33,29 @@ class Source(Tables):
         self._opened: dict[str, DataFrame] = {}
         split_skewed_joins(spark)
 
+    @abstractmethod
+    def _has(self, name: str) -> bool:
+        """Whether the source holds a table of that name."""
+
     @abstractmethod
     def _read(self, name: str) -> DataFrame:
         """The table as the source holds it."""
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = conform(self._read(name), name)
+            self._opened[name] = conform(self._read_or_derive(name), name)
         return self._opened[name]
 
+    def _read_or_derive(self, name: str) -> DataFrame:
+        """A source needs either ``lookups`` or its four kinds as tables, and then serves both."""
+        if name in LOOKUP_KINDS and not self._has(name) and self._has("lookups"):
+            return self["lookups"].where(F.col("kind") == LOOKUP_KINDS[name]).drop("kind")
+        if name == "lookups" and not self._has(name):
+            return union_by_name(
+                self[table].withColumn("kind", F.lit(kind)) for table, kind in LOOKUP_KINDS.items()
+            )
+        return self._read(name)
+
     def __iter__(self) -> Iterator[str]:
         return iter(SOURCE_SCHEMAS)
 
@@ -78,11 +94,12 @@ class ParquetSource(Source):
         pattern = self.folder / f"{{{self._entry(name)}}}"
         return conform(reader.schema(schema).parquet(pattern), name)
 
+    def _has(self, name: str) -> bool:
+        return self._entry(name) is not None
+
     def _read(self, name: str) -> DataFrame:
         if entry := self._entry(name):
             return self.spark.read.parquet(self.folder / entry)
-        if name in LOOKUP_KINDS:
-            return _lookups_of_kind(self["lookups"], name)
         if self._is_loose_files(name):
             return read_files(self.spark, self.folder / _LOOSE_FILES)
         raise FileNotFoundError(f"{self.folder.path} holds no table {name}")
@@ -101,9 +118,10 @@ class FrameSource(Source):
         super().__init__(spark)
         self._frames = frames
 
+    def _has(self, name: str) -> bool:
+        return name in self._frames
+
     def _read(self, name: str) -> DataFrame:
-        if name in LOOKUP_KINDS and name not in self._frames:
-            return _lookups_of_kind(self["lookups"], name)
         return self._frames[name]
 
 
@@ -111,13 +129,12 @@ SourceLike = str | PathLike | Tables
 
 
 def open_source(spark: SparkSession, source: SourceLike) -> Source:
-    """A ``Source`` for a Parquet folder, a mapping of DataFrames, or a source that is open."""
+    """A ``Source`` for a Parquet folder, a staged extract, a mapping of DataFrames, or a source."""
     if isinstance(source, Source):
         return source
     if isinstance(source, Mapping):
         return FrameSource(spark, source)
-    return ParquetSource(spark, str(source))
-
-
-def _lookups_of_kind(lookups: DataFrame, table: str) -> DataFrame:
-    return lookups.where(F.col("kind") == LOOKUP_KINDS[table]).drop("kind")
+    files = ParquetSource(spark, str(source))
+    if is_warehouse(files.folder) and not any(map(files._has, SOURCE_SCHEMAS)):
+        return FrameSource(spark, Warehouse(spark, str(source)).snapshot())
+    return files

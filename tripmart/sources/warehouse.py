@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import threading
-from abc import abstractmethod
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from copy import deepcopy
-from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from os import PathLike
 from typing import Any
 
@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions import named
 from tripmart.session import concurrently, split_skewed_joins
+from tripmart.sources import deltas
+from tripmart.sources.loads import Delta, Load, Loads, PublishedTables, as_load
 from tripmart.sources.schemas import empty_table
 from tripmart.storage import Folder, OwnFolder
 from tripmart.workspace import output_path
@@ -28,62 +30,50 @@ log = logging.getLogger(__name__)
 
 # Appends to a partition are rewritten as one folder when there are this many.
 MAX_APPENDS = 32
+# How long a replaced load stays for those who are still reading it.
+DEFAULT_GRACE = timedelta(hours=24)
+
+_LOADS, _RELEASES = "_loads", "_releases"
+_LOAD_NAME = re.compile(r"load_id=.+-(\d{8}T\d{6}Z)-[0-9a-f]{32}")
+_LAYOUT = ("partition_by", "sort_by", "properties", "hidden")
+_NO_TABLE = {
+    "partition_by": None,
+    "sort_by": [],
+    "properties": {},
+    "hidden": [],
+    "folders": [],
+    "rows": 0,
+    "deltas": {},
+}
+
+Release = dict[str, Any]
+Table = dict[str, Any]
 
 _release_lock = threading.Lock()
-
-
-@dataclass(frozen=True)
-class Load:
-    """Rows to publish, and how they relate to what the table holds.
-
-    With ``partition_by``, each value of that column (a month or a bucket number) gets a folder.
-    ``replacing`` then names the partitions whose stored rows go; an empty one makes the load an
-    append. Without ``replacing``, the load replaces the whole table. ``properties`` are published
-    with it.
-    """
-
-    rows: DataFrame
-    partition_by: str | None = None
-    replacing: Collection[object] | None = None
-    sort_by: Sequence[str] = ()
-    properties: Mapping[str, Any] = field(default_factory=dict)
-
-
-Loads = Mapping[str, DataFrame | Load]
-
-
-class PublishedTables(Mapping[str, DataFrame]):
-    """Somewhere that tables can be published to and read from by name."""
-
-    @abstractmethod
-    def publish(self, tables: Loads) -> dict[str, int]:
-        """Write the tables, and return the number of rows written to each."""
-
-    def register_views(self, names: Collection[str] | None = None) -> dict[str, DataFrame]:
-        """Make all or the named tables, as they are now, available to ``spark.sql`` by name."""
-        tables = {name: self[name] for name in names or self}
-        for name, rows in tables.items():
-            rows.createOrReplaceTempView(name)
-        return tables
+# The loads that this process has made, by URI: those it is still writing, and those it may free.
+_unfinished: set[str] = set()
+_finished: dict[str, OwnFolder] = {}
 
 
 class Warehouse(PublishedTables):
     """Parquet tables in a folder, replaced together or not at all.
 
     Overwriting a Parquet folder empties it first, so a failed job would leave the dashboard with
-    nothing. Each load is therefore written beside the earlier ones, and takes effect through one
-    small numbered file in ``_releases`` that lists the current folders of every table. Jobs that
-    update the same table in part must not run at the same time.
+    nothing. Each load is therefore written to a new folder in ``_loads``, and takes effect through
+    one small numbered file in ``_releases`` that lists the current folders of every table. No
+    folder holds just the loads of one table, so that a plain read can't mistake them for it. Jobs
+    that update the same table in part must not run at the same time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__()
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._known: dict[str, Any] = {"number": 0, "tables": {}, "properties": {}}
+        self._known: Release = {"number": 0, "tables": {}, "properties": {}}
         split_skewed_joins(spark)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(name)
+        return self.snapshot([name])[name]
 
     def __contains__(self, name: object) -> bool:
         return name in self._release()["tables"]
@@ -99,152 +89,189 @@ class Warehouse(PublishedTables):
         """Values that jobs have published along with their tables."""
         return self._release()["properties"]
 
+    @property
+    def load_no(self) -> int:
+        """How many loads have been published, which is also the number of the last one."""
+        return self._release()["number"]
+
+    def snapshot(
+        self, names: Collection[str] | None = None, load_no: int | None = None
+    ) -> dict[str, DataFrame]:
+        """All or the named tables as they were after one and the same load, by default the last."""
+        release = self._release() if load_no is None else self._read_release(load_no)
+        tables = {name: release["tables"][name] for name in names or release["tables"]}
+        return {name: self._rows(table).drop(*table["hidden"]) for name, table in tables.items()}
+
     def read(self, name: str, partitions: Collection[object] | None = None) -> DataFrame:
-        """A table, or the given partitions of it. Later loads don't affect the DataFrame."""
-        table = self._release()["tables"][name]
-        schema = StructType.fromJson(table["schema"])
-        folders = table["folders"] if partitions is None else _holding(table["folders"], partitions)
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema)
-        if table["partition_by"]:
-            reader = reader.option("basePath", self.folder / name)
-        rows = reader.parquet(*(self.folder / folder for folder in folders))
-        return rows.select(*map(named, schema.names)) if table["partition_by"] else rows
+        """A table with its hidden columns, or the given partitions of it."""
+        return self._rows(self._release()["tables"][name], partitions)
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table now, for readers outside this library."""
-        return [self.folder / folder for folder in self._release()["tables"][name]["folders"]]
+        table = self._release()["tables"][name]
+        if table["deltas"]:
+            raise ValueError(f"{name} has changes that aren't in its folders; compact it first")
+        return [self.folder / folder for folder in table["folders"]]
 
     def partition_column(self, name: str) -> str | None:
         """The column that a table is stored by; None if there is none, or no such table."""
-        return self._release()["tables"].get(name, {}).get("partition_by")
+        return self._table(name)["partition_by"]
 
     def table_properties(self, name: str) -> dict[str, Any]:
         """The properties of a table's last load; none if there is no such table."""
-        return self._release()["tables"].get(name, {}).get("properties", {})
+        return self._table(name)["properties"]
 
     def partitions(self, name: str) -> list[str]:
         return sorted(set(map(_partition_of, self.folders(name))))
 
-    def unused_folders(self, name: str) -> list[str]:
-        """A table's folders that it doesn't use now, for a retention job to expire by age.
-
-        The library never deletes them: a slow reader may still need one, and a young one may belong
-        to a load in progress.
-        """
-        stored = []
-        for load in self.folder.names(name):
-            path = f"{name}/{load}"
-            partitions = [f"{path}/{part}" for part in self.folder.names(path) if "=" in part]
-            stored += [self.folder / folder for folder in partitions or [path]]
-        return sorted(set(stored) - set(self.folders(name)))
-
     def appending(self, name: str, rows: DataFrame) -> Load:
         """The load that adds rows to a partitioned table, and compacts fragmented partitions."""
         appends = Counter(map(_partition_of, self.folders(name)))
         fragmented = [partition for partition, count in appends.items() if count >= MAX_APPENDS]
         rows = self.read(name, fragmented).unionByName(rows)
-        return Load(rows, self.partition_column(name), replacing=fragmented)
+        return replace(_laid_out(rows, self._table(name)), replacing=fragmented)
+
+    def changing(self, name: str, keys: DataFrame, rows: DataFrame) -> Load:
+        """The load that swaps all stored rows of some distinct, non-null ``keys`` for ``rows``.
+
+        It writes only the change, until the changes have grown enough to be worth a compaction.
+        """
+        table, key = self._release()["tables"][name], keys.columns
+        delta, sizes = deltas.as_delta(rows, keys), list(table["deltas"].values())
+        if sum(sizes) >= deltas.COMPACTION_SHARE * table["rows"] or table.get("key", key) != key:
+            return _laid_out(deltas.applied(self._rows(table), delta, key), table)
+        earlier = dict(list(table["deltas"].items())[: len(sizes) - deltas.worth_merging(sizes)])
+        absorbed = [self._delta(table, folder) for folder in list(table["deltas"])[len(earlier) :]]
+        rows = deltas.merged([*absorbed, delta], key).hint("rebalance")
+        return Load(rows, delta=Delta(key, table["folders"], earlier))
+
+    def compact(self, *names: str) -> dict[str, int]:
+        """Write those of all or the named tables anew that have deltas, and return their sizes."""
+        tables = {name: self._table(name) for name in names or self}
+        pending = {name: table for name, table in tables.items() if table["deltas"]}
+        loads = {name: _laid_out(self._rows(table), table) for name, table in pending.items()}
+        return self.publish(loads) if loads else {}
 
     def publish(self, tables: Loads, properties: Mapping[str, Any] | None = None) -> dict[str, int]:
         """Write all tables, then switch readers to them and to ``properties`` in one step."""
-        loads = {name: _as_load(table) for name, table in tables.items()}
-        prefix = f"load_id={datetime.now(UTC):%Y%m%dT%H%M%S}-"
-        targets = {name: OwnFolder(self.spark, self.folder / name, prefix) for name in loads}
+        loads = {name: as_load(table) for name, table in tables.items()}
+        started = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}"
+        parent = self.folder / _LOADS
+        targets = {n: OwnFolder(self.spark, parent, f"load_id={n}-{started}-") for n in loads}
+        by_uri = {f"{self.folder.uri}/{_LOADS}/{own.name}": own for own in targets.values()}
+        _unfinished.update(by_uri)
         try:
-            counts = concurrently(
-                self.spark, lambda name: _write(name, loads[name], targets[name].path), loads
-            )
-        except Exception:
-            for target in targets.values():
-                target.remove()
-            raise
-        with _release_lock:
-            while not self._try_release(loads, targets, properties or {}):
-                log.info("Another job published first; adding this load to its release")
-        return counts
-
-    def _release(self) -> dict[str, Any]:
-        """The newest release. Their numbers have no gaps, so it is found without listing them."""
-        number, stride = self._known["number"], 1
-        while stride:
-            if self.folder.has(_release_file(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
+            measured = _write_all(self.spark, loads, targets)
+            _finished.update(by_uri)
+            with _release_lock:
+                while not self._try_release(loads, targets, measured, properties or {}):
+                    log.info("Another job published first; adding this load to its release")
+        finally:
+            _unfinished.difference_update(by_uri)
+        return self._report(measured)
+
+    def versions(self) -> dict[tuple[str, int], bool]:
+        """For each table and load that wrote it, whether all files of that version still exist."""
+        return {
+            (name, release["number"]): all(map(self.folder.has, _all_folders(table)))
+            for release in self._history()
+            for name, table in release["tables"].items()
+            if table.get("load_no") == release["number"]
+        }
+
+    def expired(self, grace: timedelta) -> list[str]:
+        """The loads and partitions that no table has used, and no job has begun, within ``grace``.
+
+        It must exceed the time of the slowest reader, and of the slowest load in another process.
+        """
+        since = datetime.now(UTC) - grace
+        stamps = filter(None, map(_LOAD_NAME.fullmatch, self.folder.names(_LOADS)))
+        old = [f"{_LOADS}/{name[0]}" for name in stamps if datetime.fromisoformat(name[1]) <= since]
+        old = [load for load in old if f"{self.folder.uri}/{load}" not in _unfinished]
+        used: set[str] = set()
+        for release in self._history():
+            used.update(*(_all_folders(table) for table in release["tables"].values()))
+            if release.get("time", 0) <= since.timestamp():
+                break
+        partly_used, candidates = {folder.rpartition("/")[0] for folder in used}, []
+        for load in old:
+            parts = self.folder.names(load) if load in partly_used else []
+            candidates += [f"{load}/{part}" for part in parts if "=" in part] or [load]
+        return [f"{self.folder.uri}/{folder}" for folder in candidates if folder not in used]
+
+    def free_own_loads(self, grace: timedelta) -> list[str]:
+        """Remove and return those wholly ``expired`` loads that this process has written."""
+        freed = [uri for uri in self.expired(grace) if uri in _finished]
+        for uri in freed:
+            if own := _finished.pop(uri, None):
+                own.remove()
+        return freed
+
+    def _table(self, name: str) -> Table:
+        return self._release()["tables"].get(name, _NO_TABLE)
+
+    def _rows(self, table: Table, partitions: Collection[object] | None = None) -> DataFrame:
+        schema, column = StructType.fromJson(table["schema"]), table["partition_by"]
+        folders = table["folders"] if partitions is None else _holding(table["folders"], partitions)
+        if not folders:
+            rows = empty_table(self.spark, schema)
+        else:
+            reader = self.spark.read.schema(schema)
+            if column:
+                reader = reader.option("basePath", self.folder / folders[0].split("/")[0])
+            rows = reader.parquet(*(self.folder / folder for folder in folders))
+            rows = rows.select(*map(named, schema.names)) if column else rows
+        if not table["deltas"]:
+            return rows
+        changes = [self._delta(table, folder) for folder in table["deltas"]]
+        rows = deltas.applied(rows, deltas.merged(changes, table["key"]), table["key"])
+        return rows if partitions is None else rows.where(named(column).isin(*partitions))
+
+    def _delta(self, table: Table, folder: str) -> DataFrame:
+        schema = StructType.fromJson(table["schema"]).add(deltas.MARKER, "boolean")
+        return self.spark.read.schema(schema).parquet(self.folder / folder)
+
+    def _release(self) -> Release:
+        """The newest release. Older ones may have been deleted, from the oldest on."""
+        number = self._known["number"]
+        if not self.folder.has(_release_file(number)):
+            names = [name for name in self.folder.names(_RELEASES) if name.endswith(".json")]
+            number = int(names[-1].removesuffix(".json")) if names else 0
+        while self.folder.has(_release_file(number + 1)):
+            number += 1
         if number > self._known["number"]:
-            self._known = json.loads(self.folder.read_text(_release_file(number)))
+            self._known = self._read_release(number)
         return self._known
 
+    def _read_release(self, number: int) -> Release:
+        release = json.loads(self.folder.read_text(_release_file(number)))
+        tables = {name: _NO_TABLE | table for name, table in release["tables"].items()}
+        return release | {"tables": tables}
+
+    def _history(self) -> Iterator[Release]:
+        """The releases that are still on record, from the newest back."""
+        number = self.load_no
+        while self.folder.has(_release_file(number)):
+            yield self._read_release(number)
+            number -= 1
+
     def _try_release(
         self,
         loads: Mapping[str, Load],
         targets: Mapping[str, OwnFolder],
+        measured: Mapping[str, Mapping[str, Any]],
         properties: Mapping[str, Any],
     ) -> bool:
         release = deepcopy(self._release())
-        for name, load in loads.items():
-            stored = release["tables"].get(name, {"partition_by": load.partition_by, "folders": []})
-            release["tables"][name] = {
-                "schema": load.rows.schema.jsonValue(),
-                "partition_by": load.partition_by,
-                "properties": dict(load.properties),
-                "folders": _kept(name, stored, load) + _written(name, targets[name], load),
-            }
-        release["number"] += 1
+        release.update(number=release["number"] + 1, time=datetime.now(UTC).timestamp())
         release["properties"].update(properties)
+        for name, load in loads.items():
+            stored = release["tables"].get(name, _NO_TABLE | {"partition_by": load.partition_by})
+            table = _after(name, stored, load, targets[name], measured[name]["row_count"])
+            release["tables"][name] = table | {"load_no": release["number"]}
         return self.folder.create_text(_release_file(release["number"]), json.dumps(release))
 
 
-class ConnectorWarehouse(PublishedTables):
-    """Tables in a database or cloud warehouse that Spark has a connector for.
-
-    ``table_option`` is the connector's option for the table name, and ``prefix`` is put before
-    each name. Tables are replaced one by one, each as safely as the connector does it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        connector: str,
-        options: Mapping[str, str],
-        *,
-        table_option: str = "dbtable",
-        prefix: str = "",
-    ):
-        self.spark = spark
-        self._connector = connector
-        self._options = dict(options)
-        self._table_option = table_option
-        self._prefix = prefix
-        self._published: dict[str, int] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.format(self._connector).options(**self._address(name)).load()
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._published)
-
-    def __len__(self) -> int:
-        return len(self._published)
-
-    def publish(self, tables: Loads) -> dict[str, int]:
-        loads = {name: _as_load(table) for name, table in tables.items()}
-        if any(load.replacing is not None for load in loads.values()):
-            raise ValueError("A connector warehouse can only replace whole tables")
-        counts = {name: self._replace(name, load.rows) for name, load in loads.items()}
-        self._published.update(counts)
-        return counts
-
-    def _replace(self, name: str, rows: DataFrame) -> int:
-        rows.write.format(self._connector).options(**self._address(name)).save(mode="overwrite")
-        return _reported(name, self[name].count())
-
-    def _address(self, name: str) -> dict[str, str]:
-        return {**self._options, self._table_option: self._prefix + name}
-
-
 WarehouseLike = str | PathLike | PublishedTables | None
 
 
@@ -256,22 +283,41 @@ def open_warehouse(spark: SparkSession, warehouse: WarehouseLike) -> PublishedTa
 
 
 def open_updatable(spark: SparkSession, warehouse: WarehouseLike) -> Warehouse:
-    """Like ``open_warehouse``, for jobs that replace parts of tables."""
+    """Like ``open_warehouse``, for jobs that replace parts of tables or look at earlier loads."""
     opened = open_warehouse(spark, warehouse)
     if not isinstance(opened, Warehouse):
-        raise TypeError("Incremental loads and streams need a warehouse folder")
+        raise TypeError("This job needs a warehouse folder")
     return opened
 
 
+def is_warehouse(folder: Folder) -> bool:
+    return folder.has(_RELEASES)
+
+
 def _release_file(number: int) -> str:
-    return f"_releases/{number:012d}.json"
+    return f"{_RELEASES}/{number:012d}.json"
+
+
+def _all_folders(table: Table) -> list[str]:
+    return [*table["folders"], *table["deltas"]]
+
 
+def _laid_out(rows: DataFrame, like: Table) -> Load:
+    return Load(rows, **{setting: like[setting] for setting in _LAYOUT})
 
-def _as_load(table: DataFrame | Load) -> Load:
-    return table if isinstance(table, Load) else Load(table)
 
+def _write_all(
+    spark: SparkSession, loads: Mapping[str, Load], targets: Mapping[str, OwnFolder]
+) -> dict[str, dict[str, Any]]:
+    try:
+        return concurrently(spark, lambda name: _write(loads[name], targets[name].path), loads)
+    except Exception:
+        for target in targets.values():
+            target.remove()
+        raise
 
-def _write(name: str, load: Load, path: str) -> int:
+
+def _write(load: Load, path: str) -> dict[str, Any]:
     rows = load.rows
     partitioning = [load.partition_by] if load.partition_by else []
     if partitioning:
@@ -280,29 +326,34 @@ def _write(name: str, load: Load, path: str) -> int:
     if load.sort_by:
         rows = rows.sortWithinPartitions(*partitioning, *map(F.asc_nulls_last, load.sort_by))
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.partitionBy(partitioning).parquet(path)
-    return _reported(name, written.get["rows"])
-
-
-def _reported(name: str, rows: int) -> int:
-    log.info("Loaded %s: %d rows", name, rows)
-    return rows
-
-
-def _written(name: str, target: OwnFolder, load: Load) -> list[str]:
-    folder = f"{name}/{target.name}"
-    if not load.partition_by:
-        return [folder]
-    return [f"{folder}/{part}" for part in target.names() if part.startswith(load.partition_by)]
-
-
-def _kept(name: str, stored: Mapping[str, Any], load: Load) -> list[str]:
-    if load.replacing is None:
-        return []
-    if stored["partition_by"] != load.partition_by:
-        raise ValueError(f"{name} isn't stored by {load.partition_by}; load it whole first")
-    replaced = set(_holding(stored["folders"], load.replacing))
-    return [folder for folder in stored["folders"] if folder not in replaced]
+    measures = (measure.alias(name) for name, measure in load.all_measures().items())
+    rows.observe(written, *measures).write.partitionBy(partitioning).parquet(path)
+    return written.get
+
+
+def _after(name: str, stored: Table, load: Load, target: OwnFolder, rows: int) -> Table:
+    """A table's entry in the release that publishes a load."""
+    folder = f"{_LOADS}/{target.name}"
+    if load.delta:
+        if stored["folders"] != load.delta.base:
+            raise RuntimeError(f"{name} was replaced while its changes were computed; run again")
+        return stored | {"key": load.delta.key, "deltas": {**load.delta.earlier, folder: rows}}
+
+    folders = [folder]
+    if load.partition_by:
+        folders = [f"{folder}/{part}" for part in target.names() if "=" in part]
+    if load.replacing is not None:
+        if stored["partition_by"] != load.partition_by:
+            raise ValueError(f"{name} isn't stored by {load.partition_by}; load it whole first")
+        if stored["deltas"]:
+            raise ValueError(f"{name} has changes that aren't in its folders; compact it first")
+        replaced = set(_holding(stored["folders"], load.replacing))
+        kept = [folder for folder in stored["folders"] if folder not in replaced]
+        # The size only times compactions, so an estimate will do.
+        rows += stored["rows"] * len(kept) // max(len(stored["folders"]), 1)
+        folders = kept + folders
+    layout = {setting: getattr(load, setting) for setting in _LAYOUT}
+    return layout | {"schema": load.rows.schema.jsonValue(), "folders": folders, "rows": rows}
 
 
 def _holding(folders: Sequence[str], partitions: Collection[object]) -> list[str]:

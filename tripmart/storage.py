@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cached_property
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
@@ -21,7 +22,7 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    @property
+    @cached_property
     def uri(self) -> str:
         """The path with its scheme, for readers that don't know the session's file system."""
         return self._files.makeQualified(self._as_path(self.path)).toUri().toString()

@@ -19,17 +19,22 @@ def stream_collected_files(
     """Append each arriving file's records, once, to the UTF-8 CSV folder ``collected_records``.
 
     A running output can't gain columns, so any beyond the usual ones are kept as JSON in
-    ``other_fields``. Returns how many records, names and prices each file has contributed.
+    ``other_fields``. Returns how many records, names and prices each file has contributed. The job
+    refuses to add to an output whose checkpoint is lost.
     """
     job = StreamJob(spark, RECORDS, source, warehouse, pace)
     others = F.map_filter("as_written", lambda name, _: ~name.isin(*LISTING_COLUMNS))
     records = (
         CsvFiles(job.arrivals("collected_files"))
-        .records(LISTING_COLUMNS, keep=["file_name"], as_written=True)
+        .records(LISTING_COLUMNS, keep=["file_name"], as_written=True, spread=False)
         .withColumn("other_fields", F.when(F.size(others) > 0, F.to_json(others)))
         .drop("as_written")
     )
     output = job.warehouse.folder / RECORDS
+    # The output's own log would make Spark skip the first batches of a fresh checkpoint unread.
+    if job.warehouse.folder.names(f"{RECORDS}/_spark_metadata") and not job.has_checkpoint():
+        remedy = "Restore it, or move that folder away to rebuild it"
+        raise RuntimeError(f"The checkpoint of {output} is lost. {remedy}")
     options = writer_options(len(records.columns))
     job.run(records.writeStream.format("csv").options(path=output, **options))
     return (

@@ -5,21 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.numbers import revenue, sum_or_zero
+from tripmart.functions.numbers import revenue
 from tripmart.operators.cleaning import normalize_missing
-from tripmart.operators.groups import union_by_name
-from tripmart.plans.versions import VERSION_KEY, first_versions, latest_versions
-from tripmart.sources import Load, WarehouseLike
-from tripmart.sources.buckets import BUCKET, Buckets
-from tripmart.sources.warehouse import Loads
+from tripmart.plans.versions import VERSION_KEY, first_versions, latest_versions, newer_than
+from tripmart.sources import Load, Loads, WarehouseLike
 from tripmart.streaming.runner import CATCH_UP, Pace, StreamJob
 from tripmart.workspace import materialize, store
 
 VERSIONS = "destination_versions"
 TOTALS = "category_totals"
-# Each destination's newest version, and their totals per bucket and category.
+# Each destination's newest version.
 CURRENT = "category_totals_destinations"
-SUBTOTALS = "category_totals_by_bucket"
 
 _COUNTED = ("category_id", "entry_price", "visit_count")
 
@@ -40,8 +36,8 @@ def stream_distinct_extracts(
             "extract_date", F.col("extracted_at").cast("date").cast("string")
         )
 
-    def start(nothing: DataFrame) -> Loads:
-        return {VERSIONS: Load(versions_of(nothing), "extract_date")}
+    def start(extracts: DataFrame) -> Loads:
+        return {VERSIONS: Load(versions_of(extracts), "extract_date")}
 
     def update(extracts: DataFrame) -> Loads:
         arrived, found, _ = store(versions_of(extracts), days=F.collect_set("extract_date"))
@@ -58,38 +54,34 @@ def stream_category_totals(
 ) -> DataFrame:
     """Keep each category's destinations, visits and revenue current as destinations change.
 
-    Only the buckets that a batch touches are summed again. Summing them afresh, rather than adding
-    differences, keeps floating-point errors from building up over the months.
+    A batch writes only the destinations that it changes. The totals are summed afresh from three
+    narrow columns, as adding differences would let floating-point errors build up over the months.
     """
     job = StreamJob(spark, TOTALS, source, warehouse, pace)
 
-    def with_totals(current: Load, *other_subtotals: DataFrame) -> Loads:
-        subtotals = current.rows.groupBy(BUCKET, "category_id").agg(
+    def totals(current: DataFrame) -> DataFrame:
+        sums = current.groupBy("category_id").agg(
             F.count("*").alias("destinations"),
             F.sum("visit_count").alias("visits"),
             F.sum(revenue()).alias("revenue"),
         )
-        subtotals = union_by_name([subtotals, *other_subtotals])
-        totals = (
-            job.current("categories")["categories"]
-            .select(F.col("id").alias("category_id"))
-            .join(subtotals, "category_id", "left")
-            .groupBy("category_id")
-            .agg(*(sum_or_zero(name).alias(name) for name in ("destinations", "visits", "revenue")))
-        )
-        return {CURRENT: current, SUBTOTALS: subtotals, TOTALS: totals}
+        categories = job.current("categories")["categories"].select("id").toDF("category_id")
+        zeros = {name: F.coalesce(name, F.lit(0)) for name in ("destinations", "visits", "revenue")}
+        return categories.join(sums, "category_id", "left").withColumns(zeros)
 
-    def start(_: DataFrame) -> Loads:
-        destinations = first_versions(job.current("destinations")["destinations"], *_COUNTED)
-        return with_totals(Buckets.sized_for(destinations).load(destinations, "id"))
+    def start(extracts: DataFrame) -> Loads:
+        first = first_versions(job.current("destinations")["destinations"], *_COUNTED)
+        versions = first.union(extracts.select(first.columns))
+        current = materialize(latest_versions(versions, *_COUNTED))
+        return {CURRENT: current, TOTALS: totals(current)}
 
     def update(extracts: DataFrame) -> Loads:
-        buckets = Buckets.of_table(job.warehouse, CURRENT)
-        arrived = buckets.touched(latest_versions(extracts, *_COUNTED), "id")
-        versions = job.warehouse.read(CURRENT, arrived.buckets).unionByName(arrived.rows)
-        current = materialize(latest_versions(versions, *_COUNTED))
-        untouched = job.warehouse[SUBTOTALS].where(~F.col(BUCKET).isin(arrived.buckets))
-        return with_totals(buckets.load(current, "id", arrived.buckets), untouched)
+        stored, offered = job.warehouse[CURRENT], materialize(latest_versions(extracts, *_COUNTED))
+        changes = materialize(newer_than(offered, stored.join(offered, "id", "left_semi")))
+        return {
+            CURRENT: job.warehouse.changing(CURRENT, changes.select("id"), changes),
+            TOTALS: totals(stored.join(changes, "id", "left_anti").unionByName(changes)),
+        }
 
     job.maintain(job.arrivals("destination_extracts"), start, update)
     return job.warehouse[TOTALS]

@@ -1,6 +1,6 @@
 """Streams of routes and their stops.
 
-Large tables are stored by month. Most rows are recent, so a batch reads and rewrites few months.
+A batch computes and writes only the routes or sessions that it touches, however late its rows are.
 """
 
 from __future__ import annotations
@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from tripmart.functions.numbers import floor_div, nan_to_null, sum_or_zero
 from tripmart.functions.times import epoch_seconds, month_key, start_of_hour
 from tripmart.operators.groups import summarize, union_by_name
-from tripmart.plans.route_star import ROUTES_FACT_COLUMNS, fact_keys, route_month, with_measures
-from tripmart.sources import Load, WarehouseLike
-from tripmart.sources.warehouse import Loads
+from tripmart.plans.route_star import fact_keys, route_month, with_measures
+from tripmart.sources import Load, Loads, WarehouseLike
 from tripmart.streaming.runner import CATCH_UP, Pace, StreamJob
-from tripmart.workspace import store
+from tripmart.workspace import materialize, store
 
 ROUTES_FACT = "routes_fact"
 HOURS = "hourly_routes"
@@ -33,27 +32,26 @@ def stream_routes_fact(
 ) -> DataFrame:
     """Upsert arriving stops into the route fact, correcting the stop count of their routes.
 
-    A stop counts if its route, user and destination are in the source by the time it arrives.
+    A stop counts if its route, user and destination are in the source by the time it arrives. The
+    stream builds on whatever fact the warehouse holds, so it can take turns with a refresh.
     """
     job = StreamJob(spark, ROUTES_FACT, source, warehouse, pace)
 
-    def keys_of(stops: DataFrame) -> DataFrame:
-        tables = job.current("destinations", "routes", "users")
-        return fact_keys({**tables, "route_details": stops}, route_month())
+    def upsert(stops: DataFrame) -> Loads:
+        tables = {**job.current("destinations", "routes", "users"), "route_details": stops}
+        by_month = [route_month()] if job.warehouse.partition_column(ROUTES_FACT) else []
+        arrived = materialize(fact_keys(tables, *by_month))
+        if ROUTES_FACT not in job.warehouse:
+            return {ROUTES_FACT: with_measures(arrived, like=arrived)}
+        touched = materialize(arrived.select("route_id").distinct())
+        stored = job.warehouse.read(ROUTES_FACT).join(touched, "route_id", "left_semi")
+        others = stored.join(arrived, "route_details_id", "left_anti").select(arrived.columns)
+        keys = materialize(arrived.union(others))
+        rows = with_measures(keys, like=keys)
+        return {ROUTES_FACT: job.warehouse.changing(ROUTES_FACT, touched, rows)}
 
-    def start(nothing: DataFrame) -> Loads:
-        keys = keys_of(nothing)
-        return {ROUTES_FACT: Load(with_measures(keys, like=keys), "route_month")}
-
-    def update(stops: DataFrame) -> Loads:
-        arrived, found, _ = store(keys_of(stops), months=F.collect_set("route_month"))
-        stored = job.warehouse.read(ROUTES_FACT, found["months"]).select(arrived.columns)
-        keys = stored.join(arrived, "route_details_id", "left_anti").unionByName(arrived)
-        fact = with_measures(keys, like=stored.unionByName(arrived))
-        return {ROUTES_FACT: Load(fact, "route_month", replacing=found["months"])}
-
-    job.maintain(job.arrivals("route_details"), start, update)
-    return job.warehouse[ROUTES_FACT].select(*ROUTES_FACT_COLUMNS)
+    job.maintain(job.arrivals("route_details"), upsert, upsert)
+    return job.warehouse[ROUTES_FACT]
 
 
 def stream_hourly_routes(
@@ -76,9 +74,9 @@ def stream_hourly_routes(
         sums = (sum_or_zero(name).alias(name) for name in ("routes", "users", "total_price"))
         return parts.groupBy("hour_start").agg(*sums)
 
-    def start(nothing: DataFrame) -> Loads:
-        arrived = per_planner(nothing)
-        planners = arrived.select(planner)
+    def start(routes: DataFrame) -> Loads:
+        arrived = materialize(per_planner(routes))
+        planners = arrived.select(planner).dropna()
         return {HOURS: hours(arrived, planners), HOUR_PLANNERS: Load(planners, "month")}
 
     def update(routes: DataFrame) -> Loads:
@@ -108,33 +106,27 @@ def stream_planning_sessions(
     job = StreamJob(spark, SESSIONS, source, warehouse, pace)
     began, ended = F.col("session_start"), F.col("session_end")
 
-    def start(nothing: DataFrame) -> Loads:
-        return {SESSIONS: Load(_united(_bursts(nothing, gap), gap), "end_month")}
+    def start(routes: DataFrame) -> Loads:
+        return {SESSIONS: Load(_united(_bursts(routes, gap), gap), sort_by=["session_end"])}
 
     def update(routes: DataFrame) -> Loads:
-        bursts, found, _ = store(_bursts(routes, gap), since=month_key(F.min(began) - gap))
+        bursts, found, _ = store(_bursts(routes, gap), since=(F.min(began) - gap).cast("string"))
         if not found["since"]:
             return {}
-        recent = [month for month in job.warehouse.partitions(SESSIONS) if month >= found["since"]]
+        # The files are sorted by the sessions' ends, so this skips most of them.
+        recent = job.warehouse[SESSIONS].where(ended >= F.lit(found["since"]).cast("timestamp_ntz"))
         spans = summarize(bursts, ["user_id"], since=F.min(began) - gap, until=F.max(ended) + gap)
-        reopened = (
-            job.warehouse.read(SESSIONS, recent)
-            .join(spans, "user_id")
+        reopened = materialize(
+            recent.join(spans, "user_id")
             .where((ended >= F.col("since")) & (began <= F.col("until")))
             .drop("since", "until")
         )
-        sessions = _united(union_by_name([bursts, reopened]), gap)
-        changes, found, _ = store(
-            union_by_name([sessions.withColumn("current", F.lit(True)), reopened]),
-            months=F.collect_set("end_month"),
-        )
-        stored = job.warehouse.read(SESSIONS, found["months"])
-        kept = stored.join(changes, ["user_id", "session_start"], "left_anti")
-        rows = kept.unionByName(changes.where("current").drop("current"))
-        return {SESSIONS: Load(rows, "end_month", replacing=found["months"])}
+        sessions = materialize(_united(bursts.unionByName(reopened), gap))
+        keys = reopened.unionByName(sessions).select("user_id", "session_start").distinct()
+        return {SESSIONS: job.warehouse.changing(SESSIONS, keys, sessions)}
 
     job.maintain(job.arrivals("routes"), start, update)
-    return job.warehouse[SESSIONS].drop("end_month")
+    return job.warehouse[SESSIONS]
 
 
 def _bursts(routes: DataFrame, gap: timedelta) -> DataFrame:
@@ -168,5 +160,4 @@ def _united(spans: DataFrame, gap: timedelta) -> DataFrame:
             F.sum("routes").alias("routes"),
         )
         .drop("session")
-        .withColumn("end_month", month_key("session_end"))
     )

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.session import overridden
-from tripmart.sources import ParquetSource, Tables, WarehouseLike, open_updatable
+from tripmart.sources import Loads, ParquetSource, Tables, WarehouseLike, open_updatable
 from tripmart.sources.schemas import empty_table
-from tripmart.sources.warehouse import Loads
+from tripmart.sources.warehouse import DEFAULT_GRACE
 from tripmart.storage import Folder
 from tripmart.workspace import intermediate_tables
 
+BATCHES_BETWEEN_CLEANUPS = 50
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -29,7 +31,7 @@ CATCH_UP = Pace()
 
 
 class StreamJob:
-    """A named stream from a source folder into a warehouse, which also holds its checkpoint."""
+    """A stream from a source folder into the warehouse that holds its table and its checkpoint."""
 
     def __init__(
         self,
@@ -42,6 +44,7 @@ class StreamJob:
     ):
         self.spark = spark
         self.warehouse = open_updatable(spark, warehouse)
+        self._name = name
         self._source = str(source)
         self._pace = pace
         self._settings = settings or {}
@@ -62,21 +65,29 @@ class StreamJob:
         update: Callable[[DataFrame], Loads],
         output_mode: str = "append",
     ) -> None:
-        """Publish ``start(no rows)`` before the first batch ever, and ``update(batch)`` for each.
+        """Publish ``start(batch)`` for the first batch, and ``update(batch)`` for each later one.
 
         A batch's number is published together with its tables. If the job stops before Spark has
         noted the batch as done, the repeat is recognised by that number and skipped. If the
-        checkpoint is lost, the tables are built anew from all files.
+        checkpoint is lost, the stream starts again from all files, and readers keep the old tables
+        until its first batch is whole.
         """
-        if not self._checkpoint.names():
-            self._publish(start, empty_table(self.spark, stream.schema), -1)
 
         def on_batch(batch: DataFrame, number: int) -> None:
+            if number == 0:
+                self._publish(start, batch, number)
             # A complete result is safe to apply twice, and must be computed to advance the state.
-            if output_mode == "complete" or number > self.warehouse.properties[self._last_batch]:
+            elif output_mode == "complete" or number > self.warehouse.properties[self._last_batch]:
                 self._publish(update, batch, number)
+            if number and number % BATCHES_BETWEEN_CLEANUPS == 0:
+                self.warehouse.free_own_loads(DEFAULT_GRACE)
 
         self.run(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
+        if self._name not in self.warehouse:
+            self._publish(start, empty_table(self.spark, stream.schema), -1)
+
+    def has_checkpoint(self) -> bool:
+        return self._checkpoint.has("metadata")
 
     def run(self, writer: DataStreamWriter) -> None:
         every = self._pace.every

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.plans.metrics import monthly_new_users, with_total_users
-from tripmart.sources import WarehouseLike
-from tripmart.sources.warehouse import Loads
+from tripmart.sources import Loads, WarehouseLike
 from tripmart.streaming.runner import CATCH_UP, Pace, StreamJob
 
 GROWTH = "monthly_user_growth"

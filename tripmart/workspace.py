@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +18,8 @@ from tripmart.storage import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("intermediate_tables", default=None)
+# The intermediate tables that this process made outside any block, oldest first.
+_leftovers: deque[tuple[datetime, OwnFolder]] = deque()
 
 
 class Stored(NamedTuple):
@@ -25,6 +29,9 @@ class Stored(NamedTuple):
     measures: dict[str, Any]
     folder: OwnFolder
 
+    def in_session(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.rows.schema).parquet(self.folder.path)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may go without naming one."""
@@ -38,6 +45,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session with settings of its own, on the same cluster and with the same shared folder."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, str(value))
+    return session
+
+
 def output_path(spark: SparkSession, path: str | None, purpose: str) -> str:
     """``path`` if the caller gave one, else a fresh location in the shared folder."""
     return str(path) if path else OwnFolder(spark, shared_folder(spark), f"{purpose}-").path
@@ -49,6 +64,8 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
     folder = OwnFolder(spark, shared_folder(spark), "intermediate-")
     if (scope := _scope.get()) is not None:
         scope.append(folder)
+    else:
+        _leftovers.append((datetime.now(UTC), folder))
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
@@ -68,6 +85,12 @@ def materialize_if_any(rows: DataFrame) -> DataFrame | None:
     return stored.rows if stored.measures["rows_written"] else None
 
 
+def free_leftover_tables(grace: timedelta) -> None:
+    """Remove this process's intermediate tables outside any block, if older than ``grace``."""
+    while _leftovers and _leftovers[0][0] <= datetime.now(UTC) - grace:
+        _leftovers.popleft()[1].remove()
+
+
 @contextmanager
 def intermediate_tables() -> Iterator[None]:
     """Remove the intermediate tables made inside a ``with`` block when it ends.
