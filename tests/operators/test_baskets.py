@@ -5,11 +5,13 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
-from tripmart.operators.baskets import frequent_triples, similar_items
+from tripmart.operators.baskets import _Baskets, frequent_triples, similar_items
+from tripmart.workspace import materialize
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +79,31 @@ def test_copies_of_a_basket_are_expanded_once(spark, short_basket_rows):
         rows, "id", "thing", min_shared=20, short_basket_rows=short_basket_rows
     )
     assert_same_rows(found.groupBy("shared").count(), [(10_000, math.comb(60, 3))])
+
+
+def test_items_in_too_few_baskets_are_never_paired(spark):
+    rows = frame(spark, "cart long, thing long", [(c, t) for c in (1, 2) for t in (7, 8, 100 + c)])
+    pairs = _Baskets(rows, "cart", "thing", min_shared=2, short_rows=10)._short_pairs()
+    assert_same_rows(pairs.select("rarer.item", "commoner.item"), [(7, 8)] * 2)
+
+
+def test_half_overlapping_long_baskets_propose_a_fraction_of_their_pairs(spark, monkeypatch):
+    """These 30 baskets hold 120 million ordered pairs."""
+    chance, proposed, propose = np.random.default_rng(1), [], _Baskets.proposed_pairs
+    holds = np.stack([chance.permutation(4000) < 2000 for _ in range(30)], axis=1)
+
+    def counted(*arguments):
+        pairs = materialize(propose(*arguments))
+        proposed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(_Baskets, "proposed_pairs", counted)
+    rows = frame(spark, "thing long, cart long", np.argwhere(holds).tolist())
+    found = similar_items(rows, "cart", "thing", partners=5, min_shared=2)
+    shared = holds.astype(float) @ holds.T
+    either = holds.sum(axis=1)[:, None] + holds.sum(axis=1) - shared
+    similarity = shared / either - 2 * np.eye(4000)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :5]
+    expected = [(item, at + 1, int(other)) for (item, at), other in np.ndenumerate(best)]
+    assert_same_rows(found.select("item", "place", "other"), expected)
+    assert proposed[0] < 1_000_000

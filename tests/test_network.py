@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, sample_folder, sql_rows, write_source
+from tests.support import assert_same_rows, frame, sample_folder, sql_rows, write_source
 from tripmart.analytics.network import destination_flow_rank, fastest_travel_from_hub
+from tripmart.operators.graphs import chain_shortcuts
+from tripmart.operators.groups import union_by_name
 from tripmart.statements import statement
 
 
@@ -87,3 +89,13 @@ def test_fastest_travel_crosses_thousands_of_legs_there_and_back(spark, tmp_path
 def test_no_moves_give_no_rows(spark, tmp_path, report):
     assert report(spark, one_route(tmp_path, [5, 5])).collect() == []
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_shortcuts_grow_with_the_chains_and_not_with_the_other_edges(spark):
+    dense = [(-a, -b) for a in range(1, 60) for b in range(1, 60) if a != b]
+    chain = [pair for n in range(-1, 100) for pair in ((n, n + 1), (n + 1, n))]
+    columns = "source long, target long, weight long, hops int"
+    edges = frame(spark, columns, [(*pair, 7, 1) for pair in dense + chain])
+    shortcuts = union_by_name(chain_shortcuts(edges)).collect()
+    assert 100 < len(shortcuts) <= 200
+    assert all(row.weight == 7 * row.hops == 7 * abs(row.source - row.target) for row in shortcuts)

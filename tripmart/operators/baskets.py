@@ -8,19 +8,30 @@ that can still matter, and adds its support to every candidate by lookup:
   one that comes ``n``-th or later for both, so the first ``n - 1`` propose nothing.
 * Items of a basket that have the same longer baskets gain the same support from them. Where only
   the best few partners are wanted, the rarest few such items stand in for all.
+* Two items share no more than the baskets up to their last shared one, nor those that a 64-bit
+  digest of their baskets tells apart. A few likely partners are measured first, and an item then
+  proposes only those whose similarity can still reach the worst that it needs.
+
+Items in too few baskets are dropped before anything is paired.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.numbers import sum_or_zero
 from tripmart.operators.groups import summarize, top_per_group, union_by_name
+from tripmart.operators.sequences import with_row_number
+from tripmart.session import block_rows
 from tripmart.workspace import materialize, materialize_if_any
 
 SHORT_BASKET_ROWS = 200
 
-_PAIR = ["rarer", "commoner"]
+_MIN_HASHES = 16
+_PAIR, _TRIPLE = ["rarer", "commoner"], ["rarer", "second", "third"]
 
 
 def similar_items(
@@ -38,16 +49,7 @@ def similar_items(
     smaller item.
     """
     baskets = _Baskets(rows, basket, item, min_shared, short_basket_rows)
-    either = F.col("rarer.support") + F.col("commoner.support") - F.col("shared")
-    both_ways = (
-        F.struct(F.col(f"{one}.item").alias("item"), F.col(f"{other}.item").alias("other"))
-        for one, other in (_PAIR, _PAIR[::-1])
-    )
-    pairs = baskets.frequent_pairs(stand_ins=partners + 1).select(
-        F.inline(F.array(*both_ways)), "shared", (F.col("shared") / either).alias("similarity")
-    )
-    best = top_per_group(pairs, ["item"], [F.desc("similarity"), "other"], partners)
-    return best.select("item", "place", "other", "shared", "similarity")
+    return _best_partners(baskets.frequent_pairs(partners), partners)
 
 
 def frequent_triples(
@@ -60,23 +62,20 @@ def frequent_triples(
 ) -> DataFrame:
     """Sorted sets of three ``items`` that at least ``min_shared`` baskets hold, with that count.
 
-    A basket only counts towards a triple whose rarest item forms a frequent pair with both others.
+    Only triples whose three pairs are all frequent are counted.
     """
-    held = _Baskets(rows, basket, item, min_shared, short_basket_rows).holders_of_frequent_pairs()
-    second = held.withColumnRenamed("commoner", "second")
-    third = held.select("basket", "rarer", F.col("commoner").alias("third"))
     return (
-        second.join(third, ["basket", "rarer"])
-        .where(F.col("second") < F.col("third"))
-        .groupBy("rarer", "second", "third")
+        _Baskets(rows, basket, item, min_shared, short_basket_rows)
+        .holders_of_likely_triples()
+        .groupBy(_TRIPLE)
         .agg(F.sum("copies").alias("shared"))
         .where(F.col("shared") >= min_shared)
-        .select(F.sort_array(F.array("rarer", "second", "third")).alias("items"), "shared")
+        .select(F.sort_array(F.array(_TRIPLE)).alias("items"), "shared")
     )
 
 
 class _Baskets:
-    """Short baskets as sorted lists of ``items``, and long ones as one row per ``member``.
+    """Short baskets as sorted lists of ``members``, and long ones as one row per ``member``.
 
     A member is a struct of an item's support and the item, so that members sort rarest first.
     """
@@ -92,10 +91,10 @@ class _Baskets:
             long = _without_copies(materialize(rows.join(long_baskets, "basket").distinct()))
             rows = rows.join(long_baskets, "basket", "left_anti")
         items = F.sort_array(F.collect_set("item")).alias("items")
-        self._short = materialize(_folded(rows.groupBy("basket").agg(items), "items"))
+        short = materialize(_folded(rows.groupBy("basket").agg(items), "items"))
 
-        held = self._short.withColumn("item", F.explode("items"))
-        held = held if long is None else union_by_name([held, long])
+        self._short = short.select("basket", "copies", F.explode("items").alias("item"))
+        held = self._short if long is None else union_by_name([self._short, long])
         self._members = materialize(
             summarize(held, ["item"], support=F.sum("copies"))
             .where(F.col("support") >= min_shared)
@@ -103,66 +102,151 @@ class _Baskets:
         )
         self._long = None if long is None else materialize(long.join(self._members, "item"))
 
-    def frequent_pairs(self, stand_ins: int | None = None) -> DataFrame:
+    def frequent_pairs(self, partners: int | None = None) -> DataFrame:
         """Pairs of members with their exact number of ``shared`` baskets, where that is enough.
 
-        With ``stand_ins``, a pair may be absent if it can't be among the best ``stand_ins - 1`` of
-        either item.
+        With ``partners``, a pair may be absent if it can't be among so many best of either item.
         """
-        pairs = (
-            self._short_pairs()
-            .groupBy("low", "high")
-            .agg(F.sum("copies").alias("copies"))
-            .join(self._members.toDF("low", "member"), "low")
-            .join(self._members.toDF("high", "partner"), "high")
-            .select(*_by_rarity("member", "partner"), "copies")
-        )
-        if self._long is not None:
-            proposed = self._proposed_pairs(stand_ins).withColumn("copies", F.lit(0))
-            candidates = materialize(_summed(pairs, proposed))
-            pairs = _summed(candidates, self._long_baskets_holding(candidates))
-        return pairs.where(F.col("copies") >= self._min_shared).toDF(*_PAIR, "shared")
-
-    def holders_of_frequent_pairs(self) -> DataFrame:
-        """One row per frequent pair, as plain items, and basket that holds it."""
-        pairs = materialize(self.frequent_pairs())
-        items = [F.col(side)["item"].alias(side) for side in _PAIR]
-        by_item = pairs.withColumns({"low": F.least(*items), "high": F.greatest(*items)})
-        held = [self._short_pairs().join(by_item, ["low", "high"])]
+        short = _summed(self._short_pairs())
+        if self._long is None:
+            return self._frequent(short)
+        short = materialize(short)
+
+        def counted(proposed: DataFrame) -> DataFrame:
+            candidates = _summed(short, proposed.withColumn("copies", F.lit(0)))
+            return self._frequent(self._plus_long_baskets(candidates))
+
+        if not partners:
+            return counted(self.proposed_pairs())
+        likely = _best_partners(counted(self._likely_pairs(partners)), partners)
+        floors = likely.where(F.col("place") == partners).select("item", "similarity")
+        return counted(self.proposed_pairs(partners + 1, floors.toDF("item", "floor")))
+
+    def holders_of_likely_triples(self) -> DataFrame:
+        """``copies`` of baskets with a triple of items, rarest first, whose pairs are frequent."""
+        pairs = materialize(self.frequent_pairs().drop("shared"))
+
+        def triples(held: DataFrame, *same: str) -> DataFrame:
+            third = held.select(*same, "rarer", F.col("commoner").alias("third"))
+            wedges = held.withColumnRenamed("commoner", "second").join(third, [*same, "rarer"])
+            wedges = wedges.where(F.col("second") < F.col("third"))
+            return wedges.join(pairs.toDF("second", "third"), ["second", "third"], "left_semi")
+
+        held = [triples(materialize(self._short_pairs().join(pairs, _PAIR, "left_semi")), "basket")]
         if self._long is not None:
-            held.append(self._long_baskets_holding(pairs))
-        return materialize(union_by_name(held).select("basket", "copies", *items))
-
-    def _short_pairs(self) -> DataFrame:
-        firsts = self._short.select("*", F.posexplode("items").alias("at", "low"))
-        later = F.slice("items", F.col("at") + 2, F.size("items"))
-        return firsts.select("basket", "copies", "low", F.explode(later).alias("high"))
-
-    def _proposed_pairs(self, stand_ins: int | None) -> DataFrame:
-        # An item is in each long basket once, so its window is a small share of their rows.
-        so_far = Window.partitionBy("member").orderBy(F.desc("length"), "basket")
-        history = F.array(*(half.over(so_far) for half in _fingerprint("basket")))
-        ranked = self._long.withColumns({"rank": F.sum("copies").over(so_far), "history": history})
-        proposers = partners = materialize(ranked.where(F.col("rank") >= self._min_shared))
+            held.append(self._plus_long_baskets(triples(pairs).withColumn("copies", F.lit(0))))
+        return union_by_name(held).select("copies", *(F.col(s)["item"].alias(s) for s in _TRIPLE))
+
+    def proposed_pairs(
+        self, stand_ins: int | None = None, floors: DataFrame | None = None
+    ) -> DataFrame:
+        """Pairs from long baskets, but none that must stay below the ``floor`` of its proposer."""
+        marks = summarize(self._long_bitmaps, ["member"], marks=F.bit_or("bits"))
+        proposers = partners = self._ranked.join(marks, "member")
         if stand_ins:
             partners = top_per_group(partners, ["basket", "history"], ["member"], stand_ins)
+        if floors is None:
+            proposers = proposers.withColumn("floor", F.lit(0.0))
+        else:
+            proposers = proposers.join(floors, "item", "left").fillna({"floor": 0.0})
 
         slices = F.ceil(F.sqrt(F.col("length") / self._short_rows)).cast("int")
-        own_slice = F.pmod(F.hash("member"), slices).alias("slice")
-        every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
-        partners = partners.select("basket", F.col("member").alias("partner"), every_slice)
+        unmarked = (F.col("member.support") - F.bit_count("marks")).alias("unmarked")
+        traits = ["member", "member.support", "rank", "marks", unmarked]
+        proposers = proposers.where(F.col("rank") / F.col("member.support") >= F.col("floor"))
+        proposers = proposers.select(
+            "basket", F.pmod(F.hash("member"), slices).alias("slice"), "floor", *traits
+        )
+        partners = partners.select("basket", F.explode(F.sequence(F.lit(0), slices - 1)), *traits)
+        partners = partners.toDF("basket", "slice", *(f"its_{n}" for n in partners.columns[2:]))
+
+        common_marks = F.bit_count(F.col("marks").bitwiseAND(F.col("its_marks")))
+        most = F.least("rank", "its_rank", common_marks + F.least("unmarked", "its_unmarked"))
+        may_count = most / (F.col("support") + F.col("its_support") - most) >= F.col("floor")
+        # The join has far more work than input, so its tasks must not be merged by their size.
+        tasks = int(partners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
-            proposers.select("basket", "member", own_slice)
+            proposers.repartition(tasks, "basket", "slice")
             .join(partners, ["basket", "slice"])
-            .where(F.col("member") != F.col("partner"))
-            .select(_by_rarity("member", "partner"))
+            .where(may_count & (most >= self._min_shared))
+            .where(F.col("member") != F.col("its_member"))
+            .select(_by_rarity("member", "its_member"))
         )
 
-    def _long_baskets_holding(self, pairs: DataFrame) -> DataFrame:
-        rarer = self._long.select("basket", "copies", F.col("member").alias("rarer"))
-        commoner = self._long.select("basket", F.col("member").alias("commoner"))
-        with_rarer = pairs.select(_PAIR).join(rarer, "rarer")
-        return with_rarer.join(commoner, ["basket", "commoner"], "left_semi")
+    def _frequent(self, pairs: DataFrame) -> DataFrame:
+        enough = pairs.where(F.col("copies") >= self._min_shared)
+        return enough.select(*_PAIR, F.col("copies").alias("shared"))
+
+    def _short_pairs(self) -> DataFrame:
+        firsts = self._short_lists.select("*", F.posexplode("members").alias("at", "rarer"))
+        later = F.slice("members", F.col("at") + 2, F.size("members"))
+        return firsts.select("basket", "copies", "rarer", F.explode(later).alias("commoner"))
+
+    @cached_property
+    def _short_lists(self) -> DataFrame:
+        members = F.sort_array(F.collect_list("member")).alias("members")
+        return self._short.join(self._members, "item").groupBy("basket", "copies").agg(members)
+
+    @cached_property
+    def _ranked(self) -> DataFrame:
+        # An item is in each long basket once, so its window is a small share of their rows.
+        own = Window.partitionBy("member")
+        so_far = own.orderBy(F.desc("length"), "basket")
+        least_hashes = (F.min(F.hash(F.lit(n), "basket")).over(own) for n in range(_MIN_HASHES))
+        ranked = self._long.withColumns(
+            {
+                "rank": F.sum("copies").over(so_far),
+                "history": F.array(*(half.over(so_far) for half in _fingerprint("basket"))),
+                "sketch": F.array(*least_hashes),
+            }
+        )
+        return materialize(ranked.where(F.col("rank") >= self._min_shared))
+
+    def _likely_pairs(self, count: int) -> DataFrame:
+        """Each member with the next few of its basket, in an order of their MinHash sketches."""
+        turn = F.pmod(F.hash("basket"), F.lit(_MIN_HASHES)) + 1
+        turned = F.slice(F.concat("sketch", "sketch"), turn, _MIN_HASHES)
+        rows = self._ranked.withColumn("sketch", turned)
+        block = F.pmod(F.hash("member"), F.ceil(F.col("length") / block_rows(rows.sparkSession)))
+        alike = Window.partitionBy("basket", block).orderBy("sketch", "member")
+        following = F.collect_list("member").over(alike.rowsBetween(1, count))
+        pairs = rows.withColumn("partner", following).withColumn("partner", F.explode("partner"))
+        return pairs.select(_by_rarity("member", "partner"))
+
+    @cached_property
+    def _long_bitmaps(self) -> DataFrame:
+        """Per member and ``word``, a bit for each of up to 64 long baskets of one ``weight``."""
+        baskets = materialize(self._long.select("basket", "copies").distinct())
+        place = F.col("number") - 1
+        word = F.struct(F.shiftright(place, 6).alias("at"), F.col("copies").alias("weight"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+        numbered = with_row_number(baskets, "number", ["copies", "basket"]).drop("copies")
+        by_word = self._long.join(numbered, "basket").groupBy("member", word.alias("word"))
+        return materialize(by_word.agg(F.bit_or(bit).alias("bits")))
+
+    def _plus_long_baskets(self, sets: DataFrame) -> DataFrame:
+        """Add to the ``copies`` of distinct sets of members those of the long baskets with them."""
+        rarest, *others = members = [name for name in sets.columns if name != "copies"]
+        sets = sets.join(self._long_bitmaps.toDF(rarest, "word", "bits"), rarest, "left")
+        for other in others:
+            bitmaps = self._long_bitmaps.toDF(other, "word", "more")
+            sets = sets.join(bitmaps, [other, "word"], "left")
+            sets = sets.withColumn("bits", F.col("bits").bitwiseAND(F.col("more"))).drop("more")
+        in_long = sum_or_zero(F.bit_count("bits") * F.col("word.weight"))
+        return sets.groupBy(members).agg((F.max("copies") + in_long).alias("copies"))
+
+
+def _best_partners(pairs: DataFrame, count: int) -> DataFrame:
+    either = F.col("rarer.support") + F.col("commoner.support") - F.col("shared")
+    both_ways = (
+        F.struct(F.col(f"{one}.item").alias("item"), F.col(f"{other}.item").alias("other"))
+        for one, other in (_PAIR, _PAIR[::-1])
+    )
+    rated = pairs.select(
+        F.inline(F.array(*both_ways)), "shared", (F.col("shared") / either).alias("similarity")
+    )
+    best = top_per_group(rated, ["item"], [F.desc("similarity"), "other"], count)
+    return best.select("item", "place", "other", "shared", "similarity")
 
 
 def _without_copies(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Both send values along the edges again and again. The edges are partitioned once and stay in place,
 and several hops run as one Spark job. Between jobs the nodes' state is written to the shared
-folder, so a lost executor costs one job at most.
+folder, so a lost executor costs one job at most. The hops run in a session of their own, whose
+settings don't affect the caller's.
 """
 
 from __future__ import annotations
@@ -16,16 +17,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.groups import summarize, top_per_group, union_by_name
-from tripmart.session import block_rows, overridden
-from tripmart.workspace import Stored, materialize, materialize_if_any, store
+from tripmart.operators.groups import summarize, union_by_name
+from tripmart.session import block_rows
+from tripmart.workspace import Stored, materialize, side_session, store
 
 HOPS_PER_JOB = 15
 JOBS_BEFORE_SHORTCUTS = 2
-LONGEST_SHORTCUT = 2**16
+# A pass that would bypass fewer nodes costs more than the hops it saves.
+MIN_BYPASSES = 8
 # Small graphs are still shared among the cores, down to this many edges each.
 MIN_EDGES_PER_TASK = 20_000
 
+_LENGTH = ("weight", "hops")
 # Hubs are split beforehand and every hop has the same plan, which is made and compiled only once.
 _FIXED_PLAN = {
     "spark.sql.adaptive.enabled": False,
@@ -42,7 +45,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     with _partitioned(edges, weight=F.col("weight") / F.col("weight_out")) as graph:
         if not graph.node_count:
-            return graph.nodes.select("node", F.lit(0.0).alias("score"))
+            return edges.select(F.col("source").alias("node"), F.lit(0.0).alias("score"))
         rank = F.col("rank")
         measures = {
             "mass": F.sum(rank),
@@ -52,14 +55,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         # Scores are proportional to the solution of rank = jump + damping * inflow for any jump.
         # Taking the one that fits the present ranks leaves the least to converge.
         ranks, jumping = graph.nodes.withColumn("rank", F.lit(1 / graph.node_count)), 1 - damping
+        earlier = None
         while True:
             received = {
                 "rank": jumping / graph.node_count + damping * F.sum(rank * F.col("weight")),
                 "earlier": F.max(F.when(F.col("stay"), rank)),
             }
-            ranks, totals, _ = graph.advance(ranks, received, measures)
+            for _ in range(HOPS_PER_JOB):
+                ranks = graph.hop(ranks, received)
+            ranks, totals, folder = stored = store(ranks, **measures)
+            if earlier:
+                earlier.remove()
+            earlier = folder
             if 2 * totals["change"] * damping / (1 - damping) <= tolerance * totals["mass"]:
-                return ranks.select("node", (rank / totals["mass"]).alias("score"))
+                score = (rank / totals["mass"]).alias("score")
+                return stored.in_session(edges.sparkSession).select("node", score)
             jumping = (1 - damping) * totals["mass"] + damping * totals["stuck"]
 
 
@@ -67,22 +77,27 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that the origins reach, with the least total ``cost`` and its fewest ``hops``.
 
     Weights must not be negative. Only nodes whose cost fell in the last hop pass it on, and the
-    search goes on until none does. If it drags on, the edges ahead of it get shortcuts.
+    search goes on until none does. If it drags on, the chains ahead of it get shortcuts.
     """
     edges = edges.select("source", "target", "weight", F.lit(1).alias("hops"))
     nothing = F.lit(0).cast(edges.schema["weight"].dataType)
     start = F.struct(nothing.alias("cost"), F.lit(0).alias("hops"), F.lit(True).alias("fresh"))
-    reached = materialize(origins.select("node", start.alias("best")))
-    reached, totals, _ = _search(edges, reached, range(JOBS_BEFORE_SHORTCUTS))
-    if totals["fresh"]:
-        passed = reached.where(~F.col("best.fresh")).select(F.col("node").alias("source"))
-        shortcuts = _shortcuts(edges.join(passed, "source", "left_anti"))
-        reached, _, _ = _search(union_by_name([edges, *shortcuts]), reached, itertools.count())
-    return reached.select("node", "best.cost", "best.hops")
+    reached = store(origins.select("node", start.alias("best")))
+    reached = _search(edges, reached, range(JOBS_BEFORE_SHORTCUTS))
+    if reached.measures["fresh"]:
+        passed = reached.in_session(edges.sparkSession).where(~F.col("best.fresh"))
+        ahead = edges.join(passed.select(F.col("node").alias("source")), "source", "left_anti")
+        with_shortcuts = union_by_name([edges, *chain_shortcuts(ahead)])
+        reached = _search(with_shortcuts, reached, itertools.count())
+    return reached.in_session(edges.sparkSession).select("node", "best.cost", "best.hops")
 
 
-def _search(edges: DataFrame, reached: DataFrame, jobs: Iterable[int]) -> Stored:
-    """Improve each node's ``best`` path until none is ``fresh`` or the jobs are used up."""
+def _search(edges: DataFrame, reached: Stored, jobs: Iterable[int]) -> Stored:
+    """Improve each node's ``best`` path until none is ``fresh`` or the jobs are used up.
+
+    A job's hops carry only the frontier and the nodes that it improves. The others stay stored, and
+    just turn away offers that don't beat them.
+    """
     moving, fresh = ~F.col("stay"), F.col("best.fresh")
     # False sorts first, so an offer that is no better than the known path isn't fresh.
     offer = F.struct(
@@ -90,44 +105,63 @@ def _search(edges: DataFrame, reached: DataFrame, jobs: Iterable[int]) -> Stored
         (F.col("best.hops") + F.col("hops")).alias("hops"),
         moving.alias("fresh"),
     )
-    received, measures = {"best": F.min(offer)}, {"fresh": F.count_if(fresh)}
+    measures = {"fresh": F.count_if(fresh), "settled": F.count_if(~fresh)}
     with _partitioned(edges, weight=F.col("weight"), hops=F.col("hops")) as graph:
-        state = graph.nodes.join(reached.select("node", "best"), "node")
         for _ in jobs:
-            stored = graph.advance(state, received, measures, sending=~moving | fresh)
-            state = stored.rows
-            if not stored.measures["fresh"]:
+            known = reached.in_session(graph.nodes.sparkSession)
+            settled = known.where(~fresh).toDF("node", "bar")
+            state = graph.nodes.join(known.where(fresh), "node")
+            for _ in range(HOPS_PER_JOB):
+                state = graph.hop(state, {"best": F.min(offer)}, sending=~moving | fresh)
+                if reached.measures.get("settled"):
+                    state = state.join(settled.hint("shuffle_hash"), "node", "left")
+                    state = state.where(F.col("bar").isNull() | (F.col("best") < F.col("bar")))
+            paths = state.select("node", "best").union(settled)
+            earlier = reached
+            reached = store(paths.groupBy("node").agg(F.min("best").alias("best")), **measures)
+            earlier.folder.remove()
+            if not reached.measures["fresh"]:
                 break
-    return stored
+    return reached
 
 
-def _shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
-    """Edges that stand for walks of 2, 4, 8... hops, which cross a long chain in few steps.
+def chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """Edges that bypass the nodes of chains, so that a long chain is crossed in few hops.
 
-    A walk always takes the cheapest edge that doesn't lead straight back. Every shortcut is a real
-    path with its true cost and hops, so none can change the result.
+    A chain node has at most two edges in and two out. Each pass takes out such nodes, no two of
+    them adjacent, and links their neighbours instead, as in Geisberger et al., "Contraction
+    Hierarchies" (2008). That adds at most four edges for each chain node, and none for other nodes.
+    Every shortcut is a real path with its true cost and hops, so none can change the result.
     """
-    edges, sizes, _ = store(edges, edges=F.count("*"))
-    cheapest = top_per_group(edges, ["source"], ["weight", "target"], 2)
-    ranked = F.sort_array(F.collect_list(F.struct("place", "target")))["target"]
-    exits = summarize(cheapest, ["source"], exits=ranked).toDF("target", "exits")
-    onward = F.get(F.array_remove("exits", F.col("source")), 0)
-    # A walk leaves its source for ``via``, ends at its target, and would go on to ``onward``.
-    columns = ["source", "via", "target", "onward", "weight", "hops"]
-    walks = edges.join(exits, "target", "left")
-    walks = materialize(
-        walks.withColumns({"via": F.col("target"), "onward": onward}).select(columns)
-    )
-    for _ in range(min(sizes["edges"], LONGEST_SHORTCUT).bit_length() - 1):
-        sequels = walks.toDF("target", "onward", "end", "after", "more_weight", "more_hops")
-        sums = (F.col(name) + F.col(f"more_{name}") for name in ("weight", "hops"))
-        doubled = walks.join(sequels, ["target", "onward"])
-        walks = materialize_if_any(
-            doubled.select("source", "via", "end", "after", *sums).toDF(*columns)
-        )
-        if walks is None:
+    out = F.col("out")
+    ends = F.stack(F.lit(2), "source", "target", F.lit(True), "target", "source", F.lit(False))
+    few_edges = F.count_if(out).between(1, 2) & F.count_if(~out).between(1, 2)
+    edges, chain = materialize(edges), None
+    for seed in itertools.count():
+        own, other = (F.xxhash64(F.lit(seed), end) for end in ("node", "other"))
+        sides = edges.select(ends.alias("node", "other", "out"))
+        nodes = summarize(sides, ["node"], few=few_edges, taken=F.bool_and(own < other))
+        nodes = nodes if chain is None else nodes.join(chain, "node", "left_semi")
+        chain, found, _ = store(nodes.where("few").drop("few"), taken=F.count_if("taken"))
+        if found["taken"] < MIN_BYPASSES:
             return
-        yield walks.select(edges.columns)
+
+        marked = edges.drop("via")
+        for end in ("source", "target"):
+            marked = marked.join(chain.toDF(end, f"{end}_taken"), end, "left")
+        marked = marked.dropna("all", subset=["source_taken", "target_taken"]).fillna(False)
+        before = marked.where("target_taken").withColumnRenamed("target", "via")
+        after = marked.where("source_taken").select("source", "target", F.struct(*_LENGTH))
+        sums = {name: F.col(name) + F.col("more")[name] for name in _LENGTH}
+        bypasses = before.join(after.toDF("via", "target", "more"), "via").withColumns(sums)
+        edges = materialize(
+            union_by_name([marked.where("NOT source_taken AND NOT target_taken"), bypasses])
+            .where(F.col("source") != F.col("target"))
+            .groupBy("source", "target")
+            .agg(F.min(F.struct(*_LENGTH, "via")).alias("path"))
+            .select("source", "target", "path.*")
+        )
+        yield edges.dropna(subset="via").drop("via")
 
 
 @dataclass
@@ -141,31 +175,20 @@ class _Graph:
     node_count: int
     edges: DataFrame
     keys: list[str]
-    _latest: Stored | None = None
-
-    def advance(
-        self,
-        state: DataFrame,
-        received: dict[str, Column],
-        measures: dict[str, Column],
-        sending: Column | None = None,
-    ) -> Stored:
-        """Run one job of hops. Each joins the state to the edges and aggregates by target."""
-        last_shard = F.greatest(F.col("shards") - 1, F.lit(0))
-        every_shard = F.explode(F.sequence(F.lit(0), last_shard))
-        target = F.col("target").alias("node")
-        values = [value.alias(name) for name, value in received.items()]
-        values.append(F.max("target_shards").alias("shards"))
-        for _ in range(HOPS_PER_JOB):
-            if "shard" in self.keys:
-                state = state.withColumn("shard", every_shard)
-            # A partition has at most two nodes per edge, so its hash table is bounded.
-            sent = self.edges.join(state.hint("shuffle_hash"), self.keys)
-            state = (sent if sending is None else sent.where(sending)).groupBy(target).agg(*values)
-        earlier, self._latest = self._latest, store(state, **measures)
-        if earlier:
-            earlier.folder.remove()
-        return self._latest
+
+    def hop(
+        self, state: DataFrame, received: dict[str, Column], sending: Column | None = None
+    ) -> DataFrame:
+        """Join the state to the edges on which it is ``sending``, and aggregate by target."""
+        if "shard" in self.keys:
+            last_shard = F.greatest(F.col("shards") - 1, F.lit(0))
+            state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard)))
+        # A partition has at most two nodes per edge, so its hash table is bounded.
+        sent = self.edges.join(state.hint("shuffle_hash"), self.keys)
+        sent = sent if sending is None else sent.where(sending)
+        values = (value.alias(name) for name, value in received.items())
+        by_target = sent.groupBy(F.col("target").alias("node"))
+        return by_target.agg(*values, F.max("target_shards").alias("shards"))
 
 
 @contextmanager
@@ -176,7 +199,7 @@ def _partitioned(edges: DataFrame, **values: Column) -> Iterator[_Graph]:
     ends = F.stack(F.lit(2), "source", "weight", "target", F.lit(None)).alias("node", "out")
     edges_per_task = block_rows(spark, sizes["edges"])
     shards = F.ceil(F.count("out") / edges_per_task).cast("int")
-    nodes, counts, _ = store(
+    nodes, counts, _ = stored_nodes = store(
         summarize(edges.select(ends), ["node"], shards=shards, weight_out=F.sum("out")),
         nodes=F.count("*"),
         hubs=F.count_if(F.col("shards") > 1),
@@ -193,14 +216,14 @@ def _partitioned(edges: DataFrame, **values: Column) -> Iterator[_Graph]:
     zeros = (F.lit(0).alias(name) for name in values)
     stays = nodes.select("node", F.lit(0).alias("shard"), *as_target, *zeros)
     routed = stays.withColumn("stay", F.lit(True)).union(moves.withColumn("stay", F.lit(False)))
-    routed = materialize(routed)
+    stored_routes = store(routed)
 
     keys = ["node", "shard"] if counts["hubs"] else ["node"]
     cores = min(spark.sparkContext.defaultParallelism, sizes["edges"] // MIN_EDGES_PER_TASK)
     partitions = max(2, cores, math.ceil(sizes["edges"] / edges_per_task))
-    with overridden(spark, {**_FIXED_PLAN, "spark.sql.shuffle.partitions": partitions}):
-        routed = routed.repartition(*keys).persist()
-        try:
-            yield _Graph(nodes.select("node", "shards"), counts["nodes"], routed, keys)
-        finally:
-            routed.unpersist()
+    own = side_session(spark, {**_FIXED_PLAN, "spark.sql.shuffle.partitions": partitions})
+    routed = stored_routes.in_session(own).repartition(*keys).persist()
+    try:
+        yield _Graph(stored_nodes.in_session(own).drop("weight_out"), counts["nodes"], routed, keys)
+    finally:
+        routed.unpersist()
