@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import revenue, sum_or_zero
 from tripmart.operators.joins import flatten_lookups, used_members, with_existing
-from tripmart.operators.sequences import with_row_number
 from tripmart.plans.destination_star import VIDEO, main_addresses
 from tripmart.sources import SourceLike, open_source
 
@@ -53,7 +52,7 @@ def facility_coverage(spark: SparkSession, source: SourceLike) -> DataFrame:
     """For every category and facility, the destinations that offer it and their share.
 
     Pairs that never occur are reported too, since those are the gaps worth knowing. The share is
-    null for a category without destinations.
+    null for a category without destinations. Both are short fixed lists, so their product is small.
     """
     tables = open_source(spark, source)
     destinations = tables["destinations"].select(F.col("id").alias("destination_id"), "category_id")
@@ -67,17 +66,13 @@ def facility_coverage(spark: SparkSession, source: SourceLike) -> DataFrame:
         .count()
     )
 
-    facilities = with_row_number(tables["facilities"], "slot", ["id"]).select(
-        "slot", F.col("id").alias("facility_id"), F.col("name").alias("facility")
-    )
-    slots = F.sequence(F.lit(1), F.lit(tables["facilities"].count()))
+    facilities = tables["facilities"].select("id", "name").toDF("facility_id", "facility")
     offering = F.coalesce("count", F.lit(0))
     return (
         tables["categories"]
         .select(F.col("id").alias("category_id"))
+        .crossJoin(facilities)
         .join(sizes, "category_id", "left")
-        .withColumn("slot", F.explode(slots))
-        .join(facilities, "slot")
         .join(offers, ["category_id", "facility_id"], "left")
         .select(
             "category_id",
