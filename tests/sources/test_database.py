@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_statement, assert_same_rows, frame, sample_folder
-from tripmart.jobs.extracts import extract_database_table
-from tripmart.jobs.refresh import refresh_route_star
+from tripmart.jobs.extracts import extract_database_table, extract_source_database
+from tripmart.jobs.refresh import refresh_destination_star, refresh_route_star
+from tripmart.operators.cleaning import normalize_missing
 from tripmart.plans import STARS
 from tripmart.sources import ConnectorWarehouse, JdbcSource, SchemaError, open_source
 
@@ -102,3 +103,40 @@ def test_a_star_is_refreshed_from_one_database_into_another(spark, url):
     report = refresh_route_star(spark, JdbcSource(spark, url, key='"id"', partitions=2), warehouse)
     assert_matches_statement(report, "refresh_route_star", folder)
     assert_matches_statement(warehouse["routes_fact"], "routes_fact", folder)
+
+
+def test_a_failure_in_the_database_leaves_all_its_tables(spark, url):
+    warehouse = ConnectorWarehouse(spark, "jdbc", {"url": url})
+    warehouse.publish({"a": spark.range(1), "b": spark.range(2)})
+    execute(spark, url, 'ALTER TABLE b ADD CHECK ("id" < 5)')
+    with pytest.raises(Exception, match="check constraint"):
+        warehouse.publish({"a": spark.range(3), "b": spark.range(9)})
+    assert [rows.count() for rows in warehouse.values()] == [1, 2]
+    warehouse.publish({"a": spark.range(3).toDF("n"), "b": spark.range(4)})
+    assert warehouse["a"].columns == ["n"] and warehouse["b"].count() == 4
+    own_tables = "(SELECT 1 n FROM sys.systables WHERE tabletype = 'T') t"
+    assert spark.read.jdbc(url, own_tables).count() == 2
+
+
+def test_a_database_may_keep_its_lookups_in_one_table(spark, url):
+    rows = [(1, "city", "Ubud", None), (1, "province", "Bali", "icon")]
+    lookups = frame(spark, "id long, kind string, name string, url string", rows)
+    lookups.write.option("createTableColumnTypes", "kind VARCHAR(20)").jdbc(url, "lookups")
+    assert_same_rows(JdbcSource(spark, url, key='"id"')["cities"], [(1, "Ubud", None)])
+
+
+def test_a_staged_extract_combines_the_lookups_and_feeds_a_refresh(spark, url, tmp_path):
+    folder = sample_folder("sf0.001")
+    tables = open_source(spark, folder).snapshot(STARS["destinations"].sources)
+    for name in set(tables) - {"cities"}:
+        normalize_missing(tables[name]).write.jdbc(url, name)
+    with pytest.raises(Exception, match="CITIES"):
+        extract_source_database(spark, JdbcSource(spark, url, partitions=1), tmp_path)
+    assert not list(tmp_path.iterdir())
+
+    tables["cities"].drop("url").write.jdbc(url, "cities")
+    lines = extract_source_database(spark, JdbcSource(spark, url, partitions=1), tmp_path)
+    assert lines.where("kind = 'city' AND url IS NULL").count() == tables["cities"].count()
+    assert_matches_statement(
+        refresh_destination_star(spark, tmp_path), "refresh_destination_star", folder
+    )

@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import assert_same_rows, sql_rows, write_source
-from tripmart.collected import resolution, screening
+from tripmart.collected import handover, resolution, screening
 from tripmart.sources import Warehouse
 from tripmart.statements import statement
 
@@ -51,6 +51,39 @@ def test_only_unmatched_listings_are_handed_over(spark, tmp_path):
     assert_same_rows(warehouse[screening.NEW], [("blue cove", -7.0, 106.0, 1)])
 
 
+def test_a_new_place_is_handed_over_once_and_complete(spark, tmp_path):
+    header = "name,category,latitude,longitude,entry_price,description,province,facilities"
+    first = [
+        header,
+        "Blue Cove,coast,-6,106",
+        'Café Rock ,Coast,-7,106,,,Atlantis,"toilet, Spa"',
+        "-,coast,-8,106",
+        "Blue Cave,coast,-6.001,106",
+        "Dear Place,coast,-9,106,free",
+    ]
+    chained = [
+        header, "CAFÉ ROCK,coast,-7.004,106,5,Steep,bali,Guide", "café rock,coast,-7.008,106,9"
+    ]
+    lookups = [(4, "province", "Bali"), (2, "facility", "Toilet"), (1, "facility", "Guide")]
+    source = source_of(
+        tmp_path,
+        first,
+        chained,
+        first,
+        categories=[{"id": 3, "name": "Coast"}],
+        lookups=[dict(zip(("id", "kind", "name"), row)) for row in lookups],
+        destinations=[{"id": 7, "name": "Blue Cove", "latitude": -6.0, "longitude": 106.0}],
+    )
+    expected = [
+        ("0.csv", 2, "Café Rock", 3, "Steep", 5.0, -7.0, 106.0, 4, None, [1, 2], None, 4, False),
+        ("0.csv", 4, "Blue Cave", 3, None, None, -6.001, 106.0, None, None, [], None, 2, True),
+    ]
+    output = str(tmp_path / "new")
+    assert_same_rows(handover.hand_over_new_destinations(spark, source, output), expected)
+    written = spark.read.csv(output, header=True).select("name", "description", "facility_ids")
+    assert_same_rows(written, [("Café Rock", "Steep", "1,2"), ("Blue Cave", None, None)])
+
+
 def test_records_of_a_place_are_fused_by_majority(spark, tmp_path):
     resent = [HEADER, "Blue Lagon,-6.001,106.0,9000,Bali"]
     others = [

@@ -20,7 +20,7 @@ QUARANTINED = "quarantined_listings"
 NEW = "new_listings"
 KNOWN = "known_listings"
 
-_SITE = ["name_key", "latitude", "longitude"]
+SITE = ["name_key", "latitude", "longitude"]
 
 
 def validate_collected_listings(
@@ -35,7 +35,7 @@ def validate_collected_listings(
     typed = ["file_name", "name", "category_id", "entry_price", "latitude", "longitude"]
     other_text = [name for name in LISTING_COLUMNS if name not in typed]
     with intermediate_tables():
-        checked = materialize(_checked_records(tables))
+        checked = materialize(checked_records(tables))
         accepted = F.col("reason").isNull()
         warehouse.publish(
             {
@@ -47,9 +47,14 @@ def validate_collected_listings(
     return passed.union(warehouse[QUARANTINED].select(*typed, "reason"))
 
 
-def _checked_records(tables: Tables) -> DataFrame:
-    categories = tables["categories"].withColumn("category_key", folded("name"))
-    categories = summarize(categories, ["category_key"], category_id=F.min("id"))
+def ids_by_name(lookup: DataFrame, kind: str) -> DataFrame:
+    """For each folded name, as ``KIND_key``, the smallest ``KIND_id`` that bears it."""
+    keyed = lookup.withColumn(f"{kind}_key", folded("name"))
+    return summarize(keyed, [f"{kind}_key"], **{f"{kind}_id": F.min("id")})
+
+
+def checked_records(tables: Tables) -> DataFrame:
+    """Every collected record typed, with any ``reason`` why it can't be loaded."""
     parsed = {
         "name": trimmed("name"),
         "category_key": folded("category"),
@@ -64,9 +69,9 @@ def _checked_records(tables: Tables) -> DataFrame:
     )
     return (
         CsvFiles(tables["collected_files"])
-        .records(LISTING_COLUMNS, keep=["file_name"], as_written=True)
+        .records(LISTING_COLUMNS, keep=["file_name", "record_no"], as_written=True, spread=False)
         .withColumns(parsed)
-        .join(categories, "category_key", "left")
+        .join(ids_by_name(tables["categories"], "category"), "category_key", "left")
         .withColumn("reason", reason)
         .withColumn("original_fields", F.when(F.col("reason").isNotNull(), F.col("as_written")))
         .drop("category_key", "has_price", "as_written")
@@ -81,15 +86,15 @@ def match_collected_listings(
 ) -> DataFrame:
     """Match each collected name and position to the nearest destination of that name.
 
-    Listings without a ``destination_id`` are new, and are published apart for the hand-over.
+    Listings without a ``destination_id`` are new. ``hand_over_new_destinations`` completes them.
     """
     tables, warehouse = open_source(spark, source), open_warehouse(spark, warehouse)
     with intermediate_tables():
         listings = _collected_sites(tables)
-        matches = nearest_match(listings, _catalogued_sites(tables), ["name_key"], radius_km)
-        matches = matches.select(*_SITE, F.col("id").alias("destination_id"))
+        matches = nearest_match(listings, catalogued_sites(tables), ["name_key"], radius_km)
+        matches = matches.select(*SITE, F.col("id").alias("destination_id"))
         warehouse.publish(
-            {NEW: listings.join(matches, _SITE, "left_anti"), KNOWN: listings.join(matches, _SITE)}
+            {NEW: listings.join(matches, SITE, "left_anti"), KNOWN: listings.join(matches, SITE)}
         )
     return warehouse[KNOWN].unionByName(warehouse[NEW], allowMissingColumns=True)
 
@@ -103,7 +108,7 @@ def misspelt_listing_candidates(
     """
     tables = open_source(spark, source)
     listings = _collected_sites(tables).withColumn("id", F.lit(0))
-    return misspellings_nearby(_catalogued_sites(tables), listings, radius_km, max_edits).select(
+    return misspellings_nearby(catalogued_sites(tables), listings, radius_km, max_edits).select(
         F.col("other_name").alias("name_key"), F.col("id").alias("destination_id"), "edits"
     )
 
@@ -112,20 +117,21 @@ def _collected_sites(tables: Tables) -> DataFrame:
     """Distinct names and valid positions of the collected records, with their ``records``."""
     sites = (
         CsvFiles(tables["collected_files"])
-        .records(["name", "latitude", "longitude"])
+        .records(["name", "latitude", "longitude"], spread=False)
         .select(
             text_key("name").alias("name_key"),
             plain_number("latitude").alias("latitude"),
             plain_number("longitude").alias("longitude"),
         )
     )
-    return materialize(_named_and_placed(sites).groupBy(_SITE).agg(F.count("*").alias("records")))
+    return materialize(named_and_placed(sites).groupBy(SITE).agg(F.count("*").alias("records")))
 
 
-def _catalogued_sites(tables: Tables) -> DataFrame:
+def catalogued_sites(tables: Tables) -> DataFrame:
+    """Id, folded name and position of the destinations that have all three."""
     destinations = tables["destinations"].withColumn("name_key", text_key("name"))
-    return _named_and_placed(destinations).select("id", *_SITE)
+    return named_and_placed(destinations).select("id", *SITE)
 
 
-def _named_and_placed(rows: DataFrame) -> DataFrame:
+def named_and_placed(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("name_key").isNotNull() & valid_position())

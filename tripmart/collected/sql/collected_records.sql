@@ -1,5 +1,6 @@
 SELECT
     file_name,
+    line AS record_no,
     max(text) FILTER (column_name = 'row_no') AS row_no,
     max(text) FILTER (column_name = 'name') AS name,
     max(text) FILTER (column_name = 'category') AS category,

@@ -1 +1 @@
-SELECT * EXCLUDE (file_name) FROM {{collected_records}}
+SELECT * EXCLUDE (file_name, record_no) FROM {{collected_records}}

@@ -1,5 +1,6 @@
 SELECT
     file_name,
+    record_no,
     nullif(trim(r.name, ' '), '') AS name,
     (SELECT min(id) FROM categories c WHERE lower(trim(c.name, ' ')) = lower(trim(r.category, ' ')))
         AS category_id,

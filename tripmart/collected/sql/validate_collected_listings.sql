@@ -1,5 +1,5 @@
 SELECT
-    * EXCLUDE (price_text),
+    * EXCLUDE (record_no, price_text),
     CASE
         WHEN name IS NULL THEN 'no_name'
         WHEN category_id IS NULL THEN 'unknown_category'

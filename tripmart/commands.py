@@ -13,9 +13,9 @@ from tripmart.analytics import (
     places,
     travellers,
 )
-from tripmart.collected import consolidate, resolution, screening
-from tripmart.jobs import exports, extracts, incremental, refresh, staged, tables
-from tripmart.jobs.dashboard import publish_dashboard
+from tripmart.collected import consolidate, handover, resolution, screening
+from tripmart.jobs import exports, extracts, incremental, refresh, staged, tables, upkeep
+from tripmart.jobs.dashboard import category_traffic, publish_dashboard
 from tripmart.learning import categories, prices, recommendations, signups, zones
 from tripmart.quality import facts, geography, sources
 from tripmart.streaming import collected, destinations, routes, users
@@ -47,8 +47,16 @@ SUBJECTS = {
         incremental.reload_routes_fact_by_month,
         incremental.destination_history,
     ],
+    "Reading and upkeep": [
+        upkeep.query_warehouse,
+        upkeep.changes_between_loads,
+        upkeep.stored_loads,
+        upkeep.compact_warehouse,
+        upkeep.expired_load_folders,
+    ],
     "Extracts and exports": [
         extracts.extract_database_table,
+        extracts.extract_source_database,
         extracts.normalize_extract,
         extracts.parse_extract_timestamps,
         exports.write_json_snapshot,
@@ -65,6 +73,8 @@ SUBJECTS = {
         screening.match_collected_listings,
         screening.misspelt_listing_candidates,
         resolution.resolve_collected_places,
+        handover.hand_over_new_destinations,
+        handover.collection_coverage,
     ],
     "Data quality": [
         facts.fact_quality_report,
@@ -85,6 +95,7 @@ SUBJECTS = {
         dashboard.destinations_by_category,
         dashboard.user_routes,
         dashboard.monthly_user_growth,
+        category_traffic,
         estimates.approx_destination_travellers,
         estimates.approx_monthly_planners,
         estimates.approx_route_price_quantiles,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.jobs.refresh import with_both_stars
+from tripmart.jobs.upkeep import query_warehouse
 from tripmart.operators.groups import union_by_name
 from tripmart.plans import metrics
 from tripmart.sources import SourceLike, WarehouseLike
@@ -17,6 +18,27 @@ PANELS = {
     "dashboard_user_growth": metrics.monthly_user_growth,
 }
 
+_CATEGORY_TRAFFIC = """
+    WITH places AS (
+        SELECT categories_id AS id, destinations_id, count(*) AS fact_rows
+        FROM destination_fact GROUP BY ALL
+    ),
+    sizes AS (
+        SELECT id, sum(fact_rows) AS fact_rows, count(*) AS destinations FROM places GROUP BY id
+    ),
+    traffic AS (
+        SELECT id, count(*) AS stops, count(DISTINCT user_id) AS travellers
+        FROM routes_fact JOIN places USING (destinations_id) GROUP BY id
+    )
+    SELECT id AS category_id, name AS category, fact_rows, destinations, stops, travellers
+    FROM dim_categories LEFT JOIN sizes USING (id) LEFT JOIN traffic USING (id)
+"""
+
+
+def category_traffic(spark: SparkSession, warehouse: WarehouseLike) -> DataFrame:
+    """Each category's destinations, stops and travellers, from the published stars alone."""
+    return query_warehouse(spark, warehouse, _CATEGORY_TRAFFIC).fillna(0)
+
 
 def publish_dashboard(
     spark: SparkSession, source: SourceLike, warehouse: WarehouseLike = None
