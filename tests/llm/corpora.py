@@ -16,7 +16,9 @@ ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "Two WORDS", "ÉÀ İ ß Σ.  
 
 def prose(seed: object, words: int) -> str:
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:
@@ -26,7 +28,9 @@ def documents(spark: SparkSession, rows) -> DataFrame:
 def repetitive_corpus() -> list[tuple]:
     """Copies, near copies, shared passages and loops, under ids that repeat or are null."""
     chance, base, passage = random.Random(5), prose("base", 200), prose("passage", 60)
-    texts = [*ODD_TEXTS, base, base, base.replace(" ", "\n \t"), base.upper(), base[:400], base[300:]]
+    texts = [
+        *ODD_TEXTS, base, base, base.replace(" ", "\n \t"), base.upper(), base[:400], base[300:]
+    ]
     texts += [base[:at] + "X" + base[at:] for at in chance.sample(range(len(base)), 6)]
     texts += [f"{prose(n, n)} {passage} {prose(-n, 9)}" for n in range(30)]
     texts += [" ".join(passage.split()[:size]) for size in (34, 35, 36)]

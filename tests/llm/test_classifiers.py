@@ -34,7 +34,9 @@ DISGUISES = {
 
 @pytest.fixture(scope="module")
 def toxicity_model(spark, sample):
-    return fit_toxicity_model(*(read_table(spark, sample, name) for name in ("documents", "labels")))
+    return fit_toxicity_model(
+        *(read_table(spark, sample, name) for name in ("documents", "labels"))
+    )
 
 
 @pytest.mark.parametrize(("label", "least_recall"), [("quality", 0.98), ("toxic", 0.9)])

@@ -66,7 +66,8 @@ IDS_AFTER_STAGE = {
 
 def crowded(spark, rows, *more: str):
     extra = BYSTANDERS | dict.fromkeys(more, "stale")
-    return frame(spark, COLUMNS, rows).coalesce(2).withColumns({n: F.lit(v) for n, v in extra.items()})
+    docs = frame(spark, COLUMNS, rows).coalesce(2)
+    return docs.withColumns({name: F.lit(value) for name, value in extra.items()})
 
 
 def on_odd_and_no_rows(spark, apply, *more: str):

@@ -26,7 +26,12 @@ def hosted(spark, *groups):
 
 
 def test_measures_match_brute_force(spark):
-    rows = [*repetitive_corpus(), (1, "a\n\na\n \n \na \na\r\n<b> & #*$%|"), (2, "x " * 8), (3, "x " * 9)]
+    rows = [
+        *repetitive_corpus(),
+        (1, "a\n\na\n \n \na \na\r\n<b> & #*$%|"),
+        (2, "x " * 8),
+        (3, "x " * 9),
+    ]
     measured = measure_texts(documents(spark, rows)).select("doc_id", *MEASURES[:5])
     assert_same_rows(measured, [(id_, *brute_force.text_measures(text)) for id_, text in rows])
 

@@ -26,11 +26,14 @@ CONTACTS = r"\S+@\S+\.com|\(\d{3}\) 555-\d{4}|\b(?:\d{1,3}\.){3}\d{1,3}\b|AKIA\w
 
 
 def pairs(folder: str, table: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select([0, 1]).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{folder}/{table}.parquet").select([0, 1]).to_pydict().values())
+    )
 
 
 @pytest.mark.parametrize(
-    "query", [queries.earlier_string_removals, queries.repeated_run_removals, queries.benchmark_overlap]
+    "query",
+    [queries.earlier_string_removals, queries.repeated_run_removals, queries.benchmark_overlap],
 )
 def test_a_query_returns_what_its_statement_says(spark, query):
     folder = sample_folder("sf0.001")

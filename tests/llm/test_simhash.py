@@ -36,11 +36,15 @@ def test_fingerprints_and_components_match_brute_force(spark):
 def test_close_pairs_match_brute_force_on_lopsided_bits(spark, monkeypatch, distance, partitions):
     monkeypatch.setattr(hamming, "_partition_count", lambda *_: partitions)
     chance = random.Random(distance)
-    values = [0, 2**64 - 1, *(chance.getrandbits(bits) for bits in (12, 30, 64) for _ in range(150))]
+    values = [
+        0, 2**64 - 1, *(chance.getrandbits(bits) for bits in (12, 30, 64) for _ in range(150))
+    ]
     for _ in range(900):
         values.append(chance.choice(values) ^ 1 << chance.randrange(64))
     table = frame(spark, "fingerprint long", [(signed(value),) for value in set(values)])
-    close = (pair for pair in combinations(set(values), 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    close = (
+        pair for pair in combinations(set(values), 2) if (pair[0] ^ pair[1]).bit_count() <= distance
+    )
     expected = [tuple(sorted(map(signed, pair), reverse=True)) for pair in close]
     assert_same_rows(hamming.close_pairs(table, distance).distinct(), expected)
 

@@ -60,8 +60,12 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, sample, library):
 def test_random_runs_of_pieces_are_merged_as_the_library_does(library):
     chance = random.Random(0)
     pieces = [library.id_to_piece(id_) for id_ in range(259, library.vocab_size())]
-    texts = ["".join(chance.choices(pieces[:most], k=6)) for most in (300, None) for _ in range(4000)]
-    texts += ["".join(chance.choices(few, k=40)) for few in (" a", "-=", "sel", ".*/") for _ in range(300)]
+    texts = [
+        "".join(chance.choices(pieces[:most], k=6)) for most in (300, None) for _ in range(4000)
+    ]
+    texts += [
+        "".join(chance.choices(few, k=40)) for few in (" a", "-=", "sel", ".*/") for _ in range(300)
+    ]
     codec = Codec(read_vocabulary(default_tokenizer()))
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 

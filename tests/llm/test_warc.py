@@ -19,9 +19,11 @@ from tripmart.llm.warc_source import SCHEMA, WarcReader, WarcWriter, read_warc
 PAGES = "page_id long, url string, html string"
 TRICKY = "é\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n\0"
 FOREIGN = [
-    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nX-Note: one\r\n two\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nX-Note: one\r\n two\r\nContent-Length: 2\r\n\r\n"
+    b"hi\r\n\r\n",
     b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: http://a.example/\r\n"
-    b"Content-Type: application/http\r\nContent-Length: 23\r\n\r\nHTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n",
+    b"Content-Type: application/http\r\nContent-Length: 23\r\n\r\n"
+    b"HTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n",
 ]
 
 
@@ -51,7 +53,9 @@ def test_pages_round_trip_with_one_response_for_each_payload(spark, tmp_path):
     expected = [described(1, "same", 9), described(9, "same"), described(None, "same", 9)]
     expected += [described(2, TRICKY), described(3, "", 4), described(4, ""), described(5, long)]
     expected += [described(None, "lone"), described(6, "twin"), *[described(6, "twin", 6)] * 2]
-    assert_same_rows([row[:5] for row in read], [*expected, described(7, "tie"), described(7, "tie", 7)])
+    assert_same_rows(
+        [row[:5] for row in read], [*expected, described(7, "tie"), described(7, "tie", 7)]
+    )
     assert {row.page_id: row.payload for row in read}[2] == TRICKY.encode()
     assert {"u%0D%0AX: y", "ü", None} < {row.url for row in read}
 
@@ -68,7 +72,9 @@ def test_pages_round_trip_with_one_response_for_each_payload(spark, tmp_path):
 def test_payloads_under_the_minimum_are_all_responses(spark, tmp_path):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     archive_pages(frame(spark, PAGES, rows).coalesce(1), str(tmp_path), min_revisit_bytes=3)
-    types = {dict(row["headers"])["x-page-id"]: row["record_type"] for row in read_directly(tmp_path)}
+    types = {
+        dict(row["headers"])["x-page-id"]: row["record_type"] for row in read_directly(tmp_path)
+    }
     assert types == {"1": "response", "2": "response", "3": "revisit", "4": "response"}
 
 
@@ -106,7 +112,8 @@ def test_filters_follow_the_logic_of_sql(tmp_path, condition, payloads):
 
 
 def test_an_unwanted_payload_is_never_unpacked(tmp_path):
-    damaged = bytearray(packed_record([("WARC-Type", "request")], random.Random(0).randbytes(50_000), 1))
+    noise = random.Random(0).randbytes(50_000)
+    damaged = bytearray(packed_record([("WARC-Type", "request")], noise, 1))
     damaged[30_000] ^= 1
     sound = packed_record([("WARC-Type", "resource")], b"wanted", 1)
     (tmp_path / "a.warc.gz").write_bytes(damaged + sound)
@@ -118,7 +125,12 @@ def test_an_unwanted_payload_is_never_unpacked(tmp_path):
 
 @pytest.mark.parametrize(
     "content",
-    [FOREIGN[1][:-9], b"junk", gzip.compress(FOREIGN[1])[:-20], packed_record([], b"block", 1)[:-3]],
+    [
+        FOREIGN[1][:-9],
+        b"junk",
+        gzip.compress(FOREIGN[1])[:-20],
+        packed_record([], b"block", 1)[:-3],
+    ],
     ids=["plain", "junk", "gzip", "sized"],
 )
 def test_a_damaged_file_is_an_error_even_if_no_record_is_wanted(tmp_path, content):
@@ -128,7 +140,8 @@ def test_a_damaged_file_is_an_error_even_if_no_record_is_wanted(tmp_path, conten
 
 
 def test_files_roll_over_are_packed_by_size_and_hidden_until_committed(spark, tmp_path):
-    batches = frame(spark, "payload binary", [(bytes([n]),) for n in range(5)]).toArrow().to_batches()
+    records = frame(spark, "payload binary", [(bytes([n]),) for n in range(5)])
+    batches = records.toArrow().to_batches()
     writer = WarcWriter(str(tmp_path), file_bytes=1, level=1)
     lost_attempt, retry = writer.write(iter(batches)), writer.write(iter(batches))
     assert len(lost_attempt.names) == 5 and read_directly(tmp_path) == []

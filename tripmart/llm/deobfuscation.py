@@ -7,7 +7,6 @@ under those costs and a character language model. Leaving the text alone is alwa
 
 from __future__ import annotations
 
-import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -46,7 +45,8 @@ SEPARATORS = " .-_*"
 
 # The channel's costs, in nats. The model sees a digit or sign within a word as a word break, which
 # is cheap, so keeping one there has a cost of its own.
-_SUBSTITUTING, _KEEPING_LOOKALIKE, _KEEPING_SEPARATOR, _SHORTENING, _KEEPING_STRETCH = 1, 12, 6, 1, 4
+_SUBSTITUTING, _SHORTENING = 1, 1
+_KEEPING_LOOKALIKE, _KEEPING_SEPARATOR, _KEEPING_STRETCH = 12, 6, 4
 
 # The model's symbols are the word break, a to z with any accents, and one for all other letters.
 _BREAK, _SYMBOLS = 0, 28
@@ -65,12 +65,12 @@ def _symbol(character: str) -> int:
 
 _SYMBOL_OF = np.array([*(_symbol(chr(code)) for code in range(_LISTED)), _SYMBOLS - 1], np.uint8)
 _ROLE_OF = (_SYMBOL_OF != _BREAK).astype(np.uint8)
-for _role, _members in {_LOOKALIKE: LOOKALIKES, _SEPARATOR: SEPARATORS, _INNER_ONLY: "!|+*"}.items():
+for _role, _members in ((_LOOKALIKE, LOOKALIKES), (_SEPARATOR, SEPARATORS), (_INNER_ONLY, "!|+*")):
     _ROLE_OF[list(map(ord, _members))] |= _role
 
 
 def characters(texts: pa.Array) -> tuple[str, np.ndarray, np.ndarray]:
-    """The texts lower-cased and each followed by line breaks: as one string, as codes, and bounds."""
+    """The texts lower-cased and each followed by line breaks: as a string, as codes, and bounds."""
     padding = pa.scalar("\n" * (ORDER - 1), texts.type)
     padded = pc.binary_join_element_wise(
         pc.utf8_lower(texts.fill_null("")), padding, pa.scalar("", texts.type)
@@ -85,7 +85,7 @@ def is_letter(codes: np.ndarray) -> np.ndarray:
 
 
 def fit_language_model(docs: DataFrame) -> np.ndarray:
-    """The cost in nats of each symbol after each context, from all texts, smoothed by Witten-Bell."""
+    """The cost in nats of each symbol after each context, from all texts, after Witten-Bell."""
 
     def count(texts: pa.Array) -> np.ndarray:
         counts = np.zeros(_SYMBOLS**ORDER, np.int64)

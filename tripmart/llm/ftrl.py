@@ -37,9 +37,10 @@ class SparseRows(NamedTuple):
 
     @classmethod
     def counting(cls, size: int, groups: list[tuple[np.ndarray, np.ndarray]]) -> SparseRows:
-        """How often each of ``size`` rows has each feature, from pairs of row numbers and hashes."""
+        """How often each of ``size`` rows has each feature, from row numbers and their hashes."""
+        spare = 64 - FEATURE_BITS
         keys = np.concatenate(
-            [rows << FEATURE_BITS | (hashes >> 64 - FEATURE_BITS).view(np.int64) for rows, hashes in groups]
+            [rows << FEATURE_BITS | (hashes >> spare).view(np.int64) for rows, hashes in groups]
         )
         keys.sort()
         runs = run_bounds(keys)
@@ -87,8 +88,8 @@ class Ftrl:
         intercept, rows = np.int32(1 << FEATURE_BITS), []
         for bounds, features, values in map(featurize, in_portions(texts, _PORTION_BYTES)):
             for start, end in pairwise(bounds):
-                own = features[start:end].astype(np.int32)
-                rows.append((np.append(own, intercept), np.append(values[start:end], np.float32(1))))
+                own = np.append(features[start:end].astype(np.int32), intercept)
+                rows.append((own, np.append(values[start:end], np.float32(1))))
 
         pull, squares = np.zeros((2, intercept + 1))
         scales = self._scales([features for features, _ in rows], labels)

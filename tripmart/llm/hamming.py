@@ -27,7 +27,7 @@ BITS = 64
 SLICE_BITS = 12
 
 Partition = Sequence[int]
-# For each slice of a partition: its bits, and how many fingerprints lie at each distance of a value.
+# Per slice of a partition: its bits, and how many fingerprints lie at each distance of a value.
 Neighbourhoods = list[tuple[Partition, np.ndarray]]
 
 

@@ -40,7 +40,8 @@ def read_archived_pages(spark: SparkSession, path: str) -> DataFrame:
     columns = ["record_type", "target_uri", "payload_digest", "headers", "http_head", "payload"]
     records = read_warc(spark, path, columns, F.col("record_type").isin("response", "revisit"))
     stored = F.col("record_type") == "response"
-    stated_bytes = F.regexp_extract("http_head", r"(?im)^content-length: *(\d+)", 1).try_cast("long")
+    stated_length = F.regexp_extract("http_head", r"(?im)^content-length: *(\d+)", 1)
+    stated_bytes = stated_length.try_cast("long")
     stated_digest = F.substring_index("payload_digest", ":", -1)
     return records.withColumn("sha1", F.sha1("payload")).select(
         F.col("headers")[PAGE_HEADER.lower()].try_cast("long").alias("page_id"),

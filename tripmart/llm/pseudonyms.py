@@ -219,7 +219,9 @@ FORMATS = {
         _assigned_secret,
     ),
     "access_key": Format(r"\bA[KS]IA[0-9A-Z]{16}\b", _access_key),
-    "iban": Format(r"\b[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){3,7}(?: \d{1,3})?)\b", _iban),
+    "iban": Format(
+        r"\b[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){3,7}(?: \d{1,3})?)\b", _iban
+    ),
     "card": Format(
         _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"), _card
     ),

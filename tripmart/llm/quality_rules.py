@@ -67,7 +67,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def judge_by_host(measured: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
-    """Add verdicts to the result of ``measure_texts``, which is stored once: drop what isn't needed.
+    """Add verdicts to the result of ``measure_texts``. It is stored, so drop what isn't needed.
 
     ``failed_rules`` names the rules that a document breaks, and ``base_failed`` says whether it is
     too short or repetitive. ``host_failure_rate`` is its host's shrunk share of failing documents,
@@ -92,7 +92,8 @@ def judge_by_host(measured: DataFrame, host: str = "source", rules: Rules = Rule
 def drop_low_quality(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
     """The documents that ``judge_by_host`` keeps, with the columns that they came with."""
     packed = docs.select(F.struct("*").alias("row"), "text", F.col(host).alias("host"))
-    return judge_by_host(measure_texts(packed).drop("text"), "host", rules).where("kept").select("row.*")
+    judged = judge_by_host(measure_texts(packed).drop("text"), "host", rules)
+    return judged.where("kept").select("row.*")
 
 
 def domain(host: Column) -> Column:

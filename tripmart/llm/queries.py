@@ -128,7 +128,8 @@ def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+    held_out = F.coalesce(_held_out(), F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "score", predicted)
 
 
 def _total(numbers: Column) -> Column:

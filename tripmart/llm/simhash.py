@@ -52,7 +52,9 @@ def near_duplicate_groups(
     """
     hashed = fingerprint("text", shingle_words).alias("fingerprint")
     rows = materialize(docs.select("doc_id", hashed))
-    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    distinct = rows.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("n")
+    )
     components = with_summary(
         _with_groups(distinct, max_distance),
         ["group_id"],

@@ -51,7 +51,8 @@ def encode(docs: DataFrame, model: str | Path, verify: bool = False) -> DataFram
         for some in in_portions(texts, _PORTION_BYTES):
             fields = {"token_ids": codec.encode(some)}
             if verify:
-                fields["round_trip"] = pc.equal(codec.decode(fields["token_ids"]), some.fill_null(""))
+                decoded = codec.decode(fields["token_ids"])
+                fields["round_trip"] = pc.equal(decoded, some.fill_null(""))
             parts.append(pa.StructArray.from_arrays(fields.values(), list(fields)))
         return pa.concat_arrays(parts)
 
@@ -119,7 +120,8 @@ class Codec:
             processor = SentencePieceProcessor(model_proto=self._vocabulary.normalizer)
             texts = pa.array(map(processor.normalize, texts.to_pylist()), pa.string())
         elif self._vocabulary.adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

@@ -111,7 +111,8 @@ def _parse(content: bytes) -> Vocabulary:
     def ids_of(kind: int) -> dict[str, int]:
         return {entry.piece: id_ for id_, entry in enumerate(entries) if entry.type == kind}
 
-    normal, bytes_, (unknown,) = ids_of(kinds.NORMAL), ids_of(kinds.BYTE), ids_of(kinds.UNKNOWN).values()
+    normal, bytes_ = ids_of(kinds.NORMAL), ids_of(kinds.BYTE)
+    (unknown,) = ids_of(kinds.UNKNOWN).values()
     byte_ids = [bytes_[f"<0x{byte:02X}>"] for byte in range(256 if trainer.byte_fallback else 0)]
     surfaces = {id_: piece.replace(SPACE_MARK, " ").encode() for piece, id_ in normal.items()}
     surfaces |= {id_: bytes([byte]) for byte, id_ in enumerate(byte_ids)}

@@ -83,8 +83,8 @@ def read_warc(
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     reader = spark.read.format("warc").schema(StructType([SCHEMA[name] for name in columns]))
     records = reader.options(**options).load(Folder(spark, path).uri).where(where)
-    # Spark 4.1 remembers one set of pushed filters per loaded Python source, and would apply them to
-    # every other use of it too. No later filter is pushed past one that isn't deterministic.
+    # Spark 4.1 remembers one set of pushed filters per loaded Python source, and would apply them
+    # to every other use of it too. No later filter is pushed past one that isn't deterministic.
     return records.where(F.spark_partition_id() >= 0)
 
 
