@@ -24,7 +24,7 @@ from tripmart.workspace import intermediate_tables, store
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule, as null and empty texts do, or that have a rejected host."""
+    """Drop documents that break a rule, as null and empty texts do, or whose host is rejected."""
     return drop_low_quality(docs, host="source")
 
 
@@ -45,7 +45,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, whether they decode to the text, and their number; a null text has none."""
+    """Add ``token_ids``, whether they decode to the text, and their number; null gives none."""
     encoded = encode(docs, default_tokenizer(), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
