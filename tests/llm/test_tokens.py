@@ -23,7 +23,9 @@ TEXTS = [
     "<s> <unk> <0x41>",
     "日本語のテキスト, русский текст, ｆｕｌｌ",
     "def f(x):\n\treturn x**2  # =====================",
-    "a" * 3001,
+    "a" * 300_001,
+    "日本語" * 50_000,
+    prose("unspaced", 20_000).replace(" ", ""),
     prose("long", 60_000),
 ]
 
@@ -79,6 +81,7 @@ def test_a_unigram_model_gets_the_best_score(tmp_path, byte_fallback, trims_spac
     library, codec = SentencePieceProcessor(model_file=path), Codec(read_vocabulary(path))
     chance = random.Random(2)
     texts = ["".join(chance.choices("aabbé  xy€", k=size % 25)) for size in range(500)]
+    texts.append("".join(chance.choices("abé", k=400)))
     ours, theirs = codec.encode(pa.array(texts)), library.encode(texts)
     assert ours.to_pylist() == theirs
     assert codec.decode(ours).to_pylist() == [library.decode(ids) for ids in theirs]

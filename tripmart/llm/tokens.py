@@ -11,6 +11,7 @@ would leave apart from the piece before it, which gives just the pieces that mer
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -35,6 +36,8 @@ from tripmart.llm.frames import arrow_function, shared, with_fields
 from tripmart.llm.vocabulary import SPACE_MARK, Neighbours, Vocabulary, code_points, read_vocabulary
 
 _PORTION_BYTES, _INDEX_BYTES, _DECODED_ROWS = 4 << 20, 1 << 20, 512
+# With fewer edges than this to relax at once, a plain loop beats array steps.
+_FEW_EDGES = 64
 _SPACE = ord(" ")
 
 
@@ -129,9 +132,14 @@ class Codec:
         letter_bounds = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         bounds = np.searchsorted(letter_bounds, byte_bounds)
         text = code_points(str(data, "utf-8").replace(" ", SPACE_MARK))
-        last_piece = self._relaxed(*self._edges(text, bounds), bounds)
-
-        chosen, starts, ends = np.zeros(len(text), bool), bounds[:-1], bounds[1:] - 1
+        lasts, ids = self._edges(text, bounds)
+        # Where no piece spans two letters, a word falls into stretches that are encoded apart.
+        firsts = lasts - self._vocabulary.lengths[ids] + 1
+        spanning = np.bincount(firsts, minlength=len(text)) - np.bincount(lasts)
+        stretches = np.append(0, np.flatnonzero(np.cumsum(spanning) == 0) + 1)
+        last_piece = self._relaxed(lasts, ids, stretches)
+
+        chosen, starts, ends = np.zeros(len(text), bool), stretches[:-1], stretches[1:] - 1
         while len(ends):
             chosen[ends] = True
             ends = ends - self._vocabulary.lengths[last_piece[ends]]
@@ -173,7 +181,7 @@ class Codec:
         return np.concatenate([lasts, unknown]), ids
 
     def _relaxed(self, lasts: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each position, the last piece in the encoding of its word up to there."""
+        """For each position, the last piece in the encoding of its stretch up to there."""
         vocabulary = self._vocabulary
         depth = ranges(0, np.diff(bounds))
         in_turn = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
@@ -182,23 +190,53 @@ class Codec:
         edges = turn[lasts] << 32 | ids
         edges.sort()
 
-        last_piece, score = np.zeros(len(depth), np.int64), np.zeros(len(depth))
-        steps = np.searchsorted(edges, run_bounds(depth[in_turn]) << 32).tolist()
+        last_piece, score = np.zeros(len(depth), np.int64), np.full(len(depth), -np.inf)
+        steps = np.searchsorted(edges, run_bounds(depth[in_turn]) << 32)
+        sparse = np.flatnonzero(np.diff(steps) < _FEW_EDGES)
+        if len(sparse) > _FEW_EDGES:
+            steps = steps[: sparse[_FEW_EDGES] + 1]
         for reached, (start, end) in enumerate(pairwise(steps), 1):
             at, pieces = in_turn[edges[start:end] >> 32], edges[start:end] & 0xFFFFFFFF
             lengths = vocabulary.lengths[pieces]
             opening, before = lengths == reached, at - lengths
             if self._neighbours:
                 previous = np.where(opening, vocabulary.unknown, last_piece[before])
-                best = (previous == vocabulary.unknown) | (pieces == vocabulary.unknown)
-                best |= self._neighbours.stay_apart(previous, pieces)
+                best = opening | self._neighbours.stay_apart(previous, pieces)
             else:
                 totals = np.where(opening, 0, score[before]) + vocabulary.scores[pieces]
                 best = np.lexsort([-lengths, -totals, at])[run_bounds(at)[:-1]]
                 score[at[best]] = totals[best]
             last_piece[at[best]] = pieces[best]
+
+        at, pieces = in_turn[edges[steps[-1] :] >> 32], edges[steps[-1] :] & 0xFFFFFFFF
+        self._relax_one_by_one(*map(memoryview, (at, pieces, depth, last_piece, score)))
         return last_piece
 
+    def _relax_one_by_one(
+        self,
+        lasts: memoryview,
+        pieces: memoryview,
+        depth: memoryview,
+        last_piece: memoryview,
+        score: memoryview,
+    ) -> None:
+        """Go on with the ends of the few stretches that are far longer than all others."""
+        lengths, scores = memoryview(self._vocabulary.lengths), memoryview(self._vocabulary.scores)
+
+        @cache
+        def stay_apart(left: int, right: int) -> bool:
+            return self._neighbours.stay_apart(np.array([left]), np.array([right]))[0]
+
+        for at, piece in zip(lasts, pieces):
+            opening, before = lengths[piece] > depth[at], at - lengths[piece]
+            if self._neighbours:
+                if opening or stay_apart(last_piece[before], piece):
+                    last_piece[at] = piece
+                continue
+            total = scores[piece] + (0.0 if opening else score[before])
+            if (total, lengths[piece]) > (score[at], lengths[last_piece[at]]):
+                last_piece[at], score[at] = piece, total
+
 
 def _first_from(
     text: np.ndarray, suffixes: np.ndarray, lows: np.ndarray, highs: np.ndarray, wanted: np.ndarray
