@@ -9,6 +9,7 @@ Candidates that leave no room for the window are dropped, and the rest compared
 
 from __future__ import annotations
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from tripmart.session import split_skewed_joins
 from tripmart.workspace import materialize, store
 
 SHINGLE_WORDS = 5
+# The Bloom filter has at most 2 ** 21 rows of 64 bits, which suits ten million shingles.
+FILTER_ROW_BITS = 21
 
 # After lower-casing: ASCII digits and letters, and everything beyond ASCII.
 _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
@@ -98,13 +101,19 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _sightings(
     docs: DataFrame, shingles: DataFrame, widths: list[int], window_words: int
 ) -> DataFrame:
-    """Each place where a document has a shingle of the benchmark, with the words around it."""
+    """Each place where a document seems to have a shingle of the benchmark, and the words around.
+
+    The shingles are packed into a Bloom filter of fixed size, which can be broadcast however large
+    the benchmark is. The few places that it lets through in vain find no partner in later joins.
+    """
     texts = _with_words(docs.select("doc_id", "text"), key=row_key())
     places = texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words"))))
     tokens = [_token("words", width) for width in widths]
     token = tokens[0] if len(tokens) == 1 else F.explode(F.array(*tokens))
-    wanted = lookup_table(shingles.select("token").distinct())
-    seen = places.withColumn("token", token).join(wanted, "token", "left_semi")
+    slot, bits = _filter_entry(F.col("token"))
+    bloom_filter = shingles.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+    passes = (slot == F.col("slot")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    seen = places.withColumn("token", token).join(F.broadcast(bloom_filter), passes, "left_semi")
     origin = F.greatest(F.col("position") - max(window_words - SHINGLE_WORDS, 0), F.lit(0))
     around = F.slice("words", origin + 1, F.col("position") - origin + window_words)
     return seen.select(
@@ -117,6 +126,14 @@ def _sightings(
     )
 
 
+def _filter_entry(token: Column) -> tuple[Column, Column]:
+    """A token's row in the Bloom filter, and its four bits there."""
+    places = (F.shiftright(token, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6, 12, 18))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    return F.shiftrightunsigned(token, 64 - FILTER_ROW_BITS), mask
+
+
 def _prefixes(shingles: DataFrame, sightings: DataFrame) -> DataFrame:
     """The rarest shingle of each window, unless that shows that no document has the window."""
     frequencies = summarize(sightings, ["token"], frequency=F.count("*"))
@@ -163,7 +180,7 @@ def _words() -> Column:
 
 
 def _with_words(rows: DataFrame, **more: Column) -> DataFrame:
-    """Swap ``text`` for its ``words``, through a generator so that no later step recomputes them."""
+    """Swap ``text`` for its ``words``, through a generator so that nothing recomputes them."""
     fields = (value.alias(name) for name, value in {"words": _words(), **more}.items())
     return rows.select("*", F.inline(F.array(F.struct(*fields)))).drop("text")
 
