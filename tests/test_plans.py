@@ -17,7 +17,6 @@ from tripmart.streaming.runner import CATCH_UP, StreamJob
 from tripmart.workspace import materialize
 
 REPORTS = [
-    catalogue.facility_coverage,
     catalogue.live_destination_catalogue,
     catalogue.revenue_rollup,
     dashboard.dashboard_totals,
@@ -48,6 +47,14 @@ def test_reports_force_no_broadcast_and_read_no_long_text(spark, sample, report)
     assert not re.search("Broadcast|CartesianProduct|NestedLoop|EvalPython|description", plan)
 
 
+def test_the_only_product_in_the_facility_coverage_is_of_its_two_fixed_lists(spark, sample):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(catalogue.facility_coverage(spark, sample))
+    _, below = plan.split("CartesianProduct")
+    assert re.findall(r"(\w+)\.parquet", below)[:2] == ["categories", "lookups"]
+    assert not re.search("Broadcast|NestedLoop|EvalPython|description", plan)
+
+
 def test_the_route_fact_reads_only_keys(spark, sample):
     plan = plan_of(BUILDERS["routes_fact"](open_source(spark, sample)))
     read = re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan)))
@@ -102,7 +109,7 @@ def test_micro_batches_are_planned_adaptively(spark, sample):
 
     def note(batch):
         adaptive.append("AdaptiveSparkPlan" in plan_of(batch.distinct()))
-        return {"copy": Load(batch)}
+        return {"probe": Load(batch)}
 
-    job.maintain(job.arrivals("categories"), lambda _: {}, note)
+    job.maintain(job.arrivals("categories"), note, note)
     assert adaptive == [True]
