@@ -147,8 +147,8 @@ def remove_repeats(docs: DataFrame, finder: RepeatFinder) -> tuple[DataFrame, st
     flags = anchors.groupBy("shard").applyInArrow(_count_anchors, reply)
     passages = blocks().cogroup(flags.groupBy("block")).applyInArrow(
         lambda block, replies: exchange.send_passages(block, replies),
-        "block int, shard int, text array<binary>, windows array<byte>, route array<int>, "
-        "first array<long>, copies array<byte>",
+        "block int, shard int, text binary, bytes array<int>, windows array<byte>, "
+        "route array<short>, first array<long>, copies array<byte>",
     )
     masks = passages.groupBy("shard").applyInArrow(
         lambda parcels: exchange.judge_passages(parcels), reply
@@ -240,10 +240,12 @@ class _Questions:
         self.routes = routes[self._order]
 
     def fields(self) -> dict[str, np.ndarray | pa.Array]:
+        texts = pa.array(self._asked.texts, pa.binary()).take(self._order)
         return {
-            "text": pa.array(self._asked.texts, pa.binary()).take(self._order),
+            "text": texts,
+            "bytes": pc.binary_length(texts),
             "windows": self._windows[self._order],
-            "route": self.routes.astype(np.int32),
+            "route": self.routes.astype(np.int16),
             "first": self._asked.first[self._order],
             "copies": self._asked.copies[self._order],
         }
@@ -280,10 +282,13 @@ class _Exchange:
 
     def send_passages(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         *_, questions = self._questions(_in_order(block), replies)
-        return self._parcels(block, questions.routes, questions.fields())
+        parcels = self._parcels(block, questions.routes, questions.fields())
+        return parcels.set_column(2, "text", pc.binary_join(parcels["text"], b""))
 
     def judge_passages(self, parcels: pa.Table) -> pa.Table:
-        texts = pc.list_flatten(parcels["text"]).to_numpy()
+        joined = b"".join(parcels["text"].to_pylist())
+        bounds = bounds_of(_entries(parcels, "bytes"))
+        texts = (joined[start:end] for start, end in pairwise(memoryview(bounds)))
         passages = _Folded(texts, _entries(parcels, "first"), _entries(parcels, "copies"))
         routes = _entries(parcels, "route")[passages.example]
         windows = _entries(parcels, "windows")[passages.example].astype(np.int64)
