@@ -68,6 +68,7 @@ def test_suggested_categories_beat_the_commonest(spark, sample):
     known = suggest_destination_category(spark, sample).dropna().collect()
     accuracy = np.mean([row.category_id == row.suggested_category_id for row in known])
     assert accuracy > np.mean([row.category_id == commonest for row in known]) + 0.2
+    assert accuracy > 0.8
 
 
 def test_suggestions_ignore_case_and_the_rows_own_categories(spark, frames):

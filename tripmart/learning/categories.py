@@ -12,7 +12,8 @@ from tripmart.functions.times import is_before
 from tripmart.sources import SourceLike, open_source
 from tripmart.workspace import store
 
-SMOOTHING = 1.0
+# Each word gets so many more uses, shared out as all words are. A rare word thus says little.
+PRIOR_USES = 10
 # Scores are summed as whole numbers of this unit, so that the order of the sum can't break a tie.
 _NATS_PER_UNIT = 1e-6
 _RESULT = ("destination_id", "category_id", "suggested_category_id")
@@ -48,14 +49,13 @@ def suggest_destination_category(
         training.select("known_id", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(*(F.count_if(F.col("known_id") == uses[name]).alias(name) for name in uses)),
-        vocabulary=F.count("*"),
         **{name: sum_or_zero(name) for name in uses},
     )
 
     def cost(name: str, size: int) -> Column:
-        all_uses = totals[name] + SMOOTHING * (totals["vocabulary"] or 1)
-        chance = (F.col(name) + SMOOTHING) / all_uses
-        evidence = sum_or_zero((F.log(chance) / _NATS_PER_UNIT).cast("long"))
+        share = (totals[name] + 1) / (sum(totals.values()) + len(totals))
+        lift = F.log1p(F.col(name) / (PRIOR_USES * share))
+        evidence = sum_or_zero((lift / _NATS_PER_UNIT).cast("long"))
         prior = round(math.log(size) / _NATS_PER_UNIT)
         category = F.lit(uses[name]).cast(key_type)
         return F.struct((-evidence - prior).alias("cost"), category.alias("id"))
