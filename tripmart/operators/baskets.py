@@ -270,4 +270,12 @@ def _fingerprint(column: str) -> list[Column]:
 
 
 def _summed(*pairs: DataFrame) -> DataFrame:
-    return union_by_name(pairs).groupBy(_PAIR).agg(F.sum("copies").alias("copies"))
+    """The ``copies`` of each pair. Grouped by plain columns, its rows are half as large."""
+    fields = ("support", "item")
+    flat = (F.col(side)[field].alias(f"{side}_{field}") for side in _PAIR for field in fields)
+    members = (
+        F.struct(*(F.col(f"{side}_{field}").alias(field) for field in fields)).alias(side)
+        for side in _PAIR
+    )
+    sums = union_by_name(pairs).groupBy(*flat).agg(F.sum("copies").alias("copies"))
+    return sums.select(*members, "copies")
