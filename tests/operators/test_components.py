@@ -5,6 +5,7 @@ from itertools import pairwise
 
 from tests.support import assert_same_rows, brute_force_groups, frame
 from tripmart.operators.components import linked_groups
+from tripmart.session import overridden
 
 
 def test_chains_stars_and_loops_spread_over_many_blocks(spark, small_blocks):
@@ -24,3 +25,11 @@ def test_text_ids(spark):
         frame(spark, "id string", zip(ids)), frame(spark, "a string, b string", links)
     )
     assert_same_rows(groups, brute_force_groups(ids, links))
+
+
+def test_links_scattered_over_small_tasks_are_joined_up_in_full_blocks(spark, monkeypatch):
+    monkeypatch.delattr("tripmart.operators.components._large_star")
+    chain = spark.range(99).selectExpr("id AS a", "id + 1 AS b")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        groups = linked_groups(spark.range(100), chain)
+    assert_same_rows(groups, [(id_, 0, 100) for id_ in range(100)])

@@ -39,7 +39,12 @@ def _stars(links: DataFrame) -> DataFrame:
     passes each task joins up the links that it happens to hold, which saves most of them.
     """
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    current = store(_merged_within_tasks(edges))
+    current = store(_merged_within_tasks(edges), size=F.count("*"))
+    blocks = 1 + current.measures["size"] // block_rows(links.sparkSession)
+    if len(current.rows.inputFiles()) > 2 * blocks:
+        # Tasks with few links each had little to join up. Full blocks do better, without a shuffle.
+        previous, current = current, store(_merged_blocks(current.rows.coalesce(blocks)))
+        previous.folder.remove()
     while not _all_stars(current.rows):
         previous = current
         current = store(_merged_within_tasks(_small_star(_large_star(previous.rows))))
@@ -78,7 +83,10 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _merged_within_tasks(edges: DataFrame) -> DataFrame:
-    edges = edges.where(F.col("high") != F.col("low")).distinct()
+    return _merged_blocks(edges.where(F.col("high") != F.col("low")).distinct())
+
+
+def _merged_blocks(edges: DataFrame) -> DataFrame:
     merge = partial(_merge_blocks, edges_per_block=block_rows(edges.sparkSession))
     return edges.mapInArrow(merge, edges.schema)
 
