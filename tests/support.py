@@ -32,9 +32,10 @@ ADMINS = pa.schema(
 # Makes a key of a few dozen rows count as hot, so that small inputs take the split paths.
 SMALL_BLOCKS = {BLOCK_ROWS_SETTING: 25}
 ZONE_WITH_SUMMER_TIME = {"spark.sql.session.timeZone": "America/New_York"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 # Any partition well above the median counts as skewed, and nothing is broadcast.
 EAGER_SKEW_SPLITS = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
+    **NO_BROADCASTS,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100,
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
@@ -114,6 +115,21 @@ def assert_same_rows(
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_survives_lost_shuffles(rows: DataFrame) -> None:
+    """Run a query, make Spark forget one task's output of every shuffle, and run it again."""
+    expected = rows.collect()
+    environment = rows.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    shuffles, damaged = tracker.shuffleStatuses().valuesIterator(), []
+    while shuffles.hasNext():
+        if (shuffle := shuffles.next()).numAvailableMapOutputs():
+            shuffle.removeMapOutput(0, executor)
+            damaged.append((shuffle, shuffle.numAvailableMapOutputs()))
+    tracker.incrementEpoch()
+    assert_same_rows(rows, expected)
+    assert any(shuffle.numAvailableMapOutputs() > left for shuffle, left in damaged)
+
+
 def great_circle_km(one: Sequence[float], other: Sequence[float]) -> float:
     """The distance of two pairs of latitude and longitude."""
     north, east = (math.sin(math.radians(b - a) / 2) for a, b in zip(one, other))

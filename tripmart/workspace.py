@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime, timedelta
@@ -62,10 +62,7 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
     """Write ``rows`` to the shared folder, measuring the given aggregates in the same pass."""
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "intermediate-")
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
-    else:
-        _leftovers.append((datetime.now(UTC), folder))
+    _remove_later(folder)
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
@@ -74,6 +71,15 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
     return Stored(written, observation.get if measures else {}, folder)
 
 
+def store_alone(build: Callable[[], DataFrame]) -> Stored:
+    """Store the rows that ``build`` returns, and remove the intermediate tables that it made."""
+    with intermediate_tables():
+        stored = store(build())
+        _scope.get().remove(stored.folder)
+    _remove_later(stored.folder)
+    return stored
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     return store(rows).rows
@@ -105,3 +111,10 @@ def intermediate_tables() -> Iterator[None]:
         _scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def _remove_later(folder: OwnFolder) -> None:
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    else:
+        _leftovers.append((datetime.now(UTC), folder))
