@@ -97,22 +97,28 @@ def test_records_of_a_place_are_fused_by_majority(spark, tmp_path):
         "Pier Number 2,-5,105",
         ",-5,105",
     ]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     places = resolution.resolve_collected_places(
-        spark, source_of(tmp_path, resent, resent, resent, others)
+        spark, source_of(tmp_path, resent, resent, resent, others), warehouse
     )
     expected = [
-        ("Blue Lagoon", 5000.0, -6.002, "Bali", ["Guide", "Parking", "Toilet"], 6, 3),
-        ("Blue Lagoon", 0.0, -8.0, "Lombok", [], 1, 1),
+        ("Blue Lagoon", 5000.0, -6.002, "Bali", 3, 6, 3),
+        ("Blue Lagoon", 0.0, -8.0, "Lombok", 0, 1, 1),
         # It could be either lagoon, so it joins neither.
-        ("Blue Lagoon", None, None, None, [], 1, 1),
-        ("Pier Number 1", None, -5.0, None, [], 1, 1),
-        ("Pier Number 2", None, -5.0, None, [], 1, 1),
-        (None, None, -5.0, None, [], 1, 0),
+        ("Blue Lagoon", None, None, None, 0, 1, 1),
+        ("Pier Number 1", None, -5.0, None, 0, 1, 1),
+        ("Pier Number 2", None, -5.0, None, 0, 1, 1),
+        (None, None, -5.0, None, 0, 1, 0),
     ]
     shown = [
         "name", "entry_price", "latitude", "province", "facilities", "records", "name_variants"
     ]
     assert_same_rows(places.select(shown), expected)
+    offered = warehouse[resolution.PLACE_FACILITIES].join(places, "place_id")
+    assert_same_rows(
+        offered.select("province", "facility", "votes"),
+        [("Bali", "Guide", 1.0), ("Bali", "Parking", 1.0), ("Bali", "Toilet", 2.0)],
+    )
 
 
 def test_known_places_are_recovered_from_noisy_records(spark, tmp_path):

@@ -24,6 +24,7 @@ from tripmart.workspace import intermediate_tables, materialize
 
 PLACES = "resolved_places"
 PLACE_RECORDS = "resolved_place_records"
+PLACE_FACILITIES = "resolved_place_facilities"
 
 # Collectors drop their pins anywhere along a beach or in a park.
 PIN_SPREAD_KM = 2.0
@@ -49,14 +50,20 @@ def resolve_collected_places(
     """Publish and return one listing per place, and publish which records went into each.
 
     ``records`` sums to the number of collected records. ``name_variants``, ``lowest_price`` and
-    ``highest_price`` show where collectors disagreed.
+    ``highest_price`` show where collectors disagreed. Facilities are free text, of which a place
+    may gather any amount, so its listing counts them and a table of their own names them.
     """
     tables, warehouse = open_source(spark, source), open_warehouse(spark, warehouse)
     with intermediate_tables():
         observations = materialize(_observations(tables["collected_files"]))
         members = materialize(_with_place(observations, radius_km))
         lineage = members.select("place_id", "file_name", *_OBSERVED, "records")
-        warehouse.publish({PLACES: _best_listings(members), PLACE_RECORDS: lineage})
+        votes = materialize(_votes(members))
+        facilities = votes.where("attribute = 'facility'").select(
+            "place_id", F.col("value").alias("facility"), "votes"
+        )
+        places = _best_listings(members, votes)
+        warehouse.publish({PLACES: places, PLACE_RECORDS: lineage, PLACE_FACILITIES: facilities})
     return warehouse[PLACES]
 
 
@@ -169,7 +176,7 @@ def _plausible(pairs: DataFrame) -> DataFrame:
     return pairs.where(long_enough & (one_number == other_number))
 
 
-def _best_listings(members: DataFrame) -> DataFrame:
+def _best_listings(members: DataFrame, votes: DataFrame) -> DataFrame:
     measured = members.groupBy("place_id").agg(
         F.max(F.struct(F.length("description"), "description"))["description"].alias("description"),
         F.percentile_approx("latitude", 0.5).alias("latitude"),
@@ -178,7 +185,7 @@ def _best_listings(members: DataFrame) -> DataFrame:
         F.min("entry_price").alias("lowest_price"),
         F.max("entry_price").alias("highest_price"),
     )
-    return measured.join(_winners(members), "place_id", "left").select(
+    return measured.join(_winners(votes), "place_id", "left").select(
         "place_id",
         "name",
         "category",
@@ -188,7 +195,7 @@ def _best_listings(members: DataFrame) -> DataFrame:
         "longitude",
         "province",
         "postal_code",
-        F.coalesce("facilities", F.array()).alias("facilities"),
+        F.coalesce("facilities", F.lit(0)).alias("facilities"),
         "video_url",
         "records",
         F.coalesce("name_variants", F.lit(0)).alias("name_variants"),
@@ -197,10 +204,10 @@ def _best_listings(members: DataFrame) -> DataFrame:
     )
 
 
-def _winners(members: DataFrame) -> DataFrame:
-    """Per place, each attribute's most voted value, the latest on a tie, and all facilities named.
+def _votes(members: DataFrame) -> DataFrame:
+    """Per place, the votes for each value of each attribute, and when it was last given.
 
-    Votes ignore case; the winner is shown in mixed case if anyone wrote it so.
+    Votes ignore case; a value is shown in mixed case if anyone wrote it so.
     """
 
     def ballot(attribute: str, value: Column) -> Column:
@@ -214,7 +221,7 @@ def _winners(members: DataFrame) -> DataFrame:
     )
     is_estimate = (attribute == "entry_price") & F.col("price_is_estimate")
     mixed_case = (value != F.upper(value)) & (value != F.lower(value))
-    tally = (
+    return (
         members.select("place_id", "modified_at", "price_is_estimate", F.inline(ballots))
         .where(value != "")
         .groupBy("place_id", attribute, F.lower(value))
@@ -224,9 +231,13 @@ def _winners(members: DataFrame) -> DataFrame:
             F.max(F.struct(mixed_case, value))["value"].alias("value"),
         )
     )
-    standing = F.struct("votes", "latest", "value")
-    return tally.groupBy("place_id").agg(
+
+
+def _winners(votes: DataFrame) -> DataFrame:
+    """Per place, each attribute's most voted value, and the latest on a tie."""
+    attribute, standing = F.col("attribute"), F.struct("votes", "latest", "value")
+    return votes.groupBy("place_id").agg(
         *(F.max(F.when(attribute == name, standing))["value"].alias(name) for name in _VOTED),
-        F.sort_array(F.collect_list(F.when(attribute == "facility", value))).alias("facilities"),
+        F.count_if(attribute == "facility").alias("facilities"),
         F.count_if(attribute == "name").alias("name_variants"),
     )
