@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from datetime import date, timedelta
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -18,10 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tripmart.llm.dates import DATE_PATTERN, date_pseudonym
 from tripmart.llm.feistel import Permutation
 from tripmart.llm.frames import arrow_function, with_fields
 
-FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 MIN_KEY_BYTES = 16
 
 # Every format has one of these, so that most texts and lines need no closer look.
@@ -156,22 +155,6 @@ def _ip_address(value: str, permutation: Permutation) -> str | None:
     return ".".join(str(ord(octet)) for octet in image)
 
 
-def _date(value: str, permutation: Permutation) -> str | None:
-    """Year first; else day first with dots, and month first with slashes."""
-    mark = value.strip(digits)[0]
-    order = "ymd" if value[:4].isdigit() else "dmy" if mark == "." else "mdy"
-    parts = dict(zip(order, map(int, value.split(mark))))
-    try:
-        day = date(parts["y"], parts["m"], parts["d"])
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    number = permutation.of_number((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
-    layout = mark.join(f"%{part}" for part in order).replace("y", "Y")
-    return (FIRST_DAY + timedelta(number)).strftime(layout)
-
-
 def _email(value: str, permutation: Permutation) -> str:
     """Only the top-level domain stays. Addresses of one host still share a host."""
     mailbox, domain = value.split("@")
@@ -235,9 +218,7 @@ FORMATS = {
     ),
     "ip_address": Format(_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     "date": Format(
-        _number(r"\d{4}-\d\d-\d\d", r"\d{4}/\d\d/\d\d", r"\d\d\.\d\d\.\d{4}", r"\d\d/\d\d/\d{4}")
-        + rf"|{_NUMBER_START}\d{{4}}-\d\d-\d\d(?=T\d)",
-        _date,
+        _number(DATE_PATTERN) + rf"|{_NUMBER_START}\d{{4}}-\d\d-\d\d(?=T\d)", date_pseudonym
     ),
 }
 _ANY_FORMAT = re.compile(
