@@ -62,6 +62,26 @@ def test_uuid_keys_are_split_too(spark, url):
     assert rows_per_connection(JdbcSource(spark, url, partitions=4)["cities"]) == [16] * 4
 
 
+@pytest.mark.parametrize("collation", ["", ";territory=en_US;collation=TERRITORY_BASED:PRIMARY"])
+def test_text_keys_with_a_common_beginning_are_split_in_any_collation(spark, url, collation):
+    keys = [f"city:{'aBcD'[n % 4]}:{n:06d}" for n in range(240)]
+    # The last key is made up to break a statement that quotes it carelessly.
+    keys += ["a", "zone", "city:B:0'; --\\"]
+    values = ", ".join("('{}', 'x')".format(key.replace("'", "''")) for key in keys)
+    execute(
+        spark,
+        url + collation,
+        "CREATE TABLE cities (id VARCHAR(36), name VARCHAR(9))",
+        "CREATE TABLE provinces (id VARCHAR(36), name VARCHAR(9), url VARCHAR(9))",
+        f"INSERT INTO cities VALUES {values}, (NULL, 'x')",
+    )
+    source = JdbcSource(spark, url, partitions=3)
+    cities = source["cities"]
+    assert_same_rows(cities.select("id"), [(key,) for key in [*keys, None]])
+    assert max(rows_per_connection(cities)) < 105
+    assert source["provinces"].count() == 0
+
+
 def test_clock_columns_become_seconds(spark, url):
     execute(
         spark,
