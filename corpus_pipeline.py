@@ -9,6 +9,7 @@ benchmark check, which needs the texts as they were written.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tripmart.llm.quality_rules import drop_low_quality
 from tripmart.llm.simhash import drop_near_duplicates
 from tripmart.llm.tokens import encode
 from tripmart.session import build_session
-from tripmart.workspace import intermediate_tables, store
+from tripmart.workspace import intermediate_tables, store_alone
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads the Parquet files that the one before wrote."""
+    """Apply the stages to ``documents``. Each reads the Parquet files that the one before wrote.
+
+    Once a stage is written, its input and working tables are removed; ``documents`` itself stays.
+    """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs, _, folder = store(stage(spark, docs, sf_dir))
+        docs, _, folder = store_alone(partial(stage, spark, docs, sf_dir))
         if previous:
             previous.remove()
         previous = folder
