@@ -12,6 +12,9 @@ occurrences of their windows. Documents are shuffled once, into blocks, and each
 Hashes only route. Texts are compared as they are, so a collision costs time but changes no result.
 A block sends each anchor and passage once, however often it has it, and an anchor that stands in
 very many different passages is replaced by the hashes of their single windows.
+
+What a block has for a shard travels as one parcel. Parcels shrink as the shards multiply, so their
+entries are packed into byte strings, which cost a short row far less than arrays do.
 """
 
 from __future__ import annotations
@@ -24,7 +27,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,6 +41,7 @@ from tripmart.llm.arrays import (
     over_windows,
     ranges,
     run_bounds,
+    utf8,
 )
 from tripmart.llm.frames import spare_name
 
@@ -52,6 +55,12 @@ _ALL_WINDOWS = (1 << _MOST_WINDOWS) - 1
 _REPEATED, _CROWDED = 1, 2
 # These sizes keep the working arrays in the processor's cache.
 _STRETCH_SYMBOLS, _INDEX_BYTES = 1 << 14, 60_000
+# An anchor is much smaller than its passage, so one shard counts the anchors of several blocks.
+_BLOCKS_PER_ANCHOR_SHARD = 8
+_TAG, _FLAGS, _MASK = np.dtype("<i4"), np.dtype("i1"), np.dtype("<i4")
+_QUESTION = np.dtype(
+    [("route", "<i2"), ("first", "<i8"), ("copies", "i1"), ("windows", "i1"), ("bytes", "<i4")]
+)
 _RESULT = "size long, kept binary, spans array<struct<start: long, end: long>>"
 
 
@@ -140,15 +149,14 @@ def remove_repeats(docs: DataFrame, finder: RepeatFinder) -> tuple[DataFrame, st
     def blocks():
         return rows.toDF(*rows.columns).groupBy("block")
 
-    reply = "block int, shard int, flags array<byte>, masks array<int>"
+    reply = "block int, shard int, flags binary, masks binary"
     anchors = blocks().applyInArrow(
-        lambda block: exchange.send_anchors(block), "block int, shard int, tags array<int>"
+        lambda block: exchange.send_anchors(block), "block int, shard int, entries binary"
     )
     flags = anchors.groupBy("shard").applyInArrow(_count_anchors, reply)
     passages = blocks().cogroup(flags.groupBy("block")).applyInArrow(
         lambda block, replies: exchange.send_passages(block, replies),
-        "block int, shard int, text binary, bytes array<int>, windows array<byte>, "
-        "route array<short>, first array<long>, copies array<byte>",
+        "block int, shard int, entries binary, text binary",
     )
     masks = passages.groupBy("shard").applyInArrow(
         lambda parcels: exchange.judge_passages(parcels), reply
@@ -239,16 +247,16 @@ class _Questions:
         self._order = np.argsort(routes, kind="stable")
         self.routes = routes[self._order]
 
-    def fields(self) -> dict[str, np.ndarray | pa.Array]:
-        texts = pa.array(self._asked.texts, pa.binary()).take(self._order)
-        return {
-            "text": texts,
-            "bytes": pc.binary_length(texts),
-            "windows": self._windows[self._order],
-            "route": self.routes.astype(np.int16),
-            "first": self._asked.first[self._order],
-            "copies": self._asked.copies[self._order],
-        }
+    def entries(self) -> tuple[np.ndarray, pa.Array]:
+        """What a shard needs to know about each passage, and the passages themselves."""
+        texts = pa.array(self._asked.texts, pa.large_binary()).take(self._order)
+        entries = np.empty(len(texts), _QUESTION)
+        entries["route"] = self.routes
+        entries["first"] = self._asked.first[self._order]
+        entries["copies"] = self._asked.copies[self._order]
+        entries["windows"] = self._windows[self._order]
+        entries["bytes"] = np.diff(utf8(texts)[1])
+        return entries, texts
 
     def masks(self, answers: np.ndarray) -> np.ndarray:
         """For each run, a bit for each window that is to be removed."""
@@ -275,23 +283,22 @@ class _Exchange:
         places = runs.start if self.finder.within_texts else symbols.text_at(runs.start)
         some_place = np.zeros(len(anchors), np.int64)
         some_place[numbers] = places
-        tags = anchors.astype(np.int32) << 2
+        tags = anchors.astype(_TAG) << 2
         tags[numbers[places != some_place[numbers]]] |= _REPEATED
         tags[numbers[runs.content % self.finder.crowd == 0]] |= _CROWDED
-        return self._parcels(block, anchors, {"tags": tags})
+        return _parcels(block, anchors, 1 + self.shards // _BLOCKS_PER_ANCHOR_SHARD, tags)
 
     def send_passages(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         *_, questions = self._questions(_in_order(block), replies)
-        parcels = self._parcels(block, questions.routes, questions.fields())
-        return parcels.set_column(2, "text", pc.binary_join(parcels["text"], b""))
+        return _parcels(block, questions.routes, self.shards, *questions.entries())
 
     def judge_passages(self, parcels: pa.Table) -> pa.Table:
-        joined = b"".join(parcels["text"].to_pylist())
-        bounds = bounds_of(_entries(parcels, "bytes"))
+        asked = _unpacked(parcels["entries"], _QUESTION)
+        joined, bounds = _unpacked(parcels["text"], np.uint8).tobytes(), bounds_of(asked["bytes"])
         texts = (joined[start:end] for start, end in pairwise(memoryview(bounds)))
-        passages = _Folded(texts, _entries(parcels, "first"), _entries(parcels, "copies"))
-        routes = _entries(parcels, "route")[passages.example]
-        windows = _entries(parcels, "windows")[passages.example].astype(np.int64)
+        passages = _Folded(texts, np.ascontiguousarray(asked["first"]), asked["copies"])
+        routes = asked["route"][passages.example]
+        windows = asked["windows"][passages.example].astype(np.int64)
         order = np.argsort(routes)
         sizes = np.fromiter(map(len, passages.texts), np.int64)
         groups = run_bounds(routes[order])
@@ -303,12 +310,12 @@ class _Exchange:
             repeats = self.finder.judge(texts, passages.first[own], passages.copies[own])
             bits = repeats.astype(np.int64) << ranges(0, windows[own])
             masks[own] = np.add.reduceat(bits, bounds_of(windows[own])[:-1])
-        return _reply(parcels, "masks", passages.unfold(masks).astype(np.int32))
+        return _reply(parcels, _QUESTION, "masks", passages.unfold(masks).astype(_MASK))
 
     def cut(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         block = _in_order(block)
         symbols, repeats, runs, questions = self._questions(block, replies)
-        masks = questions.masks(_entries(replies.sort_by("shard"), "masks"))
+        masks = questions.masks(_unpacked(replies.sort_by("shard")["masks"], _MASK))
         for shift in range(_MOST_WINDOWS):
             repeats[runs.start[(masks >> shift & 1 == 1) & (shift < runs.windows)] + shift] = True
         others = block.drop_columns(["block", "id", "text"])
@@ -324,7 +331,7 @@ class _Exchange:
         symbols = self._symbols(block)
         runs = anchored_runs(symbols, self.finder.window)
         _, numbers = np.unique(runs.anchor, return_inverse=True)
-        flags = _entries(replies.sort_by("shard"), "flags")[numbers]
+        flags = _unpacked(replies.sort_by("shard")["flags"], _FLAGS)[numbers]
         runs, flags = runs.where(flags & _REPEATED > 0), flags[flags & _REPEATED > 0]
         known = self.finder.known_repeats(symbols, runs)
         changes = run_bounds(known)
@@ -334,41 +341,55 @@ class _Exchange:
         ids = block["id"].fill_null(NO_ID).to_numpy()
         return symbols, known, runs, _Questions(symbols, ids, runs, crowded, self.finder.window)
 
-    def _parcels(self, block: pa.Table, routes: np.ndarray, fields: dict) -> pa.Table:
-        """One row of lists for each shard that the ascending ``routes`` lead to."""
-        shards = ((routes >> 32) * self.shards >> 32).astype(np.int32)
-        bounds = run_bounds(shards)
-        shards = shards[bounds[:-1]]
-        address = {"block": pa.repeat(block["block"][0], len(shards)), "shard": shards}
-        return pa.table(address | {name: lists(values, bounds) for name, values in fields.items()})
+
+def _parcels(
+    block: pa.Table,
+    routes: np.ndarray,
+    shard_count: int,
+    entries: np.ndarray,
+    texts: pa.Array | None = None,
+) -> pa.Table:
+    """One row for each shard that the ascending ``routes`` lead to."""
+    shards = ((routes >> 32) * shard_count >> 32).astype(np.int32)
+    bounds = run_bounds(shards)
+    columns = {
+        "block": pa.repeat(block["block"][0], len(bounds) - 1),
+        "shard": shards[bounds[:-1]],
+        "entries": _packed(entries, bounds),
+    }
+    if texts is not None:
+        data, text_bounds = utf8(texts)
+        columns["text"] = _packed(data, text_bounds[bounds])
+    return pa.table(columns)
 
 
 def _count_anchors(parcels: pa.Table) -> pa.Table:
-    tags = _entries(parcels, "tags")
+    tags = _unpacked(parcels["entries"], _TAG)
     _, numbers, counts = np.unique(tags >> 2, return_inverse=True, return_counts=True)
-    flags = np.where(counts > 1, _REPEATED, 0).astype(np.int8)
+    flags = np.where(counts > 1, _REPEATED, 0).astype(_FLAGS)
     for flag in (_REPEATED, _CROWDED):
         flags[numbers[tags & flag > 0]] |= flag
-    return _reply(parcels, "flags", flags[numbers])
+    return _reply(parcels, _TAG, "flags", flags[numbers])
 
 
 def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("id", "ascending"), ("text", "ascending")])
 
 
-def _entries(parcels: pa.Table, name: str) -> np.ndarray:
-    return pc.list_flatten(parcels[name]).to_numpy()
+def _packed(entries: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return binaries(entries.view(np.uint8), bounds * entries.itemsize).cast(pa.binary())
 
 
-def _reply(parcels: pa.Table, name: str, answers: np.ndarray) -> pa.Table:
-    sizes = pc.list_value_length(parcels.columns[-1]).to_numpy()
-    reply = {
-        "block": parcels["block"],
-        "shard": parcels["shard"],
-        "flags": pa.nulls(len(parcels), pa.list_(pa.int8())),
-        "masks": pa.nulls(len(parcels), pa.list_(pa.int32())),
-    }
-    return pa.table(reply | {name: lists(answers, bounds_of(sizes))})
+def _unpacked(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    return utf8(column.combine_chunks())[0].view(kind)
+
+
+def _reply(parcels: pa.Table, asked: np.dtype, name: str, answers: np.ndarray) -> pa.Table:
+    """The parcels with their entries, of the type ``asked``, exchanged for the answers."""
+    bounds = utf8(parcels["entries"].combine_chunks())[1] // asked.itemsize
+    reply = dict.fromkeys(["flags", "masks"], pa.nulls(len(parcels), pa.binary()))
+    address = {"block": parcels["block"], "shard": parcels["shard"]}
+    return pa.table(address | reply | {name: _packed(answers, bounds)})
 
 
 def _without_windows(symbols: Symbols, repeats: np.ndarray, window: int) -> dict[str, pa.Array]:
