@@ -6,7 +6,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 from tripmart.operators.spelling import misspellings_nearby, similar_names
 
 
@@ -53,6 +53,16 @@ def test_names_that_share_most_of_their_text_are_not_paired_out(spark):
     assert_same_rows(found.groupBy("edits").count(), [(1, 20_000)])
 
 
+def test_cut_names_are_not_broadcast(spark):
+    """They are a hundred times as many as the stored names by which Spark judges their size."""
+    name = F.md5(F.col("id").cast("string")).substr(1, 15)
+    known = spark.range(1000).select((F.col("id") % 2).alias("town"), name.alias("known"))
+    typed = known.select("town", F.concat("known", F.lit("x")).alias("typed"))
+    found = similar_names(typed, known, "typed", "known", ["town"], max_edits=3)
+    assert "Broadcast" not in final_plan(found)
+    assert_same_rows(found.groupBy("edits").count(), [(1, 1000)])
+
+
 def test_very_long_names_are_compared_whole(spark):
     stem = "pantai " * 5000
     left = frame(spark, "one string", [(stem + "biru",)])

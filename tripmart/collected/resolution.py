@@ -18,6 +18,7 @@ from tripmart.operators.groups import summarize, with_summary
 from tripmart.operators.proximity import distance_links
 from tripmart.operators.sequences import with_row_number
 from tripmart.operators.spelling import misspellings_nearby, similar_names
+from tripmart.session import measured_broadcasts
 from tripmart.sources import SourceLike, WarehouseLike, open_source, open_warehouse
 from tripmart.sources.csv_files import CsvFiles
 from tripmart.workspace import intermediate_tables, materialize
@@ -54,7 +55,7 @@ def resolve_collected_places(
     may gather any amount, so its listing counts them and a table of their own names them.
     """
     tables, warehouse = open_source(spark, source), open_warehouse(spark, warehouse)
-    with intermediate_tables():
+    with intermediate_tables(), measured_broadcasts(spark):
         observations = materialize(_observations(tables["collected_files"]))
         members = materialize(_with_place(observations, radius_km))
         lineage = members.select("place_id", "file_name", *_OBSERVED, "records")
@@ -151,10 +152,13 @@ def _by_name_alone(unplaced: DataFrame, placed: DataFrame) -> DataFrame:
         first=F.min("place_id"),
         last=F.max("place_id"),
     )
+    known = materialize(known)
     exact = unplaced.select(*key, F.col("name_key").alias("other_name"), F.lit(0).alias("edits"))
-    close = _plausible(
-        similar_names(unplaced, known, "name_key", "other_name", ["region"], MAX_EDITS)
-    )
+    # No misspelling is closer than the name itself, so a known name needs no search.
+    unknown = materialize(exact.distinct().join(known, ["region", "other_name"], "left_anti"))
+    similar = similar_names(unknown, known, "name_key", "other_name", ["region"], MAX_EDITS)
+    # Stored, or Spark would join on the names' digits and extract them anew in each step of a sort.
+    close = _plausible(materialize(similar))
     best = summarize(
         exact.distinct().unionByName(close).join(known, ["region", "other_name"]),
         key,

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement, pairwise, product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.grids import cell_of, in_reachable_cells, located
@@ -54,23 +54,34 @@ def similar_names(
     """
     alignments = _alignments(max_edits)
     unmoved = {_Alignment(alignment.first, alignment.second) for alignment in alignments}
-    bucket, pieces = [*on, "signature"], max_edits + 2
-    probes, index = (
-        rows.select(*on, name, F.col(name).alias("rest"), F.lit(0).alias("signature")).distinct()
-        for rows, name in ((left, left_name), (right, right_name))
-    )
+    # The signature covers the other keys and comes first, because numbers sort fastest.
+    bucket, pieces = ["signature", *on], max_edits + 2
+    probes = _uncut(left, left_name, on).withColumn("left_letters", _letters(left_name))
+    index = _uncut(right, right_name, on).withColumn("right_letters", _letters(right_name))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     worth_cutting = (F.count("*") > NAMES_PER_BUCKET) & (F.max(F.length("rest")) >= pieces)
+
+    def paired(probes: DataFrame, index: DataFrame) -> DataFrame:
+        # Spark doesn't foresee how cutting multiplies the names, and would broadcast them.
+        pairs = probes.join(index.hint("merge"), bucket)
+        return pairs.where(_fewest_edits("left_letters", "right_letters") <= max_edits)
+
+    def to_cut(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+        # Fixed partitions: adaptive execution would leave all the cutting to a task or two.
+        spread = rows.join(crowded, bucket, "left_semi").repartition(tasks, "signature", "rest")
+        return materialize(spread.distinct())
+
     candidates = []
     while True:
         sizes = index.groupBy(bucket).agg(worth_cutting.alias("crowded"))
         crowded = materialize_if_any(sizes.where("crowded"))
         if crowded is None:
-            candidates.append(probes.join(index, bucket))
+            candidates.append(paired(probes, index))
             break
         sparse = materialize(index.join(crowded, bucket, "left_anti").drop("rest"))
-        candidates.append(probes.join(sparse, bucket))
+        candidates.append(paired(probes, sparse))
         probes, index = (
-            _cut(materialize(rows.join(crowded, bucket, "left_semi").distinct()), options, pieces)
+            _cut(to_cut(rows, crowded), options, pieces)
             for rows, options in ((probes, alignments), (index, unmoved))
         )
 
@@ -110,6 +121,27 @@ def misspellings_nearby(
     )
 
 
+def _uncut(rows: DataFrame, name: str, on: Sequence[str]) -> DataFrame:
+    start = {"rest": F.col(name), "signature": F.xxhash64(F.lit(0), *on)}
+    return rows.select(*on, name).distinct().withColumns(start)
+
+
+def _letters(name: str) -> Column:
+    """A bit for each character of a name, by its code point modulo 64."""
+    none, one = (F.lit(number).cast("long") for number in (0, 1))
+    return F.aggregate(
+        F.split(name, ""),
+        none,
+        lambda bits, letter: bits.bitwiseOR(F.call_function("shiftleft", one, F.ascii(letter))),
+    )
+
+
+def _fewest_edits(letters: str, other_letters: str) -> Column:
+    """A cheap lower bound: each letter of one name that the other lacks takes an edit."""
+    one, other = F.col(letters), F.col(other_letters)
+    return F.greatest(F.bit_count(one), F.bit_count(other)) - F.bit_count(one.bitwiseAND(other))
+
+
 def _alignments(max_edits: int) -> set[_Alignment]:
     pieces = range(max_edits + 2)
     found = set()

@@ -21,6 +21,8 @@ MAX_BLOCKS = 20_000
 CONCURRENT_JOBS = 8
 
 _FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -79,6 +81,19 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Within a ``with`` block, let Spark broadcast only what a shuffle has shown to be small.
+
+    Otherwise it goes by the size of compressed files, whose rows may need many times as much
+    memory. The user's size limit stays as it is.
+    """
+    fallback = spark.conf.get(_ESTIMATED_BROADCAST_LIMIT)
+    limit = spark.conf.get(_MEASURED_BROADCAST_LIMIT, None) or fallback
+    with overridden(spark, {_MEASURED_BROADCAST_LIMIT: limit, _ESTIMATED_BROADCAST_LIMIT: -1}):
+        yield
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
