@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import gzip
+import json
+
 import pytest
 
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, write_source
 from tripmart.jobs.staged import STAGED_REFRESHES, STAGES, StagedRefresh, staged_refresh
 from tripmart.plans import views
 from tripmart.sources import Warehouse
@@ -63,3 +66,23 @@ def test_stages_started_alone_build_the_star(
     assert_matches_statement(VIEWS[star](warehouse), VIEWS[star].__name__, source)
     if star == "destinations":
         assert dict(warehouse["admins"].dtypes)["created_at"] == "string"
+
+
+def test_routes_are_handed_on_in_small_gzip_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("tripmart.sources.json_snapshots.RECORDS_PER_GZIP_FILE", 400)
+    source = write_source(
+        tmp_path / "source",
+        users=[{"id": 1}],
+        destinations=[{"id": 1}],
+        routes=[{"id": 1, "user_id": 1}],
+        route_details=[{"id": n, "route_id": 1, "destination_id": 1} for n in range(1000)],
+    )
+    staged_refresh(spark, "routes", source, handoff=str(tmp_path / "handoff"), stages=STAGES[:2])
+    keys = {"extracted/route_details": "id", "transformed/routes_fact": "route_details_id"}
+    for table, key in keys.items():
+        files = [file.read_bytes() for file in (tmp_path / "handoff" / table).glob("part-*")]
+        texts = list(map(gzip.decompress, files))
+        ids = [[json.loads(line)[key] for line in text.splitlines()] for text in texts]
+        assert sorted(id_ for part in ids for id_ in part) == list(range(1000))
+        assert max(map(len, ids)) <= 400
+        assert 5 * sum(map(len, files)) < sum(map(len, texts))

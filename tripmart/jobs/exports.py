@@ -44,15 +44,16 @@ def export_destinations_csv(
 
 
 def write_json_snapshot(
-    spark: SparkSession, source: SourceLike, output: str | None = None
+    spark: SparkSession, source: SourceLike, output: str | None = None, uncompressed: bool = False
 ) -> DataFrame:
     """Export the route star's sources as JSON records, and list the records that the files hold.
 
     The list gives each record's number of members and null members, and its times as written.
+    The files are gzipped, unless ``uncompressed`` is set.
     """
     output = output_path(spark, output, "snapshot")
     tables = open_source(spark, source).snapshot(STARS["routes"].sources)
-    write_snapshot(spark, tables, output)
+    write_snapshot(spark, tables, output, compressed=not uncompressed)
     record = F.col("record")
     members = F.size(record)
     return union_by_name(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -122,17 +123,20 @@ class StagedRouteRefresh(StagedRefresh):
     star = STARS["routes"]
 
     def extract(self) -> None:
-        write_snapshot(self.spark, self._sources(), self.extracted)
+        write_snapshot(self.spark, self._sources(), self.extracted, compressed=True)
 
     def transform(self) -> None:
         records = read_records(self.spark, self.extracted, self.star.sources)
-        # Each source feeds several outputs, and JSON is too slow to parse more than once.
-        tables = concurrently(
-            self.spark, lambda name: materialize(conform(records[name], name)), records
-        )
-        built = {name: build(tables) for name, build in self.star.builders.items()}
-        built["dim_users"] = route_star.dim_users(tables, keep_time=True)
-        write_snapshot(self.spark, built, self.transformed)
+        tables = {name: conform(rows, name) for name, rows in records.items()}
+        # The fact scans these keys several times, and JSON is too slow to parse that often.
+        stops = materialize(tables["route_details"].select("id", "route_id", "destination_id"))
+        builders = {
+            **self.star.builders,
+            "dim_users": partial(route_star.dim_users, keep_time=True),
+            "routes_fact": lambda tables: route_star.routes_fact(tables | {"route_details": stops}),
+        }
+        built = {name: build(tables) for name, build in builders.items()}
+        write_snapshot(self.spark, built, self.transformed, compressed=True)
 
     def load(self) -> None:
         records = read_records(self.spark, self.transformed, self.star.builders)

@@ -32,13 +32,18 @@ def labelled_destination_fact(warehouse: Tables) -> DataFrame:
 
 
 def labelled_routes_fact(warehouse: Tables) -> DataFrame:
-    """The route fact with names, each stop's start time and its user's sign-up date."""
-    fact = warehouse["routes_fact"]
+    """The route fact with names, each stop's start time and its user's sign-up date.
+
+    The labels of a route and its user are looked up once per route and joined last, so that no
+    shuffle carries them on every stop.
+    """
+    fact, route_key = warehouse["routes_fact"], ["route_id", "user_id"]
+    routes = fact.select(route_key).distinct()
+    routes = _label(routes, "route_id", warehouse["dim_routes"], route_name="name")
+    routes = _label(routes, "user_id", warehouse["dim_users"], "username", "tanggallengkap")
     fact = _label(fact, "route_details_id", warehouse["dim_route_details"], "visit_start")
-    fact = _label(fact, "route_id", warehouse["dim_routes"], route_name="name")
-    fact = _label(fact, "user_id", warehouse["dim_users"], "username", "tanggallengkap")
     fact = _label(fact, "destinations_id", warehouse["dim_destinations"], destination="name")
-    return fact.select(
+    return fact.join(routes, route_key, "left").select(
         "route_details_id",
         "route_id",
         "user_id",

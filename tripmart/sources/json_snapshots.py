@@ -18,7 +18,12 @@ from tripmart.sources.schemas import VISIT_TIME_COLUMNS, conform
 from tripmart.sources.tables import Tables
 from tripmart.storage import Folder, require_apart
 
+# One task reads a whole gzip file, so a table is cut into many.
+RECORDS_PER_GZIP_FILE = 250_000
+
 _SCHEMA_FILE = "_schema"
+# Higher levels take much longer and save little more.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FIVE"}
 _STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -32,14 +37,22 @@ def as_records(rows: DataFrame) -> DataFrame:
     return normalize_missing(normalize_timestamps(rows)).withColumns(durations)
 
 
-def write_snapshot(spark: SparkSession, tables: Tables, path: str) -> None:
-    """Replace one folder of JSON Lines per table. Every column is a member of every record."""
+def write_snapshot(
+    spark: SparkSession, tables: Tables, path: str, compressed: bool = False
+) -> None:
+    """Replace one folder of JSON Lines per table. Every column is a member of every record.
+
+    The repeated member names make up most of the text, so ``compressed`` files are far smaller.
+    The readers take either form.
+    """
     folder = Folder(spark, path)
+    options = {**_GZIP, "maxRecordsPerFile": RECORDS_PER_GZIP_FILE} if compressed else {}
 
     def write(name: str) -> None:
         records = as_records(tables[name])
         require_apart(records, folder / name)
-        records.write.json(folder / name, mode="overwrite", ignoreNullFields=False)
+        writer = records.write.options(**options)
+        writer.json(folder / name, mode="overwrite", ignoreNullFields=False)
         folder.create_text(f"{name}/{_SCHEMA_FILE}", records.schema.json())
 
     concurrently(spark, write, tables)
