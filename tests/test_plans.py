@@ -104,6 +104,16 @@ def test_travel_flows_split_their_hot_keys(spark, lopsided):
         assert split_keys(flows) >= {"route_id", "user_id", "destination_id"}
 
 
+@pytest.mark.parametrize(
+    "report", [travellers.top_destinations_by_province, travellers.province_travel_flows]
+)
+def test_no_task_holds_the_stops_in_more_than_two_hash_tables(spark, sample, report):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        stages = plan_of(report(spark, sample)).split("Exchange")
+    by_user = r"HashAggregate\(keys=\[[^\]]*(?:user_id|_groupingexpression)"
+    assert max(len(re.findall(by_user, stage)) for stage in stages) == 2
+
+
 def test_micro_batches_are_planned_adaptively(spark, sample):
     job, adaptive = StreamJob(spark, "probe", sample, None, CATCH_UP), []
 

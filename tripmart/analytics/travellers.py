@@ -125,10 +125,13 @@ def province_travel_flows(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def _traffic(stops: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, its ``stops`` and their distinct ``routes`` and ``travellers``."""
+    """Per key, its ``stops`` and their distinct ``routes`` and ``travellers``.
+
+    Few stops fold, so each step holds about as many rows as it reads. ``summarize`` puts a shuffle
+    between the steps, which would otherwise pile up in the task that joins stops to their routes.
+    """
     return (
-        stops.groupBy(*keys, "user_id", "route_id")
-        .agg(F.count("*").alias("stops"))
+        summarize(stops, [*keys, "user_id", "route_id"], stops=F.count("*"))
         .groupBy(*keys, "user_id")
         .agg(F.sum("stops").alias("stops"), F.count("*").alias("routes"))
         .groupBy(*keys)
