@@ -4,11 +4,12 @@ import gzip
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_statement, write_source
+from tests.support import assert_matches_statement, assert_same_rows, write_source
 from tripmart.jobs.staged import STAGED_REFRESHES, STAGES, StagedRefresh, staged_refresh
-from tripmart.plans import views
-from tripmart.sources import Warehouse
+from tripmart.plans import BUILDERS, views
+from tripmart.sources import Warehouse, open_source
 
 VIEWS = {"destinations": views.labelled_destination_fact, "routes": views.labelled_routes_fact}
 
@@ -86,3 +87,42 @@ def test_routes_are_handed_on_in_small_gzip_files(spark, monkeypatch, tmp_path):
         assert sorted(id_ for part in ids for id_ in part) == list(range(1000))
         assert max(map(len, ids)) <= 400
         assert 5 * sum(map(len, files)) < sum(map(len, texts))
+
+
+def test_the_transform_parses_and_counts_the_stops_in_one_pass(spark, odd_source, monkeypatch):
+    job, inputs = STAGED_REFRESHES["routes"](spark, odd_source), {}
+    job.run_stage("extract")
+
+    def note_inputs(spark, tables, path, compressed):
+        inputs.update({name: set(rows.inputFiles()) for name, rows in tables.items()})
+
+    monkeypatch.setattr("tripmart.jobs.staged.write_snapshot", note_inputs)
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda rows: pytest.fail("Counted anew"))
+    job.run_stage("transform", retries=0)
+    parsed_stops = inputs["dim_route_details"]
+    assert parsed_stops and parsed_stops <= inputs["routes_fact"]
+    assert not any("extracted/route_details" in file for file in set().union(*inputs.values()))
+
+
+def test_odd_stops_pass_the_hand_offs_unchanged(spark, small_blocks, tmp_path):
+    stop = {"route_id": 1, "destination_id": 1}
+    folder = write_source(
+        tmp_path,
+        users=[{"id": 1}, {"id": 1}, {"id": 2}],
+        destinations=[{"id": 1}, {"id": 1}, {"id": None}],
+        routes=[{"id": 1, "user_id": 1}, {"id": 1, "user_id": 2}, {"id": 2}, {"user_id": 1}],
+        route_details=[
+            *(stop | {"id": n // 2, "visit_start": 3600 * (n - 5)} for n in range(120)),
+            stop | {"longitude": float("nan"), "latitude": float("inf")},
+            stop | {"id": 2**62 + 1, "route_id": None},
+            stop | {"id": 101, "route_id": 2},
+            stop | {"id": 102, "destination_id": None},
+            {},
+        ],
+    )
+    tables = open_source(spark, folder).snapshot(STAGED_REFRESHES["routes"].star.sources)
+    tables["route_details"] = tables["route_details"].withColumn("note", F.lit(None))
+    job = STAGED_REFRESHES["routes"](spark, tables)
+    job.run(retries=0)
+    for name in ("dim_route_details", "routes_fact"):
+        assert_same_rows(job.warehouse[name], BUILDERS[name](tables))

@@ -7,14 +7,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import normalize_missing, normalize_timestamps
 from tripmart.plans import STARS, Star, as_loads, route_star
 from tripmart.session import concurrently
 from tripmart.sources import SourceLike, Tables, WarehouseLike, open_source, open_warehouse
 from tripmart.sources.json_snapshots import read_records, write_snapshot
-from tripmart.sources.schemas import conform
+from tripmart.sources.schemas import SOURCE_SCHEMAS, conform
 from tripmart.storage import Folder
 from tripmart.workspace import intermediate_tables, materialize, output_path
 
@@ -128,12 +129,14 @@ class StagedRouteRefresh(StagedRefresh):
     def transform(self) -> None:
         records = read_records(self.spark, self.extracted, self.star.sources)
         tables = {name: conform(rows, name) for name, rows in records.items()}
-        # The fact scans these keys several times, and JSON is too slow to parse that often.
-        stops = materialize(tables["route_details"].select("id", "route_id", "destination_id"))
+        # JSON is slow to parse, so one pass serves the stops' dimension, the fact and their count.
+        stops = tables["route_details"].select(SOURCE_SCHEMAS["route_details"].names)
+        parsed = Observation()
+        tables["route_details"] = materialize(stops.observe(parsed, F.count("*").alias("stops")))
         builders = {
             **self.star.builders,
             "dim_users": partial(route_star.dim_users, keep_time=True),
-            "routes_fact": lambda tables: route_star.routes_fact(tables | {"route_details": stops}),
+            "routes_fact": partial(route_star.routes_fact, stop_count=parsed.get["stops"]),
         }
         built = {name: build(tables) for name, build in builders.items()}
         write_snapshot(self.spark, built, self.transformed, compressed=True)

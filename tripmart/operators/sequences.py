@@ -24,14 +24,21 @@ class OrderedGroups:
     each method is a plain window.
 
     The cuts only affect how work is spread, so ``like`` can be any table that is cheap to scan
-    and distributed like the rows to come, such as the source before its joins.
+    and distributed like the rows to come, such as the source before its joins. It is counted
+    first, unless ``like_rows`` gives its size.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]):
+    def __init__(
+        self,
+        like: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[ColumnOrName],
+        like_rows: int | None = None,
+    ):
         self._keys = list(keys)
         self._order = [as_column(column) for column in order]
         self._sort_key = F.struct(*(part.alias(f"_{n}") for n, part in enumerate(self._order)))
-        self._cuts = self._find_cuts(like)
+        self._cuts = self._find_cuts(like, like.count() if like_rows is None else like_rows)
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the last non-null ``value`` among the group's earlier rows.
@@ -134,8 +141,7 @@ class OrderedGroups:
             rows = rows.withColumn("_block", F.when(passed, block + 2**bit).otherwise(block))
         return rows.drop("_cuts", "_sort_key")
 
-    def _find_cuts(self, like: DataFrame) -> DataFrame | None:
-        total = like.count()
+    def _find_cuts(self, like: DataFrame, total: int) -> DataFrame | None:
         rows_per_block = block_rows(like.sparkSession, total)
         self._most_cuts = 2 * total // rows_per_block
         if total <= rows_per_block:

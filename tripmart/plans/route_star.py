@@ -61,9 +61,15 @@ def dim_route_details(tables: Tables) -> DataFrame:
     )
 
 
-def routes_fact(tables: Tables, *route_columns: ColumnOrName) -> DataFrame:
-    """One row per stop whose route, user and destination exist, with the route's count of these."""
-    return with_measures(fact_keys(tables, *route_columns), like=_as_fact(tables["route_details"]))
+def routes_fact(
+    tables: Tables, *route_columns: ColumnOrName, stop_count: int | None = None
+) -> DataFrame:
+    """One row per stop whose route, user and destination exist, with the route's count of these.
+
+    A caller that knows the number of rows of ``route_details`` saves a scan with ``stop_count``.
+    """
+    keys = fact_keys(tables, *route_columns)
+    return with_measures(keys, like=_as_fact(tables["route_details"]), like_rows=stop_count)
 
 
 def fact_keys(tables: Tables, *route_columns: ColumnOrName) -> DataFrame:
@@ -71,9 +77,9 @@ def fact_keys(tables: Tables, *route_columns: ColumnOrName) -> DataFrame:
     return _as_fact(_on_owned_routes(known_stops(tables), tables, *route_columns))
 
 
-def with_measures(keys: DataFrame, like: DataFrame) -> DataFrame:
+def with_measures(keys: DataFrame, like: DataFrame, like_rows: int | None = None) -> DataFrame:
     """Complete ``fact_keys`` of whole routes. ``like`` is sampled to find very long routes."""
-    routes = OrderedGroups(like, ["route_id"], ["route_details_id"])
+    routes = OrderedGroups(like, ["route_id"], ["route_details_id"], like_rows)
     counted = routes.with_count(keys, "total_destination", "destinations_id")
     further = [name for name in keys.columns if name not in ROUTES_FACT_COLUMNS]
     ones = {"user_count": F.lit(1), "route_count": F.lit(1)}
