@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -9,8 +10,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_statement,
+    assert_same_rows,
+    final_plan,
+    frame,
+    shuffles,
+    write_source,
+)
+from tripmart.analytics.network import co_visited_destinations
 from tripmart.operators.baskets import _Baskets, frequent_triples, similar_items
+from tripmart.session import overridden
 from tripmart.workspace import materialize
 
 
@@ -87,6 +98,64 @@ def test_items_in_too_few_baskets_are_never_paired(spark):
     assert_same_rows(pairs.select("rarer.item", "commoner.item"), [(7, 8)] * 2)
 
 
+def carts_of(spark, baskets):
+    pairs = [(number, item) for number, items in enumerate(baskets) for item in items]
+    return frame(spark, "cart long, thing long", pairs)
+
+
+def test_infrequent_pairs_are_shuffled_at_most_once_and_without_supports(spark):
+    rows = carts_of(spark, [*combinations(range(30), 2), (0, 1)])
+    with overridden(spark, NO_BROADCASTS):
+        found = similar_items(rows, "cart", "thing", partners=5, min_shared=2)
+        widths = [len(columns) for columns, written in shuffles(found) if written > 30]
+    assert len(widths) == 1 and widths[0] <= 3
+    assert_same_rows(found, [(0, 1, 1, 2, 2 / 58), (1, 1, 0, 2, 2 / 58)])
+
+
+def test_only_pairs_that_a_long_basket_can_make_frequent_wait_for_it(spark):
+    rows = carts_of(spark, [*combinations(range(30), 2), (8, 9), (0, 1, 2)])
+    sums = _Baskets(rows, "cart", "thing", min_shared=2, short_rows=2)._summed_as_items()
+    kept = sums.select("rarer.item", "commoner.item", "copies")
+    assert_same_rows(kept, [(0, 1, 1), (0, 2, 1), (1, 2, 1), (8, 9, 2)])
+
+
+def test_pairing_tasks_grow_with_the_pairs(spark, small_blocks):
+    def tasks(items: int) -> int:
+        rows = carts_of(spark, combinations(range(items), 2))
+        plan = final_plan(similar_items(rows, "cart", "thing", partners=1, min_shared=1))
+        return int(re.search(r"hashpartitioning\(items#\d+, (\d+)\)", plan)[1])
+
+    assert (tasks(10), tasks(20)) == (2, 8)
+
+
+def test_baskets_full_of_rare_items_are_not_paired_out(spark, small_blocks):
+    rows = carts_of(spark, [(0, 1, *range(100 * n, 100 * n + 30)) for n in range(1, 4)])
+    found = similar_items(rows, "cart", "thing", partners=5, min_shared=2)
+    assert max(written for _, written in shuffles(found)) <= rows.count()
+    assert_same_rows(found, [(0, 1, 1, 3, 1.0), (1, 1, 0, 3, 1.0)])
+
+
+@pytest.mark.parametrize("revisits", [1, 100])
+def test_co_visits_ignore_null_keys_and_repeated_stops(spark, tmp_path, revisits):
+    routes = {
+        None: [1, 4, 5],
+        1: [1, 2, 3, None],
+        2: [3, 2, 1, 1],
+        3: [1, 4, 99],
+        4: [None],
+        5: [5],
+        6: [1, 4, 5] * revisits,
+    }
+    stops = [
+        {"id": 1, "route_id": route, "destination_id": place}
+        for route, places in routes.items()
+        for place in places
+    ]
+    source = write_source(tmp_path, route_details=stops * 2)
+    found = co_visited_destinations(spark, source)
+    assert_matches_statement(found, "co_visited_destinations", source)
+
+
 def test_half_overlapping_long_baskets_propose_a_fraction_of_their_pairs(spark, monkeypatch):
     """These 30 baskets hold 120 million ordered pairs."""
     chance, proposed, propose = np.random.default_rng(1), [], _Baskets.proposed_pairs

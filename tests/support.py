@@ -153,6 +153,21 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(rows: DataFrame) -> list[tuple[list[str], int]]:
+    """The columns and the number of rows of each shuffle that running the query writes."""
+    rows.collect()
+    steps, found = [rows._jdf.queryExecution().executedPlan().finalPhysicalPlan()], []
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            written = step.metrics().apply("shuffleRecordsWritten").value()
+            found.append((list(step.schema().fieldNames()), written))
+        if step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+    return found
+
+
 def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)

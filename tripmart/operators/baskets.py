Shuffle less in co_visited_destinations

Symptom: The query shuffled about four times the size of the stops that it reads.
Evidence: Of 167 MB shuffled for 40 MB of input, 60 MB took routes apart and together again to attach each destination's route count, and 51 MB were pairs that carried those counts.
Fix: Pairs are summed by id, in tasks sized by their number, and only those that can still be frequent look up the counts. Where rare destinations hold many of the stops, they are still dropped first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 502 -> 610 s, shuffle 1.50 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.36 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 2352 -> 1626 s, shuffle 11.85 -> 9.10 GB, spill 1.83 -> 0.00 GB, read 2.34 -> 2.18 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 872 -> 369 MB; with hot keys, at 1 GB of input CPU 896 -> 758 s, shuffle 1.63 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.55 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -12,24 +12,29 @@ that can still matter, and adds its support to every candidate by lookup:
   digest of their baskets tells apart. A few likely partners are measured first, and an item then
   proposes only those whose similarity can still reach the worst that it needs.
 
-Items in too few baskets are dropped before anything is paired.
+Items in too few baskets are dropped before anything is paired, unless they hold hardly any rows.
+Short baskets are then paired as they are, which saves taking them apart and together again, and
+only the pairs that can still be frequent look up their items' supports.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions import ColumnOrName
 from tripmart.functions.numbers import sum_or_zero
 from tripmart.operators.groups import summarize, top_per_group, union_by_name
 from tripmart.operators.sequences import with_row_number
 from tripmart.session import block_rows
-from tripmart.workspace import materialize, materialize_if_any
+from tripmart.workspace import materialize, materialize_if_any, store
 
 SHORT_BASKET_ROWS = 200
 
+# Dropping a tenth of the rows saves a fifth of the pairs, which is less than their supports add.
+_FEW_RARE_ROWS = 0.1
 _MIN_HASHES = 16
 _PAIR, _TRIPLE = ["rarer", "commoner"], ["rarer", "second", "third"]
 
@@ -91,15 +96,23 @@ class _Baskets:
             long = _without_copies(materialize(rows.join(long_baskets, "basket").distinct()))
             rows = rows.join(long_baskets, "basket", "left_anti")
         items = F.sort_array(F.collect_set("item")).alias("items")
-        short = materialize(_folded(rows.groupBy("basket").agg(items), "items"))
+        size = F.size("items").cast("long")
+        folded = _folded(rows.groupBy("basket").agg(items), "items")
+        short = store(folded, ordered_pairs=sum_or_zero(size * (size - 1)))
+        self._short_items = short.rows.select("copies", "items")
+        self._short_pair_count = short.measures["ordered_pairs"] // 2
 
-        self._short = short.select("basket", "copies", F.explode("items").alias("item"))
+        self._short = short.rows.select("basket", "copies", F.explode("items").alias("item"))
         held = self._short if long is None else union_by_name([self._short, long])
+        support, held_rows = F.col("support"), Observation()
+        rare_rows = sum_or_zero(F.when(support < min_shared, support))
         self._members = materialize(
             summarize(held, ["item"], support=F.sum("copies"))
-            .where(F.col("support") >= min_shared)
+            .observe(held_rows, sum_or_zero(support).alias("all"), rare_rows.alias("rare"))
+            .where(support >= min_shared)
             .select("item", F.struct("support", "item").alias("member"))
         )
+        self._few_rare_rows = held_rows.get["rare"] <= _FEW_RARE_ROWS * held_rows.get["all"]
         self._long = None if long is None else materialize(long.join(self._members, "item"))
 
     def frequent_pairs(self, partners: int | None = None) -> DataFrame:
@@ -107,7 +120,7 @@ class _Baskets:
 
         With ``partners``, a pair may be absent if it can't be among so many best of either item.
         """
-        short = _summed(self._short_pairs())
+        short = self._summed_as_items() if self._few_rare_rows else _summed(self._short_pairs())
         if self._long is None:
             return self._frequent(short)
         short = materialize(short)
@@ -177,10 +190,34 @@ class _Baskets:
         enough = pairs.where(F.col("copies") >= self._min_shared)
         return enough.select(*_PAIR, F.col("copies").alias("shared"))
 
+    def _summed_as_items(self) -> DataFrame:
+        """The ``copies`` of short baskets with each pair of members that can still be frequent."""
+        sides, total = ["one", "other"], self._short_pair_count
+        # A task sums its pairs in memory, so it gets a block of them, however small the lists are.
+        tasks = total // block_rows(self._short.sparkSession, total) + 1
+        pairs = _paired(self._short_items.repartition(tasks, "items"), "items", *sides)
+        sums = pairs.groupBy(sides).agg(F.sum("copies").alias("copies"))
+
+        supports = self._members.select("item", "member.support")
+        if self._long is None:
+            sums = sums.where(F.col("copies") >= self._min_shared)
+            supports = supports.withColumn("in_long", F.lit(0))
+        else:
+            in_long = self._long.groupBy("item").agg(F.sum("copies").alias("in_long"))
+            supports = materialize(supports.join(in_long, "item", "left").fillna({"in_long": 0}))
+        for side in sides:
+            # A partition has one support per item, so hashing them takes less than sorting pairs.
+            own = supports.toDF(side, f"{side}_support", "in_long").hint("shuffle_hash")
+            most = F.col("copies") + F.col("in_long")
+            sums = sums.join(own, side).where(most >= self._min_shared).drop("in_long")
+        members = (
+            F.struct(F.col(f"{side}_support").alias("support"), F.col(side).alias("item"))
+            for side in sides
+        )
+        return sums.select(*_by_rarity(*members), "copies")
+
     def _short_pairs(self) -> DataFrame:
-        firsts = self._short_lists.select("*", F.posexplode("members").alias("at", "rarer"))
-        later = F.slice("members", F.col("at") + 2, F.size("members"))
-        return firsts.select("basket", "copies", "rarer", F.explode(later).alias("commoner"))
+        return _paired(self._short_lists, "members", *_PAIR)
 
     @cached_property
     def _short_lists(self) -> DataFrame:
@@ -260,7 +297,14 @@ def _folded(baskets: DataFrame, content: str) -> DataFrame:
     return baskets.groupBy(content).agg(first, F.count("*").alias("copies"))
 
 
-def _by_rarity(member: str, partner: str) -> list[Column]:
+def _paired(baskets: DataFrame, content: str, first: str, second: str) -> DataFrame:
+    """In place of each ``content`` list, a row for every element with every later one."""
+    firsts = baskets.select("*", F.posexplode(content).alias("at", first))
+    later = F.slice(content, F.col("at") + 2, F.size(content))
+    return firsts.withColumn(second, F.explode(later)).drop(content, "at")
+
+
+def _by_rarity(member: ColumnOrName, partner: ColumnOrName) -> list[Column]:
     return [F.least(member, partner).alias("rarer"), F.greatest(member, partner).alias("commoner")]
 
 
